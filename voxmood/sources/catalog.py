@@ -1,0 +1,192 @@
+"""The catalog of named, immutable versions: data assets, entities, feature sets and models."""
+
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from voxmood.functions.named_values import as_pairs, value_named
+from voxmood.functions.times import instant, utc_now
+from voxmood.functions.versions import WELL_FORMED, version_numbers
+from voxmood.operators.keyed import drop_copies
+from voxmood.operators.versions import ENTRY_KEY, first_free_versions, next_versions
+from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.tables import SCHEMAS, small_frame, write_table
+
+LATEST = "latest"
+
+_SCHEMA = SCHEMAS["asset_catalog"]
+
+
+class VersionExists(ValueError):
+    """A name and version can be registered only once."""
+
+
+class UnknownAsset(LookupError):
+    """The catalog has no such name, or no such version of it."""
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One version of one name."""
+
+    kind: str
+    name: str
+    version: str
+    path: str | None = None
+    asset_type: str | None = None
+    description: str | None = None
+    stage: str | None = None
+    index_columns: Sequence[Mapping[str, str]] | None = None
+    entities: Sequence[str] | None = None
+    tags: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def from_row(cls, row: Row) -> "Entry":
+        values = row.asDict(recursive=True)
+        del values["created_at"]
+        tags = {tag["name"]: tag["value"] for tag in values.pop("tags") or () if tag}
+        return cls(**values, tags=tags)
+
+
+def job_tags(job_id: str | None) -> dict[str, str]:
+    """The tag by which ``Catalog.registered_by`` recognises a job's own entries."""
+    return {} if job_id is None else {"job_id": job_id}
+
+
+class Catalog:
+    """A catalog under ``root``, which also holds the data that is published through it.
+
+    Data is written to a fresh folder first and its catalog row last, so readers, who find data
+    only through the catalog, never see an unfinished version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._table = SnapshotTable(spark, f"{root}/catalog", _SCHEMA)
+
+    def entries(self, kind: str | None = None, name: str | None = None) -> DataFrame:
+        """The rows of the catalog, or of one kind or name in it."""
+        rows = self._table.read()
+        for column, wanted in {"kind": kind, "name": name}.items():
+            if wanted is not None:
+                rows = rows.where(F.col(column) == wanted)
+        return rows
+
+    def adopt(self, entries: DataFrame) -> "Catalog":
+        """Take over the rows of another catalog that this one lacks, to continue its versions."""
+        snapshot = self._table.snapshot()
+        missing = entries.join(self._table.read(snapshot), list(ENTRY_KEY), "left_anti")
+        self._table.write(drop_copies(missing, ENTRY_KEY), snapshot)
+        return self
+
+    def register(self, *entries: Entry) -> None:
+        """Add all the entries in one step, or none if one of their versions exists."""
+        rows = (vars(entry) | {"tags": as_pairs(entry.tags)} for entry in entries)
+        self.register_all(small_frame(self.spark, rows, _SCHEMA))
+
+    def register_all(self, entries: DataFrame) -> None:
+        """As ``register``, for a table with some of the catalog's columns."""
+        snapshot = self._table.snapshot()
+        existing = self._table.read(snapshot)
+        rivals = existing.select(*ENTRY_KEY).join(entries, list(ENTRY_KEY), "left_semi")
+        claims = rivals.union(entries.select(*ENTRY_KEY)).groupBy(*ENTRY_KEY).count()
+        if taken := claims.where(F.col("count") > 1).first():
+            raise VersionExists(f"{taken.kind} {taken.name!r} already has version {taken.version}")
+        rows = existing.limit(0).unionByName(entries, allowMissingColumns=True)
+        self._table.write(rows.withColumn("created_at", instant(utc_now())), snapshot)
+
+    def resolve(self, kind: str, name: str, version: str = LATEST) -> Entry:
+        """The entry of an exact version, or of the one with the greatest numbers."""
+        rows = self.entries(kind, name)
+        if version == LATEST:
+            numbers = version_numbers(F.col("version"))
+            rows = rows.where(numbers.isNotNull()).orderBy(numbers.desc(), F.desc("version"))
+        else:
+            rows = rows.where(F.col("version") == version)
+        if row := rows.first():
+            return Entry.from_row(row)
+        raise UnknownAsset(f"there is no {kind} {name!r} with version {version}")
+
+    def registered_by(self, job_id: str | None, kind: str, name: str) -> Entry | None:
+        """What a job has already registered under a name, so that its restart can skip the work."""
+        if job_id is None:
+            return None
+        row = self.entries(kind, name).where(value_named(F.col("tags"), "job_id") == job_id).first()
+        return row and Entry.from_row(row)
+
+    def _versions_or_blank(self, kind: str, name: str) -> DataFrame:
+        blank = small_frame(self.spark, [{"kind": kind, "name": name}], _SCHEMA)
+        return self.entries(kind, name).union(blank)
+
+    def next_version(self, kind: str, name: str) -> str:
+        return next_versions(self._versions_or_blank(kind, name)).first().next_version
+
+    def first_free_version(self, feature_set: str) -> str:
+        versions = self._versions_or_blank("feature_set", feature_set)
+        return first_free_versions(versions).first().free_version
+
+    def claim_version(self, kind: str, name: str, version: str | None) -> str:
+        """The next version, or ``version`` once it is known to be well-formed and free."""
+        if version is None:
+            return self.next_version(kind, name)
+        if not re.fullmatch(WELL_FORMED, version):
+            raise ValueError(f"{version!r} is not a version such as v1.0.0 or 1")
+        if not self.entries(kind, name).where(F.col("version") == version).isEmpty():
+            raise VersionExists(f"{kind} {name!r} already has version {version}")
+        return version
+
+    def new_folder(self, kind: str, name: str) -> str:
+        """An unused folder for one attempt at storing something under a name."""
+        return f"{self.root}/{kind}/{re.sub(r'[^A-Za-z0-9]+', '-', name)}/{uuid.uuid4().hex}"
+
+    def publish_version(
+        self,
+        rows: DataFrame,
+        name: str,
+        version: str | None = None,
+        description: str | None = None,
+        tags: Mapping[str, Any] | None = None,
+    ) -> Entry:
+        """Store a table as a version of a data asset, by default the next."""
+        version = self.claim_version("data", name, version)
+        path = f"{self.new_folder('data', name)}/version={version}"
+        write_table(rows, path)
+        entry = Entry("data", name, version, path, "uri_folder", description, tags=tags or {})
+        self.register(entry)
+        return entry
+
+    def publish_versions(self, rows: DataFrame, name: str, versions: Mapping[str, str]) -> None:
+        """Store many versions with one pass and one commit: each row under its ``version``.
+
+        ``versions`` maps every version that occurs in the rows to its description.
+        """
+        if not versions:
+            return
+        folder = self.new_folder("data", name)
+        write_table(rows.hint("rebalance", "version"), folder, partition_by=["version"])
+        self.register(
+            *(
+                Entry("data", name, version, f"{folder}/version={version}", "uri_folder", text)
+                for version, text in versions.items()
+            )
+        )
+
+    def read(self, entry: Entry) -> DataFrame:
+        return self.spark.read.parquet(entry.path)
+
+    def read_version(self, name: str, version: str = LATEST) -> DataFrame:
+        """The table that a version of a data asset holds."""
+        return self.read(self.resolve("data", name, version))
+
+    def read_all_versions(self, name: str) -> DataFrame:
+        """The rows of every version of a data asset in one scan, each with its ``version``."""
+        paths = [entry.path for entry in self.entries("data", name).select("path").collect()]
+        if not paths:
+            raise UnknownAsset(f"there is no data {name!r}")
+        version = F.regexp_extract("_metadata.file_path", r"/version=([^/]+)/[^/]+$", 1)
+        return self.spark.read.parquet(*paths).withColumn("version", version)

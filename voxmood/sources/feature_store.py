@@ -1,0 +1,156 @@
+"""Feature sets: registered by name and version, read through their specification."""
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame
+
+from voxmood.functions.times import ALL_TIME, TimeWindow
+from voxmood.functions.vectors import quoted
+from voxmood.operators.keyed import drop_copies
+from voxmood.session import concurrently
+from voxmood.sources import files
+from voxmood.sources.catalog import LATEST, Catalog, Entry
+from voxmood.sources.csv_source import read_csv
+from voxmood.sources.feature_spec import FeatureSetSpec, SpecViolation, require_columns
+from voxmood.sources.offline_store import OfflineStore
+
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+class Registration(NamedTuple):
+    """The three catalog entries that make up a version of a feature set."""
+
+    specification: Entry
+    entity: Entry
+    feature_set: Entry
+
+
+def conform_to_spec(
+    rows: DataFrame, spec: FeatureSetSpec, features: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per index and timestamp, with only declared features in their declared types."""
+    return drop_copies(spec.project(rows, features), [quoted(name) for name in spec.row_key])
+
+
+class FeatureStore:
+    """The feature sets of a catalog.
+
+    Code is not stored with a specification. It names its transformation or custom source, and the
+    caller supplies them here under those names.
+    """
+
+    def __init__(
+        self,
+        catalog: Catalog,
+        transformations: Mapping[str, Transformation] | None = None,
+        custom_sources: Mapping[str, DataFrame] | None = None,
+    ):
+        self._catalog, self._spark = catalog, catalog.spark
+        self._transformations = transformations or {}
+        self._custom_sources = custom_sources or {}
+
+    def register_feature_set(
+        self,
+        spec: FeatureSetSpec,
+        name: str,
+        version: str | None = None,
+        spec_asset: str | None = None,
+        description: str | None = None,
+        tags: Mapping[str, Any] | None = None,
+    ) -> Registration:
+        """Store the specification, a new version of its entity and the feature set, in one step.
+
+        The entity is named after the index columns. The feature set takes ``version``, by default
+        its first unused one.
+        """
+        catalog = self._catalog
+        spec_asset, entity = spec_asset or f"{name}-spec", "-".join(spec.index_columns)
+        spec_version, entity_version, version = concurrently(
+            self._spark,
+            lambda: catalog.next_version("data", spec_asset),
+            lambda: catalog.next_version("entity", entity),
+            lambda: (
+                catalog.claim_version("feature_set", name, version)
+                if version
+                else catalog.first_free_version(name)
+            ),
+        )
+        path = f"{catalog.new_folder('data', spec_asset)}/specification.json"
+        files.create_file(self._spark, path, spec.to_json().encode())
+
+        shared = {"stage": "Development", "tags": {"pii": False, **(tags or {})}}
+        index = [{"name": column, "type": kind} for column, kind in spec.index_columns.items()]
+        registration = Registration(
+            Entry("data", spec_asset, spec_version, path, "uri_file", f"Specification of {name}"),
+            Entry("entity", entity, entity_version, index_columns=index, **shared),
+            Entry(
+                "feature_set",
+                name,
+                version,
+                path,
+                description=description,
+                entities=[f"{entity}:{entity_version}"],
+                **shared,
+            ),
+        )
+        catalog.register(*registration)
+        return registration
+
+    def specification(self, name: str, version: str = LATEST) -> FeatureSetSpec:
+        path = self._catalog.resolve("feature_set", name, version).path
+        return FeatureSetSpec.from_document(json.loads(files.read_file(self._spark, path)))
+
+    def read_source(self, spec: FeatureSetSpec, window: TimeWindow = ALL_TIME) -> DataFrame:
+        """The source's rows in ``window``, untransformed and with all their columns."""
+        source = spec.source
+        match source.type:
+            case "parquet":
+                rows = self._spark.read.options(**source.options).parquet(source.path)
+            case "csv":
+                rows = read_csv(self._spark, spec)
+            case "feature_set":
+                name, _, version = source.path.rpartition(":")
+                rows = self.select_features(name, version, window=window)
+            case _:
+                rows = _supplied(self._custom_sources, source.path, "custom source")
+        require_columns(rows.columns, [source.timestamp_column], "the source")
+        return rows.where(window.holds(rows[quoted(source.timestamp_column)]))
+
+    def compute(
+        self,
+        spec: FeatureSetSpec,
+        features: Sequence[str] | None = None,
+        window: TimeWindow = ALL_TIME,
+    ) -> DataFrame:
+        """The feature rows of a specification in ``window``, computed from its source."""
+        rows = self.read_source(spec, window.reaching_back(timedelta(spec.lookback_days)))
+        if spec.transformation:
+            rows = _supplied(self._transformations, spec.transformation, "transformation")(rows)
+            spec.check_types(rows, f"the output of {spec.transformation}")
+        in_window = rows.where(window.holds(rows[quoted(spec.source.timestamp_column)]))
+        return conform_to_spec(in_window, spec, features)
+
+    def select_features(
+        self,
+        name: str,
+        version: str = LATEST,
+        features: Sequence[str] | None = None,
+        window: TimeWindow = ALL_TIME,
+    ) -> DataFrame:
+        """Index, timestamp and the named features of a registered feature set, in that order."""
+        return self.compute(self.specification(name, version), features, window)
+
+    def materialize_offline(
+        self, spec: FeatureSetSpec, store: OfflineStore, window: TimeWindow = ALL_TIME
+    ) -> None:
+        """Compute a feature set for ``window`` and make that the store's content there."""
+        store.replace_window(self.compute(spec, window=window), window)
+
+
+def _supplied(supplied: Mapping[str, Any], name: str, what: str) -> Any:
+    if name not in supplied:
+        raise SpecViolation(f"the store was not given the {what} {name!r}")
+    return supplied[name]

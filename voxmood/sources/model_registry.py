@@ -1,0 +1,139 @@
+"""Classifiers as named, immutable versions, and the traffic that deployments send to them."""
+
+import hashlib
+import json
+from collections.abc import Mapping
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voxmood.functions.network import Classifier
+from voxmood.operators.routing import check_traffic
+from voxmood.sources.catalog import LATEST, Catalog, Entry
+from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.tables import SCHEMAS, small_frame, write_table
+
+_SIGNATURE = json.dumps(
+    {
+        "inputs": [{"name": "features", "type": "double", "shape": [-1, "WIDTH"]}],
+        "outputs": [{"name": "prediction", "type": "string", "shape": [-1]}],
+    }
+).replace('"WIDTH"', "%d")
+_STORED = f"{SCHEMAS['stored_models']}, signature string"
+
+
+class RegisteredModel(NamedTuple):
+    model_id: int
+    name: str
+    version: int
+    classifier: Classifier
+
+
+def stable_id(*parts: Any) -> int:
+    """A positive bigint that is the same whenever the parts are."""
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8]) >> 1
+
+
+def _signed(models: DataFrame) -> DataFrame:
+    return models.withColumn("signature", F.format_string(_SIGNATURE, F.size("centre")))
+
+
+class ModelRegistry:
+    """Each version is one Parquet row with scaler, classes, weights and signature."""
+
+    def __init__(self, catalog: Catalog):
+        self._catalog = catalog
+
+    def register_model(
+        self,
+        classifier: Classifier,
+        name: str,
+        version: int | None = None,
+        tags: Mapping[str, Any] | None = None,
+    ) -> Entry:
+        """Store a classifier as a version of ``name``, by default the next."""
+        catalog = self._catalog
+        text = catalog.claim_version("model", name, None if version is None else str(version))
+        identity = {
+            "model_id": stable_id(name, text),
+            "model_name": name,
+            "model_version": int(text.rpartition(".")[2]),
+        }
+        row = small_frame(catalog.spark, [identity | classifier.to_row()], SCHEMAS["stored_models"])
+        path = f"{catalog.new_folder('model', name)}/version={text}"
+        write_table(_signed(row), path)
+        entry = Entry("model", name, text, path, "model", tags=tags or {})
+        catalog.register(entry)
+        return entry
+
+    def register_all(self, models: DataFrame) -> None:
+        """Register every row of a table of stored models under its own name and version."""
+        folder = self._catalog.new_folder("model", "imported")
+        stored = write_table(_signed(models).withColumn("id", F.col("model_id")), folder, ["id"])
+        self._catalog.register_all(
+            stored.select(
+                F.lit("model").alias("kind"),
+                F.col("model_name").alias("name"),
+                F.col("model_version").cast("string").alias("version"),
+                F.format_string("%s/id=%d", F.lit(folder), "model_id").alias("path"),
+                F.lit("model").alias("asset_type"),
+            )
+        )
+
+    def _read(self, *paths: str) -> DataFrame:
+        spark = self._catalog.spark
+        return spark.read.schema(_STORED).parquet(*paths) if paths else small_frame(spark, [], _STORED)
+
+    def load(self, name: str, version: int | str = LATEST) -> RegisteredModel:
+        table = self._read(self._catalog.resolve("model", name, str(version)).path).toArrow()
+        identity = (table[column][0].as_py() for column in table.column_names[:3])
+        return RegisteredModel(*identity, Classifier.from_table(table))
+
+    def models(self) -> DataFrame:
+        """The table of all versions stored here, leaving out those adopted by their row alone."""
+        own = self._catalog.entries("model").where(F.col("path").startswith(self._catalog.root))
+        return self._read(*(entry.path for entry in own.select("path").collect()))
+
+
+def describe_models(models: DataFrame) -> DataFrame:
+    """Each stored version's shape and the size of its parameters, and whether it is the latest."""
+    parameters = F.concat(
+        F.flatten("hidden_weights"), "hidden_bias", F.flatten("output_weights"), "output_bias"
+    )
+    magnitude = F.aggregate(parameters, F.lit(0.0), lambda total, value: total + F.abs(value))
+    newest = models.groupBy("model_name").agg(F.max("model_version").alias("newest"))
+    described = models.select(
+        "model_name",
+        "model_version",
+        F.size("centre").alias("input_width"),
+        F.size("hidden_bias").alias("hidden_units"),
+        "activation",
+        "classes",
+        F.size(parameters).cast("bigint").alias("parameter_count"),
+        magnitude.alias("absolute_sum"),
+    )
+    is_latest = F.col("model_version") == F.col("newest")
+    return described.join(newest, "model_name").withColumn("is_latest", is_latest).drop("newest")
+
+
+class Deployments:
+    """The traffic table: which model stands behind each deployment, and its percentage."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = SnapshotTable(spark, root, SCHEMAS["deployments"])
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def set_traffic(self, endpoint: str, shares: Mapping[str, tuple[int, int]]) -> None:
+        """Replace an endpoint's deployments by ``{deployment: (model_id, percent)}`` in one step."""
+        rows = (
+            dict(endpoint=endpoint, deployment=name, model_id=model_id, traffic_percent=percent)
+            for name, (model_id, percent) in shares.items()
+        )
+        wanted = small_frame(self._table.spark, rows, SCHEMAS["deployments"])
+        check_traffic(wanted)
+        snapshot = self._table.snapshot()
+        others = self._table.read(snapshot).where(F.col("endpoint") != endpoint)
+        self._table.replace(others.union(wanted), snapshot)

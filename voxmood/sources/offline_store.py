@@ -1,0 +1,79 @@
+"""The offline store: a feature set's history, materialised window by window."""
+
+from functools import reduce
+from operator import or_
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voxmood.functions.times import ALL_TIME, TimeWindow, instant, utc_now
+from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.tables import small_frame
+
+
+class OfflineStore:
+    """Feature rows in folders by ``feature_date``: their day, or the first day of their month.
+
+    A run takes its window over from the earlier runs in one step, and leaves all other times
+    alone. Repeating a run, finished or stopped, therefore gives the same store, and a backfill
+    also withdraws the rows that its source no longer has.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        timestamp_column: str = "feature_ts",
+        period: Literal["day", "month", "year"] = "day",
+    ):
+        self._table = SnapshotTable(spark, root)
+        self._time, self._period = F.col(timestamp_column), period
+
+    def _date_of(self, time: Column) -> Column:
+        return F.to_date(time) if self._period == "day" else F.trunc(F.to_date(time), self._period)
+
+    def _within(self, window: TimeWindow) -> Column:
+        """The window as a condition on the time, and on the date so that folders are skipped."""
+        condition = window.holds(self._time)
+        if window.start:
+            condition &= F.col("feature_date") >= self._date_of(instant(window.start))
+        if window.end:
+            condition &= F.col("feature_date") <= self._date_of(instant(window.end))
+        return condition
+
+    def replace_window(self, rows: DataFrame, window: TimeWindow) -> None:
+        """Make the rows that lie in ``window`` all that the store holds for it."""
+        dated = rows.where(window.holds(self._time))
+        dated = dated.withColumn("feature_date", self._date_of(self._time))
+        # Rebalancing gathers each date in few files, and splits a date that is too large for one.
+        written = self._table.write_segment(dated.hint("rebalance", "feature_date"), ["feature_date"])
+
+        snapshot = self._table.snapshot()
+        segments = []
+        for segment in snapshot.segments:
+            held = map(TimeWindow.from_text, segment["windows"])
+            if rest := [part.to_text() for own in held for part in own.without(window)]:
+                segments.append(segment | {"windows": rest})
+        run = {"windows": [window.to_text()], "written_at": utc_now().isoformat()}
+        self._table.commit(snapshot, dated.schema, [*segments, written | run])
+
+    def read(self, window: TimeWindow = ALL_TIME) -> DataFrame:
+        snapshot = self._table.snapshot()
+        parts = []
+        for segment in snapshot.segments:
+            held = (self._within(TimeWindow.from_text(text)) for text in segment["windows"])
+            parts.append(self._table.scan(snapshot, [segment]).where(reduce(or_, held)))
+        rows = reduce(DataFrame.unionByName, parts, self._table.scan(snapshot, []))
+        return rows.where(self._within(window))
+
+    def coverage(self) -> DataFrame:
+        """The stretches of time that are materialised, and when each was last written."""
+        stretches = (
+            vars(TimeWindow.from_text(text)) | {"written_at": segment["written_at"]}
+            for segment in self._table.snapshot().segments
+            for text in segment["windows"]
+        )
+        schema = "start timestamp_ntz, end timestamp_ntz, written_at string"
+        listed = small_frame(self._table.spark, stretches, schema)
+        return listed.withColumn("written_at", F.col("written_at").cast("timestamp_ntz"))

@@ -1,0 +1,134 @@
+"""The tracking store: experiments, their runs, and the params, metrics and tables of each run."""
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voxmood.functions.named_values import as_pairs
+from voxmood.functions.times import utc_now
+from voxmood.functions.vectors import constant_array
+from voxmood.operators.keyed import newest_per_key
+from voxmood.operators.runs import final_metrics, run_params
+from voxmood.session import concurrently
+from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.tables import SCHEMAS, small_frame
+
+_TAG = "struct<name: string, value: string>"
+_RUNS = (
+    "run_id bigint, experiment string, sweep_id bigint, sweep_kind string, status string, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz"
+)
+
+
+class _History:
+    """A table that takes only rows it does not hold yet. With ``keys``, the later row counts."""
+
+    def __init__(self, spark: SparkSession, root: str, columns: str, keys: Sequence[str] = ()):
+        merge = partial(newest_per_key, keys=keys, order=["revision"]) if keys else None
+        self._table = SnapshotTable(spark, root, f"{columns}, revision bigint", merge)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("revision")
+
+    def add(self, rows: DataFrame) -> None:
+        snapshot = self._table.snapshot()
+        held = self._table.read(snapshot).drop("revision")
+        new = rows.select(*held.columns).distinct()
+        if snapshot.number:
+            new = new.subtract(held)
+            if new.isEmpty():
+                return
+        revision = F.lit(snapshot.number + 1).cast("bigint")
+        self._table.write(new.withColumn("revision", revision), snapshot)
+
+
+class TrackingStore:
+    """Tables of experiments, runs, params and metrics under ``root``.
+
+    Loading is idempotent, so a load that was stopped half way is simply run again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        params = "run_id bigint, name string, value string"
+        experiments = f"experiment string, tags array<{_TAG}>"
+        self.experiments = _History(spark, f"{root}/experiments", experiments)
+        self.runs = _History(spark, f"{root}/runs", _RUNS, keys=["run_id"])
+        self.params = _History(spark, f"{root}/params", params, keys=["run_id", "name"])
+        self.metrics = _History(spark, f"{root}/metrics", SCHEMAS["run_metrics"])
+        self.quarantine = _History(spark, f"{root}/quarantine", SCHEMAS["run_metrics"])
+
+    def load(
+        self, runs: DataFrame, metrics: DataFrame, experiment_tags: Mapping[str, Any] | None = None
+    ) -> None:
+        """Add runs with their params, and the full history of their metrics.
+
+        Missing experiments are created with ``experiment_tags``. A run that is loaded again takes
+        its new status and params. Metrics of runs that are neither given nor stored go to
+        ``quarantine``.
+        """
+        known = runs.select("run_id").union(self.runs.read().select("run_id"))
+        missing = runs.select("experiment").distinct()
+        missing = missing.join(self.experiments.read(), "experiment", "left_anti")
+        tags = constant_array(as_pairs(experiment_tags or {}), _TAG)
+        concurrently(
+            self._spark,
+            lambda: self.experiments.add(missing.withColumn("tags", tags)),
+            lambda: self.runs.add(runs),
+            lambda: self.params.add(run_params(runs)),
+            lambda: self.metrics.add(metrics.join(known, "run_id", "left_semi")),
+            lambda: self.quarantine.add(metrics.join(known, "run_id", "left_anti")),
+        )
+
+    def log_run(
+        self,
+        experiment: str,
+        run_id: int,
+        started_at: datetime,
+        params: Mapping[str, Any],
+        metrics: Mapping[str, float],
+        experiment_tags: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Record one finished run."""
+        now = utc_now()
+        run = {
+            "run_id": run_id,
+            "experiment": experiment,
+            "status": "FINISHED",
+            "started_at": started_at,
+            "ended_at": now,
+            "params": as_pairs(params),
+        }
+        values = (
+            {"run_id": run_id, "metric": name, "step": 0, "metric_value": value, "logged_at": now}
+            for name, value in metrics.items()
+        )
+        self.load(
+            small_frame(self._spark, [run], SCHEMAS["tracked_runs"]),
+            small_frame(self._spark, values, SCHEMAS["run_metrics"]),
+            experiment_tags,
+        )
+
+    def artifact(self, run_id: int, name: str) -> SnapshotTable:
+        """A table that belongs to a run, such as its confusion matrix."""
+        return SnapshotTable(self._spark, f"{self._root}/artifacts/{run_id}/{name}")
+
+    def records(self) -> DataFrame:
+        """One row per run and param, with its text, or metric, with its final value."""
+        params = self.params.read().select(
+            "run_id", F.lit("param").alias("entry_type"), "name", F.col("value").alias("text_value")
+        )
+        metrics = final_metrics(self.metrics.read()).select(
+            "run_id",
+            F.lit("metric").alias("entry_type"),
+            F.col("metric").alias("name"),
+            F.col("metric_value").alias("number_value"),
+        )
+        entries = params.unionByName(metrics, allowMissingColumns=True)
+        return entries.join(self.runs.read(), "run_id").select(
+            "run_id", "entry_type", "name", "experiment", "text_value", "number_value"
+        )

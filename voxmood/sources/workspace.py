@@ -1,0 +1,20 @@
+"""All the stores of one project under one folder."""
+
+from pyspark.sql import SparkSession
+
+from voxmood.sources.catalog import Catalog
+from voxmood.sources.feature_store import FeatureStore
+from voxmood.sources.model_registry import Deployments, ModelRegistry
+from voxmood.sources.tracking import TrackingStore
+
+
+class Workspace:
+    """Opens the stores under ``root``. Each comes into being when it is first written to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.catalog = Catalog(spark, root)
+        self.features = FeatureStore(self.catalog)
+        self.models = ModelRegistry(self.catalog)
+        self.tracking = TrackingStore(spark, f"{root}/tracking")
+        self.deployments = Deployments(spark, f"{root}/deployments")
