@@ -21,11 +21,14 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1) + timedelta(days=number)
 
 
+def _named(schema: str, rows) -> tuple[list[dict], StructType]:
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    return [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+
+
 def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:
     """Rows, as tuples or dicts, of a service table or of the given columns."""
-    struct_type = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    named = (row if isinstance(row, dict) else dict(zip(struct_type.names, row)) for row in rows)
-    return small_frame(spark, named, struct_type)
+    return small_frame(spark, *_named(schema, rows))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -38,11 +41,11 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+def write_rows(path: Path, table: str, rows: list) -> None:
     """Write rows of a service table as one Parquet file."""
+    named, columns = _named(table, rows)
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(columns)), path)
 
 
 def plan_of(rows: DataFrame) -> str:
