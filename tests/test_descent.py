@@ -10,6 +10,7 @@ from voxmood.functions.surrogate import most_promising
 LAYOUT = Layout(inputs=4, hidden=5, classes=3)
 INPUTS = np.random.default_rng(0).normal(size=(9, 4))
 LABELS = np.arange(9) % 3
+TARGETS = np.eye(3)[:, LABELS]
 
 
 @pytest.mark.parametrize("activation", ACTIVATIONS)
@@ -18,10 +19,10 @@ def test_the_gradient_matches_finite_differences(activation):
     parameters = LAYOUT.initial_vectors(settings)[0].astype(float)
 
     def loss(at):
-        return Objective(at, LAYOUT, settings).evaluate(INPUTS, LABELS)
+        return Objective(at, LAYOUT, settings).evaluate(INPUTS, TARGETS)
 
     objective = Objective(parameters, LAYOUT, settings)
-    objective.evaluate(INPUTS, LABELS)
+    objective.evaluate(INPUTS, TARGETS)
     nudges = 1e-6 * np.eye(len(parameters))
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
     assert objective.gradient == pytest.approx(slopes, abs=1e-7)
@@ -35,7 +36,7 @@ def test_steps_match_the_textbook_formulas(solver):
     for step in range(1, 8):
         update = run_epoch(state, settings, LAYOUT, INPUTS.astype(np.float32), LABELS, shard=0)
         state = state.after(update, settings)
-        assert update.loss == pytest.approx(objective.evaluate(INPUTS, LABELS), abs=1e-5)
+        assert update.loss == pytest.approx(objective.evaluate(INPUTS, TARGETS), abs=1e-5)
         if solver == "adam":
             first = 0.9 * first + 0.1 * objective.gradient
             second = 0.999 * second + 0.001 * objective.gradient**2

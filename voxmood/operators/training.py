@@ -186,7 +186,7 @@ class Trainer:
     ) -> list[TrainingState]:
         """Train the fits from ``states``, or afresh, until they finish or for ``epochs`` more."""
         states = list(states or [TrainingState()] * len(fits))
-        epochs = epochs or max(fit.settings.max_epochs for fit in fits)
+        epochs = epochs or max((fit.settings.max_epochs for fit in fits), default=0)
 
         def unfinished() -> dict[int, tuple[Fit, TrainingState]]:
             return {n: (fits[n], state) for n, state in enumerate(states) if not state.finished}

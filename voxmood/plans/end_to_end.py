@@ -1,29 +1,14 @@
 """From raw recordings to a registered model in one restartable run."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from voxmood.functions.network import FINAL_NETWORK, NetworkSettings
-from voxmood.operators.features import assemble_examples
 from voxmood.operators.scoring import predict
 from voxmood.operators.validation import Holdout
-from voxmood.plans.feature_set import register_feature_table
+from voxmood.plans.feature_set import register_feature_table, registered_examples
 from voxmood.plans.feature_table import publish_feature_table
 from voxmood.plans.training import fit_and_register
-from voxmood.sources.workspace import Workspace
-
-
-class Names(NamedTuple):
-    """The names under which the service's jobs register what they make."""
-
-    corpus: str = "speech-audio"
-    feature_table: str = "speech-features"
-    specification: str = "speech-features-spec"
-    feature_set: str = "speech-emotion"
-    experiment: str = "speech-emotion"
-    model: str = "emotion-classifier"
-    endpoint: str = "speech-emotion"
+from voxmood.sources.workspace import Names, Workspace
 
 
 def audio_to_model(
@@ -31,7 +16,7 @@ def audio_to_model(
     speakers: DataFrame,
     sentences: DataFrame,
     workspace: Workspace,
-    job_id: str,
+    job_id: str | None = None,
     names: Names = Names(),
     settings: NetworkSettings = FINAL_NETWORK,
 ) -> DataFrame:
@@ -55,13 +40,6 @@ def audio_to_model(
             job_id=job_id,
         ).feature_set
 
-    spec = store.specification(feature_set.name, feature_set.version)
-    examples = assemble_examples(
-        store.read_source(spec),
-        list(spec.features),
-        newest_by=["modified_at", "filepath"],
-        keep=["filepath"],
-    )
-    holdout = Holdout.of(examples)
+    holdout = Holdout.of(registered_examples(store, feature_set.name, feature_set.version))
     model = fit_and_register(holdout, workspace, names.experiment, names.model, settings, job_id)
     return predict(holdout.examples, workspace.models.load(model.name, model.version).classifier)

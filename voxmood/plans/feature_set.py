@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxmood.operators.features import assemble_examples
 from voxmood.operators.temporal import get_offline_features
-from voxmood.sources.catalog import Catalog, job_tags
+from voxmood.sources.catalog import LATEST, Catalog, job_tags
 from voxmood.sources.feature_spec import FeatureSetSpec, Source
 from voxmood.sources.feature_store import FeatureStore, Registration
 from voxmood.sources.tables import write_table
@@ -37,6 +38,19 @@ def register_feature_table(
     )
 
 
+def registered_examples(store: FeatureStore, name: str, version: str = LATEST) -> DataFrame:
+    """The examples of a feature set whose source also holds the label.
+
+    Where one batch has several recordings of a filename, the latest is the example, and its
+    ``filepath`` is kept.
+    """
+    spec = store.specification(name, version)
+    rows = store.read_source(spec)
+    provenance = [column for column in ("modified_at", "filepath") if column in rows.columns]
+    newest_by = [spec.source.timestamp_column, *provenance]
+    return assemble_examples(rows, list(spec.features), newest_by=newest_by, keep=provenance)
+
+
 def build_training_table(
     observations: DataFrame, history: DataFrame, features: Sequence[str], path: str
 ) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmood.functions.vectors import FEATURE_NAMES
 from voxmood.operators.features import assemble_examples
-from voxmood.plans.end_to_end import Names
 from voxmood.sources.scratch import materialize, scratch_folder
 from voxmood.sources.tables import read_table, spread, stream_table, table_path
-from voxmood.sources.workspace import Workspace
+from voxmood.sources.workspace import Names, Workspace
 
 NAMES = Names()
 
