@@ -103,6 +103,12 @@ def test_feature_options_are_applied_and_checked(spark):
         audio.extract_features(files, ["timbre"])
 
 
+def test_pooling_a_table_of_frames_gives_the_mean_spectrum(spark, odd_dir):
+    files = spark.read.parquet(f"{odd_dir}/audio_files.parquet").drop("modified_at")
+    pooled = audio.pool_frames(audio.stft_frames(files).repartition(3))
+    assert_same_rows(pooled.collect(), audio.mean_spectrum(files).collect(), 1e-6)
+
+
 def test_extraction_does_not_shuffle(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/audio_files.parquet")
     assert "Exchange" not in plan_of(audio.extract_features(files))

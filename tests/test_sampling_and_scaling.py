@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import frame, plan_of, tuples
 from voxmood.operators import sampling, scaling
+from voxmood.operators.quantiles import feature_quantiles
 from voxmood.queries import features as queries
 from voxmood.sources.tables import write_table
 
@@ -111,3 +112,17 @@ def test_approximate_quantiles_lie_close_to_their_ranks(spark, any_dir):
         for share, quantile in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
             positions = np.flatnonzero(values == quantile) + 1
             assert abs(positions - share * len(values)).min() <= 0.005 * len(values) + 1
+
+
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_quantiles_stay_close_through_many_merges(spark, partitions):
+    count = 1_000_003
+    rising, scattered = F.col("id"), F.col("id") * 7919 % count
+    examples = spark.range(count, numPartitions=partitions).select(
+        F.lit("wut").alias("emotion"),
+        F.array(rising, scattered).cast("array<float>").alias("features"),
+    )
+    for row in feature_quantiles(examples).collect():
+        assert (row.example_count, row.min_value, row.max_value) == (count, 0, count - 1)
+        shares = [quantile / count for quantile in (row.p01, row.p50, row.p99)]
+        assert shares == pytest.approx([0.01, 0.5, 0.99], abs=0.0025)

@@ -31,7 +31,7 @@ def test_lookup_spreads_a_hot_key_and_null_keys_over_tasks(spark):
     key = F.when(F.col("id") < 400, "hot").when(F.col("id") < 410, F.col("id").cast("string"))
     asking = spark.range(800).withColumn("key", key)
     table = frame(spark, "key string, found int", ("hot", 1), ("hot", 1), ("405", 2), (None, 3))
-    joined = keyed.lookup(asking, table, ["key"], ["id"], rows_per_task=10)
+    joined = keyed.lookup(asking, table, ["key"], ["id"], hot_rows=10)
     assert tuples(joined) == tuples(asking.join(table.distinct(), "key", "left"))
     tasks = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in tasks if key == "hot"}) == 4
@@ -89,7 +89,8 @@ def test_as_of_join_matches_a_scan_of_all_earlier_rows(spark):
     observations = frame(spark, "id int, filename string, observed_at timestamp_ntz", *asked)
     expected = [(n, *match(key, at)) for n, key, at in asked]
     columns = "id", "feature_ts", "`a.b`"
-    assert tuples(as_of_join(observations, history), *columns) == expected
+    for hot_rows in (10_000, 90, 5):
+        assert tuples(as_of_join(observations, history, hot_rows=hot_rows), *columns) == expected
     assert tuples(get_offline_features(observations, history, ["a.b"]), *columns) == expected
     with pytest.raises(KeyError, match="pitch"):
         get_offline_features(observations, history, ["pitch"])

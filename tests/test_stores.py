@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, tuples
+from tests.support import assert_same_rows, day, frame, tuples
 from voxmood.functions.times import ALL_TIME, TimeWindow
 from voxmood.sources import files, scratch
 from voxmood.sources.catalog import Entry, UnknownAsset, VersionExists
@@ -108,7 +108,7 @@ def test_entries_are_registered_together_or_not_at_all(workspace):
 def test_an_adopted_catalog_is_continued(spark, workspace, odd_dir):
     entries = read_table(spark, odd_dir, "asset_catalog")
     catalog = workspace.catalog.adopt(entries).adopt(entries)
-    assert catalog.entries().count() == entries.distinct().count()
+    assert_same_rows(catalog.entries().collect(), entries.collect())
     assert catalog.next_version("data", "speech-features") == "v1.0.11"
     assert catalog.next_version("entity", "absent") == "1"
     assert catalog.first_free_version("speech-emotion") == "v1.0.1"

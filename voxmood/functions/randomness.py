@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 60
-BLOCK_BITS = 16
 
 
 def draw(purpose: str, seed: int, *key: Column) -> Column:
@@ -19,9 +18,9 @@ def draw(purpose: str, seed: int, *key: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, DRAW_BITS // 4), 16, 10).cast("bigint")
 
 
-def block_of(drawn: Column) -> Column:
-    """Which of 65,536 equally likely ranges a draw lies in. Blocks keep the order of draws."""
-    return F.shiftright(drawn, DRAW_BITS - BLOCK_BITS)
+def block_of(drawn: Column, bits: int) -> Column:
+    """Which of ``2^bits`` equally likely ranges a draw lies in. Blocks keep the order of draws."""
+    return F.shiftright(drawn, DRAW_BITS - bits)
 
 
 def uniform(purpose: str, seed: int, *key: Column) -> Column:

@@ -26,8 +26,11 @@ def _bin_frequencies(sample_rate: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=16)
-def _mel_weights(sample_rate: int) -> np.ndarray:
-    """Bins by bands: triangles of equal area on Slaney's scale, which is linear below 1 kHz."""
+def _mel_weights(sample_rate: int) -> list[tuple[slice, np.ndarray]]:
+    """Triangles of equal area on Slaney's scale, which is linear below 1 kHz.
+
+    Each band touches few bins, so the bands come in groups with only the bins that they need.
+    """
     log_step, nyquist = np.log(6.4) / 27, sample_rate / 2
     top = 0.015 * nyquist if nyquist < 1000 else 15 + np.log(nyquist / 1000) / log_step
     mels = np.linspace(0, top, MEL_BANDS + 2)
@@ -35,7 +38,12 @@ def _mel_weights(sample_rate: int) -> np.ndarray:
     low, centre, high = edges[:-2], edges[1:-1], edges[2:]
     hertz = _bin_frequencies(sample_rate)[:, None]
     triangles = np.minimum((hertz - low) / (centre - low), (high - hertz) / (high - centre))
-    return np.maximum(triangles, 0) * (2 / (high - low))
+    weights = np.maximum(triangles, 0) * (2 / (high - low))
+    groups = []
+    for bands in np.split(np.arange(MEL_BANDS), 8):
+        bins = slice(*np.searchsorted(hertz.ravel(), [low[bands[0]], high[bands[-1]]]).tolist())
+        groups.append((bins, np.ascontiguousarray(weights[bins, bands])))
+    return groups
 
 
 @lru_cache(maxsize=512)
@@ -88,8 +96,13 @@ class Spectrogram:
 
     @cached_property
     def _band_powers(self) -> np.ndarray:
-        weights = _mel_weights(self._pcm.sample_rate)
-        return np.concatenate([np.square(block) @ weights for block in self.blocks()])
+        groups = _mel_weights(self._pcm.sample_rate)
+        return np.concatenate(
+            [
+                np.concatenate([powers[:, bins] @ weights for bins, weights in groups], axis=1)
+                for powers in map(np.square, self.blocks())
+            ]
+        )
 
     def mean_mel(self) -> np.ndarray:
         return self._band_powers.mean(axis=0)
@@ -117,7 +130,8 @@ class Spectrogram:
         hertz, heights = np.concatenate([self._peaks(block) for block in self.blocks()], axis=1)
         if not len(hertz):
             return 0
-        cents = 1200 * np.log2(hertz[heights >= np.median(heights)] / _A0_HZ)
+        median = np.sort(heights)[len(heights) // 2]
+        cents = 1200 * np.log2(hertz[heights >= median] / _A0_HZ)
         return int(np.bincount((np.floor(cents).astype(int) + 50) % 100).argmax()) - 50
 
     def _peaks(self, block: np.ndarray) -> np.ndarray:

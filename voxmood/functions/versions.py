@@ -11,6 +11,10 @@ PLAIN_NUMBER_KINDS = ("entity", "model")
 PATCH_PREFIX = "v1.0."
 
 
+def first_version(kind: str) -> str:
+    return "1" if kind in PLAIN_NUMBER_KINDS else f"{PATCH_PREFIX}0"
+
+
 def version_numbers(version: Column) -> Column:
     """A version's numbers as an array, which sorts in version order; null if it is malformed."""
     parts = F.split(F.ltrim(version, F.lit("v")), r"\.")

@@ -110,16 +110,31 @@ def stft_frames(files: DataFrame, on_error: OnError = "drop", mix_down: bool = F
         first = 0
         for block in Spectrogram(pcm).blocks():
             summaries = block.sum(axis=1), block.max(axis=1), block @ np.arange(float(BIN_COUNT))
-            yield from zip(range(first, first + len(block)), *summaries, block)
+            yield from zip(range(first, first + len(block)), *summaries, block.astype(np.float32))
             first += len(block)
 
     columns = (
         "frame int, magnitude_sum double, magnitude_max double, weighted_sum double, "
-        "magnitudes array<double>"
+        "magnitudes array<float>"
     )
     return _measure_clips(files, measure, columns, on_error, mix_down)
 
 
+def mean_spectrum(files: DataFrame, on_error: OnError = "drop", mix_down: bool = False) -> DataFrame:
+    """Each clip's ``frame_count`` and ``mean_spectrum``.
+
+    This is ``pool_frames`` of ``stft_frames``, without the frames ever leaving their task.
+    """
+
+    def measure(pcm: Pcm):
+        spectrogram = Spectrogram(pcm)
+        total = sum(block.sum(axis=0) for block in spectrogram.blocks())
+        yield spectrogram.frame_count, total / spectrogram.frame_count
+
+    columns = "frame_count int, mean_spectrum array<double>"
+    return _measure_clips(files, measure, columns, on_error, mix_down)
+
+
 def pool_frames(
     frames: DataFrame, vector: str = "magnitudes", by: Sequence[str] = ("filepath",)
 ) -> DataFrame:

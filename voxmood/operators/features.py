@@ -116,7 +116,7 @@ def fill_report(table: DataFrame, names: Sequence[str]) -> DataFrame:
         "infinite_count": F.abs(value) == float("inf"),
     }
     counts = (
-        table.select(F.posexplode(pack(names)).alias("position", "value"))
+        lengthen_features(table.select(pack(names).alias("features")), [], "position")
         .groupBy("position")
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
@@ -127,26 +127,3 @@ def fill_report(table: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     report = declared.join(counts, "position", "left").fillna(0)
     return report.select("feature_name", "position", *conditions)
-
-
-def feature_quantiles(
-    examples: DataFrame, percents: Sequence[int] = (1, 50, 99), rank_error: float = 0.001
-) -> DataFrame:
-    """Per emotion and feature: exact extremes, and quantiles ``pNN`` from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
-    profile = (
-        lengthen_features(examples, ["emotion"])
-        .groupBy("emotion", "feature_index")
-        .agg(
-            F.count("*").alias("example_count"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", shares, int(1 / rank_error)).alias("quantiles"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    quantiles = (
-        F.col("quantiles")[index].alias(f"p{percent:02d}") for index, percent in enumerate(percents)
-    )
-    return profile.select(
-        "emotion", "feature_index", "example_count", "min_value", *quantiles, "max_value"
-    )

@@ -7,11 +7,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+# A key with more rows than this is hot, and its rows are spread over several tasks.
+HOT_KEY_ROWS = 10_000
 
-# Only this many keys are salted, which bounds their broadcast. Any other key has at most one
-# ten-thousandth of the rows and is joined as it is.
-_MAX_SALTED_KEYS = 10_000
+# Only this many keys are treated as hot, which bounds their broadcast. Any other key has at most
+# one ten-thousandth of the rows, and goes the ordinary way.
+_MAX_HOT_KEYS = 10_000
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") == 1).drop("_age")
+    return ranked.where("_age = 1").drop("_age")
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,34 +32,40 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(rows, keys, keys[-1:])
 
 
+def lacks_any(columns: Sequence[str]) -> Column:
+    return reduce(or_, (F.col(column).isNull() for column in columns))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
+    """The hot keys with their number of ``_rows``, ready to be broadcast; None if there are none."""
+    counts = rows.where(~lacks_any(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS)
+    found = hottest.toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Give each row the columns of the ``table`` row with its keys, or nulls without one.
 
-    A key asked for by more than ``rows_per_task`` rows is split: those rows are dealt to pieces by
-    a hash of ``spread_by``, and the table's row is copied to each piece. Rows with a null key
-    match nothing and are dealt anywhere. Copies within ``table`` do not multiply rows.
+    The rows of a hot key are dealt to pieces by a hash of ``spread_by``, and the table's row is
+    copied to each piece. Rows with a null key match nothing and are dealt anywhere. Copies within
+    ``table`` do not multiply rows. ``rows`` is read twice, first to count its keys.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(_MAX_SALTED_KEYS)
-    )
-    pieces = F.coalesce(F.col("_pieces"), F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_pieces")
-
-    scatter = F.xxhash64(*spread_by)
-    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    salted_keys = [*keys, "_salt"]
-    asking = salted(rows, F.when(keyless, scatter).otherwise(F.pmod(scatter, pieces)))
-    answering = salted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
-    return asking.join(drop_copies(answering, salted_keys), salted_keys, "left").drop("_salt")
+    scatter, zero = F.xxhash64(*spread_by), F.lit(0).cast("bigint")
+    piece, all_pieces = zero, zero
+    if (hot := hot_keys(rows, keys, hot_rows)) is not None:
+        rows, table = rows.join(hot, list(keys), "left"), table.join(hot, list(keys), "left")
+        pieces = F.coalesce(F.ceil(F.col("_rows") / hot_rows), F.lit(1))
+        piece, all_pieces = F.pmod(scatter, pieces), F.explode(F.sequence(zero, pieces - 1))
+    asking = rows.withColumn("_salt", F.when(lacks_any(keys), scatter).otherwise(piece))
+    answering = table.withColumn("_salt", all_pieces).drop("_rows")
+    salted = [*keys, "_salt"]
+    return asking.join(drop_copies(answering, salted), salted, "left").drop("_salt", "_rows")

@@ -79,23 +79,36 @@ def macro_scores(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _all_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's square of cells, with the ``true_count`` of their row.
+
+    Labels are classes and therefore few. The empty cells are added last, after all shuffles.
+    """
+    in_own_row = F.col("emotion"), F.struct("predicted", "row_count")
+    in_no_row = F.col("predicted"), F.lit(None)
+    rows = (
+        cells.select(*by, F.stack(F.lit(2), *in_own_row, *in_no_row).alias("emotion", "cell"))
+        .groupBy(*by, "emotion")
+        .agg(
+            F.map_from_entries(F.collect_list("cell")).alias("counts"),
+            F.sum("cell.row_count").alias("true_count"),
+        )
+        .withColumn("labels", F.collect_list("emotion").over(Window.partitionBy(*by)))
+    )
+    count = F.zeroifnull(F.try_element_at("counts", "predicted")).alias("row_count")
+    squares = rows.withColumn("predicted", F.explode("labels"))
+    return squares.select(*by, "emotion", "predicted", count, "true_count")
+
+
 def confusion_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's square matrix over the labels that occur in it, empty cells included."""
-    axes = cells.groupBy(*by).agg(
-        F.array_union(F.collect_set("emotion"), F.collect_set("predicted")).alias("labels")
-    )
-    empty_cells = axes.select(*by, "labels", F.explode("labels").alias("emotion")).select(
-        *by, "emotion", F.explode("labels").alias("predicted"), F.lit(0).alias("row_count")
-    )
-    return pool_cells(cells.select(*empty_cells.columns).unionByName(empty_cells), by)
+    return _all_cells(cells, by).drop("true_count")
 
 
 def confusion_normalized(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The matrix with each cell as a ``share`` of its true label's rows, 0 if there are none."""
-    true_count = F.sum("row_count").over(Window.partitionBy(*by, "emotion"))
-    return confusion_matrix(cells, by).select(
-        *by, "emotion", "predicted", ratio(F.col("row_count"), true_count).alias("share")
-    )
+    share = ratio(F.col("row_count"), F.col("true_count")).alias("share")
+    return _all_cells(cells, by).select(*by, "emotion", "predicted", share)
 
 
 def _spread_of_folds(scores: DataFrame, by: Sequence[str], value: str) -> DataFrame:

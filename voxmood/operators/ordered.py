@@ -18,6 +18,11 @@ def _earlier_blocks(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _join_blocks(blocked: DataFrame, per_block: DataFrame, cell: list[str]) -> DataFrame:
+    """A merge join, because the window that follows needs the very same shuffle."""
+    return blocked.join(per_block.hint("merge"), cell)
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -41,7 +46,7 @@ def running_totals(
     carried = F.struct(
         *(total(name).over(earlier).alias(name) for name, (total, _) in totals.items())
     )
-    joined = blocked.join(per_block.select(*cell, carried.alias("_carried")), cell)
+    joined = _join_blocks(blocked, per_block.select(*cell, carried.alias("_carried")), cell)
 
     so_far = Window.partitionBy(*cell).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     columns = {}
@@ -63,7 +68,7 @@ def _rank_blocks(blocked: DataFrame, group: Sequence[str], order: Sequence[Colum
         )
     )
     rank = F.col("_offset") + F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1
-    return blocked.join(offsets, cell).withColumn("rank", rank).drop("_block", "_offset")
+    return _join_blocks(blocked, offsets, cell).withColumn("rank", rank).drop("_block", "_offset")
 
 
 def rank_by_draw(rows: DataFrame, group: Sequence[str], drawn: str, key: str) -> DataFrame:
@@ -71,7 +76,7 @@ def rank_by_draw(rows: DataFrame, group: Sequence[str], drawn: str, key: str) ->
 
     Draws are uniform, so their leading bits make blocks of even size without a look at the data.
     """
-    blocked = rows.withColumn("_block", block_of(F.col(drawn)))
+    blocked = rows.withColumn("_block", block_of(F.col(drawn), bits=12))
     return _rank_blocks(blocked, group, [F.col(drawn), F.col(key)])
 
 

@@ -6,9 +6,9 @@ materialise it first if it is costly to compute.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,7 @@ def train_test_split(
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
     drawn = draw("split", seed, F.col("filename"))
-    draws = examples.select(block_of(drawn).alias("block"), drawn.alias("drawn"), "filename")
+    draws = examples.select("filename", drawn.alias("drawn"), block_of(drawn, 16).alias("block"))
     histogram = draws.groupBy("block").count().toArrow().sort_by("block")
     ends = np.cumsum([0, *histogram["count"].to_pylist()])
     test_count = math.ceil(int(ends[-1]) * test_share)
@@ -113,26 +113,25 @@ def stratified_folds(
     if fold_count < 2:
         raise ValueError("at least two folds are needed")
     counts = dict(sorted((class_counts or count_classes(examples)).items()))
-    dealt_before = list(accumulate(counts.values(), initial=0))[:-1]
-    start = F.map_from_arrays(
-        constant_array(counts, "string"), constant_array(dealt_before, "bigint")
-    )[F.col("emotion")]
+    places = [range(*span) for span in pairwise(accumulate(counts.values(), initial=0))]
+
+    def of_emotion(values: Iterable, value_type: str) -> Column:
+        labels = constant_array(counts, "string")
+        return F.map_from_arrays(labels, constant_array(values, value_type))[F.col("emotion")]
 
     if shuffle:
         drawn = examples.withColumn("_drawn", draw("folds", seed, F.col("filename")))
         ranked = rank_by_draw(drawn, ["emotion"], "_drawn", "filename")
-        fold = (start + F.col("rank")) % fold_count
+        fold = (of_emotion((own.start for own in places), "bigint") + F.col("rank")) % fold_count
         return ranked.select(*examples.columns, fold.cast("int").alias("fold"))
 
-    def places_in_first(folds: Column, dealt: Column) -> Column:
-        return quotient(dealt, fold_count) * folds + F.least(dealt % fold_count, folds)
-
-    def are_full(folds: Column) -> Column:
-        end = start + F.col("group_size")
-        return places_in_first(folds, end) - places_in_first(folds, start) <= F.col("rank")
-
+    quotas = (
+        [len(own[(fold - own.start) % fold_count :: fold_count]) for fold in range(fold_count)]
+        for own in places
+    )
+    fold_ends = of_emotion((list(accumulate(quota)) for quota in quotas), "array<bigint>")
     ranked = rank_by_value(examples.select("filename", "emotion"), ["emotion"], [F.col("filename")])
-    fold = F.size(F.filter(F.sequence(F.lit(1), F.lit(fold_count)), are_full)).alias("fold")
+    fold = F.size(F.filter(fold_ends, lambda end: end <= F.col("rank"))).alias("fold")
     if set(examples.columns) == {"filename", "emotion"}:
         return ranked.select(*examples.columns, fold)
     return examples.join(ranked.select("filename", fold), "filename")

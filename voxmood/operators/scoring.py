@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from voxmood.operators.metrics import confusion_counts, macro_scores
 from voxmood.session import ship_package
 from voxmood.sources import files
 from voxmood.sources.scratch import scratch_folder
-from voxmood.sources.tables import write_table
+from voxmood.sources.tables import save_table
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -47,7 +48,7 @@ class ModelShelf:
             return cls.of(spark, {key: Classifier.from_table(table, row) for row, key in ids})
         ship_package(spark)
         folder = scratch_folder(spark, "models")
-        write_table(models, folder, partition_by=["model_id"])
+        save_table(models, folder, partition_by=["model_id"])
         return cls(sizes, folder=files.qualified(spark, folder))
 
     def __getitem__(self, model_id: int) -> Classifier:
@@ -75,7 +76,7 @@ def _predict(rows: DataFrame, shelf: ModelShelf, model_id: Column | None) -> Dat
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key in batch["_model"].unique().to_pylist() if picks else shelf.ids:
-                part = batch.filter(pa.compute.equal(batch["_model"], key)) if picks else batch
+                part = batch.filter(pc.equal(batch["_model"], key)) if picks else batch
                 model = shelf[key]
                 results = model.classify(to_matrix(part["features"], model.input_width))
                 columns = [*part.select(carried.names).columns, pa.repeat(key, len(part)), *results]
@@ -124,6 +125,9 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+_STRICT_JSON = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+
+
 def parse_request(body: str | None, width: int) -> np.ndarray | None:
     """The vectors of ``{"data": [[...], ...]}``, or None unless all hold ``width`` finite numbers.
 
@@ -131,7 +135,7 @@ def parse_request(body: str | None, width: int) -> np.ndarray | None:
     ``"NaN"`` for a number and keeps parts of a malformed record.
     """
     try:
-        document = json.loads(body, parse_int=float, parse_constant=_refuse_constant)
+        document = _STRICT_JSON.decode(body)
     except (TypeError, ValueError, RecursionError):
         return None
     vectors = document.get("data") if isinstance(document, dict) else None

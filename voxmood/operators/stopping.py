@@ -9,16 +9,18 @@ from functools import reduce
 from typing import Literal
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.functions.numbers import quotient
-from voxmood.operators.keyed import ROWS_PER_TASK, lookup
+from voxmood.operators.keyed import lookup
 from voxmood.operators.ordered import exact_median, rank_by_value, running_totals
 from voxmood.operators.runs import settled_metrics, sweep_trials
 from voxmood.sources.scratch import materialize
 
+ROWS_PER_TASK = 250_000
+
 # A reading must miss its threshold by more than the rounding error of a mean.
 _MARGIN = 1e-9
 _STEP_KEY = ["sweep_id", "step"]
@@ -166,17 +168,18 @@ def _truncate(contenders: DataFrame, percent: int) -> DataFrame:
 
 
 def _replay_sweeps(readings: DataFrame, percent: int) -> DataFrame:
-    def replay(sweep: pd.DataFrame) -> pd.DataFrame:
-        run_ids, trials = np.unique(sweep["run_id"], return_inverse=True)
-        worst_first = np.lexsort((-trials, sweep["merit"], sweep["step"]))
-        steps, starts = np.unique(sweep["step"].to_numpy()[worst_first], return_index=True)
-        stop_steps, counts = np.zeros((2, len(run_ids)), np.int64)
+    def replay(sweep: pa.Table) -> pa.Table:
+        runs, steps, merits = (sweep[name].to_numpy() for name in ("run_id", "step", "merit"))
+        run_ids, trials = np.unique(runs, return_inverse=True)
+        worst_first = np.lexsort((-trials, merits, steps))
+        steps, starts = np.unique(steps[worst_first], return_index=True)
+        stop_steps, counts = np.zeros(len(run_ids), np.int32), np.zeros(len(run_ids), np.int64)
         for step, present in zip(steps, np.split(trials[worst_first], starts[1:])):
             contenders = present[counts[present] == 0]
             stopped = contenders[: len(contenders) * percent // 100]
             stop_steps[stopped], counts[stopped] = step, len(contenders)
         columns = {"run_id": run_ids, "stop_step": stop_steps, "contender_count": counts}
-        return pd.DataFrame({name: values[counts > 0] for name, values in columns.items()})
+        return pa.table({name: values[counts > 0] for name, values in columns.items()})
 
     schema = "run_id bigint, stop_step int, contender_count bigint"
-    return readings.groupBy("sweep_id").applyInPandas(replay, schema)
+    return readings.groupBy("sweep_id").applyInArrow(replay, schema)

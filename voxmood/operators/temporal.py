@@ -1,47 +1,84 @@
 """Features as they were known at a point in time, and features over a stretch of time."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmood.functions.times import hour_number
 from voxmood.functions.vectors import is_finite, quoted
-from voxmood.operators.keyed import lookup
+from voxmood.operators.keyed import HOT_KEY_ROWS, hot_keys, lacks_any, lookup
 from voxmood.operators.ordered import running_totals
 from voxmood.sources.scratch import materialize
 
 
+class _Timeline(NamedTuple):
+    """The columns by which observations are matched with the rows of a history."""
+
+    keys: list[str]
+    observed_at: str
+
+    def match_by_sorting(self, observations: DataFrame, known: DataFrame) -> DataFrame:
+        """Sort each key's rows of both sides together, and carry the newest known row forward."""
+        asked = observations.select(*self.keys, self.observed_at, F.struct("*").alias("_asked"))
+        rows = asked.unionByName(known, allowMissingColumns=True)
+        scatter = F.when(lacks_any(self.keys), F.xxhash64("_asked"))
+        so_far = (
+            Window.partitionBy(*self.keys, scatter)
+            .orderBy(F.asc_nulls_first(self.observed_at), F.col("_known").isNull())
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        matched = rows.withColumn("_match", F.last("_known", ignorenulls=True).over(so_far))
+        return matched.where(F.col("_asked").isNotNull()).select("_asked.*", "_match.*")
+
+    def match_by_hour(self, observations: DataFrame, known: DataFrame, hot_rows: int) -> DataFrame:
+        """Match distinct instants in blocks of an hour, then fetch the rows with salted joins."""
+        observations, moment = materialize(observations), [*self.keys, self.observed_at]
+        instants = (
+            known.select(*moment, F.col(self.observed_at).alias("_at"))
+            .unionByName(observations.select(*moment).dropna(), allowMissingColumns=True)
+            .groupBy(*moment)
+            .agg(F.max("_at").alias("_at"))
+        )
+        hour, newest = hour_number(F.col(self.observed_at)), {"_newest": F.col("_at")}
+        matches = running_totals(instants, self.keys, self.observed_at, hour, maxima=newest)
+        salting = {"spread_by": observations.columns, "hot_rows": hot_rows}
+        timed = materialize(lookup(observations, matches.drop("_at"), moment, **salting))
+        rows = known.withColumnRenamed(self.observed_at, "_newest")
+        matched = lookup(timed, rows, [*self.keys, "_newest"], **salting)
+        return matched.select(*observations.columns, "_known.*")
+
+
 def as_of_join(
     observations: DataFrame,
     history: DataFrame,
     keys: Sequence[str] = ("filename",),
     observed_at: str = "observed_at",
     known_at: str = "feature_ts",
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Give each observation the newest ``history`` row of its key that is not after it.
 
     An equal time matches, the matched row is taken whole, and without one its columns are null.
-    Both sides are reduced to one timeline of distinct instants per key, along which the newest
-    row is carried forward an hour at a time. No pairs are formed, and a busy key is spread over
-    as many tasks as it has hours. The history's columns travel through several shuffles, so use
-    ``get_offline_features`` for wide rows.
+    No pairs of rows are formed. Ordinary keys take one shuffle. Keys with more than ``hot_rows``
+    rows on both sides together take a longer way that spreads them over many tasks.
     """
-    carried = [quoted(column) for column in history.columns if column not in (*keys, known_at)]
-    known = history.select(
-        *keys, F.col(known_at).alias(observed_at), F.struct(known_at, *carried).alias("_known")
+    timeline = _Timeline(list(keys), observed_at)
+    carried = [known_at, *(column for column in history.columns if column not in (*keys, known_at))]
+    known = history.where(~lacks_any([*keys, known_at])).select(
+        *keys,
+        F.col(known_at).alias(observed_at),
+        F.expr(f"struct({', '.join(map(quoted, carried))})").alias("_known"),
     )
-    asked = observations.select(*keys, observed_at, F.lit(True).alias("_asked"))
-    timeline = (
-        known.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, observed_at])
-        .groupBy(*keys, observed_at)
-        .agg(F.max("_known").alias("_known"), F.bool_or("_asked").alias("_asked"))
+    hot = hot_keys(observations.select(*keys).union(known.select(*keys)), keys, hot_rows)
+    if hot is None:
+        return timeline.match_by_sorting(observations, known)
+    ordinary, busy = (
+        [side.join(hot, timeline.keys, how).select(*side.columns) for side in (observations, known)]
+        for how in ("left_anti", "left_semi")
     )
-    hour = hour_number(F.col(observed_at))
-    matches = running_totals(timeline, keys, observed_at, hour, maxima={"_match": F.col("_known")})
-    answers = matches.where("_asked").select(*keys, observed_at, "_match.*")
-    return lookup(observations, answers, [*keys, observed_at], spread_by=observations.columns)
+    return timeline.match_by_sorting(*ordinary).union(timeline.match_by_hour(*busy, hot_rows))
 
 
 def get_offline_features(
@@ -52,20 +89,11 @@ def get_offline_features(
     observed_at: str = "observed_at",
     known_at: str = "feature_ts",
 ) -> DataFrame:
-    """A training table: each observation with the named ``features`` as known at its time.
-
-    Times are matched on keys alone, and the features are then fetched in a single shuffle.
-    """
-    unknown = sorted(set(features) - set(history.columns))
-    if unknown:
+    """A training table: each observation with the named ``features`` as known at its time."""
+    if unknown := sorted(set(features) - set(history.columns)):
         raise KeyError(f"unknown features: {', '.join(unknown)}")
-    row_key = [*keys, known_at]
-    matched = as_of_join(observations, history.select(*row_key), keys, observed_at, known_at)
-    values = history.select(
-        *row_key, F.expr(f"struct({', '.join(map(quoted, features))})").alias("_values")
-    )
-    table = lookup(materialize(matched), values, row_key, spread_by=observations.columns)
-    return table.select(*observations.columns, known_at, "_values.*")
+    chosen = history.selectExpr(*map(quoted, [*keys, known_at, *features]))
+    return as_of_join(observations, chosen, keys, observed_at, known_at)
 
 
 def trailing_totals(
@@ -93,7 +121,6 @@ def recent_activity(
 ) -> DataFrame:
     """Per caller and sliding window: how many requests fall in it, and when the last was made."""
     window = F.window("requested_at", length, slide)
-    return (
-        requests.groupBy("caller_id", window["end"].alias("window_end"))
-        .agg(F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at"))
+    return requests.groupBy("caller_id", window["end"].alias("window_end")).agg(
+        F.count("*").alias("request_count"), F.max("requested_at").alias("last_requested_at")
     )

@@ -21,6 +21,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -237,7 +238,7 @@ class Trainer:
         def pack(group: pa.Table) -> pa.Table:
             group = group.sort_by("filename")
             number = group["shard"][0].as_py()
-            labels = pa.compute.index_in(group["emotion"], pa.array(classes)).to_numpy()
+            labels = pc.index_in(group["emotion"], pa.array(classes)).to_numpy()
             extra = {name: group[name].to_numpy() for name in optional}
             features = to_matrix(group["features"], width)
             shard = _Shard(

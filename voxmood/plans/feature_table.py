@@ -20,7 +20,7 @@ from voxmood.sources.audio_folder import list_audio, read_listed, scan_audio
 from voxmood.sources.catalog import Catalog, Entry, job_tags
 from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import SnapshotTable
-from voxmood.sources.tables import write_table
+from voxmood.sources.tables import save_table, write_table
 
 _REJECTED = "filepath string, modified_at timestamp_ntz, reasons array<string>, audio_problem string"
 
@@ -65,7 +65,7 @@ def publish_feature_table(
         return published
     accepted, rejected = _extract(files, speakers, sentences)
     quarantine = catalog.new_folder("quarantine", asset_name)
-    write_table(rejected, quarantine)
+    save_table(rejected, quarantine)
     return catalog.publish_version(
         stamp_features(widen_features(accepted)),
         asset_name,

@@ -40,10 +40,7 @@ def stft_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip's long-term average spectrum: the mean of its frames, bin by bin."""
-    pooled = audio.pool_frames(audio.stft_frames(_recordings(spark, data_dir)))
-    return pooled.select(
-        "filepath", F.col("frame_count").cast("int"), F.col("mean").alias("mean_spectrum")
-    )
+    return audio.mean_spectrum(_recordings(spark, data_dir))
 
 
 def estimate_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voxmood.functions.vectors import FEATURE_COUNT
 from voxmood.operators import features, scaling
 from voxmood.operators.features import ROW_KEY
+from voxmood.operators.quantiles import feature_quantiles
 from voxmood.operators.sampling import select_partition, train_test_split
 from voxmood.plans.feature_table import export_snapshot
 from voxmood.queries.inputs import CURRENT_FEATURES_SQL, EXAMPLES_SQL, SHOWN_FEATURES, examples
@@ -53,7 +54,7 @@ def export_stamped_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's extremes and approximate quantiles per emotion, which show its outliers."""
-    return features.feature_quantiles(examples(spark, data_dir))
+    return feature_quantiles(examples(spark, data_dir))
 
 
 SCALER_STATISTICS_SQL = f"""

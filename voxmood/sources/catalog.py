@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from voxmood.functions.named_values import as_pairs, value_named
 from voxmood.functions.times import instant, utc_now
-from voxmood.functions.versions import WELL_FORMED, version_numbers
-from voxmood.operators.keyed import drop_copies
-from voxmood.operators.versions import ENTRY_KEY, first_free_versions, next_versions
+from voxmood.functions.versions import (
+    WELL_FORMED,
+    first_version,
+    following_version,
+    version_numbers,
+)
+from voxmood.operators.versions import ENTRY_KEY, first_free_versions
 from voxmood.sources.snapshots import SnapshotTable
-from voxmood.sources.tables import SCHEMAS, small_frame, write_table
+from voxmood.sources.tables import SCHEMAS, save_table, small_frame
 
 LATEST = "latest"
 
@@ -80,37 +84,42 @@ class Catalog:
     def adopt(self, entries: DataFrame) -> "Catalog":
         """Take over the rows of another catalog that this one lacks, to continue its versions."""
         snapshot = self._table.snapshot()
-        missing = entries.join(self._table.read(snapshot), list(ENTRY_KEY), "left_anti")
-        self._table.write(drop_copies(missing, ENTRY_KEY), snapshot)
+        if snapshot.number:
+            entries = entries.join(self._table.read(snapshot), list(ENTRY_KEY), "left_anti")
+        self._table.write(entries, snapshot)
         return self
 
     def register(self, *entries: Entry) -> None:
         """Add all the entries in one step, or none if one of their versions exists."""
+        keys = [(entry.kind, entry.name, entry.version) for entry in entries]
+        if len(set(keys)) < len(keys):
+            raise VersionExists("two of the entries claim the same version")
         rows = (vars(entry) | {"tags": as_pairs(entry.tags)} for entry in entries)
         self.register_all(small_frame(self.spark, rows, _SCHEMA))
 
     def register_all(self, entries: DataFrame) -> None:
-        """As ``register``, for a table with some of the catalog's columns."""
+        """As ``register``, for a table of distinct versions with some of the catalog's columns."""
         snapshot = self._table.snapshot()
         existing = self._table.read(snapshot)
-        rivals = existing.select(*ENTRY_KEY).join(entries, list(ENTRY_KEY), "left_semi")
-        claims = rivals.union(entries.select(*ENTRY_KEY)).groupBy(*ENTRY_KEY).count()
-        if taken := claims.where(F.col("count") > 1).first():
+        if taken := existing.select(*ENTRY_KEY).join(entries, list(ENTRY_KEY), "left_semi").first():
             raise VersionExists(f"{taken.kind} {taken.name!r} already has version {taken.version}")
         rows = existing.limit(0).unionByName(entries, allowMissingColumns=True)
         self._table.write(rows.withColumn("created_at", instant(utc_now())), snapshot)
 
+    def _newest(self, kind: str, name: str) -> DataFrame:
+        numbers = version_numbers(F.col("version"))
+        well_formed = self.entries(kind, name).where(numbers.isNotNull())
+        return well_formed.orderBy(numbers.desc(), F.desc("version")).limit(1)
+
     def resolve(self, kind: str, name: str, version: str = LATEST) -> Entry:
         """The entry of an exact version, or of the one with the greatest numbers."""
-        rows = self.entries(kind, name)
         if version == LATEST:
-            numbers = version_numbers(F.col("version"))
-            rows = rows.where(numbers.isNotNull()).orderBy(numbers.desc(), F.desc("version"))
+            row = self._newest(kind, name).first()
         else:
-            rows = rows.where(F.col("version") == version)
-        if row := rows.first():
-            return Entry.from_row(row)
-        raise UnknownAsset(f"there is no {kind} {name!r} with version {version}")
+            row = self.entries(kind, name).where(F.col("version") == version).first()
+        if row is None:
+            raise UnknownAsset(f"there is no {kind} {name!r} with version {version}")
+        return Entry.from_row(row)
 
     def registered_by(self, job_id: str | None, kind: str, name: str) -> Entry | None:
         """What a job has already registered under a name, so that its restart can skip the work."""
@@ -119,16 +128,14 @@ class Catalog:
         row = self.entries(kind, name).where(value_named(F.col("tags"), "job_id") == job_id).first()
         return row and Entry.from_row(row)
 
-    def _versions_or_blank(self, kind: str, name: str) -> DataFrame:
-        blank = small_frame(self.spark, [{"kind": kind, "name": name}], _SCHEMA)
-        return self.entries(kind, name).union(blank)
-
     def next_version(self, kind: str, name: str) -> str:
-        return next_versions(self._versions_or_blank(kind, name)).first().next_version
+        following = following_version(F.col("kind"), F.col("version"))
+        row = self._newest(kind, name).select(following).first()
+        return row[0] if row else first_version(kind)
 
     def first_free_version(self, feature_set: str) -> str:
-        versions = self._versions_or_blank("feature_set", feature_set)
-        return first_free_versions(versions).first().free_version
+        row = first_free_versions(self.entries("feature_set", feature_set)).first()
+        return row.free_version if row else first_version("feature_set")
 
     def claim_version(self, kind: str, name: str, version: str | None) -> str:
         """The next version, or ``version`` once it is known to be well-formed and free."""
@@ -155,7 +162,7 @@ class Catalog:
         """Store a table as a version of a data asset, by default the next."""
         version = self.claim_version("data", name, version)
         path = f"{self.new_folder('data', name)}/version={version}"
-        write_table(rows, path)
+        save_table(rows, path)
         entry = Entry("data", name, version, path, "uri_folder", description, tags=tags or {})
         self.register(entry)
         return entry
@@ -168,7 +175,7 @@ class Catalog:
         if not versions:
             return
         folder = self.new_folder("data", name)
-        write_table(rows.hint("rebalance", "version"), folder, partition_by=["version"])
+        save_table(rows.hint("rebalance", "version"), folder, partition_by=["version"])
         self.register(
             *(
                 Entry("data", name, version, f"{folder}/version={version}", "uri_folder", text)

@@ -12,7 +12,7 @@ from voxmood.functions.network import Classifier
 from voxmood.operators.routing import check_traffic
 from voxmood.sources.catalog import LATEST, Catalog, Entry
 from voxmood.sources.snapshots import SnapshotTable
-from voxmood.sources.tables import SCHEMAS, small_frame, write_table
+from voxmood.sources.tables import SCHEMAS, save_table, small_frame, write_table
 
 _SIGNATURE = json.dumps(
     {
@@ -62,7 +62,7 @@ class ModelRegistry:
         }
         row = small_frame(catalog.spark, [identity | classifier.to_row()], SCHEMAS["stored_models"])
         path = f"{catalog.new_folder('model', name)}/version={text}"
-        write_table(_signed(row), path)
+        save_table(_signed(row), path)
         entry = Entry("model", name, text, path, "model", tags=tags or {})
         catalog.register(entry)
         return entry

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voxmood.sources import files
-from voxmood.sources.tables import small_frame, write_table
+from voxmood.sources.tables import save_table, small_frame
 
 SMALL_SEGMENT_BYTES = 32 << 20
 
@@ -115,7 +115,7 @@ class SnapshotTable:
     def write_segment(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         """Store rows where no reader looks until they are committed."""
         folder = f"segment-{uuid.uuid4().hex}"
-        write_table(rows, f"{self.root}/{folder}", partition_by)
+        save_table(rows, f"{self.root}/{folder}", partition_by)
         return {"folder": folder, "bytes": files.size_in_bytes(self.spark, f"{self.root}/{folder}")}
 
     def commit(self, parent: Snapshot, schema: StructType, segments: list[dict]) -> None:

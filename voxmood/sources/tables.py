@@ -107,10 +107,15 @@ def parquet_options(schema: StructType) -> dict[str, str]:
     return {"parquet.enable.dictionary": "false", **options}
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is refused."""
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet table. An existing path is refused."""
     writer = rows.write.mode("errorifexists").options(**parquet_options(rows.schema))
     writer.partitionBy(*partition_by).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``save_table``, returning the table as stored."""
+    save_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
