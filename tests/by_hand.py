@@ -30,7 +30,8 @@ class Clip:
         if channels != 1 or not count or len(data) < count * width:
             return None
         pieces = (data[at : at + width] for at in range(0, len(data), width))
-        values = [p[0] - 128 if width == 1 else int.from_bytes(p, "little", signed=True) for p in pieces]
+        offset = 128 if width == 1 else 0
+        values = [int.from_bytes(piece, "little", signed=not offset) - offset for piece in pieces]
         return cls([value / 2 ** (8 * width - 1) for value in values], rate)
 
     @cached_property
@@ -81,10 +82,12 @@ class Clip:
         pitch = [12 * math.log2(k * self.rate / 2048 / 27.5) for k in range(1, 1026)]
         pitch = np.array([pitch[0] - 18, *pitch]) - self.tuning / 100
         pitch, width = pitch[:-1], np.diff(pitch).clip(min=1)
-        weights = np.array([np.exp(-2 * (((pitch - c + 3) % 12 - 6) / width) ** 2) for c in range(12)])
+        distances = np.array([(pitch - c + 3) % 12 - 6 for c in range(12)])
+        weights = np.exp(-2 * (distances / width) ** 2)
         weights *= np.exp(-((pitch / 12 - 5) ** 2) / 8) / np.sqrt((weights**2).sum(axis=0))
         sums = [weights @ frame for frame in self.frames]
-        return np.mean([frame / frame.max() if frame.any() else frame for frame in sums], 0).tolist()
+        relative = [frame / frame.max() if frame.any() else frame for frame in sums]
+        return np.mean(relative, axis=0).tolist()
 
     @property
     def features(self) -> list[float]:
@@ -180,7 +183,7 @@ def predict(model: dict, vector: list[float] | None) -> tuple[str | None, float
     scaled = (np.array(vector) - model["centre"]) / model["spread"]
     z = scaled @ model["hidden_weights"] + model["hidden_bias"]
     outputs = {"relu": z.clip(min=0), "tanh": np.tanh(z), "logistic": 1 / (1 + np.exp(-z))}
-    scores = (outputs[model["activation"]] @ model["output_weights"] + model["output_bias"]).tolist()
+    scores = list(outputs[model["activation"]] @ model["output_weights"] + model["output_bias"])
     best = max(scores)
     return model["classes"][scores.index(best)], 1 / sum(math.exp(s - best) for s in scores)
 

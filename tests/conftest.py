@@ -4,7 +4,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from voxmood.session import build_session
-from voxmood.sources.workspace import Workspace
+from voxmood.stores.workspace import Workspace
 
 
 @pytest.fixture(scope="session")

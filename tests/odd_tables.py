@@ -5,6 +5,7 @@ Everything here is made up for the tests, including the deliberately corrupted f
 
 import json
 from datetime import datetime, timedelta
+from itertools import product
 from math import inf, nan
 from pathlib import Path
 
@@ -99,7 +100,8 @@ def asset_catalog() -> list[dict]:
         for version in listed
     ]
     columns = [{"name": "filename"}, {"name": None}, None, {"name": "take"}]
-    entities = [("filename", "9", columns), ("a:b", "1", []), ("a", "b:2", columns), ("n", "1", None)]
+    entities = [("filename", "9", columns), ("a", "b:2", columns)]
+    entities += [("a:b", "1", []), ("n", "1", None)]
     rows += [dict(kind="entity", name=n, version=v, index_columns=c) for n, v, c in entities]
     pointers = ["filename:9", "filename:9", "a:b:1", "a:b:2", "n:1", "gone:1", "filename", None]
     rows += [
@@ -136,7 +138,7 @@ def tracked_runs() -> list[tuple]:
 def run_metrics() -> list[tuple]:
     random = np.random.default_rng(4)
     values = [0.0, 0.25, 0.5, 0.5, 0.625, 0.75, 1.0, 0.1, 0.2, 0.3, None, nan, inf]
-    curves = [(run, m, s, None) for run in range(13) for m in ("precision", "loss") for s in range(13)]
+    curves = list(product(range(13), ("precision", "loss"), range(13), [None]))
     folds = [
         (run, metric, step, size)
         for run in (1, 2, 20, 21, 24, 26, 99)

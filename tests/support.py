@@ -23,7 +23,8 @@ def day(number: float) -> datetime:
 
 def _named(schema: str, rows) -> tuple[list[dict], StructType]:
     columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    return [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows], columns
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return named, columns
 
 
 def frame(spark: SparkSession, schema: str, *rows) -> DataFrame:

@@ -64,7 +64,8 @@ def test_doubling_the_samples_changes_only_loudness():
     quiet, loud = spectrogram(noise), spectrogram(2 * noise)
     assert loud.mean_chroma() == pytest.approx(quiet.mean_chroma())
     assert loud.mean_mel() == pytest.approx(4 * quiet.mean_mel())
-    assert loud.mean_mfcc(40) - quiet.mean_mfcc(40) == pytest.approx([68.115312] + [0] * 39, abs=1e-5)
+    rise = loud.mean_mfcc(40) - quiet.mean_mfcc(40)
+    assert rise == pytest.approx([68.115312] + [0] * 39, abs=1e-5)
 
 
 def test_a_detuned_concert_pitch_is_still_pitch_class_nine():
@@ -82,7 +83,8 @@ def test_a_clip_of_several_blocks_is_used_whole():
 
 
 def test_unreadable_files_are_dropped_kept_or_named(spark):
-    files = frame(spark, FILES, ("good", wav([0.5])), ("stereo", wav([0.5, 0], channels=2)), ("none", None))
+    stereo = wav([0.5, 0], channels=2)
+    files = frame(spark, FILES, ("good", wav([0.5])), ("stereo", stereo), ("none", None))
     assert tuples(audio.decode_audio(files), "filepath") == [("good",)]
     assert tuples(audio.decode_audio(files, "null"), "samples", "audio_problem") == [
         (None, "more than one channel"),
@@ -106,7 +108,8 @@ def test_feature_options_are_applied_and_checked(spark):
 def test_pooling_a_table_of_frames_gives_the_mean_spectrum(spark, odd_dir):
     files = spark.read.parquet(f"{odd_dir}/audio_files.parquet").drop("modified_at")
     pooled = audio.pool_frames(audio.stft_frames(files).repartition(3))
-    assert_same_rows(pooled.collect(), audio.mean_spectrum(files).collect(), 1e-6)
+    fused = audio.mean_spectrum(files).drop("sample_rate")
+    assert_same_rows(pooled.collect(), fused.collect(), 1e-6)
 
 
 def test_extraction_does_not_shuffle(spark, data_dir):
@@ -171,6 +174,15 @@ def test_emotion_acoustic_profile(spark, any_dir):
     assert_same_rows(queries.emotion_acoustic_profile(spark, any_dir).collect(), expected)
 
 
+def test_emotion_average_spectrum(spark, any_dir):
+    groups = defaultdict(list)
+    for path, clip in by_hand.readable_clips(any_dir).items():
+        if emotion := by_hand.emotion_of(path):
+            groups[emotion, clip.rate].append(clip.frames.mean(axis=0))
+    expected = [(*key, len(rows), np.mean(rows, axis=0).tolist()) for key, rows in groups.items()]
+    assert_same_rows(queries.emotion_average_spectrum(spark, any_dir).collect(), expected)
+
+
 def shown(clip):
     return clip.chroma[0], clip.mel[0], clip.mfcc[0]
 

@@ -24,7 +24,8 @@ def test_the_commands_lead_from_a_folder_to_served_requests(
     assert run("validate", *codes, "--output", tmp_path / "why").startswith(f"{reasons} reasons")
     assert "speech-features v1.0.0" in run("extract", *codes, "--job-id=first")
     assert "speech-emotion v1.0.0" in run("register-features")
-    assert "2025-01-01T00:00:00/.." in run("materialize", "--start=2025-01-01", "--output", tmp_path)
+    window = run("materialize", "--start=2025-01-01", "--output", tmp_path / "offline")
+    assert window.startswith("2025-01-01T00:00:00/..")
     assert "emotion-classifier 1:" in run("train", "--folds=2", "--job-id=first")
     assert "emotion-classifier 1:" in run("audio-to-model", *codes, "--job-id=first")
     assert "blue is emotion-classifier 1" in run("deploy", "--endpoint=kiosk")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, frame, plan_of, tuples
 from voxmood.plans.feature_set import describe_feature_table, register_feature_table
 from voxmood.queries import feature_store as queries
-from voxmood.sources.catalog import UnknownAsset, VersionExists
 from voxmood.sources.csv_source import MULTILINE_OPTIONS, read_csv, write_csv
 from voxmood.sources.feature_spec import FeatureSetSpec, Source, SpecViolation
-from voxmood.sources.feature_store import FeatureStore
+from voxmood.stores.catalog import UnknownAsset, VersionExists
+from voxmood.stores.feature_store import FeatureStore
 
 PITCH = FeatureSetSpec(Source("custom", "rows"), {"filename": "string"}, {"pitch": "float"})
 ROWS = "filename string, feature_ts timestamp_ntz, pitch double, emotion string"

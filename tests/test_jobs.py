@@ -12,10 +12,10 @@ from voxmood.operators.validation import Holdout
 from voxmood.plans import end_to_end, feature_table, inference, training
 from voxmood.queries.inputs import code_tables, examples
 from voxmood.sources.audio_folder import write_audio_folder
-from voxmood.sources.catalog import Catalog
 from voxmood.sources.quarantine import quarantined, results
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import read_table
+from voxmood.stores.catalog import Catalog
 
 QUICK = replace(FINAL_NETWORK, max_epochs=3)
 
@@ -137,7 +137,8 @@ def test_the_training_job_logs_the_scores_of_the_model_it_registers(spark, odd_d
 
 def test_green_is_staged_once_beside_an_unchanged_blue(spark, odd_dir, workspace):
     workspace.models.register_all(read_table(spark, odd_dir, "stored_models"))
-    trusted, holdout = workspace.models.load("emotion-classifier"), Holdout.of(examples(spark, odd_dir))
+    trusted = workspace.models.load("emotion-classifier")
+    holdout = Holdout.of(examples(spark, odd_dir))
     for _ in range(2):
         blue, green = training.retrain_and_stage(
             holdout, workspace, "study", "emotion-classifier", "app", settings=QUICK, job_id="job"
@@ -160,9 +161,11 @@ def test_a_sweep_logs_each_trial_with_its_readings(spark, odd_dir, workspace):
 
 
 def test_rejected_requests_are_kept_apart_with_their_bodies(spark, odd_dir, tmp_path):
-    requests, models = (read_table(spark, odd_dir, n) for n in ("scoring_requests", "stored_models"))
+    requests = read_table(spark, odd_dir, "scoring_requests")
+    models = read_table(spark, odd_dir, "stored_models")
     folder = str(tmp_path / "answers")
     answers = inference.score_logged_requests(requests, models, "emotion-classifier", folder)
-    invalid = {(r.request_id, r.body) for r in requests.collect() if not by_hand.request_vectors(r.body)}
+    bodies = tuples(requests, "request_id", "body")
+    invalid = {(key, body) for key, body in bodies if not by_hand.request_vectors(body)}
     assert set(tuples(quarantined(answers), "request_id", "body")) == invalid
     assert set(tuples(results(answers), "status", "body")) == {("scored", None)}

@@ -37,6 +37,7 @@ def test_a_label_that_is_never_true_has_a_row_of_zeros(cells):
 def test_percentages_take_exact_halves_to_the_even_digit(spark):
     ratios = [(part, whole) for whole in (1, 7, 32, 160, 4000) for part in range(whole + 1)]
     counts = frame(spark, "part bigint, whole bigint", *ratios, (10**13, 32 * 10**13))
-    for part, whole, text in counts.select("*", percent_text(F.col("part"), F.col("whole"))).collect():
+    texts = counts.select("*", percent_text(F.col("part"), F.col("whole")))
+    for part, whole, text in texts.collect():
         exact = Decimal(100 * part) / whole
         assert text == f"{exact.quantize(Decimal('0.01'), ROUND_HALF_EVEN)}%"

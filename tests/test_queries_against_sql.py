@@ -36,6 +36,7 @@ SQL_OF = {
     feature_store.materialize_offline_features: feature_store.OFFLINE_STORE_SQL,
     feature_store.materialize_online_features: feature_store.ONLINE_STORE_SQL,
     feature_store.training_table_point_in_time: feature_store.POINT_IN_TIME_FEATURES_SQL,
+    feature_store.retrieve_model_features: feature_store.RETRIEVED_FEATURES_SQL,
     feature_store.past_month_customer_features: feature_store.PAST_MONTH_ORDERS_SQL,
     feature_store.recent_activity_stream: feature_store.RECENT_ACTIVITY_SQL,
     catalog.latest_versions: catalog.LATEST_VERSIONS_SQL,
@@ -51,6 +52,7 @@ SQL_OF = {
     evaluation.macro_scores: evaluation.MACRO_SCORES_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.confusion_normalized: evaluation.CONFUSION_SHARES_SQL,
+    evaluation.confusion_table: evaluation.CONFUSION_TABLE_SQL,
     evaluation.confusion_counts_stream: evaluation.CONFUSION_COUNTS_SQL,
     evaluation.accuracy_by_speaker: evaluation.SPEAKER_ACCURACY_SQL,
     evaluation.fold_summary: evaluation.FOLD_SUMMARY_SQL,

@@ -62,8 +62,10 @@ def test_a_label_with_too_many_values_is_refused(spark):
 
 def test_scalers_use_the_population_deviation_and_map_constants_to_zero(spark):
     examples = frame(spark, EXAMPLES, *((str(n), "wut", [n, 0.1]) for n in (1, 2, 3, 4)))
-    standard = [value for _, value in tuples(scaling.standard_scale(examples), "feature_index", "scaled")]
-    minmax = [value for _, value in tuples(scaling.minmax_scale(examples), "feature_index", "scaled")]
+    standard, minmax = (
+        [value for _, value in tuples(scale(examples), "feature_index", "scaled")]
+        for scale in (scaling.standard_scale, scaling.minmax_scale)
+    )
     assert standard[:4] == pytest.approx([-1.341641, -0.447214, 0.447214, 1.341641], abs=1e-6)
     assert minmax[:4] == pytest.approx([0, 1 / 3, 2 / 3, 1])
     assert standard[4:] == minmax[4:] == [0, 0, 0, 0]
@@ -84,7 +86,8 @@ def test_without_train_rows_the_scaled_vectors_are_null(spark):
 
 def test_scale_variants_take_their_statistics_from_the_train_rows(spark, any_dir):
     rows, examples = queries.scale_variants(spark, any_dir).collect(), by_hand.examples(any_dir)
-    train = np.array([examples[name][1] for name in {r.filename for r in rows if r.split == "train"}])
+    train_names = {row.filename for row in rows if row.split == "train"}
+    train = np.array([examples[name][1] for name in train_names])
     assert len(rows) == 2 * len(examples)
     assert len(train) == len(examples) - math.ceil(len(examples) / 5)
     constant = np.ptp(train, axis=0) == 0

@@ -3,12 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, frame, stored_rows, tuples
 from voxmood.functions.network import Classifier
 from voxmood.operators import routing, scoring
+from voxmood.operators.models import ModelShelf, newest_model
+from voxmood.operators.requests import parse_request
 from voxmood.queries import serving as queries
 from voxmood.queries.inputs import examples
 from voxmood.sources.tables import read_table
@@ -34,20 +35,23 @@ def test_a_vector_of_the_wrong_width_fails_the_job(spark):
 
 def test_an_unknown_model_is_refused(spark, odd_dir):
     with pytest.raises(LookupError, match="missing"):
-        scoring.newest_model(read_table(spark, odd_dir, "stored_models"), "missing")
+        newest_model(read_table(spark, odd_dir, "stored_models"), "missing")
 
 
 def test_models_too_large_to_broadcast_predict_the_same_from_storage(spark, odd_dir):
     models, rows = read_table(spark, odd_dir, "stored_models"), examples(spark, odd_dir)
-    broadcast = scoring.predict_with_each(rows, scoring.ModelShelf.from_table(models))
-    stored = scoring.predict_with_each(rows, scoring.ModelShelf.from_table(models, max_bytes=0))
-    assert tuples(stored) == tuples(broadcast)
+    broadcast = ModelShelf.from_table(models)
+    classifiers = {key: broadcast[key] for key in broadcast.ids}
+    expected = tuples(scoring.predict_with_each(rows, broadcast))
+    for stored in (ModelShelf.from_table(models, 0), ModelShelf.of(spark, classifiers, 0)):
+        assert tuples(scoring.predict_with_each(rows, stored)) == expected
 
 
 def test_predict_stored_models(spark, any_dir):
+    vectors = {k: by_hand.vector_of(rows[-1]) for k, rows in by_hand.histories(any_dir).items()}
     expected = [
-        (name, m["model_name"], m["model_version"], *by_hand.predict(m, by_hand.vector_of(rows[-1])))
-        for name, rows in by_hand.histories(any_dir).items()
+        (name, m["model_name"], m["model_version"], *by_hand.predict(m, vector))
+        for name, vector in vectors.items()
         for m in by_hand.models(any_dir).values()
     ]
     assert_same_rows(queries.predict_stored_models(spark, any_dir).collect(), expected)
@@ -65,7 +69,9 @@ def test_evaluate_stored_models(spark, any_dir):
 def test_classify_audio_files(spark, any_dir):
     model = by_hand.newest_classifier(any_dir)
     expected = [
-        (path, "scored" if clip else "unreadable", by_hand.predict(model, clip and clip.features)[0])
+        (path, "scored", by_hand.predict(model, clip.features)[0])
+        if clip
+        else (path, "unreadable", None)
         for path, clip in by_hand.clips(any_dir).items()
     ]
     assert_same_rows(queries.classify_audio_files(spark, any_dir).collect(), expected)
@@ -121,7 +127,7 @@ def test_every_request_is_answered_once(spark, any_dir, query):
 
 def test_only_strict_bodies_are_scored(spark, odd_dir):
     bodies = [row["body"] for row in distinct_requests(odd_dir).values()][:23]
-    valid = [n for n, body in enumerate(bodies) if scoring.parse_request(body, 180) is not None]
+    valid = [n for n, body in enumerate(bodies) if parse_request(body, 180) is not None]
     assert valid == [0, 1, 2, 18]
 
 
@@ -161,3 +167,30 @@ def test_percentages_that_do_not_add_up_are_refused(spark, percents):
     rows = [("app", name, 1, percent) for name, percent in zip(("blue", "green"), percents)]
     with pytest.raises(ValueError, match="'app'"):
         routing.route_traffic(frame(spark, "scoring_requests"), frame(spark, "deployments", *rows))
+
+
+def test_green_gains_traffic_only_while_it_is_as_good_as_blue(spark):
+    stages = [
+        ("better", "blue", 1, 90, 70),
+        ("better", "green", 2, 10, 30),
+        ("equal", "amber", 2, 15, 15),
+        ("equal", "blue", 1, 5, 0),
+        ("equal", "green", 1, 80, 85),
+        ("only", "green", 1, 100, 100),
+        ("unscored", "blue", 1, 50, 50),
+        ("unscored", "green", 3, 50, 50),
+        ("worse", "blue", 2, 60, 100),
+        ("worse", "green", 1, 40, 0),
+    ]
+    scores = frame(spark, "model_id bigint, accuracy double", (1, 0.7), (2, 0.8))
+    shifted = routing.shift_traffic(frame(spark, "deployments", *stages), scores)
+    assert tuples(shifted.drop("accuracy")) == stages
+
+
+def test_shift_green_traffic(spark, data_dir):
+    rows, labelled = queries.shift_green_traffic(spark, data_dir), by_hand.examples(data_dir)
+    routing.check_traffic(rows.withColumn("traffic_percent", rows.next_percent))
+    for model_id, accuracy in set(tuples(rows, "model_id", "accuracy")):
+        model = by_hand.models(data_dir)[model_id]
+        hits = [by_hand.predict(model, vector)[0] == label for label, vector in labelled.values()]
+        assert accuracy == pytest.approx(np.mean(hits))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, day, frame, tuples
 from voxmood.functions.times import ALL_TIME, TimeWindow
 from voxmood.sources import files, scratch
-from voxmood.sources.catalog import Entry, UnknownAsset, VersionExists
-from voxmood.sources.offline_store import OfflineStore
 from voxmood.sources.snapshots import ConcurrentWrite, SnapshotTable
 from voxmood.sources.tables import read_table, write_table
+from voxmood.stores.catalog import Entry, UnknownAsset, VersionExists
+from voxmood.stores.offline_store import OfflineStore
 
 
 def failing(rows):
@@ -77,6 +77,20 @@ def test_failed_and_outrun_writes_leave_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.write(failing(spark.range(5)))
     assert tuples(table.read()) == [(0,)]
+    (used,) = table.snapshot().segments
+    assert table.unused_folders() and used["folder"] not in "".join(table.unused_folders())
+
+
+def test_an_update_that_is_outrun_starts_over(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+
+    def next_number(snapshot):
+        if not snapshot.number:
+            table.write(spark.range(1))
+        return table.read(snapshot).select(F.count("*").alias("id"))
+
+    table.update(next_number)
+    assert tuples(table.read()) == [(0,), (1,)]
 
 
 def test_versions_count_up_and_are_immutable(spark, workspace):

@@ -7,11 +7,13 @@ import pytest
 
 from tests import by_hand
 from tests.support import assert_same_rows, day, feature_row, frame, stored_rows, tuples, write_rows
-from voxmood.operators.scoring import newest_model
+from voxmood.operators.models import newest_model
 from voxmood.sources.quarantine import quarantined
 from voxmood.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from voxmood.streaming import features, monitoring, scoring
 
+JOBS = ("extraction", "online", "activity", "confusion", "leaders", "scoring", "serving", "lookup")
+
 
 @pytest.fixture
 def jobs(spark, odd_dir, tmp_path):
@@ -33,14 +35,15 @@ def jobs(spark, odd_dir, tmp_path):
         return scoring.score_continuously(rows, model(), folder)
 
     def serve(rows, folder):
-        return scoring.serve_continuously(rows, table("deployments"), table("stored_models"), folder)
+        deployed = table("deployments"), table("stored_models")
+        return scoring.serve_continuously(rows, *deployed, folder)
 
     def follow(rows, folder):
-        return monitoring.track_sweep_leaders(rows, table("tracked_runs"), folder)
+        return monitoring.track_sweep_leaders(rows, lambda: table("tracked_runs"), folder)
 
     return {
         "extraction": ("audio_files", features.extract_continuously),
-        "online store": ("clip_features", features.materialize_online),
+        "online": ("clip_features", features.materialize_online),
         "activity": ("scoring_requests", features.track_recent_activity),
         "confusion": ("run_predictions", monitoring.track_confusion_counts),
         "leaders": ("run_metrics", follow),
@@ -57,11 +60,10 @@ def forget_last_commit(folder: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["extraction", "online store", "activity", "confusion", "leaders", "scoring", "serving", "lookup"],
-)
-def test_a_crashed_stream_resumes_to_the_table_of_an_unbroken_one(spark, odd_dir, tmp_path, jobs, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_a_crashed_stream_resumes_to_the_table_of_an_unbroken_one(
+    spark, odd_dir, tmp_path, jobs, name
+):
     table, start = jobs[name]
     unbroken = start(stream_table(spark, odd_dir, table), str(tmp_path / "unbroken")).result()
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import assert_same_rows, frame, tuples
 from voxmood.operators import stopping
-from voxmood.operators.search_space import FULL_GRID, parameter_grid, sample_trials
+from voxmood.operators.search_space import (
+    FULL_GRID,
+    Uniform,
+    parameter_grid,
+    sample_trials,
+    sobol_trials,
+)
 from voxmood.operators.stopping import Evaluation
 from voxmood.queries import sweeps as queries
 
@@ -49,6 +55,24 @@ def test_a_sweeps_trials_do_not_depend_on_other_sweeps(spark, odd_dir):
     assert tuples(queries.sample_trials(spark, odd_dir)) == tuples(expected)
 
 
+def test_sobol_points_fill_every_cell_of_a_grid(spark):
+    space = {f"x{n}": Uniform(0, 1) for n in range(8)}
+    trials = sobol_trials(spark.range(2), space, 64).toPandas()
+    assert trials.x0.is_unique
+    for _, points in trials.groupby("id"):
+        assert all(sorted((points[name] * 64).astype(int)) == list(range(64)) for name in space)
+        assert len((points[["x0", "x1"]] * 8).astype(int).drop_duplicates()) == 64
+    with pytest.raises(ValueError, match="at most 8"):
+        sobol_trials(spark.range(2), space | {"ninth": Uniform(0, 1)}, 64)
+
+
+def test_sobol_trials(spark, data_dir):
+    trials = queries.sobol_trials(spark, data_dir).toPandas()
+    assert set(trials.sweep_id) == set(queries.sample_trials(spark, data_dir).toPandas().sweep_id)
+    for _, sweep in trials.groupby("sweep_id"):
+        assert sorted(((sweep.momentum - 0.8) / 0.19 * 16).astype(int)) == list(range(16))
+
+
 def test_truncation_stopping(spark, any_dir):
     expected = []
     for sweep, trials in by_hand.readings(any_dir, "loss").items():

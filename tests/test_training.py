@@ -86,6 +86,16 @@ def test_a_fit_never_sees_its_held_out_fold(holdout):
     assert states[0].rows == rows.count - len(pairs)
 
 
+@pytest.mark.parametrize("tolerance", [1e-4, 10.0])
+def test_a_constant_schedule_scores_the_same_beside_its_adaptive_twin(holdout, tolerance):
+    base = replace(QUICK, solver="sgd", tolerance=tolerance, patience=0)
+    alone, beside = (
+        tuning.grid_search(holdout.train, {"learning_rate": schedules}, base, fold_count=2)
+        for schedules in (["constant"], ["adaptive", "constant"])
+    )
+    assert alone.first().fold_scores == beside.where("candidate = 1").first().fold_scores
+
+
 def test_a_diverged_fit_scores_zero_and_gives_no_model(holdout):
     wild = replace(QUICK, solver="sgd", learning_rate=1e30)
     results = tuning.grid_search(holdout.train, {"learning_rate": (1e30, 0.01)}, wild, fold_count=2)
@@ -96,7 +106,9 @@ def test_a_diverged_fit_scores_zero_and_gives_no_model(holdout):
 
 
 @pytest.mark.parametrize("rows_per_shard", [100, 1000])
-def test_a_stopped_loss_curve_resumes_to_the_same_rows(holdout, tmp_path, monkeypatch, rows_per_shard):
+def test_a_stopped_loss_curve_resumes_to_the_same_rows(
+    holdout, tmp_path, monkeypatch, rows_per_shard
+):
     rows, save = replace(holdout.train, rows_per_shard=rows_per_shard), SavedStates.save
     unbroken = validation.loss_curve(rows, QUICK, str(tmp_path / "unbroken"), epochs_per_save=4)
     saved_epochs = []

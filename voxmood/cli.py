@@ -13,10 +13,10 @@ from voxmood.operators.validation import Holdout
 from voxmood.plans import end_to_end, feature_set, feature_table, inference, training
 from voxmood.session import build_session
 from voxmood.sources.audio_folder import scan_audio
-from voxmood.sources.catalog import LATEST, Entry
-from voxmood.sources.offline_store import OfflineStore
 from voxmood.sources.tables import SCHEMAS, stream_parquet, write_table
-from voxmood.sources.workspace import Names, Workspace
+from voxmood.stores.catalog import LATEST, Entry
+from voxmood.stores.offline_store import OfflineStore
+from voxmood.stores.workspace import Names, Workspace
 from voxmood.streaming.scoring import serve_continuously
 
 Options = argparse.Namespace
@@ -41,7 +41,8 @@ def _registered(entry: Entry) -> str:
 def register_corpus(workspace: Workspace, options: Options) -> str:
     """Pack a folder of recordings into the next version of the corpus."""
     files = _recordings(workspace, options)
-    return _registered(feature_table.register_audio_corpus(files, workspace.catalog, options.corpus))
+    entry = feature_table.register_audio_corpus(files, workspace.catalog, options.corpus)
+    return _registered(entry)
 
 
 def validate(workspace: Workspace, options: Options) -> str:

@@ -1,7 +1,7 @@
 """A softmax classifier with one hidden layer: its settings and its fitted form."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -90,6 +90,10 @@ class Classifier:
     def input_width(self) -> int:
         return len(self.centre)
 
+    @property
+    def size_in_bytes(self) -> int:
+        return sum(part.nbytes for part in vars(self).values() if isinstance(part, np.ndarray))
+
     @np.errstate(all="ignore")
     def classify(self, features: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Each row's best class, the first on ties, and its probability; null if not finite."""
@@ -107,7 +111,11 @@ class Classifier:
 
     def to_row(self) -> dict[str, Any]:
         """The model's columns in a table of stored models."""
-        return {field.name: np.asarray(getattr(self, field.name)).tolist() for field in fields(self)}
+        return {name: np.asarray(part).tolist() for name, part in vars(self).items()}
+
+    @classmethod
+    def from_row(cls, row: dict[str, Any]) -> "Classifier":
+        return cls.from_table(pa.Table.from_pylist([row]))
 
     @classmethod
     def from_table(cls, models: pa.Table, row: int = 0) -> "Classifier":

@@ -5,12 +5,26 @@ a rerun and a restarted stream all draw the same values.
 """
 
 import math
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 60
 
+# Sobol dimensions 2 to 8 after Joe and Kuo (2008): the coefficients of a primitive polynomial,
+# without its leading one, and the first direction numbers.
+_SOBOL_DIMENSIONS = (
+    ((1,), (1,)),
+    ((1, 1), (1, 3)),
+    ((0, 1, 1), (1, 3, 1)),
+    ((1, 0, 1), (1, 1, 1)),
+    ((0, 0, 1, 1), (1, 1, 3, 3)),
+    ((1, 0, 0, 1), (1, 3, 5, 13)),
+    ((0, 0, 1, 0, 1), (1, 1, 5, 5, 17)),
+)
+
 
 def draw(purpose: str, seed: int, *key: Column) -> Column:
     """A uniform integer below 2^60. Draws for different purposes are independent."""
@@ -23,12 +37,37 @@ def block_of(drawn: Column, bits: int) -> Column:
     return F.shiftright(drawn, DRAW_BITS - bits)
 
 
+def _as_share(drawn: Column) -> Column:
+    return (F.shiftright(drawn, DRAW_BITS - 52) + 0.5) / float(1 << 52)
+
+
 def uniform(purpose: str, seed: int, *key: Column) -> Column:
     """A uniform number strictly between 0 and 1."""
-    return (F.shiftright(draw(purpose, seed, *key), DRAW_BITS - 52) + 0.5) / float(1 << 52)
+    return _as_share(draw(purpose, seed, *key))
 
 
 def standard_normal(purpose: str, seed: int, *key: Column) -> Column:
     """A normal number with mean 0 and deviation 1, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log(uniform(f"{purpose}/radius", seed, *key)))
     return radius * F.cos(2 * math.pi * uniform(f"{purpose}/angle", seed, *key))
+
+
+def _direction_numbers(dimension: int, count: int) -> list[int]:
+    if dimension == 0:
+        return [1] * count
+    if dimension > len(_SOBOL_DIMENSIONS):
+        raise ValueError(f"Sobol sampling covers at most {len(_SOBOL_DIMENSIONS) + 1} parameters")
+    coefficients, first = _SOBOL_DIMENSIONS[dimension - 1]
+    numbers = list(first)
+    while len(numbers) < count:
+        terms = (used * numbers[-lag] << lag for lag, used in enumerate(coefficients, 1))
+        numbers.append(reduce(xor, terms, numbers[-len(coefficients)]))
+    return numbers[:count]
+
+
+def sobol(dimension: int, index: Column, count: int, shift: Column) -> Column:
+    """One coordinate of Sobol point ``index`` of ``count``, scrambled by the draw ``shift``."""
+    point = shift
+    for bit, number in enumerate(_direction_numbers(dimension, count.bit_length())):
+        point = point.bitwiseXOR(F.bit_get(index, F.lit(bit)) * (number << DRAW_BITS - 1 - bit))
+    return _as_share(point)

@@ -114,7 +114,7 @@ class Spectrogram:
         return decibels.mean(axis=0) @ _cosine_basis(count)
 
     def mean_chroma(self, tuning_cents: int | None = None) -> np.ndarray:
-        """Pitch-class strengths relative to each frame's strongest; tuning defaults to the clip's."""
+        """Pitch classes relative to each frame's strongest, by default at the clip's own tuning."""
         if tuning_cents is None:
             tuning_cents = self.tuning_cents()
         weights = _chroma_weights(self._pcm.sample_rate, tuning_cents)

@@ -33,7 +33,7 @@ class TimeWindow:
             raise ValueError(f"the window from {self.start} to {self.end} is empty")
 
     def holds(self, time: Column) -> Column:
-        inside = time.isNotNull()
+        inside = F.lit(True)
         if self.start:
             inside &= time >= instant(self.start)
         if self.end:

@@ -120,8 +120,10 @@ def stft_frames(files: DataFrame, on_error: OnError = "drop", mix_down: bool = F
     return _measure_clips(files, measure, columns, on_error, mix_down)
 
 
-def mean_spectrum(files: DataFrame, on_error: OnError = "drop", mix_down: bool = False) -> DataFrame:
-    """Each clip's ``frame_count`` and ``mean_spectrum``.
+def mean_spectrum(
+    files: DataFrame, on_error: OnError = "drop", mix_down: bool = False
+) -> DataFrame:
+    """Each clip's ``sample_rate``, ``frame_count`` and ``mean_spectrum``.
 
     This is ``pool_frames`` of ``stft_frames``, without the frames ever leaving their task.
     """
@@ -129,9 +131,9 @@ def mean_spectrum(files: DataFrame, on_error: OnError = "drop", mix_down: bool =
     def measure(pcm: Pcm):
         spectrogram = Spectrogram(pcm)
         total = sum(block.sum(axis=0) for block in spectrogram.blocks())
-        yield spectrogram.frame_count, total / spectrogram.frame_count
+        yield pcm.sample_rate, spectrogram.frame_count, total / spectrogram.frame_count
 
-    columns = "frame_count int, mean_spectrum array<double>"
+    columns = "sample_rate int, frame_count int, mean_spectrum array<double>"
     return _measure_clips(files, measure, columns, on_error, mix_down)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voxmood.functions import clip_names
 from voxmood.functions.vectors import FAMILY_SIZES
-from voxmood.operators.audio import check_audio, extract_features
+from voxmood.operators.audio import check_audio, extract_features, mean_spectrum, pool_frames
 
 OnUnknown = Literal["error", "null", "drop"]
 
@@ -143,6 +143,14 @@ def emotion_profile(files: DataFrame) -> DataFrame:
     )
 
 
+def emotion_spectra(files: DataFrame) -> DataFrame:
+    """Per emotion and sample rate: the unweighted mean of its clips' average spectra."""
+    labelled = join_emotions(parse_clip_names(files), on_unknown="drop")
+    clips = mean_spectrum(labelled.select("filepath", "emotion", "content"))
+    pooled = pool_frames(clips, "mean_spectrum", by=["emotion", "sample_rate"])
+    return pooled.withColumnsRenamed({"frame_count": "clip_count", "mean": "mean_spectrum"})
+
+
 def attach_labels(features: DataFrame, speakers: DataFrame) -> DataFrame:
     """Derive ``emotion`` and the speaker's details anew from the ``filename`` of feature rows.
 

@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.functions.times import instant, utc_now
-from voxmood.functions.vectors import (
-    FEATURE_NAMES,
-    all_finite,
-    is_finite,
-    pack,
-    quoted,
-    unpack,
-)
+from voxmood.functions.vectors import FEATURE_NAMES, all_finite, is_finite, pack, quoted, unpack
 from voxmood.operators.keyed import drop_copies, newest_per_key
 from voxmood.sources.tables import small_frame
 

@@ -37,7 +37,7 @@ def lacks_any(columns: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """The hot keys with their number of ``_rows``, ready to be broadcast; None if there are none."""
+    """The hot keys with their number of ``_rows``, marked for broadcast; None without any."""
     counts = rows.where(~lacks_any(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS)
     found = hottest.toArrow()

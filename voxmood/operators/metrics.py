@@ -111,6 +111,14 @@ def confusion_normalized(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _all_cells(cells, by).select(*by, "emotion", "predicted", share)
 
 
+def confusion_table(cells: DataFrame, labels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The matrix as it is read: a row per true emotion, a column per label, and one for others."""
+    column = F.when(F.col("predicted").isin(*labels), F.col("predicted")).otherwise("other")
+    columns = cells.withColumn("predicted", column).groupBy(*by, "emotion")
+    names = [*labels, "other"]
+    return columns.pivot("predicted", names).sum("row_count").fillna(0, names)
+
+
 def _spread_of_folds(scores: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return scores.groupBy(*by).agg(
         F.count(value).cast("int").alias("fold_count"),

@@ -54,7 +54,8 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 level += 1
     for emotion, levels in levels_of.items():
         weights, values = _merge([part for parts in levels.values() for part in parts])
-        columns = [pa.repeat(emotion, len(weights)), weights.cumsum(), weights, list(values.T.copy())]
+        vectors = list(values.T.copy())
+        columns = [pa.repeat(emotion, len(weights)), weights.cumsum(), weights, vectors]
         yield pa.record_batch(columns, names=["emotion", "rank", "weight", "features"])
 
 
@@ -69,7 +70,7 @@ def feature_quantiles(examples: DataFrame, percents: Sequence[int] = (1, 50, 99)
     count = F.max("rank").over(Window.partitionBy("emotion"))
     summary = summaries.mapInArrow(_summarise, _SUMMARY).withColumn("example_count", count)
 
-    named = {"min_value": 0, **{f"p{percent:02d}": percent for percent in percents}, "max_value": 100}
+    named = {"min_value": 0, **{f"p{p:02d}": p for p in percents}, "max_value": 100}
     reached = {
         name: F.when(100 * F.col("rank") >= percent * F.col("example_count"), F.col("rank"))
         for name, percent in named.items()

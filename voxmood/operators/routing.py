@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmood.functions.randomness import draw
-from voxmood.operators.scoring import ModelShelf, answer_requests, classify_requests
+from voxmood.operators.models import ModelShelf
+from voxmood.operators.requests import answer_requests, classify_requests
 
 _SLOTS = 100
+_SIDES = ["blue", "green"]
 
 
 def check_traffic(deployments: DataFrame) -> None:
@@ -67,19 +69,42 @@ def serve_requests(requests: DataFrame, deployments: DataFrame, models: DataFram
     return answer_requests(routed, _deployed_models(deployments, models), F.col("model_id"))
 
 
+def _blue_and_green(deployments: DataFrame, column: str) -> DataFrame:
+    """Per endpoint with both deployments: their values of ``column`` as ``blue`` and ``green``."""
+    return deployments.groupBy("endpoint").pivot("deployment", _SIDES).agg(F.max(column)).dropna()
+
+
 def blue_green_agreement(
     requests: DataFrame, deployments: DataFrame, models: DataFrame
 ) -> DataFrame:
     """Replay requests through both models of their endpoint and count each pair of answers."""
-    sides = ["blue", "green"]
-    both = deployments.where(F.col("deployment").isin(sides))
-    pairs = both.groupBy("endpoint").pivot("deployment", sides).agg(F.max("model_id")).dropna()
+    pairs = _blue_and_green(deployments, "model_id")
     replayed = classify_requests(
         requests.select("request_id", "endpoint", "body").join(pairs, "endpoint"),
-        _deployed_models(both, models),
-        *map(F.col, sides),
+        _deployed_models(deployments.where(F.col("deployment").isin(_SIDES)), models),
+        *map(F.col, _SIDES),
     )
     answers = replayed.select("request_id", "endpoint", "classes").distinct()
     vectors = answers.select("endpoint", F.explode("classes").alias("pair"))
-    predictions = (F.col("pair")[n].alias(f"{side}_prediction") for n, side in enumerate(sides))
+    predictions = (F.col("pair")[n].alias(f"{side}_prediction") for n, side in enumerate(_SIDES))
     return vectors.groupBy("endpoint", *predictions).agg(F.count("*").alias("vector_count"))
+
+
+def shift_traffic(deployments: DataFrame, scores: DataFrame, step: int = 20) -> DataFrame:
+    """The next stage of every rollout, from each ``model_id``'s ``accuracy`` in ``scores``.
+
+    A green that is at least as accurate as its blue gains up to ``step`` points from it, and one
+    that is worse hands all its traffic back. The result has the new value as ``next_percent``.
+    """
+    scored = deployments.join(scores.select("model_id", "accuracy"), "model_id", "left")
+    standing = F.struct("accuracy", F.col("traffic_percent").alias("percent"))
+    sides = _blue_and_green(scored.withColumn("standing", standing), "standing")
+    lead = F.col("green.accuracy") - F.col("blue.accuracy")
+    gain = F.when(lead >= 0, F.least(F.lit(step), "blue.percent"))
+    moves = sides.select("endpoint", gain.when(lead < 0, -F.col("green.percent")).alias("gain"))
+    side, gained = F.col("deployment"), F.col("gain")
+    change = F.zeroifnull(F.when(side == "green", gained).when(side == "blue", -gained))
+    next_percent = (F.col("traffic_percent") + change).alias("next_percent")
+    return scored.join(moves, "endpoint", "left").select(
+        *deployments.columns, "accuracy", next_percent
+    )

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxmood.functions.numbers import quotient
 from voxmood.functions.randomness import block_of, draw
 from voxmood.functions.vectors import constant_array
 from voxmood.operators.ordered import rank_by_draw, rank_by_value

@@ -6,6 +6,7 @@ MLlib's scalers are not used: they divide by the sample deviation and map a cons
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,9 @@ class Scaler:
     centre: tuple[float, ...]
     spread: tuple[float, ...]
 
-    def to_digits(self, digits: int) -> "Scaler":
-        """The same scaler with its numbers cut to ``digits`` significant digits."""
-        parts = self.centre, self.spread
-        return Scaler(*(tuple(float(f"{value:.{digits}g}") for value in part) for part in parts))
+    def in_single_precision(self) -> "Scaler":
+        """The same scaler with the precision that the stored features have."""
+        return Scaler(*(tuple(np.float32(part).tolist()) for part in (self.centre, self.spread)))
 
     def scale_value(self, value: Column, index: Column) -> Column:
         return (value - constant_array(self.centre)[index]) / constant_array(self.spread)[index]

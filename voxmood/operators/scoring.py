@@ -1,13 +1,9 @@
-"""Applying fitted classifiers to feature rows and to JSON requests."""
+"""Applying fitted classifiers to rows of unscaled features."""
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,61 +11,36 @@ from pyspark.sql.types import StructType
 from voxmood.functions.arrow import to_matrix
 from voxmood.functions.network import Classifier
 from voxmood.operators.metrics import confusion_counts, macro_scores
-from voxmood.session import ship_package
-from voxmood.sources import files
-from voxmood.sources.scratch import scratch_folder
-from voxmood.sources.tables import save_table
-
-MAX_BROADCAST_BYTES = 128 << 20
-
-
-class ModelShelf:
-    """Classifiers by id, for use inside tasks: broadcast, or read on demand from shared storage."""
-
-    def __init__(self, ids: Sequence[int], broadcast=None, folder: str | None = None):
-        self.ids = list(ids)
-        self._broadcast = broadcast
-        self._folder = folder
-
-    @classmethod
-    def of(cls, spark: SparkSession, models: Mapping[int, Classifier]) -> "ModelShelf":
-        ship_package(spark)
-        return cls(models, broadcast=spark.sparkContext.broadcast(dict(models)))
-
-    @classmethod
-    def from_table(cls, models: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> "ModelShelf":
-        """Broadcast a table of stored models if it is small enough, else put it in a folder."""
-        spark = models.sparkSession
-        numbers = (F.size("centre") + F.size("classes") + 1) * (F.size("hidden_bias") + 2)
-        sizes = dict(models.select("model_id", numbers.cast("bigint") * 8).collect())
-        if sum(sizes.values()) <= max_bytes:
-            table = models.toArrow()
-            ids = enumerate(table["model_id"].to_pylist())
-            return cls.of(spark, {key: Classifier.from_table(table, row) for row, key in ids})
-        ship_package(spark)
-        folder = scratch_folder(spark, "models")
-        save_table(models, folder, partition_by=["model_id"])
-        return cls(sizes, folder=files.qualified(spark, folder))
-
-    def __getitem__(self, model_id: int) -> Classifier:
-        if self._broadcast is not None:
-            return self._broadcast.value[model_id]
-        return Classifier.from_table(pq.read_table(f"{self._folder}/model_id={model_id}"))
-
-
-def newest_model(models: DataFrame, name: str) -> Classifier:
-    """The highest version of ``name`` in a table of stored models."""
-    newest = models.where(F.col("model_name") == name).orderBy(F.desc("model_version"))
-    table = newest.limit(1).toArrow()
-    if not table.num_rows:
-        raise LookupError(f"there is no model named {name!r}")
-    return Classifier.from_table(table)
+from voxmood.operators.models import ModelShelf
+
+_ANSWER = "prediction string, probability double"
+
+
+def prediction_column(spark: SparkSession, model: Classifier, features: Column) -> Column:
+    """A struct of the ``prediction`` for a vector and its ``probability``.
+
+    Both are null where the vector is missing or holds a null, NaN or infinity.
+    """
+    shelf, width = ModelShelf.of(spark, {0: model}), model.input_width
+
+    @F.arrow_udf(_ANSWER)
+    def classify(vectors: pa.Array) -> pa.Array:
+        answers = shelf[0].classify(to_matrix(vectors, width))
+        return pa.StructArray.from_arrays(answers, ["prediction", "probability"])
+
+    return classify(features)
+
+
+def predict(rows: DataFrame, model: Classifier) -> DataFrame:
+    """Replace the ``features`` of each row by a ``prediction`` and its ``probability``."""
+    answer = prediction_column(rows.sparkSession, model, F.col("features"))
+    return rows.withColumn("features", answer).select("*", "features.*").drop("features")
 
 
 def _predict(rows: DataFrame, shelf: ModelShelf, model_id: Column | None) -> DataFrame:
     """Score each row with the model that ``model_id`` picks, or with every model without it."""
     carried = rows.drop("features").schema
-    added = StructType.fromDDL("model_id bigint, prediction string, probability double")
+    added = StructType.fromDDL(f"model_id bigint, {_ANSWER}")
     schema = StructType(carried.fields + added.fields)
     picks = model_id is not None
 
@@ -85,14 +56,6 @@ def _predict(rows: DataFrame, shelf: ModelShelf, model_id: Column | None) -> Dat
     return (rows.withColumn("_model", model_id) if picks else rows).mapInArrow(score, schema)
 
 
-def predict(rows: DataFrame, model: Classifier) -> DataFrame:
-    """Replace the unscaled ``features`` of each row by a ``prediction`` and its ``probability``.
-
-    Both are null where the vector is missing or holds a null, NaN or infinity.
-    """
-    return _predict(rows, ModelShelf.of(rows.sparkSession, {0: model}), None).drop("model_id")
-
-
 def predict_with_each(rows: DataFrame, shelf: ModelShelf) -> DataFrame:
     """As ``predict``, once per ``model_id``. The features are handed to Python only once."""
     return _predict(rows, shelf, None)
@@ -118,105 +81,7 @@ def evaluate_stored_models(examples: DataFrame, models: DataFrame) -> DataFrame:
     shelf = ModelShelf.from_table(models)
     predictions = predict_with_each(examples.select("emotion", "features"), shelf)
     scores = macro_scores(confusion_counts(predictions, ["model_id"], "prediction"), ["model_id"])
-    return _model_names(models).join(scores, "model_id").drop("model_id")
-
-
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
-_STRICT_JSON = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-
-
-def parse_request(body: str | None, width: int) -> np.ndarray | None:
-    """The vectors of ``{"data": [[...], ...]}``, or None unless all hold ``width`` finite numbers.
-
-    Spark's ``from_json`` is too forgiving for this: it overlooks text after the object, takes
-    ``"NaN"`` for a number and keeps parts of a malformed record.
-    """
-    try:
-        document = _STRICT_JSON.decode(body)
-    except (TypeError, ValueError, RecursionError):
-        return None
-    vectors = document.get("data") if isinstance(document, dict) else None
-    well_shaped = (
-        isinstance(vectors, list)
-        and all(isinstance(vector, list) and len(vector) == width for vector in vectors)
-        and set(map(type, chain.from_iterable(vectors))) == {float}
-    )
-    if well_shaped and np.isfinite(matrix := np.array(vectors)).all():
-        return matrix
-    return None
-
-
-def _classify_bodies(bodies: list[str | None], models: Sequence[Classifier]) -> list[list | None]:
-    """Per body, each vector's class under each model, from one matrix product per model."""
-    widths = {model.input_width for model in models}
-    parsed = [parse_request(body, *widths) if len(widths) == 1 else None for body in bodies]
-    valid = [vectors for vectors in parsed if vectors is not None]
-    if not valid:
-        return parsed
-    stacked = np.concatenate(valid)
-    classes = zip(*(model.classify(stacked)[0].to_pylist() for model in models))
-    return [None if vectors is None else [next(classes) for _ in vectors] for vectors in parsed]
-
-
-def classify_requests(requests: DataFrame, shelf: ModelShelf, *model_ids: Column) -> DataFrame:
-    """Add ``classes``: for each vector in ``body``, its class under each of the chosen models.
-
-    It is null if the body is invalid or a model id is null. The ``body`` of an answered request is
-    set to null, so that later shuffles move only the bodies that belong in quarantine.
-    """
-    carried = requests.drop("body").schema
-    added = StructType.fromDDL("body string, classes array<array<string>>")
-    schema = StructType(carried.fields + added.fields)
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bodies, classes, routed = batch["body"].to_pylist(), [None] * len(batch), {}
-            for position, keys in enumerate(batch["_models"].to_pylist()):
-                if None not in keys:
-                    routed.setdefault(tuple(keys), []).append(position)
-            for keys, positions in routed.items():
-                models = [shelf[key] for key in keys]
-                answers = _classify_bodies([bodies[position] for position in positions], models)
-                for position, answer in zip(positions, answers):
-                    classes[position] = answer
-            unanswered = [None if answer else body for body, answer in zip(bodies, classes)]
-            columns = [
-                *batch.select(carried.names).columns,
-                pa.array(unanswered, batch["body"].type),
-                pa.array(classes, pa.list_(pa.list_(pa.string()))),
-            ]
-            yield pa.record_batch(columns, names=schema.names)
-
-    return requests.withColumn("_models", F.array(*model_ids)).mapInArrow(classify, schema)
-
-
-def answer_requests(requests: DataFrame, shelf: ModelShelf, model_id: Column) -> DataFrame:
-    """Answer each ``request_id`` once, in a batch or a stream, with the model chosen for it.
-
-    A valid request gives one ``scored`` row per vector, with its ``position``. Any other gives one
-    row at position -1 that keeps its ``body``: ``unroutable`` without a model, else ``rejected``.
-    Retries are removed after scoring, when the rows have shrunk to a few bytes.
-    """
-    classified = classify_requests(requests, shelf, model_id).dropDuplicates(["request_id"])
-    vectors = classified.select("*", F.posexplode_outer("classes").alias("position", "_class"))
-    status = F.when(model_id.isNull(), "unroutable").when(F.col("position").isNull(), "rejected")
-    answers = vectors.withColumns(
-        {
-            "position": F.coalesce("position", F.lit(-1)),
-            "status": status.otherwise("scored"),
-            "prediction": F.col("_class")[0],
-        }
-    )
-    return answers.drop("classes", "_class")
-
-
-def score_requests(requests: DataFrame, model: Classifier) -> DataFrame:
-    """Answer all requests with one model, whatever endpoint they were sent to."""
-    shelf = ModelShelf.of(requests.sparkSession, {0: model})
-    return answer_requests(requests.select("request_id", "body"), shelf, F.lit(0))
+    return _model_names(models).join(scores, "model_id")
 
 
 def with_lookup_status(rows: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def truncation_stops(
     evaluation: Evaluation = Evaluation(),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Replay each sweep, stopping the worst ``percent`` of its remaining trials at every evaluation.
+    """Replay each sweep, stopping the worst ``percent`` of its remaining trials at each evaluation.
 
     The result has each stopped trial's ``stop_step`` and the ``contender_count`` there; of equal
     readings the greater ``run_id`` goes first. Each step depends on the one before. A sweep with at
@@ -151,7 +151,7 @@ def truncation_stops(
 
 
 def _large_sweeps(readings: DataFrame, percent: int, rows_per_task: int) -> DataFrame:
-    """Sweeps too large for a task, with the ``next_step`` that can stop a trial, if there is one."""
+    """Sweeps too large for a task, with the ``next_step`` that can stop a trial, if any can."""
     decisive = F.when(F.col("count") * percent >= 100, F.col("step"))
     steps = readings.groupBy(*_STEP_KEY).count()
     sweeps = steps.groupBy("sweep_id").agg(

@@ -15,7 +15,7 @@ import pickle
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -61,7 +61,7 @@ class TrainingRows:
         if not class_counts:
             raise ValueError("there are no examples to train on")
         # The last digits of a distributed sum vary between runs, and training would amplify them.
-        steady = {name: scaler.to_digits(8) for name, scaler in scalers.items()}
+        steady = {name: scaler.in_single_precision() for name, scaler in scalers.items()}
         return cls(examples, class_counts, steady, rows_per_shard)
 
     @property
@@ -169,9 +169,11 @@ class Trainer:
         self._lanes = max(1, min(fit_count, _TASKS_PER_CORE * cores // rows.shard_count))
         ship_package(rows.examples.sparkSession)
         lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
-        task = F.col("lane") * rows.shard_count + F.col("shard")
+        full_tasks = math.ceil(rows.count / (_SHARD_GROWTH * rows.rows_per_shard))
+        tasks_per_lane = min(rows.shard_count, max(cores, full_tasks))
+        task = F.col("lane") * tasks_per_lane + F.col("shard") % tasks_per_lane
         copies = self._pack_shards().withColumn("lane", lane)
-        self._shards = copies.repartitionById(rows.shard_count * self._lanes, task).persist()
+        self._shards = copies.repartitionById(tasks_per_lane * self._lanes, task).persist()
 
     def __enter__(self) -> "Trainer":
         return self
@@ -240,7 +242,7 @@ class Trainer:
             number = group["shard"][0].as_py()
             labels = pc.index_in(group["emotion"], pa.array(classes)).to_numpy()
             extra = {name: group[name].to_numpy() for name in optional}
-            features = to_matrix(group["features"], width)
+            features = to_matrix(group["features"], width).astype(np.float32)
             shard = _Shard(
                 number, features, labels, extra.get("fold"), extra.get("draw"), len(classes)
             )
@@ -271,7 +273,7 @@ class Trainer:
     def _one_pass(
         self, jobs: dict[int, tuple[Fit, TrainingState]], size: int, work: Callable
     ) -> Iterator[tuple[int, list]]:
-        """Run ``work`` for every job and shard, and merge the results in a tree until few remain."""
+        """Run ``work`` for every job and shard; merge the results in a tree until few remain."""
         shared = self._context.broadcast(list(jobs.items()))
         lanes, scalers = self._lanes, self._rows.scalers
 
@@ -308,10 +310,11 @@ def _merge_results(key: tuple, group: pa.Table) -> pa.Table:
 
 
 def _scaled_copies(shard: _Shard, scalers: dict[str, Scaler]) -> Callable[[str], _Shard]:
-    @lru_cache(maxsize=None)
+    @cache
     def scaled(name: str) -> _Shard:
-        features = (shard.features - scalers[name].centre) / scalers[name].spread
-        return shard._replace(features=features.astype(np.float32))
+        features = shard.features - np.float32(scalers[name].centre)
+        features /= np.float32(scalers[name].spread)
+        return shard._replace(features=features)
 
     return scaled
 

@@ -8,7 +8,7 @@ from voxmood.operators.validation import Holdout
 from voxmood.plans.feature_set import register_feature_table, registered_examples
 from voxmood.plans.feature_table import publish_feature_table
 from voxmood.plans.training import fit_and_register
-from voxmood.sources.workspace import Names, Workspace
+from voxmood.stores.workspace import Names, Workspace
 
 
 def audio_to_model(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmood.operators.features import assemble_examples
 from voxmood.operators.temporal import get_offline_features
-from voxmood.sources.catalog import LATEST, Catalog, job_tags
 from voxmood.sources.feature_spec import FeatureSetSpec, Source
-from voxmood.sources.feature_store import FeatureStore, Registration
 from voxmood.sources.tables import write_table
+from voxmood.stores.catalog import LATEST, Catalog, job_tags
+from voxmood.stores.feature_store import FeatureStore, Registration
 
 
 def describe_feature_table(spark: SparkSession, feature_table: str) -> FeatureSetSpec:

@@ -17,12 +17,14 @@ from voxmood.operators.features import (
 )
 from voxmood.operators.keyed import drop_copies, lookup
 from voxmood.sources.audio_folder import list_audio, read_listed, scan_audio
-from voxmood.sources.catalog import Catalog, Entry, job_tags
 from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import save_table, write_table
+from voxmood.stores.catalog import Catalog, Entry, job_tags
 
-_REJECTED = "filepath string, modified_at timestamp_ntz, reasons array<string>, audio_problem string"
+_REJECTED = (
+    "filepath string, modified_at timestamp_ntz, reasons array<string>, audio_problem string"
+)
 
 
 def _extract(
@@ -130,8 +132,7 @@ class CurrentFeatureTable:
             new = lookup(named, held, ["filename"], spread_by=["filepath"]).where(
                 F.col("held").isNull() | (F.struct(*recording) > F.col("held"))
             )
-        tasks = self._spark.sparkContext.defaultParallelism
-        self.merge(read_listed(new.repartition(tasks, "filepath"), audio_folder), delivery)
+        self.merge(read_listed(materialize(new), audio_folder), delivery)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from voxmood.operators.audio import extract_features
 from voxmood.operators.features import ROW_KEY, pack_features
-from voxmood.operators.scoring import newest_model, predict, score_requests, with_lookup_status
+from voxmood.operators.models import newest_model
+from voxmood.operators.requests import score_requests
+from voxmood.operators.scoring import predict, with_lookup_status
 from voxmood.operators.temporal import as_of_join
 from voxmood.sources.quarantine import write_with_quarantine
 from voxmood.sources.scratch import materialize

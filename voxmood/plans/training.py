@@ -22,9 +22,9 @@ from voxmood.operators.search_space import ROUTINE_GRID, Grid, grid_size
 from voxmood.operators.training import fit_mlp
 from voxmood.operators.validation import Holdout
 from voxmood.session import concurrently
-from voxmood.sources.catalog import Entry, job_tags
-from voxmood.sources.model_registry import RegisteredModel, stable_id
-from voxmood.sources.workspace import Workspace
+from voxmood.stores.catalog import Entry, job_tags
+from voxmood.stores.model_registry import RegisteredModel, stable_id
+from voxmood.stores.workspace import Workspace
 
 EXPERIMENT_TAGS = {"pii": False, "dataset": "speech-emotion", "type": "classifier"}
 

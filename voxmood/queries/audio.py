@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxmood.functions.times import instant
 from voxmood.functions.vectors import family_of
 from voxmood.operators import audio
-from voxmood.operators.corpus import emotion_profile
+from voxmood.operators.corpus import emotion_profile, emotion_spectra
 from voxmood.operators.features import lengthen_features
 from voxmood.plans.feature_table import CurrentFeatureTable
 from voxmood.queries.inputs import SHOWN_FEATURES, code_tables, spread_stream, spread_table
@@ -40,7 +40,7 @@ def stft_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip's long-term average spectrum: the mean of its frames, bin by bin."""
-    return audio.mean_spectrum(_recordings(spark, data_dir))
+    return audio.mean_spectrum(_recordings(spark, data_dir)).drop("sample_rate")
 
 
 def estimate_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,11 @@ def emotion_acoustic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return emotion_profile(_recordings(spark, data_dir))
 
 
+def emotion_average_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical spectrum of each emotion, apart for each sample rate so that bins agree."""
+    return emotion_spectra(_recordings(spark, data_dir))
+
+
 def extract_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the features from the recordings as a stream, and show the resulting table."""
     recordings = spread_stream(spark, data_dir, "audio_files")

@@ -10,11 +10,11 @@ from voxmood.functions.times import TimeWindow
 from voxmood.operators import versions
 from voxmood.operators.features import ROW_KEY
 from voxmood.operators.keyed import drop_copies
+from voxmood.operators.models import describe_models
 from voxmood.plans import feature_table
 from voxmood.queries.inputs import NAMES, continued_workspace, empty_workspace
-from voxmood.sources.catalog import LATEST, VersionExists
-from voxmood.sources.model_registry import describe_models
 from voxmood.sources.tables import read_table
+from voxmood.stores.catalog import LATEST, VersionExists
 
 FIRST_QUARTER = TimeWindow(end=datetime(2025, 4, 1))
 
@@ -63,8 +63,11 @@ def next_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_FREE_VERSIONS_SQL = """
     SELECT name,
-           'v1.0.' || [n FOR n IN range(len(used) + 1) IF 'v1.0.' || n NOT IN used][1] AS free_version
-    FROM (SELECT name, list(version) AS used FROM asset_catalog WHERE kind = 'feature_set' GROUP BY 1)
+           'v1.0.' || [n FOR n IN range(len(used) + 1) IF 'v1.0.' || n NOT IN used][1]
+               AS free_version
+    FROM (
+        SELECT name, list(version) AS used FROM asset_catalog WHERE kind = 'feature_set' GROUP BY 1
+    )
 """
 
 
@@ -109,7 +112,7 @@ REGISTERED_CORPUS_SQL = f"""
 
 
 def register_audio_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the recordings as a new version, fetch the newest by name and fingerprint its files."""
+    """Publish the recordings as a new version, fetch the newest by name, fingerprint its files."""
     catalog = continued_workspace(spark, data_dir).catalog
     files = read_table(spark, data_dir, "audio_files")
     feature_table.register_audio_corpus(files, catalog, NAMES.corpus)

@@ -39,7 +39,7 @@ CLIP_METADATA_SQL = f"""
 
 
 def clip_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's speaker details, sentence and emotion. An unknown code leaves its columns null."""
+    """Each file's speaker, sentence and emotion. An unknown code leaves its columns null."""
     files = read_table(spark, data_dir, "audio_files")
     clips = corpus.clip_metadata(files, *code_tables(spark, data_dir), on_unknown="null")
     return clips.select(

@@ -6,6 +6,7 @@ Every prediction with both labels counts, repeats too, and labels compare exactl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxmood.functions.clip_names import EMOTIONS
 from voxmood.operators import metrics
 from voxmood.operators.corpus import join_speakers
 from voxmood.operators.runs import settled_metrics
@@ -14,6 +15,7 @@ from voxmood.sources.tables import read_table, stream_table
 from voxmood.streaming.monitoring import track_confusion_counts
 
 _RUN = ("run_id", "scaler")
+_LABELS = tuple(EMOTIONS.values())
 
 _COUNTED_SQL = "SELECT * FROM run_predictions WHERE emotion IS NOT NULL AND predicted IS NOT NULL"
 
@@ -97,7 +99,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_run_cells(spark, data_dir), _RUN)
 
 
-_TRACKED_SQL = f"SELECT counted.*, experiment FROM ({_COUNTED_SQL}) counted JOIN tracked_runs USING (run_id)"
+_TRACKED_SQL = f"""
+    SELECT counted.*, experiment FROM ({_COUNTED_SQL}) counted JOIN tracked_runs USING (run_id)
+"""
 
 CONFUSION_SHARES_SQL = f"""
     SELECT experiment, scaler, emotion, predicted,
@@ -114,6 +118,20 @@ def confusion_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_normalized(pooled, by)
 
 
+CONFUSION_TABLE_SQL = f"""
+    SELECT experiment, emotion,
+           {", ".join(f"count(*) FILTER (predicted = '{label}') AS {label}" for label in _LABELS)},
+           count(*) FILTER (predicted NOT IN {_LABELS}) AS other
+    FROM ({_TRACKED_SQL}) GROUP BY experiment, emotion
+"""
+
+
+def confusion_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's confusion matrix for reading, with one column per predicted emotion."""
+    cells = _with_experiment(_run_cells(spark, data_dir), data_dir)
+    return metrics.confusion_table(cells, _LABELS, ["experiment"])
+
+
 CONFUSION_COUNTS_SQL = f"""
     SELECT run_id, scaler, emotion, predicted, count(*) AS row_count
     FROM ({_COUNTED_SQL}) GROUP BY ALL

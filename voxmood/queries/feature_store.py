@@ -22,10 +22,10 @@ from voxmood.queries.inputs import (
     empty_workspace,
 )
 from voxmood.sources.feature_spec import FeatureSetSpec, Source
-from voxmood.sources.feature_store import FeatureStore
-from voxmood.sources.offline_store import OfflineStore
 from voxmood.sources.scratch import scratch_folder
 from voxmood.sources.tables import read_table, small_frame, stream_table, table_path, write_table
+from voxmood.stores.feature_store import FeatureStore
+from voxmood.stores.offline_store import OfflineStore
 from voxmood.streaming.features import materialize_online, track_recent_activity
 
 # Two runs that together cover all time, then a backfill across their border.
@@ -134,8 +134,8 @@ SPECTRUM_SUMMARY_SQL = f"""
 """
 
 
-def derived_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Materialise a feature set that a transformation derives from another registered one."""
+def _store_with_summary(spark: SparkSession, data_dir: str) -> FeatureStore:
+    """A store with the feature table as one feature set, and a second one derived from it."""
     workspace, table = empty_workspace(spark), table_path(data_dir, "clip_features")
     parent = register_feature_table(spark, table, workspace.root, NAMES.feature_set).feature_set
     store = FeatureStore(workspace.catalog, {"summarise_spectrum": _summarise_spectrum})
@@ -146,9 +146,37 @@ def derived_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
         transformation="summarise_spectrum",
     )
     store.register_feature_set(derived, "spectrum-summary")
+    return store
+
+
+def derived_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materialise a feature set that a transformation derives from another registered one."""
+    store = _store_with_summary(spark, data_dir)
     offline = OfflineStore(spark, scratch_folder(spark, "offline-store"), period="month")
     store.materialize_offline(store.specification("spectrum-summary"), offline)
-    return offline.read().drop("feature_date")
+    return offline.read().drop("feature_date", "written_by")
+
+
+RETRIEVED_FEATURES_SQL = f"""
+    SELECT observation_id, asked.filename, observed_at,
+           total_mel_power, feature140, strongest_pitch_class
+    FROM observations asked
+    LEFT JOIN (
+        SELECT * FROM clip_features JOIN ({SPECTRUM_SUMMARY_SQL}) USING (filename, feature_ts)
+    ) known ON known.filename = asked.filename AND feature_ts <= observed_at
+    QUALIFY row_number() OVER (PARTITION BY observation_id ORDER BY feature_ts DESC) = 1
+"""
+
+
+def retrieve_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each observation a model's features from two feature sets, as known at its time."""
+    observations = read_table(spark, data_dir, "observations").drop("emotion").distinct()
+    wanted = [
+        "spectrum-summary:v1.0.0:total_mel_power",
+        f"{NAMES.feature_set}:v1.0.0:feature140",
+        "spectrum-summary:v1.0.0:strongest_pitch_class",
+    ]
+    return _store_with_summary(spark, data_dir).retrieve(observations, wanted)
 
 
 OFFLINE_STORE_SQL = """
@@ -163,10 +191,10 @@ OFFLINE_STORE_SQL = """
 def materialize_offline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an offline store in two runs and a backfill, and show which run wrote each row."""
     spec = describe_feature_table(spark, table_path(data_dir, "clip_features"))
-    rows = empty_workspace(spark).features.compute(spec)
+    store = empty_workspace(spark).features
     offline = OfflineStore(spark, scratch_folder(spark, "offline-store"))
-    for number, window in enumerate(MATERIALIZATION_RUNS, 1):
-        offline.replace_window(rows.withColumn("written_by", F.lit(number)), window)
+    for window in MATERIALIZATION_RUNS:
+        store.materialize_offline(spec, offline, window)
     return offline.read().select(*ROW_KEY, "feature_date", "written_by", *SHOWN_FEATURES)
 
 

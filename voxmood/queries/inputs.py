@@ -6,7 +6,7 @@ from voxmood.functions.vectors import FEATURE_NAMES
 from voxmood.operators.features import assemble_examples
 from voxmood.sources.scratch import materialize, scratch_folder
 from voxmood.sources.tables import read_table, spread, stream_table, table_path
-from voxmood.sources.workspace import Names, Workspace
+from voxmood.stores.workspace import Names, Workspace
 
 NAMES = Names()
 

@@ -34,7 +34,7 @@ SPLIT_SQL = f"""
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the examples into exactly four fifths and one, and store each part in its own folder."""
+    """Split the examples into exactly four fifths and one; store each part in its own folder."""
     split = sampling.train_test_split(materialize(examples(spark, data_dir)))
     stored = write_table(split, scratch_folder(spark, "split"), partition_by=["split"])
     return stored.select("filename", "emotion", "split")
@@ -81,7 +81,8 @@ def stratified_folds_unshuffled(spark: SparkSession, data_dir: str) -> DataFrame
 TRAINING_SUBSETS_SQL = f"""
     WITH training AS (
         SELECT other::INT AS fold, filename, emotion,
-               row_number() OVER (PARTITION BY other ORDER BY md5('subsets:0:' || filename)) AS place
+               row_number() OVER (PARTITION BY other ORDER BY md5('subsets:0:' || filename))
+                   AS place
         FROM ({_UNSHUFFLED_FOLDS_TEMPLATE.format(folds=_FOLD_COUNT_SQL)}) folded
         JOIN (SELECT unnest(range({_FOLD_COUNT_SQL})) AS other) ON other <> folded.fold
     ), sizes AS (

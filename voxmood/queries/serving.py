@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmood.operators import routing, scoring
 from voxmood.operators.features import current_features
+from voxmood.operators.models import newest_model
 from voxmood.plans import inference
 from voxmood.queries.inputs import NAMES, examples, spread_stream, spread_table
-from voxmood.sources.scratch import scratch_folder
+from voxmood.sources.scratch import materialize, scratch_folder
 from voxmood.sources.tables import read_table, stream_table
 from voxmood.streaming.features import online_store
 from voxmood.streaming.scoring import (
@@ -29,13 +30,15 @@ def predict_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = scoring.predict_stored_models(
         current.select("filename", "features"), _models(spark, data_dir)
     )
-    return predictions.select("filename", "model_name", "model_version", "prediction", "probability")
+    return predictions.select(
+        "filename", "model_name", "model_version", "prediction", "probability"
+    )
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored model versions by their scores on the current examples."""
     scores = scoring.evaluate_stored_models(examples(spark, data_dir), _models(spark, data_dir))
-    return scores.withColumnRenamed("row_count", "example_count").drop("label_count")
+    return scores.withColumnRenamed("row_count", "example_count").drop("model_id", "label_count")
 
 
 def classify_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,7 @@ def online_lookup_scoring_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Fill the online store, then score the stream of observations by looking their clips up."""
     store = online_store(spark, scratch_folder(spark, "online-store"))
     store.write(read_table(spark, data_dir, "clip_features").drop("emotion"))
-    model = scoring.newest_model(_models(spark, data_dir), NAMES.model)
+    model = newest_model(_models(spark, data_dir), NAMES.model)
     observations = stream_table(spark, data_dir, "observations")
     job = score_from_online_store(observations, store, model, scratch_folder(spark, "answers"))
     return job.result().select(*_OBSERVATION_ANSWER)
@@ -81,7 +84,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the JSON requests as a stream with the newest classifier, each once."""
     requests = spread_stream(spark, data_dir, "scoring_requests")
-    model = scoring.newest_model(_models(spark, data_dir), NAMES.model)
+    model = newest_model(_models(spark, data_dir), NAMES.model)
     job = score_continuously(requests, model, scratch_folder(spark, "answers"))
     return job.result().select(*_ANSWER)
 
@@ -130,3 +133,9 @@ def blue_green_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "deployments"),
         _models(spark, data_dir),
     )
+
+
+def shift_green_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment's next share of traffic, by how blue and green do on the current examples."""
+    scores = scoring.evaluate_stored_models(examples(spark, data_dir), _models(spark, data_dir))
+    return routing.shift_traffic(read_table(spark, data_dir, "deployments"), materialize(scores))

@@ -1,5 +1,7 @@
 """Queries on the runs and sweeps that have been logged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,11 +125,21 @@ def pending_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_space.pending_grid_trials(read_table(spark, data_dir, "tracked_runs"))
 
 
+def _random_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    trials = read_table(spark, data_dir, "tracked_runs").where(F.col("sweep_kind") == "random")
+    return runs.sweep_trials(trials).select("sweep_id").distinct()
+
+
 def sample_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the next twelve trials of every random sweep."""
-    trials = read_table(spark, data_dir, "tracked_runs").where(F.col("sweep_kind") == "random")
-    sweeps = runs.sweep_trials(trials).select("sweep_id").distinct()
-    return search_space.sample_trials(sweeps, TRIAL_SPACE, count=12)
+    return search_space.sample_trials(_random_sweeps(spark, data_dir), TRIAL_SPACE, count=12)
+
+
+def sobol_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen trials for every random sweep that cover its bounded parameters evenly."""
+    bounded = ("activation", "momentum", "learning_rate", "hidden_units")
+    space = {name: TRIAL_SPACE[name] for name in bounded}
+    return search_space.sobol_trials(_random_sweeps(spark, data_dir), space, count=16)
 
 
 BANDIT_STOPS_SQL = f"""
@@ -195,6 +207,6 @@ SWEEP_LEADERS_SQL = f"""
 def sweep_leaders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each sweep's best precision in the stream of metrics, and show the final leaders."""
     metrics = stream_table(spark, data_dir, "run_metrics")
-    tracked = read_table(spark, data_dir, "tracked_runs")
-    leaders = track_sweep_leaders(metrics, tracked, scratch_folder(spark, "leaders")).result()
+    read_runs = partial(read_table, spark, data_dir, "tracked_runs")
+    leaders = track_sweep_leaders(metrics, read_runs, scratch_folder(spark, "leaders")).result()
     return leaders.withColumnRenamed("best_value", "best_precision")

@@ -1 +1 @@
-"""Where data comes from and where it is kept: tables, folders, stores and registries."""
+"""Reading and writing: tables, folders of recordings, CSV files and scratch space."""

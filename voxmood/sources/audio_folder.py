@@ -12,6 +12,7 @@ small files, register the corpus once and let later jobs read the Parquet versio
 import os
 from collections.abc import Iterator
 from datetime import UTC
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from voxmood.session import ship_package
 from voxmood.sources import files
+from voxmood.sources.scratch import materialize
+from voxmood.sources.tables import SCHEMAS
 
-_NAMES_PER_BATCH = 10_000
+_FILES_PER_TASK = 10_000
 _BYTES_PER_BATCH = 32 << 20
 _LISTING = "filepath string, size_bytes bigint, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.schema(
@@ -46,54 +49,64 @@ def _entries(uri: str) -> Iterator[dict]:
         yield from (_details(entry) for entry in listed if entry.is_file)
 
 
-def list_audio(spark: SparkSession, folder: str) -> DataFrame:
-    """``filepath``, ``size_bytes`` and ``modified_at`` (UTC) of every file directly in a folder."""
+def _list_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing, written down so that a retried task works on the same files."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    uri = files.qualified(spark, folder)
+    uri = files.as_uri(spark, folder)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in batched(_entries(uri), _NAMES_PER_BATCH):
+        for entries in batched(_entries(uri), _FILES_PER_TASK):
             yield pa.RecordBatch.from_pylist(list(entries), _ARROW_LISTING)
 
-    def fill_details(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            if batch["size_bytes"].null_count:
-                found = system.get_file_info([f"{root}/{name}" for name in batch["filepath"]])
-                batch = pa.RecordBatch.from_pylist(list(map(_details, found)), _ARROW_LISTING)
-            yield batch
-
     ship_package(spark)
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, _LISTING)
-    dealt = names.repartition(spark.sparkContext.defaultParallelism, "filepath")
-    return dealt.mapInArrow(fill_details, _LISTING)
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(list_names, _LISTING))
+
+
+def _deal(listing: DataFrame) -> DataFrame:
+    """Share names out by their number, since their size says nothing about the work behind them."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(cores, listing.count() // _FILES_PER_TASK), "filepath")
+
+
+def _with_details(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        if batch["size_bytes"].null_count:
+            found = system.get_file_info([f"{root}/{name}" for name in batch["filepath"]])
+            batch = pa.RecordBatch.from_pylist(list(map(_details, found)), _ARROW_LISTING)
+        yield batch
+
+
+def list_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """``filepath``, ``size_bytes`` and ``modified_at`` (UTC) of every file directly in a folder."""
+    names = _deal(_list_names(spark, folder))
+    return names.mapInArrow(partial(_with_details, files.as_uri(spark, folder)), _LISTING)
 
 
 def scan_audio(spark: SparkSession, folder: str) -> DataFrame:
     """``filepath``, ``modified_at`` and ``content`` of every file directly in a folder."""
-    return read_listed(list_audio(spark, folder), folder)
+    return read_listed(_list_names(spark, folder), folder)
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:
     """Read the files of a listing, which may first have been filtered by name, size or time."""
-    uri = files.qualified(listing.sparkSession, folder)
+    uri = files.as_uri(listing.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
+        for batch in _with_details(uri, batches):
             contents, size = [], 0
             for end, name in enumerate(batch["filepath"].to_pylist(), 1):
                 with system.open_input_file(f"{root}/{name}") as file:
                     contents.append(file.read())
                 size += len(contents[-1])
                 if size >= _BYTES_PER_BATCH or end == len(batch):
-                    read_so_far = batch[end - len(contents) : end]
+                    read_so_far = batch[end - len(contents) : end].drop_columns("size_bytes")
                     yield read_so_far.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    schema = "filepath string, modified_at timestamp_ntz, content binary"
-    return listing.select("filepath", "modified_at").mapInArrow(read, schema)
+    return _deal(listing.select(*_ARROW_LISTING.names)).mapInArrow(read, SCHEMAS["audio_files"])
 
 
 def write_audio_folder(recordings: DataFrame, folder: str) -> int:
@@ -101,7 +114,7 @@ def write_audio_folder(recordings: DataFrame, folder: str) -> int:
     spark = recordings.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = files.qualified(spark, folder)
+    uri = files.as_uri(spark, folder)
     system, root = fs.FileSystem.from_uri(uri)
     system.create_dir(root)
 

@@ -21,12 +21,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, resolved against the session's default file system."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` resolved against the session's default file system and working folder."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute path with its special characters escaped, as Arrow expects it."""
     system, target = _locate(spark, path)
     return system.makeQualified(target).toUri().toASCIIString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, target = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(target)]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, target = _locate(spark, path)

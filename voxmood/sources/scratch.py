@@ -1,7 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -22,7 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if configured:
             return configured.rstrip("/")
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         own_folder = tempfile.mkdtemp(prefix="voxmood-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

@@ -19,6 +19,8 @@ from voxmood.sources.tables import save_table, small_frame
 
 SMALL_SEGMENT_BYTES = 32 << 20
 
+_ATTEMPTS = 8
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed the table first. Nothing was committed, so the job can be rerun."""
@@ -94,6 +96,18 @@ class SnapshotTable:
             rows = self._merge(rows)
         self.commit(snapshot, rows.schema, [*snapshot.segments[:kept], self.write_segment(rows)])
 
+    def update(self, changes_to: Callable[[Snapshot], DataFrame | None]) -> None:
+        """Write the rows, if any, that follow from the table's state; start over when outrun."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            snapshot = self.snapshot()
+            try:
+                if (rows := changes_to(snapshot)) is not None:
+                    self.write(rows, snapshot)
+                return
+            except ConcurrentWrite:
+                if not attempts_left:
+                    raise
+
     def write_once(self, rows: DataFrame, stream: str, batch: int) -> bool:
         """Write a stream's micro-batch unless it is already in the table; say which it was."""
         snapshot = self.snapshot()
@@ -112,6 +126,12 @@ class SnapshotTable:
         if len(snapshot.segments) > 1:
             self.replace(self.read(snapshot), snapshot)
 
+    def unused_folders(self) -> list[str]:
+        """Segments outside the last snapshot. A retention job may remove those that are old."""
+        used = {segment["folder"] for segment in self.snapshot().segments}
+        names = set(files.names_in(self.spark, self.root)) - used
+        return [f"{self.root}/{name}" for name in sorted(names) if name.startswith("segment-")]
+
     def write_segment(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
         """Store rows where no reader looks until they are committed."""
         folder = f"segment-{uuid.uuid4().hex}"

@@ -18,7 +18,8 @@ from voxmood.functions.versions import (
     version_numbers,
 )
 from voxmood.operators.versions import ENTRY_KEY, first_free_versions
-from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources import files
+from voxmood.sources.snapshots import Snapshot, SnapshotTable
 from voxmood.sources.tables import SCHEMAS, save_table, small_frame
 
 LATEST = "latest"
@@ -70,7 +71,7 @@ class Catalog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark, self.root = spark, files.absolute(spark, root)
         self._table = SnapshotTable(spark, f"{root}/catalog", _SCHEMA)
 
     def entries(self, kind: str | None = None, name: str | None = None) -> DataFrame:
@@ -99,12 +100,16 @@ class Catalog:
 
     def register_all(self, entries: DataFrame) -> None:
         """As ``register``, for a table of distinct versions with some of the catalog's columns."""
-        snapshot = self._table.snapshot()
-        existing = self._table.read(snapshot)
-        if taken := existing.select(*ENTRY_KEY).join(entries, list(ENTRY_KEY), "left_semi").first():
-            raise VersionExists(f"{taken.kind} {taken.name!r} already has version {taken.version}")
-        rows = existing.limit(0).unionByName(entries, allowMissingColumns=True)
-        self._table.write(rows.withColumn("created_at", instant(utc_now())), snapshot)
+
+        def checked(snapshot: Snapshot) -> DataFrame:
+            existing = self._table.read(snapshot)
+            rivals = existing.select(*ENTRY_KEY).join(entries, list(ENTRY_KEY), "left_semi")
+            if rival := rivals.first():
+                raise VersionExists("{} {!r} already has version {}".format(*rival))
+            rows = existing.limit(0).unionByName(entries, allowMissingColumns=True)
+            return rows.withColumn("created_at", instant(utc_now()))
+
+        self._table.update(checked)
 
     def _newest(self, kind: str, name: str) -> DataFrame:
         numbers = version_numbers(F.col("version"))

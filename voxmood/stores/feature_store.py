@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,14 @@ from pyspark.sql import DataFrame
 from voxmood.functions.times import ALL_TIME, TimeWindow
 from voxmood.functions.vectors import quoted
 from voxmood.operators.keyed import drop_copies
+from voxmood.operators.temporal import as_of_join
 from voxmood.session import concurrently
 from voxmood.sources import files
-from voxmood.sources.catalog import LATEST, Catalog, Entry
 from voxmood.sources.csv_source import read_csv
 from voxmood.sources.feature_spec import FeatureSetSpec, SpecViolation, require_columns
-from voxmood.sources.offline_store import OfflineStore
+from voxmood.sources.scratch import materialize
+from voxmood.stores.catalog import LATEST, Catalog, Entry
+from voxmood.stores.offline_store import OfflineStore
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -143,6 +146,27 @@ class FeatureStore:
         """Index, timestamp and the named features of a registered feature set, in that order."""
         return self.compute(self.specification(name, version), features, window)
 
+    def retrieve(
+        self, observations: DataFrame, features: Sequence[str], observed_at: str = "observed_at"
+    ) -> DataFrame:
+        """Add features from any number of sets to the observations, each as known at their time.
+
+        A feature is named ``feature_set:version:feature``. Such a list is all that a model needs
+        to find its inputs, for training as for inference.
+        """
+        wanted = [feature.rsplit(":", 2) for feature in features]
+        columns = [*observations.columns, *(feature for *_, feature in wanted)]
+        if len(set(columns)) < len(columns):
+            raise SpecViolation("the features and the observations' columns need distinct names")
+        rows = observations
+        for (name, version), group in groupby(sorted(wanted), key=lambda parts: parts[:2]):
+            spec = self.specification(name, version)
+            history = self.compute(spec, [feature for *_, feature in group])
+            history = history.withColumnRenamed(spec.source.timestamp_column, "_known_at")
+            joined = as_of_join(rows, history, list(spec.index_columns), observed_at, "_known_at")
+            rows = materialize(joined.drop("_known_at"))
+        return rows.selectExpr(*map(quoted, columns))
+
     def materialize_offline(
         self, spec: FeatureSetSpec, store: OfflineStore, window: TimeWindow = ALL_TIME
     ) -> None:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from voxmood.functions.network import Classifier
 from voxmood.operators.routing import check_traffic
-from voxmood.sources.catalog import LATEST, Catalog, Entry
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import SCHEMAS, save_table, small_frame, write_table
+from voxmood.stores.catalog import LATEST, Catalog, Entry
 
 _SIGNATURE = json.dumps(
     {
@@ -82,8 +82,7 @@ class ModelRegistry:
         )
 
     def _read(self, *paths: str) -> DataFrame:
-        spark = self._catalog.spark
-        return spark.read.schema(_STORED).parquet(*paths) if paths else small_frame(spark, [], _STORED)
+        return self._catalog.spark.read.schema(_STORED).parquet(*paths)
 
     def load(self, name: str, version: int | str = LATEST) -> RegisteredModel:
         table = self._read(self._catalog.resolve("model", name, str(version)).path).toArrow()
@@ -96,27 +95,6 @@ class ModelRegistry:
         return self._read(*(entry.path for entry in own.select("path").collect()))
 
 
-def describe_models(models: DataFrame) -> DataFrame:
-    """Each stored version's shape and the size of its parameters, and whether it is the latest."""
-    parameters = F.concat(
-        F.flatten("hidden_weights"), "hidden_bias", F.flatten("output_weights"), "output_bias"
-    )
-    magnitude = F.aggregate(parameters, F.lit(0.0), lambda total, value: total + F.abs(value))
-    newest = models.groupBy("model_name").agg(F.max("model_version").alias("newest"))
-    described = models.select(
-        "model_name",
-        "model_version",
-        F.size("centre").alias("input_width"),
-        F.size("hidden_bias").alias("hidden_units"),
-        "activation",
-        "classes",
-        F.size(parameters).cast("bigint").alias("parameter_count"),
-        magnitude.alias("absolute_sum"),
-    )
-    is_latest = F.col("model_version") == F.col("newest")
-    return described.join(newest, "model_name").withColumn("is_latest", is_latest).drop("newest")
-
-
 class Deployments:
     """The traffic table: which model stands behind each deployment, and its percentage."""
 
@@ -127,7 +105,7 @@ class Deployments:
         return self._table.read()
 
     def set_traffic(self, endpoint: str, shares: Mapping[str, tuple[int, int]]) -> None:
-        """Replace an endpoint's deployments by ``{deployment: (model_id, percent)}`` in one step."""
+        """Replace an endpoint's deployments by ``{deployment: (model_id, percent)}`` at once."""
         rows = (
             dict(endpoint=endpoint, deployment=name, model_id=model_id, traffic_percent=percent)
             for name, (model_id, percent) in shares.items()

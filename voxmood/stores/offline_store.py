@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxmood.functions.times import ALL_TIME, TimeWindow, instant, utc_now
+from voxmood.functions.times import ALL_TIME, TimeWindow, instant
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import small_frame
 
@@ -44,10 +44,11 @@ class OfflineStore:
 
     def replace_window(self, rows: DataFrame, window: TimeWindow) -> None:
         """Make the rows that lie in ``window`` all that the store holds for it."""
-        dated = rows.where(window.holds(self._time))
-        dated = dated.withColumn("feature_date", self._date_of(self._time))
+        inside = rows.where(self._time.isNotNull() & window.holds(self._time))
+        dated = inside.withColumn("feature_date", self._date_of(self._time))
         # Rebalancing gathers each date in few files, and splits a date that is too large for one.
-        written = self._table.write_segment(dated.hint("rebalance", "feature_date"), ["feature_date"])
+        balanced = dated.hint("rebalance", "feature_date")
+        written = self._table.write_segment(balanced, partition_by=["feature_date"])
 
         snapshot = self._table.snapshot()
         segments = []
@@ -55,25 +56,27 @@ class OfflineStore:
             held = map(TimeWindow.from_text, segment["windows"])
             if rest := [part.to_text() for own in held for part in own.without(window)]:
                 segments.append(segment | {"windows": rest})
-        run = {"windows": [window.to_text()], "written_at": utc_now().isoformat()}
+        run = {"windows": [window.to_text()], "written_by": snapshot.number + 1}
         self._table.commit(snapshot, dated.schema, [*segments, written | run])
 
     def read(self, window: TimeWindow = ALL_TIME) -> DataFrame:
+        """The rows in ``window``, each with the number of the run that it was ``written_by``."""
         snapshot = self._table.snapshot()
+        if not snapshot.segments:
+            raise FileNotFoundError(f"nothing has been materialised in {self._table.root}")
         parts = []
         for segment in snapshot.segments:
             held = (self._within(TimeWindow.from_text(text)) for text in segment["windows"])
-            parts.append(self._table.scan(snapshot, [segment]).where(reduce(or_, held)))
-        rows = reduce(DataFrame.unionByName, parts, self._table.scan(snapshot, []))
-        return rows.where(self._within(window))
+            rows = self._table.scan(snapshot, [segment]).where(reduce(or_, held))
+            parts.append(rows.withColumn("written_by", F.lit(segment["written_by"])))
+        return reduce(DataFrame.unionByName, parts).where(self._within(window))
 
     def coverage(self) -> DataFrame:
-        """The stretches of time that are materialised, and when each was last written."""
+        """The stretches of time that are materialised, and the run that last wrote each."""
         stretches = (
-            vars(TimeWindow.from_text(text)) | {"written_at": segment["written_at"]}
+            vars(TimeWindow.from_text(text)) | {"written_by": segment["written_by"]}
             for segment in self._table.snapshot().segments
             for text in segment["windows"]
         )
-        schema = "start timestamp_ntz, end timestamp_ntz, written_at string"
-        listed = small_frame(self._table.spark, stretches, schema)
-        return listed.withColumn("written_at", F.col("written_at").cast("timestamp_ntz"))
+        schema = "start timestamp_ntz, end timestamp_ntz, written_by int"
+        return small_frame(self._table.spark, stretches, schema)

@@ -14,7 +14,7 @@ from voxmood.functions.vectors import constant_array
 from voxmood.operators.keyed import newest_per_key
 from voxmood.operators.runs import final_metrics, run_params
 from voxmood.session import concurrently
-from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.snapshots import Snapshot, SnapshotTable
 from voxmood.sources.tables import SCHEMAS, small_frame
 
 _TAG = "struct<name: string, value: string>"
@@ -34,16 +34,19 @@ class _History:
     def read(self) -> DataFrame:
         return self._table.read().drop("revision")
 
-    def add(self, rows: DataFrame) -> None:
-        snapshot = self._table.snapshot()
-        held = self._table.read(snapshot).drop("revision")
-        new = rows.select(*held.columns).distinct()
-        if snapshot.number:
-            new = new.subtract(held)
-            if new.isEmpty():
-                return
-        revision = F.lit(snapshot.number + 1).cast("bigint")
-        self._table.write(new.withColumn("revision", revision), snapshot)
+    def add(self, rows: DataFrame, run_id: int | None = None) -> None:
+        """Add the new rows. If all are of one ``run_id``, only its history is compared."""
+
+        def new_rows(snapshot: Snapshot) -> DataFrame | None:
+            held = self._table.read(snapshot).drop("revision")
+            new = rows.select(*held.columns).distinct()
+            if snapshot.number:
+                new = new.subtract(held if run_id is None else held.where(held.run_id == run_id))
+                if new.isEmpty():
+                    return None
+            return new.withColumn("revision", F.lit(snapshot.number + 1).cast("bigint"))
+
+        self._table.update(new_rows)
 
 
 class TrackingStore:
@@ -56,7 +59,7 @@ class TrackingStore:
         self._spark, self._root = spark, root
         params = "run_id bigint, name string, value string"
         experiments = f"experiment string, tags array<{_TAG}>"
-        self.experiments = _History(spark, f"{root}/experiments", experiments)
+        self.experiments = _History(spark, f"{root}/experiments", experiments, keys=["experiment"])
         self.runs = _History(spark, f"{root}/runs", _RUNS, keys=["run_id"])
         self.params = _History(spark, f"{root}/params", params, keys=["run_id", "name"])
         self.metrics = _History(spark, f"{root}/metrics", SCHEMAS["run_metrics"])
@@ -72,16 +75,28 @@ class TrackingStore:
         ``quarantine``.
         """
         known = runs.select("run_id").union(self.runs.read().select("run_id"))
-        missing = runs.select("experiment").distinct()
-        missing = missing.join(self.experiments.read(), "experiment", "left_anti")
+        concurrently(
+            self._spark,
+            lambda: self._add(runs, metrics.join(known, "run_id", "left_semi"), experiment_tags),
+            lambda: self.quarantine.add(metrics.join(known, "run_id", "left_anti")),
+        )
+
+    def _add(
+        self,
+        runs: DataFrame,
+        metrics: DataFrame,
+        experiment_tags: Mapping[str, Any] | None,
+        run_id: int | None = None,
+    ) -> None:
+        named = runs.select("experiment").distinct()
+        missing = named.join(self.experiments.read(), "experiment", "left_anti")
         tags = constant_array(as_pairs(experiment_tags or {}), _TAG)
         concurrently(
             self._spark,
             lambda: self.experiments.add(missing.withColumn("tags", tags)),
-            lambda: self.runs.add(runs),
-            lambda: self.params.add(run_params(runs)),
-            lambda: self.metrics.add(metrics.join(known, "run_id", "left_semi")),
-            lambda: self.quarantine.add(metrics.join(known, "run_id", "left_anti")),
+            lambda: self.runs.add(runs, run_id),
+            lambda: self.params.add(run_params(runs), run_id),
+            lambda: self.metrics.add(metrics, run_id),
         )
 
     def log_run(
@@ -107,10 +122,11 @@ class TrackingStore:
             {"run_id": run_id, "metric": name, "step": 0, "metric_value": value, "logged_at": now}
             for name, value in metrics.items()
         )
-        self.load(
+        self._add(
             small_frame(self._spark, [run], SCHEMAS["tracked_runs"]),
             small_frame(self._spark, values, SCHEMAS["run_metrics"]),
             experiment_tags,
+            run_id,
         )
 
     def artifact(self, run_id: int, name: str) -> SnapshotTable:

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from voxmood.sources.catalog import Catalog
-from voxmood.sources.feature_store import FeatureStore
-from voxmood.sources.model_registry import Deployments, ModelRegistry
-from voxmood.sources.tracking import TrackingStore
+from voxmood.stores.catalog import Catalog
+from voxmood.stores.feature_store import FeatureStore
+from voxmood.stores.model_registry import Deployments, ModelRegistry
+from voxmood.stores.tracking import TrackingStore
 
 
 class Names(NamedTuple):

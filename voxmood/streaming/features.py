@@ -13,7 +13,9 @@ from voxmood.sources.snapshots import SnapshotTable
 from voxmood.streaming.sinks import RunningJob, append_stream, merge_stream, stream_output
 
 
-def extract_continuously(recordings: DataFrame, folder: str, every: str | None = None) -> RunningJob:
+def extract_continuously(
+    recordings: DataFrame, folder: str, every: str | None = None
+) -> RunningJob:
     """Append the features of each arriving recording; quarantine those that cannot be read."""
     clips = extract_features(recordings, on_error="null").withColumns(
         {"filename": filename_of(F.col("filepath")), "feature_ts": F.localtimestamp()}
@@ -31,7 +33,9 @@ def online_store(spark: SparkSession, folder: str) -> SnapshotTable:
     return stream_output(spark, folder, _freshest)
 
 
-def materialize_online(feature_rows: DataFrame, folder: str, every: str | None = None) -> RunningJob:
+def materialize_online(
+    feature_rows: DataFrame, folder: str, every: str | None = None
+) -> RunningJob:
     """Upsert arriving feature rows by filename. A late, older row never replaces a newer one."""
     return merge_stream(feature_rows, folder, merge=_freshest, every=every)
 

@@ -1,5 +1,6 @@
 """Following runs and sweeps while they log."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from voxmood.operators.runs import sweep_contenders, sweep_leaders
 from voxmood.streaming.sinks import RunningJob, merge_stream
 
 
-def track_confusion_counts(predictions: DataFrame, folder: str, every: str | None = None) -> RunningJob:
+def track_confusion_counts(
+    predictions: DataFrame, folder: str, every: str | None = None
+) -> RunningJob:
     """Keep the confusion counts of each run and scaler by adding every batch's counts to them."""
     by = ["run_id", "scaler"]
     count, add_up = partial(confusion_counts, by=by), partial(pool_cells, by=by)
@@ -18,11 +21,17 @@ def track_confusion_counts(predictions: DataFrame, folder: str, every: str | Non
 
 def track_sweep_leaders(
     metrics: DataFrame,
-    runs: DataFrame,
+    read_runs: Callable[[], DataFrame],
     folder: str,
     metric: str = "precision",
     every: str | None = None,
 ) -> RunningJob:
-    """Keep one row per sweep with the best value of ``metric`` that its trials have logged."""
-    contenders = partial(sweep_contenders, runs, metric=metric)
+    """Keep one row per sweep with the best value of ``metric`` that its trials have logged.
+
+    The runs are read anew for every batch, so trials that start later take part too.
+    """
+
+    def contenders(batch: DataFrame) -> DataFrame:
+        return sweep_contenders(read_runs(), batch, metric)
+
     return merge_stream(metrics, folder, contenders, sweep_leaders, every)

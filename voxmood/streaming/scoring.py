@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.functions.network import Classifier
-from voxmood.operators.features import ROW_KEY, pack_features
+from voxmood.functions.vectors import pack
+from voxmood.operators.features import ROW_KEY
 from voxmood.operators.keyed import lookup
+from voxmood.operators.requests import score_requests
 from voxmood.operators.routing import serve_requests
-from voxmood.operators.scoring import (
-    ModelShelf,
-    predict_with_each,
-    score_requests,
-    with_lookup_status,
-)
+from voxmood.operators.scoring import prediction_column, with_lookup_status
 from voxmood.sources.quarantine import AREA, with_area
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.streaming.sinks import RunningJob, append_stream, merge_stream
@@ -36,7 +33,10 @@ def serve_continuously(
     folder: str,
     every: str | None = None,
 ) -> RunningJob:
-    """Route each arriving request to a deployment and answer it with that deployment's model."""
+    """Route each arriving request to a deployment and answer it with that deployment's model.
+
+    Traffic and models are read at the start. Restart the job to put a change into effect.
+    """
     return _append_answers(serve_requests(requests, deployments, models), folder, every)
 
 
@@ -51,14 +51,12 @@ def score_from_online_store(
 
     A micro-batch fetches and scores each of its clips once, however often it is observed.
     """
-    shelf = ModelShelf.of(observations.sparkSession, {0: model})
+    prediction = prediction_column(observations.sparkSession, model, pack()).alias("answer")
 
     def answer(batch: DataFrame) -> DataFrame:
         stored = store.read(keys=batch.select("filename").distinct())
-        scored = predict_with_each(pack_features(stored).select(*ROW_KEY, "features"), shelf)
-        return with_lookup_status(
-            lookup(batch, scored.drop("model_id"), ["filename"], spread_by=["observation_id"])
-        )
+        scored = stored.select(*ROW_KEY, prediction).select(*ROW_KEY, "answer.*")
+        return with_lookup_status(lookup(batch, scored, ["filename"], spread_by=["observation_id"]))
 
     asked = observations.select("observation_id", "filename").dropDuplicates(["observation_id"])
     return merge_stream(asked, folder, answer, every=every, reads_batch_twice=True)

@@ -50,7 +50,7 @@ def _start(
     for key in unset:
         spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
     try:
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     finally:
         for key in unset:
             spark.conf.unset(key)
@@ -66,7 +66,9 @@ def append_stream(
     return RunningJob(query, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def stream_output(spark: SparkSession, folder: str, merge: Transform | None = None) -> SnapshotTable:
+def stream_output(
+    spark: SparkSession, folder: str, merge: Transform | None = None
+) -> SnapshotTable:
     """The table that ``merge_stream`` keeps in ``folder``."""
     return SnapshotTable(spark, f"{folder}/table", merge=merge)
 
