@@ -43,6 +43,10 @@ _MERGE_FAN_IN = 16
 _TASKS_PER_CORE = 4
 
 
+class NoExamples(ValueError):
+    """No row is fit to be learned from."""
+
+
 @dataclass(frozen=True)
 class TrainingRows:
     """Examples to learn from, with what every fit needs to know about them."""
@@ -59,7 +63,7 @@ class TrainingRows:
             examples.sparkSession, lambda: count_classes(examples), lambda: fit_scalers(examples)
         )
         if not class_counts:
-            raise ValueError("there are no examples to train on")
+            raise NoExamples("there are no examples to train on")
         # The last digits of a distributed sum vary between runs, and training would amplify them.
         steady = {name: scaler.in_single_precision() for name, scaler in scalers.items()}
         return cls(examples, class_counts, steady, rows_per_shard)

@@ -17,6 +17,12 @@ from voxmood.sources.scratch import materialize
 from voxmood.sources.tables import small_frame
 from voxmood.sources.training_states import SavedStates
 
+CURVE_POINT = (
+    "train_size bigint, fold int, train_score double, test_score double, "
+    "fit_time double, score_time double"
+)
+EPOCH_LOSS = "epoch int, example_count bigint, loss double"
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -103,11 +109,7 @@ def learning_curve(
         }
         for subset, state, score in zip(subsets, states, scores)
     )
-    schema = (
-        "train_size bigint, fold int, train_score double, test_score double, "
-        "fit_time double, score_time double"
-    )
-    return small_frame(folded.sparkSession, points, schema)
+    return small_frame(folded.sparkSession, points, CURVE_POINT)
 
 
 def loss_curve(
@@ -133,4 +135,4 @@ def loss_curve(
         {"epoch": epoch, "example_count": state.rows, "loss": loss}
         for epoch, loss in enumerate(state.losses, 1)
     )
-    return small_frame(spark, epochs, "epoch int, example_count bigint, loss double")
+    return small_frame(spark, epochs, EPOCH_LOSS)

@@ -1,13 +1,20 @@
 """The inputs that several queries share, as DataFrames and as SQL."""
 
+import warnings
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmood.functions.vectors import FEATURE_NAMES
 from voxmood.operators.features import assemble_examples
+from voxmood.operators.training import NoExamples
 from voxmood.sources.scratch import materialize, scratch_folder
-from voxmood.sources.tables import read_table, spread, stream_table, table_path
+from voxmood.sources.tables import read_table, small_frame, spread, stream_table, table_path
 from voxmood.stores.workspace import Names, Workspace
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 NAMES = Names()
 
 # The first feature of each family, which stands for the whole vector in a query's result.
@@ -62,3 +69,23 @@ def continued_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = empty_workspace(spark)
     workspace.catalog.adopt(read_table(spark, data_dir, "asset_catalog"))
     return workspace
+
+
+def empty_without_examples(columns: str) -> Callable[[Query], Query]:
+    """For queries that train. With nothing to learn from they warn and give no rows.
+
+    The jobs behind them fail instead, so that a scheduler notices that no model was made.
+    """
+
+    def decorate(query: Query) -> Query:
+        @wraps(query)
+        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+            try:
+                return query(spark, data_dir)
+            except NoExamples as problem:
+                warnings.warn(f"{query.__name__}: {problem}", stacklevel=2)
+                return small_frame(spark, [], columns)
+
+        return guarded
+
+    return decorate
