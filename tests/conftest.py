@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # The tests run many short jobs, for which the JVM's quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -27,6 +27,12 @@ def test_newest_rows_are_chosen_before_the_shuffle_too(rows):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
+def test_only_a_small_table_is_broadcast(spark, rows):
+    table = spark.range(1000)
+    assert "BroadcastHashJoin" in plan_of(rows.join(keyed.broadcast_if_small(table), "id"))
+    assert "SortMergeJoin" in plan_of(rows.join(keyed.broadcast_if_small(table, 100), "id"))
+
+
 def test_lookup_spreads_a_hot_key_and_null_keys_over_tasks(spark):
     key = F.when(F.col("id") < 400, "hot").when(F.col("id") < 410, F.col("id").cast("string"))
     asking = spark.range(800).withColumn("key", key)

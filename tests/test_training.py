@@ -29,7 +29,7 @@ def held_out_accuracy(holdout, model):
 
 def test_averaged_shards_learn_about_as_well_as_one(holdout):
     sharded = replace(holdout.train, rows_per_shard=100)
-    assert (holdout.train.shard_count, sharded.shard_count) == (1, 4)
+    assert (holdout.train.shard_count(), sharded.shard_count()) == (1, 4)
     one, several = (fit_mlp(rows, QUICK) for rows in (holdout.train, sharded))
     assert held_out_accuracy(holdout, several) > max(0.6, held_out_accuracy(holdout, one) - 0.05)
 
@@ -37,7 +37,8 @@ def test_averaged_shards_learn_about_as_well_as_one(holdout):
 def test_shards_stay_bounded_as_the_examples_grow(holdout):
     for count in (1, 10**4, 10**6, 10**10):
         rows = replace(holdout.train, class_counts={"wut": count})
-        assert count / rows.shard_count <= 16 * training.ROWS_PER_SHARD
+        for fit_count in (1, 450):
+            assert count / rows.shard_count(fit_count) <= 16 * training.ROWS_PER_SHARD
 
 
 def test_the_model_does_not_depend_on_the_layout_of_the_rows(holdout):
@@ -58,7 +59,8 @@ def test_losing_the_cached_shards_does_not_change_the_result(holdout, spark):
 
 
 def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
-    rows = validation.with_folds(replace(holdout.train, rows_per_shard=20), 2, shuffle=True)
+    rows = validation.with_folds(replace(holdout.train, rows_per_shard=1), 2, shuffle=True)
+    assert rows.shard_count() > 16
     fits = [Fit(replace(QUICK, max_epochs=2), held_out_fold=fold) for fold in range(2)]
     with Trainer(rows, len(fits)) as trainer:
         direct = trainer.train(fits)

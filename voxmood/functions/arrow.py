@@ -1,4 +1,6 @@
-"""Conversions between Arrow list columns and NumPy matrices inside tasks."""
+"""Helpers for the Arrow batches that tasks receive."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,3 +19,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.full((len(vectors), width), np.nan, present.dtype)
     matrix[vectors.is_valid().to_numpy(zero_copy_only=False)] = present
     return matrix
+
+
+def without_repeats(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with one row per value of ``key``. Repeats across batches remain."""
+    for batch in batches:
+        _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)

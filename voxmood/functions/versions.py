@@ -17,7 +17,7 @@ def first_version(kind: str) -> str:
 
 def version_numbers(version: Column) -> Column:
     """A version's numbers as an array, which sorts in version order; null if it is malformed."""
-    parts = F.split(F.ltrim(version, F.lit("v")), r"\.")
+    parts = F.split(F.substring_index(version, "v", -1), r"\.")
     return F.when(version.rlike(rf"\A{WELL_FORMED}\z"), parts.try_cast("array<bigint>"))
 
 

@@ -1,8 +1,4 @@
-"""What the names of a corpus say about its files, and which files are fit for extraction.
-
-The speaker and sentence tables are joined without a hint: Spark broadcasts them while their files
-are under its size threshold, and shuffles with adaptive skew handling beyond it.
-"""
+"""What the names of a corpus say about its files, and which files are fit for extraction."""
 
 from typing import Literal
 
@@ -12,6 +8,7 @@ from pyspark.sql import functions as F
 from voxmood.functions import clip_names
 from voxmood.functions.vectors import FAMILY_SIZES
 from voxmood.operators.audio import check_audio, extract_features, mean_spectrum, pool_frames
+from voxmood.operators.keyed import broadcast_if_small
 
 OnUnknown = Literal["error", "null", "drop"]
 
@@ -48,7 +45,8 @@ def _settle_unknown(clips: DataFrame, code: str, found: Column, on_unknown: OnUn
 
 
 def _join_codes(clips: DataFrame, table: DataFrame, code: str, on_unknown: OnUnknown) -> DataFrame:
-    joined = clips.join(table.withColumn("_found", F.lit(True)), f"{code}_id", "left")
+    codes = broadcast_if_small(table.withColumn("_found", F.lit(True)))
+    joined = clips.join(codes, f"{code}_id", "left")
     return _settle_unknown(joined, code, F.col("_found").isNotNull(), on_unknown).drop("_found")
 
 

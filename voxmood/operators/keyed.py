@@ -1,12 +1,17 @@
 """Choosing and looking up rows by key when one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxmood.functions.arrow import without_repeats
+from voxmood.session import ship_package
+
+SMALL_TABLE_BYTES = 8 << 20
+
 # A key with more rows than this is hot, and its rows are spread over several tasks.
 HOT_KEY_ROWS = 10_000
 
@@ -32,6 +37,22 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(rows, keys, keys[-1:])
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row in a stream, however late its copies come.
+
+    In a stream Spark removes copies only after the shuffle, so they are thinned out before it.
+    """
+    ship_package(stream.sparkSession)
+    thinned = stream.mapInArrow(partial(without_repeats, key=key), stream.schema)
+    return thinned.dropDuplicates([key])
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Mark a table for broadcast if its stored size allows. A larger one is joined by shuffle."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+
+
 def lacks_any(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.col(column).isNull() for column in columns))
 

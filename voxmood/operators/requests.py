@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voxmood.functions.arrow import without_repeats
 from voxmood.functions.network import Classifier
 from voxmood.operators.models import ModelShelf
 
@@ -59,13 +60,14 @@ def classify_requests(requests: DataFrame, shelf: ModelShelf, *model_ids: Column
 
     It is null if the body is invalid or a model id is null. The ``body`` of an answered request is
     set to null, so that later shuffles move only the bodies that belong in quarantine.
+    Retries that are read close together are classified once and give one row.
     """
     carried = requests.drop("body").schema
     added = StructType.fromDDL("body string, classes array<array<string>>")
     schema = StructType(carried.fields + added.fields)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in without_repeats(batches, "request_id"):
             bodies, classes, routed = batch["body"].to_pylist(), [None] * len(batch), {}
             for position, keys in enumerate(batch["_models"].to_pylist()):
                 if None not in keys:
@@ -91,7 +93,7 @@ def answer_requests(requests: DataFrame, shelf: ModelShelf, model_id: Column) ->
 
     A valid request gives one ``scored`` row per vector, with its ``position``. Any other gives one
     row at position -1 that keeps its ``body``: ``unroutable`` without a model, else ``rejected``.
-    Retries are removed after scoring, when the rows have shrunk to a few bytes.
+    The remaining retries are removed after scoring, when the rows have shrunk to a few bytes.
     """
     classified = classify_requests(requests, shelf, model_id).dropDuplicates(["request_id"])
     vectors = classified.select("*", F.posexplode_outer("classes").alias("position", "_class"))

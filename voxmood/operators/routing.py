@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmood.functions.randomness import draw
+from voxmood.operators.keyed import SMALL_TABLE_BYTES, broadcast_if_small
 from voxmood.operators.models import ModelShelf
 from voxmood.operators.requests import answer_requests, classify_requests
 
@@ -31,9 +32,10 @@ def _routes(deployments: DataFrame) -> DataFrame:
     slots = F.when(percent > 0, F.sequence(end - percent, end - 1).cast("array<string>"))
     by_name = F.concat(F.lit("name:"), "deployment")
     tickets = deployments.withColumn("_tickets", F.array_append(F.nvl(slots, F.array()), by_name))
-    return tickets.select(
+    routes = tickets.select(
         "endpoint", "deployment", "model_id", F.explode("_tickets").alias("_ticket")
     )
+    return broadcast_if_small(routes, SMALL_TABLE_BYTES // _SLOTS)
 
 
 def route_traffic(requests: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def blue_green_agreement(
     requests: DataFrame, deployments: DataFrame, models: DataFrame
 ) -> DataFrame:
     """Replay requests through both models of their endpoint and count each pair of answers."""
-    pairs = _blue_and_green(deployments, "model_id")
+    pairs = broadcast_if_small(_blue_and_green(deployments, "model_id"))
     replayed = classify_requests(
         requests.select("request_id", "endpoint", "body").join(pairs, "endpoint"),
         _deployed_models(deployments.where(F.col("deployment").isin(_SIDES)), models),

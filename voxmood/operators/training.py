@@ -5,8 +5,8 @@ an epoch, every shard runs mini-batch descent from the same broadcast parameters
 are averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017). A set that fits into one
 shard has nothing to average, so its epochs run back to back as plain mini-batch training.
 
-Shards and the order within them depend only on the rows. Results are therefore the same on any
-cluster, and a shard lost with its executor is rebuilt exactly. Parameters travel by broadcast
+Shards and the order within them do not depend on the cluster or on the layout of the rows, so runs
+repeat, and a shard lost with its executor is rebuilt exactly. Parameters travel by broadcast
 rather than in a DataFrame, so the lineage does not grow from epoch to epoch.
 """
 
@@ -35,8 +35,9 @@ from voxmood.session import concurrently, ship_package
 
 ROWS_PER_SHARD = 8192
 
-# Beyond this many shards, they grow in size by up to the given factor before they grow in number.
-_SMALL_SHARDS, _SHARD_GROWTH = 64, 16
+# Averaging costs epochs. So once fits and shards make this many tasks, shards grow in size, by up
+# to the given factor, before they grow in number.
+_ENOUGH_TASKS, _SHARD_GROWTH = 16, 16
 # The most parameter bytes that one pass broadcasts, and the most that it collects.
 _BYTES_PER_PASS = 128 << 20
 _MERGE_FAN_IN = 16
@@ -72,10 +73,10 @@ class TrainingRows:
     def count(self) -> int:
         return sum(self.class_counts.values())
 
-    @property
-    def shard_count(self) -> int:
+    def shard_count(self, fit_count: int = 1) -> int:
         small_shards = math.ceil(self.count / self.rows_per_shard)
-        return max(min(small_shards, _SMALL_SHARDS), math.ceil(small_shards / _SHARD_GROWTH))
+        fewest = math.ceil(small_shards / _SHARD_GROWTH)
+        return max(fewest, min(small_shards, _ENOUGH_TASKS // fit_count))
 
 
 @dataclass(frozen=True)
@@ -169,12 +170,14 @@ class Trainer:
     def __init__(self, rows: TrainingRows, fit_count: int = 1):
         self._rows = rows
         self._context = rows.examples.sparkSession.sparkContext
+        self._shard_count = shards = rows.shard_count(fit_count)
         cores = self._context.defaultParallelism
-        self._lanes = max(1, min(fit_count, _TASKS_PER_CORE * cores // rows.shard_count))
+        self._lanes = max(1, min(fit_count, _TASKS_PER_CORE * cores // shards))
+        full_tasks = math.ceil(rows.count / (_SHARD_GROWTH * rows.rows_per_shard))
+        tasks_per_lane = min(shards, max(cores, full_tasks))
+
         ship_package(rows.examples.sparkSession)
         lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
-        full_tasks = math.ceil(rows.count / (_SHARD_GROWTH * rows.rows_per_shard))
-        tasks_per_lane = min(rows.shard_count, max(cores, full_tasks))
         task = F.col("lane") * tasks_per_lane + F.col("shard") % tasks_per_lane
         copies = self._pack_shards().withColumn("lane", lane)
         self._shards = copies.repartitionById(tasks_per_lane * self._lanes, task).persist()
@@ -204,7 +207,7 @@ class Trainer:
                     state = state.after(_one_epoch(shard, fit, state), fit.settings)
             return state
 
-        if self._rows.shard_count == 1:
+        if self._shard_count == 1:
             for number, (state,) in self._on_all_shards(unfinished(), all_epochs):
                 states[number] = state
             return states
@@ -252,7 +255,7 @@ class Trainer:
             )
             return pa.table({"shard": group["shard"][:1], "packed": [pickle.dumps(shard)]})
 
-        shard = F.pmod(F.xxhash64("filename"), F.lit(self._rows.shard_count)).cast("int")
+        shard = F.pmod(F.xxhash64("filename"), F.lit(self._shard_count)).cast("int")
         rows = examples.select(shard.alias("shard"), "filename", "emotion", "features", *optional)
         return rows.groupBy("shard").applyInArrow(pack, "shard int, packed binary")
 
@@ -287,7 +290,7 @@ class Trainer:
                 for number, (fit, state) in shared.value[row["lane"] :: lanes]:
                     yield _result_row(number, row["shard"], work(scaled(fit.scaler), fit, state))
 
-        results, parts = self._shards.mapInArrow(run_lane, _RESULT), self._rows.shard_count
+        results, parts = self._shards.mapInArrow(run_lane, _RESULT), self._shard_count
         while parts > 1 and parts * size > _BYTES_PER_PASS:
             parent = quotient(F.col("part"), _MERGE_FAN_IN).alias("parent")
             results = results.groupBy("job", parent).applyInArrow(_merge_results, _RESULT)

@@ -124,7 +124,7 @@ def loss_curve(
     training goes on from there and ends exactly as an unbroken run would.
     """
     spark = rows.examples.sparkSession
-    identity = settings, rows.class_counts, rows.scalers["standard"], rows.shard_count
+    identity = settings, rows.class_counts, rows.scalers["standard"], rows.shard_count()
     saved = SavedStates(spark, state_folder, repr(identity))
     state = saved.load()
     with Trainer(rows) as trainer:

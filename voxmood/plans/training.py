@@ -64,8 +64,7 @@ class Run:
 
 
 def _test_cells(holdout: Holdout, model: Classifier) -> DataFrame:
-    predictions = predict(holdout.test.select("emotion", "features"), model)
-    return metrics.confusion_counts(predictions, predicted="prediction")
+    return metrics.confusion_counts(predict(holdout.test, model), ["split"], "prediction")
 
 
 def _scores_of(cells: DataFrame) -> dict[str, float]:
@@ -76,8 +75,9 @@ def _scores_of(cells: DataFrame) -> dict[str, float]:
 
 def _fit_and_test(run: Run, holdout: Holdout, settings: NetworkSettings) -> tuple[Classifier, dict]:
     model = fit_mlp(holdout.train, settings)
-    matrix = run.store("confusion_matrix", metrics.confusion_matrix(_test_cells(holdout, model)))
-    run.store("confusion_normalized", metrics.confusion_normalized(matrix))
+    cells = _test_cells(holdout, model)
+    matrix = run.store("confusion_matrix", metrics.confusion_matrix(cells, ["split"]))
+    run.store("confusion_normalized", metrics.confusion_normalized(matrix, ["split"]))
     return model, _scores_of(matrix)
 
 

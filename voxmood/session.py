@@ -20,8 +20,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every Column is slow for tables of 180 features.
+    # Feature rows compress well and cost much, so even small shuffles should keep many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Plans over 180 columns are slow to trace, print and compile again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _shipping = threading.Lock()
@@ -50,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{scratch_folder(spark, 'package')}/{package.name}.zip"
+        path = f"{scratch_folder(spark, package.name)}.zip"
         create_file(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context.applicationId)

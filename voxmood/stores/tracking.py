@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from voxmood.functions.named_values import as_pairs
 from voxmood.functions.times import utc_now
 from voxmood.functions.vectors import constant_array
-from voxmood.operators.keyed import newest_per_key
+from voxmood.operators.keyed import broadcast_if_small, newest_per_key
 from voxmood.operators.runs import final_metrics, run_params
 from voxmood.session import concurrently
+from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import Snapshot, SnapshotTable
 from voxmood.sources.tables import SCHEMAS, small_frame
 
@@ -75,10 +76,12 @@ class TrackingStore:
         ``quarantine``.
         """
         known = runs.select("run_id").union(self.runs.read().select("run_id"))
+        unknown = metrics.select("run_id").distinct().exceptAll(known)
+        unknown = broadcast_if_small(materialize(unknown))
         concurrently(
             self._spark,
-            lambda: self._add(runs, metrics.join(known, "run_id", "left_semi"), experiment_tags),
-            lambda: self.quarantine.add(metrics.join(known, "run_id", "left_anti")),
+            lambda: self._add(runs, metrics.join(unknown, "run_id", "left_anti"), experiment_tags),
+            lambda: self.quarantine.add(metrics.join(unknown, "run_id", "left_semi")),
         )
 
     def _add(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxmood.functions.clip_names import filename_of
 from voxmood.operators.audio import extract_features
 from voxmood.operators.features import widen_features
-from voxmood.operators.keyed import newest_per_key
+from voxmood.operators.keyed import first_arrivals, newest_per_key
 from voxmood.operators.temporal import recent_activity
 from voxmood.sources.quarantine import AREA, with_area
 from voxmood.sources.snapshots import SnapshotTable
@@ -50,5 +50,5 @@ def track_recent_activity(requests: DataFrame, folder: str, every: str | None =
         )
 
     calls = requests.select("request_id", "caller_id", "requested_at")
-    first_calls = calls.where(F.col("caller_id").isNotNull()).dropDuplicates(["request_id"])
+    first_calls = first_arrivals(calls.where(F.col("caller_id").isNotNull()), "request_id")
     return merge_stream(first_calls, folder, recent_activity, add_up, every)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from voxmood.functions.network import Classifier
 from voxmood.functions.vectors import pack
 from voxmood.operators.features import ROW_KEY
-from voxmood.operators.keyed import lookup
+from voxmood.operators.keyed import first_arrivals, lookup
 from voxmood.operators.requests import score_requests
 from voxmood.operators.routing import serve_requests
 from voxmood.operators.scoring import prediction_column, with_lookup_status
@@ -58,5 +58,5 @@ def score_from_online_store(
         scored = stored.select(*ROW_KEY, prediction).select(*ROW_KEY, "answer.*")
         return with_lookup_status(lookup(batch, scored, ["filename"], spread_by=["observation_id"]))
 
-    asked = observations.select("observation_id", "filename").dropDuplicates(["observation_id"])
+    asked = first_arrivals(observations.select("observation_id", "filename"), "observation_id")
     return merge_stream(asked, folder, answer, every=every, reads_batch_twice=True)
