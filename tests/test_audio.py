@@ -38,6 +38,7 @@ def test_an_extensible_header_is_read_as_pcm():
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.integers(0, 43), st.binary(min_size=1, max_size=4), st.integers(0, 300))
 def test_a_damaged_header_is_refused_or_gives_finite_features(position, damage, length):
+    # The recording and the damage to it are made up for the test.
     content = bytearray(wav(tone(440, 100)))
     content[position : position + len(damage)] = damage
     try:

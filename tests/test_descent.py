@@ -34,7 +34,7 @@ def test_steps_match_the_textbook_formulas(solver):
     state, expected = TrainingState(), LAYOUT.initial_vectors(settings)[0].astype(float)
     objective, first, second = Objective(expected, LAYOUT, settings), 0, 0
     for step in range(1, 8):
-        update = run_epoch(state, settings, LAYOUT, INPUTS.astype(np.float32), LABELS, shard=0)
+        update = run_epoch(state, settings, LAYOUT, INPUTS.astype(np.float32), LABELS)
         state = state.after(update, settings)
         assert update.loss == pytest.approx(objective.evaluate(INPUTS, TARGETS), abs=1e-5)
         if solver == "adam":

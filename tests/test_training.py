@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import frame, tuples
 from voxmood.functions.network import NetworkSettings
+from voxmood.functions.shards import Fit
 from voxmood.operators import training, tuning, validation
 from voxmood.operators.scoring import predict
-from voxmood.operators.training import Fit, Trainer, TrainingRows, fit_mlp
+from voxmood.operators.training import Trainer, TrainingRows, fit_mlp
 from voxmood.operators.validation import Holdout
 from voxmood.queries.inputs import examples
 from voxmood.sources.training_states import SavedStates

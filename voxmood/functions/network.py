@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from voxmood.functions.arrow import to_matrix
 
-_ROWS_PER_PRODUCT = 2048
+ROWS_PER_PRODUCT = 2048
 
 
 class Activation(NamedTuple):
@@ -98,8 +98,8 @@ class Classifier:
     def classify(self, features: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """Each row's best class, the first on ties, and its probability; null if not finite."""
         scores = np.empty((len(features), len(self.classes)))
-        for start in range(0, len(features), _ROWS_PER_PRODUCT):
-            rows = slice(start, start + _ROWS_PER_PRODUCT)
+        for start in range(0, len(features), ROWS_PER_PRODUCT):
+            rows = slice(start, start + ROWS_PER_PRODUCT)
             inputs = (features[rows] - self.centre) / self.spread
             sums = inputs @ self.hidden_weights + self.hidden_bias
             hidden = ACTIVATIONS[self.activation].output(sums)

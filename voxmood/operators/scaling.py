@@ -16,7 +16,7 @@ from voxmood.operators.features import lengthen_features
 SCALER_NAMES = ("standard", "minmax")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class Scaler:
     """Maps feature ``i`` to ``(value - centre[i]) / spread[i]``, without clipping."""
 

@@ -12,23 +12,21 @@ rather than in a DataFrame, so the lineage does not grow from epoch to epoch.
 
 import math
 import pickle
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from itertools import groupby
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmood.functions.arrow import to_matrix
-from voxmood.functions.descent import Layout, Objective, TrainingState, Update, run_epoch
+from voxmood.functions.descent import Layout, TrainingState, Update
 from voxmood.functions.network import Classifier, NetworkSettings
 from voxmood.functions.numbers import quotient
+from voxmood.functions.shards import Fit, Score, Shard
 from voxmood.operators.sampling import count_classes
 from voxmood.operators.scaling import Scaler, fit_scalers
 from voxmood.session import concurrently, ship_package
@@ -42,6 +40,9 @@ _ENOUGH_TASKS, _SHARD_GROWTH = 16, 16
 _BYTES_PER_PASS = 128 << 20
 _MERGE_FAN_IN = 16
 _TASKS_PER_CORE = 4
+_RESULT = "job bigint, part bigint, result binary"
+
+Jobs = dict[int, tuple[Fit, TrainingState]]
 
 
 class NoExamples(ValueError):
@@ -79,86 +80,6 @@ class TrainingRows:
         return max(fewest, min(small_shards, _ENOUGH_TASKS // fit_count))
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One network to train: on all rows outside a fold, or on those of them up to a draw."""
-
-    settings: NetworkSettings
-    scaler: str = "standard"
-    held_out_fold: int | None = None
-    last_draw: int | None = None
-
-
-class Score(NamedTuple):
-    """Per class, the true, predicted and correct rows that a fit trained on and that it did not."""
-
-    trained: np.ndarray
-    held_out: np.ndarray
-    seconds: float
-
-    @staticmethod
-    def merge(scores: Sequence["Score"]) -> "Score":
-        return Score(*map(sum, zip(*scores)))
-
-    @property
-    def train_accuracy(self) -> float:
-        return float(self.trained[2].sum() / max(self.trained[0].sum(), 1))
-
-    @property
-    def accuracy(self) -> float:
-        return float(self.held_out[2].sum() / max(self.held_out[0].sum(), 1))
-
-    @property
-    def precision(self) -> float:
-        """The held-out macro precision, over the classes that are true or predicted there."""
-        true, predicted, correct = self.held_out
-        labels = np.count_nonzero(true + predicted)
-        return float((correct / np.maximum(predicted, 1)).sum() / max(labels, 1))
-
-
-class _Shard(NamedTuple):
-    number: int
-    features: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray | None
-    draws: np.ndarray | None
-    class_count: int
-
-    def layout(self, fit: Fit) -> Layout:
-        return Layout(self.features.shape[1], fit.settings.hidden_units, self.class_count)
-
-    def held_out(self, fit: Fit) -> np.ndarray:
-        if fit.held_out_fold is None:
-            return np.zeros(len(self.labels), bool)
-        return self.folds == fit.held_out_fold
-
-    def trained(self, fit: Fit) -> np.ndarray:
-        outside = ~self.held_out(fit)
-        return outside if fit.last_draw is None else outside & (self.draws <= fit.last_draw)
-
-
-def _one_epoch(shard: _Shard, fit: Fit, state: TrainingState) -> Update:
-    rows = shard.trained(fit)
-    inputs, labels = shard.features[rows], shard.labels[rows]
-    return run_epoch(state, fit.settings, shard.layout(fit), inputs, labels, shard.number)
-
-
-@np.errstate(all="ignore")
-def _count_hits(shard: _Shard, fit: Fit, state: TrainingState) -> Score:
-    started = time.perf_counter()
-    network = Objective(state.vectors[0], shard.layout(fit), fit.settings)
-    pieces = np.array_split(shard.features, math.ceil(len(shard.features) / ROWS_PER_SHARD))
-    predicted = np.concatenate([network.forward(piece)[1].argmax(axis=0) for piece in pieces])
-    correct = (predicted == shard.labels) & (not state.diverged)
-
-    def counts(rows: np.ndarray) -> np.ndarray:
-        groups = shard.labels[rows], predicted[rows], shard.labels[rows & correct]
-        return np.array([np.bincount(group, minlength=shard.class_count) for group in groups])
-
-    trained, held_out = counts(shard.trained(fit)), counts(shard.held_out(fit))
-    return Score(trained, held_out, time.perf_counter() - started)
-
-
 class Trainer:
     """Trains and scores fits on the cached shards of ``rows``. Use it as a context manager.
 
@@ -198,27 +119,22 @@ class Trainer:
         states = list(states or [TrainingState()] * len(fits))
         epochs = epochs or max((fit.settings.max_epochs for fit in fits), default=0)
 
-        def unfinished() -> dict[int, tuple[Fit, TrainingState]]:
+        def unfinished() -> Jobs:
             return {n: (fits[n], state) for n, state in enumerate(states) if not state.finished}
 
-        def all_epochs(shard: _Shard, fit: Fit, state: TrainingState) -> TrainingState:
-            for _ in range(epochs):
-                if not state.finished:
-                    state = state.after(_one_epoch(shard, fit, state), fit.settings)
-            return state
-
         if self._shard_count == 1:
+            all_epochs = partial(Shard.train_alone, epochs=epochs)
             for number, (state,) in self._on_all_shards(unfinished(), all_epochs):
                 states[number] = state
             return states
         for _ in range(epochs):
-            for number, updates in self._on_all_shards(unfinished(), _one_epoch):
+            for number, updates in self._on_all_shards(unfinished(), Shard.run_epoch):
                 states[number] = states[number].after(Update.merge(updates), fits[number].settings)
         return states
 
     def score(self, fits: Sequence[Fit], states: Sequence[TrainingState]) -> list[Score]:
         """How the fits do on their own and their held-out rows. A diverged fit gets none right."""
-        parts = dict(self._on_all_shards(dict(enumerate(zip(fits, states))), _count_hits))
+        parts = dict(self._on_all_shards(dict(enumerate(zip(fits, states))), Shard.score))
         return [Score.merge(parts[number]) for number in range(len(fits))]
 
     def classifier(self, fit: Fit, state: TrainingState) -> Classifier:
@@ -245,14 +161,7 @@ class Trainer:
         optional = [name for name in ("fold", "draw") if name in examples.columns]
 
         def pack(group: pa.Table) -> pa.Table:
-            group = group.sort_by("filename")
-            number = group["shard"][0].as_py()
-            labels = pc.index_in(group["emotion"], pa.array(classes)).to_numpy()
-            extra = {name: group[name].to_numpy() for name in optional}
-            features = to_matrix(group["features"], width).astype(np.float32)
-            shard = _Shard(
-                number, features, labels, extra.get("fold"), extra.get("draw"), len(classes)
-            )
+            shard = Shard.from_rows(group["shard"][0].as_py(), group, classes, width)
             return pa.table({"shard": group["shard"][:1], "packed": [pickle.dumps(shard)]})
 
         shard = F.pmod(F.xxhash64("filename"), F.lit(self._shard_count)).cast("int")
@@ -263,9 +172,7 @@ class Trainer:
         width, classes = len(self._rows.scalers[fit.scaler].centre), len(self._rows.class_counts)
         return 3 * 4 * Layout(width, fit.settings.hidden_units, classes).size
 
-    def _on_all_shards(
-        self, jobs: dict[int, tuple[Fit, TrainingState]], work: Callable
-    ) -> Iterator[tuple[int, list]]:
+    def _on_all_shards(self, jobs: Jobs, work: Callable) -> Iterator[tuple[int, list]]:
         """Each job's results, in as many passes as the limit on a broadcast demands."""
         cohort, size = {}, 0
         for number in sorted(jobs, key=lambda number: -self._state_bytes(jobs[number][0])):
@@ -277,18 +184,20 @@ class Trainer:
         if cohort:
             yield from self._one_pass(cohort, size, work)
 
-    def _one_pass(
-        self, jobs: dict[int, tuple[Fit, TrainingState]], size: int, work: Callable
-    ) -> Iterator[tuple[int, list]]:
+    def _one_pass(self, jobs: Jobs, size: int, work: Callable) -> Iterator[tuple[int, list]]:
         """Run ``work`` for every job and shard; merge the results in a tree until few remain."""
         shared = self._context.broadcast(list(jobs.items()))
         lanes, scalers = self._lanes, self._rows.scalers
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                scaled = _scaled_copies(pickle.loads(row["packed"]), scalers)
-                for number, (fit, state) in shared.value[row["lane"] :: lanes]:
-                    yield _result_row(number, row["shard"], work(scaled(fit.scaler), fit, state))
+                shard, own_jobs = pickle.loads(row["packed"]), shared.value[row["lane"] :: lanes]
+                scaled = {
+                    name: shard.scaled(scalers[name].centre, scalers[name].spread)
+                    for name in {fit.scaler for _, (fit, _) in own_jobs}
+                }
+                for number, (fit, state) in own_jobs:
+                    yield _result_row(number, shard.number, work(scaled[fit.scaler], fit, state))
 
         results, parts = self._shards.mapInArrow(run_lane, _RESULT), self._shard_count
         while parts > 1 and parts * size > _BYTES_PER_PASS:
@@ -303,9 +212,6 @@ class Trainer:
             yield number, [pickle.loads(row["result"]) for row in rows]
 
 
-_RESULT = "job bigint, part bigint, result binary"
-
-
 def _result_row(job: int, part: int, result: Any) -> pa.RecordBatch:
     return pa.record_batch({"job": [job], "part": [part], "result": [pickle.dumps(result)]})
 
@@ -316,16 +222,6 @@ def _merge_results(key: tuple, group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([merged])
 
 
-def _scaled_copies(shard: _Shard, scalers: dict[str, Scaler]) -> Callable[[str], _Shard]:
-    @cache
-    def scaled(name: str) -> _Shard:
-        features = shard.features - np.float32(scalers[name].centre)
-        features /= np.float32(scalers[name].spread)
-        return shard._replace(features=features)
-
-    return scaled
-
-
 def fit_networks(rows: TrainingRows, fits: Sequence[Fit]) -> list[Classifier]:
     """Train all fits side by side and return their classifiers."""
     with Trainer(rows, len(fits)) as trainer:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.functions.network import BASELINE_NETWORK, NetworkSettings
+from voxmood.functions.shards import Fit
 from voxmood.functions.vectors import constant_array
 from voxmood.operators import sampling
 from voxmood.operators.metrics import accuracy, confusion_counts
 from voxmood.operators.models import ModelShelf
 from voxmood.operators.scaling import SCALER_NAMES
 from voxmood.operators.scoring import predict_with_chosen, predict_with_each
-from voxmood.operators.training import ROWS_PER_SHARD, Fit, Trainer, TrainingRows, fit_networks
+from voxmood.operators.training import ROWS_PER_SHARD, Trainer, TrainingRows, fit_networks
 from voxmood.sources.scratch import materialize
 from voxmood.sources.tables import small_frame
 from voxmood.sources.training_states import SavedStates

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from voxmood.functions.clip_names import filename_of
 from voxmood.functions.vectors import FEATURE_COUNT, constant_array
 from voxmood.operators.corpus import extract_labelled
-from voxmood.operators.features import (
-    ROW_KEY,
-    current_features,
-    pack_features,
-    stamp_features,
-    widen_features,
-)
+from voxmood.operators.features import ROW_KEY, current_features, stamp_features, widen_features
 from voxmood.operators.keyed import drop_copies, lookup
+from voxmood.session import concurrently
 from voxmood.sources.audio_folder import list_audio, read_listed, scan_audio
 from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import SnapshotTable
@@ -31,7 +26,9 @@ def _extract(
     files: DataFrame, speakers: DataFrame, sentences: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted and the rejected files, from one pass over the audio."""
-    extracted = materialize(extract_labelled(files, speakers, sentences))
+    extracted = extract_labelled(files, speakers, sentences)
+    vectors = F.col("features").cast("array<float>")
+    extracted = materialize(extracted.withColumn("features", vectors))
     is_accepted = F.size("reasons") == 0
     return (
         extracted.where(is_accepted).select(
@@ -92,16 +89,12 @@ def audio_to_feature_table(
 
 def _latest_recordings(rows: DataFrame) -> DataFrame:
     recording = F.struct("filepath", "features", "emotion", "modified_at")
-    merged = (
-        pack_features(rows)
-        .groupBy("filename")
-        .agg(
-            F.max_by(recording, F.struct("modified_at", "filepath")).alias("winner"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+    merged = rows.groupBy("filename").agg(
+        F.max_by(recording, F.struct("modified_at", "filepath")).alias("winner"),
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
     )
-    return widen_features(merged.select("filename", "winner.*", "first_delivery", "last_delivery"))
+    return merged.select("filename", "winner.*", "first_delivery", "last_delivery")
 
 
 class CurrentFeatureTable:
@@ -117,9 +110,13 @@ class CurrentFeatureTable:
     def merge(self, files: DataFrame, delivery: int) -> None:
         """Extract only these files and upsert them. Doing so again changes nothing."""
         accepted, rejected = _extract(files, *self._codes)
-        self.quarantine.write(rejected)
-        numbers = dict.fromkeys(("first_delivery", "last_delivery"), F.lit(delivery).cast("bigint"))
-        self._table.write(widen_features(accepted).withColumns(numbers))
+        number = F.lit(delivery).cast("bigint")
+        numbered = accepted.withColumns({"first_delivery": number, "last_delivery": number})
+        concurrently(
+            self._spark,
+            lambda: self.quarantine.write(rejected),
+            lambda: self._table.write(numbered),
+        )
 
     def merge_new_files(self, audio_folder: str, delivery: int) -> None:
         """``merge`` the files of a folder that could change the table. No other file is opened."""
@@ -135,7 +132,7 @@ class CurrentFeatureTable:
         self.merge(read_listed(materialize(new), audio_folder), delivery)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return widen_features(self._table.read())
 
     def changes_since(self, delivery: int) -> DataFrame:
         """The table, with what the deliveries from that one on did to each row as ``outcome``."""

@@ -95,6 +95,15 @@ def record_cross_validation(
     return predictions.join(folds, "fold"), summary.drop("fold_count").first().asDict()
 
 
+def _record_learning_curve(
+    run: Run, holdout: Holdout, settings: NetworkSettings, fold_count: int
+) -> None:
+    curve = validation.learning_curve(holdout.train, settings, fold_count)
+    points = curve.unpivot(["train_size", "fold"], None, "metric", "metric_value")
+    run.store("learning_curve", curve)
+    run.store("curve_bands", metrics.curve_bands(points))
+
+
 def train_and_register(
     examples: DataFrame,
     workspace: Workspace,
@@ -128,9 +137,7 @@ def train_and_register(
         workspace.spark,
         lambda: _fit_and_test(run, holdout, settings),
         lambda: record_cross_validation(run, holdout, settings, fold_count),
-        lambda: run.store(
-            "learning_curve", validation.learning_curve(holdout.train, settings, fold_count)
-        ),
+        lambda: _record_learning_curve(run, holdout, settings, fold_count),
     )
 
     params = {f"grid_search_{name}": best[name] for name in grid} | {"kfold_n_splits": fold_count}
