@@ -1,5 +1,7 @@
 """Each query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, plan_of
@@ -67,9 +69,17 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, any_dir):
+    """All the queries, running side by side because each alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark, any_dir) for query in SQL_OF}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_pairing_all_rows(spark, any_dir, query):
-    result = query(spark, any_dir)
+def test_query_matches_its_sql_without_pairing_all_rows(started, any_dir, query):
+    result = started[query].result()
     assert_matches_sql(result, SQL_OF[query], any_dir)
     assert "CartesianProduct" not in plan_of(result)
     assert "NestedLoopJoin" not in plan_of(result)

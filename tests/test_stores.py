@@ -64,6 +64,8 @@ def test_a_large_keyed_table_keeps_few_segments_and_merges_on_reading(spark, tmp
         assert tuples(table.read()) == sorted(totals.items())
     assert 1 < segment_counts[-1] and max(segment_counts) <= 4
     assert tuples(table.read(keys=spark.range(3999, 4001))) == [(3999, 2), (4000, 2)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.write_once(rows, "a stream that starts over", 0)
     table.compact()
     assert len(table.snapshot().segments) == 1 and tuples(table.read()) == sorted(totals.items())
 

@@ -10,17 +10,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from voxmood.functions.randomness import block_of, draw
+from voxmood.functions.randomness import DRAW_BITS, block_of, draw
 from voxmood.functions.vectors import constant_array
 from voxmood.operators.ordered import rank_by_draw, rank_by_value
 
 MAX_CLASSES = 1_000
 MAX_AUTOMATIC_FOLDS = 10
 
+_FEW_ROWS = 500
+
 # The shares of the training rows on a learning curve: five even steps from 10 % to 100 %.
 CURVE_SHARES = tuple(Fraction(fortieths, 40) for fortieths in (4, 13, 22, 31, 40))
 
@@ -57,32 +58,38 @@ def automatic_fold_count(class_counts: Mapping[str, int]) -> int:
     return max(2, min(min_class_count(class_counts), MAX_AUTOMATIC_FOLDS))
 
 
+def _row_at_rank(draws: DataFrame, count: int, rank: int) -> Row:
+    """The row at ``rank`` in the order of ``count`` draws, narrowed down eight bits at a time."""
+    for bits in range(8, DRAW_BITS, 8):
+        if count <= _FEW_ROWS:
+            break
+        block = block_of(F.col("drawn"), bits)
+        for number, count in sorted(draws.groupBy(block).count().collect()):
+            if rank < count:
+                break
+            rank -= count
+        draws = draws.where(block == number)
+    return draws.orderBy("drawn", "filename").offset(rank).first()
+
+
 def train_test_split(
     examples: DataFrame, test_share: Fraction | float = Fraction(1, 5), seed: int = 0
 ) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``ceil(n * test_share)`` random rows, else ``train``.
 
-    The test rows are those with the smallest draws. A histogram of the draws shows which block
-    holds the last of them, and only that block is sorted, so the examples are never shuffled.
+    The test rows are those with the smallest draws. Small histograms lead to the last of them,
+    and every row is compared with that one, so the examples are neither sorted nor shuffled.
     """
     test_share = Fraction(str(test_share))
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    drawn = draw("split", seed, F.col("filename"))
-    draws = examples.select("filename", drawn.alias("drawn"), block_of(drawn, 16).alias("block"))
-    histogram = draws.groupBy("block").count().toArrow().sort_by("block")
-    ends = np.cumsum([0, *histogram["count"].to_pylist()])
-    test_count = math.ceil(int(ends[-1]) * test_share)
+    count = examples.count()
+    test_count = math.ceil(count * test_share)
     if test_count == 0:
         return examples.withColumn("split", F.lit("train"))
 
-    border = int(np.searchsorted(ends, test_count)) - 1
-    last = (
-        draws.where(F.col("block") == histogram["block"][border].as_py())
-        .orderBy("drawn", "filename")
-        .offset(test_count - int(ends[border]) - 1)
-        .first()
-    )
+    drawn = draw("split", seed, F.col("filename"))
+    last = _row_at_rank(examples.select("filename", drawn.alias("drawn")), count, test_count - 1)
     is_test = (drawn < last.drawn) | ((drawn == last.drawn) & (F.col("filename") <= last.filename))
     return examples.withColumn("split", F.when(is_test, "test").otherwise("train"))
 

@@ -28,12 +28,13 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A state of a table: its segments, and the last micro-batch taken from each stream."""
+    """A state of a table: its segments, and the stream and micro-batch that it has reached."""
 
     number: int = 0
     schema: dict | None = None
     segments: list[dict] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    stream: str | None = None
+    batch: int = -1
 
 
 class SnapshotTable:
@@ -111,9 +112,11 @@ class SnapshotTable:
     def write_once(self, rows: DataFrame, stream: str, batch: int) -> bool:
         """Write a stream's micro-batch unless it is already in the table; say which it was."""
         snapshot = self.snapshot()
-        is_new = batch > snapshot.batches.get(stream, -1)
+        if snapshot.stream not in (None, stream):
+            raise ValueError(f"{self.root} was filled by a stream with another checkpoint")
+        is_new = batch > snapshot.batch
         if is_new:
-            self.write(rows, replace(snapshot, batches={**snapshot.batches, stream: batch}))
+            self.write(rows, replace(snapshot, stream=stream, batch=batch))
         return is_new
 
     def replace(self, rows: DataFrame, snapshot: Snapshot | None = None) -> None:
@@ -140,8 +143,9 @@ class SnapshotTable:
 
     def commit(self, parent: Snapshot, schema: StructType, segments: list[dict]) -> None:
         """Make ``segments`` the table, provided that ``parent`` is still its last snapshot."""
-        child = Snapshot(parent.number + 1, schema.jsonValue(), segments, parent.batches)
+        number = parent.number + 1
+        child = replace(parent, number=number, schema=schema.jsonValue(), segments=segments)
         try:
-            self._snapshots.create(child.number, json.dumps(asdict(child)).encode())
+            self._snapshots.create(number, json.dumps(asdict(child)).encode())
         except FileExistsError:
             raise ConcurrentWrite(self.root) from None

@@ -6,6 +6,7 @@ runs until it is stopped; without, it works off what has arrived and ends.
 """
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,15 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings as it starts, so they need not stay changed.
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
+    with _starting:
+        unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def append_stream(
