@@ -29,12 +29,12 @@ def sweep_trials(runs: DataFrame) -> DataFrame:
 
 def run_params(runs: DataFrame) -> DataFrame:
     """One row per run and param ``name``, with the last ``value`` listed under it."""
-    listed = runs.select("run_id", F.posexplode("params").alias("position", "param"))
-    return (
-        listed.where(F.col("param.name").isNotNull())
-        .groupBy("run_id", F.col("param.name").alias("name"))
-        .agg(F.max_by("param.value", "position").alias("value"))
+    last_first = runs.select("run_id", F.reverse("params").alias("params"))
+    listed = last_first.select(
+        "run_id", F.col("params.name").alias("names"), F.posexplode("params").alias("at", "param")
     )
+    is_last = F.array_position("names", F.col("param.name")) == F.col("at") + 1
+    return listed.where(is_last).select("run_id", "param.*")
 
 
 def final_metrics(metrics: DataFrame) -> DataFrame:

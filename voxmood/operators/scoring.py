@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from voxmood.functions.arrow import to_matrix
 from voxmood.functions.network import Classifier
+from voxmood.operators.keyed import broadcast_if_small
 from voxmood.operators.metrics import confusion_counts, macro_scores
 from voxmood.operators.models import ModelShelf
 
@@ -67,7 +68,7 @@ def predict_with_chosen(rows: DataFrame, shelf: ModelShelf, model_id: Column) ->
 
 
 def _model_names(models: DataFrame) -> DataFrame:
-    return models.select("model_id", "model_name", "model_version")
+    return broadcast_if_small(models.select("model_id", "model_name", "model_version"))
 
 
 def predict_stored_models(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from voxmood.sources import files
 from voxmood.sources.tables import save_table, small_frame
 
-SMALL_SEGMENT_BYTES = 32 << 20
-
+# Segments up to these sizes are rewritten by the next write. That is worth more to a keyed table,
+# whose readers would otherwise have to merge.
+_SMALL_KEYED_BYTES, _SMALL_PLAIN_BYTES = 32 << 20, 1 << 20
 _ATTEMPTS = 8
 
 
@@ -51,8 +52,10 @@ class SnapshotTable:
         root: str,
         schema: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        small_segment_bytes: int = SMALL_SEGMENT_BYTES,
+        small_segment_bytes: int | None = None,
     ):
+        if small_segment_bytes is None:
+            small_segment_bytes = _SMALL_KEYED_BYTES if merge else _SMALL_PLAIN_BYTES
         self.spark, self.root = spark, root
         self._schema, self._merge, self._small = schema, merge, small_segment_bytes
         self._snapshots = files.FileSequence(spark, f"{root}/_snapshots", "json")

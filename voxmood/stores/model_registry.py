@@ -1,7 +1,6 @@
 """Classifiers as named, immutable versions, and the traffic that deployments send to them."""
 
 import hashlib
-import json
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
@@ -14,12 +13,12 @@ from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import SCHEMAS, save_table, small_frame, write_table
 from voxmood.stores.catalog import LATEST, Catalog, Entry
 
-_SIGNATURE = json.dumps(
-    {
-        "inputs": [{"name": "features", "type": "double", "shape": [-1, "WIDTH"]}],
-        "outputs": [{"name": "prediction", "type": "string", "shape": [-1]}],
-    }
-).replace('"WIDTH"', "%d")
+# What a model takes and gives, for any number of rows. The input's width is filled in.
+_SIGNATURE = (
+    '{"inputs": [{"name": "features", "type": "double", "shape": [-1, %d]}], '
+    '"outputs": [{"name": "prediction", "type": "string", "shape": [-1]}]}'
+)
+_IDENTITY = ("model_id", "model_name", "model_version")
 _STORED = f"{SCHEMAS['stored_models']}, signature string"
 
 
@@ -86,7 +85,7 @@ class ModelRegistry:
 
     def load(self, name: str, version: int | str = LATEST) -> RegisteredModel:
         table = self._read(self._catalog.resolve("model", name, str(version)).path).toArrow()
-        identity = (table[column][0].as_py() for column in table.column_names[:3])
+        identity = (table[column][0].as_py() for column in _IDENTITY)
         return RegisteredModel(*identity, Classifier.from_table(table))
 
     def models(self) -> DataFrame:

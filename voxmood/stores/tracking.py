@@ -25,7 +25,7 @@ _RUNS = (
 )
 
 
-class _History:
+class History:
     """A table that takes only rows it does not hold yet. With ``keys``, the later row counts."""
 
     def __init__(self, spark: SparkSession, root: str, columns: str, keys: Sequence[str] = ()):
@@ -60,11 +60,11 @@ class TrackingStore:
         self._spark, self._root = spark, root
         params = "run_id bigint, name string, value string"
         experiments = f"experiment string, tags array<{_TAG}>"
-        self.experiments = _History(spark, f"{root}/experiments", experiments, keys=["experiment"])
-        self.runs = _History(spark, f"{root}/runs", _RUNS, keys=["run_id"])
-        self.params = _History(spark, f"{root}/params", params, keys=["run_id", "name"])
-        self.metrics = _History(spark, f"{root}/metrics", SCHEMAS["run_metrics"])
-        self.quarantine = _History(spark, f"{root}/quarantine", SCHEMAS["run_metrics"])
+        self.experiments = History(spark, f"{root}/experiments", experiments, keys=["experiment"])
+        self.runs = History(spark, f"{root}/runs", _RUNS, keys=["run_id"])
+        self.params = History(spark, f"{root}/params", params, keys=["run_id", "name"])
+        self.metrics = History(spark, f"{root}/metrics", SCHEMAS["run_metrics"])
+        self.quarantine = History(spark, f"{root}/quarantine", SCHEMAS["run_metrics"])
 
     def load(
         self, runs: DataFrame, metrics: DataFrame, experiment_tags: Mapping[str, Any] | None = None
