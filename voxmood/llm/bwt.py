@@ -5,6 +5,7 @@ suffix. Symbols are bytes plus one, which UTF-8 leaves room for, and 0 ends a st
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ from voxmood.llm.texts import Texts
 # Up to this size, three ranks and a position fit into one 64-bit sort key.
 SHARD_SYMBOLS = 1 << 16
 
+# A pass of the merge advances by as many symbols as one 64-bit word holds.
+_STRIDE = 8
+_BYTE_VALUES = 256 ** np.arange(_STRIDE, dtype=np.uint64)
+
 
 def _alone(starts_block: np.ndarray) -> np.ndarray:
     alone = starts_block.copy()
@@ -52,64 +57,75 @@ def transform(strings: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Shards(NamedTuple):
-    """Several transforms end to end, with the row of each row's suffix one symbol longer."""
+    """The rows of several transforms, end to end, with what walking the transforms tells of each.
+
+    That is the number of the row's string, the length of its suffix, that suffix's first word of
+    eight symbols, and the row of the suffix that is one word longer.
+    """
 
-    symbols: np.ndarray
+    strings: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
     longer: np.ndarray
 
     @classmethod
     def of(cls, transforms: Sequence[np.ndarray]) -> "Shards":
-        offsets = offsets_of(list(map(len, transforms)))
-        longer = np.empty(offsets[-1], np.int32)
-        for symbols, start, end in zip(transforms, offsets, offsets[1:]):
-            longer[start:end][np.argsort(symbols, kind="stable")] = np.arange(start, end)
-        return cls(np.concatenate(transforms), longer)
+        symbols, offsets = np.concatenate(transforms), offsets_of(list(map(len, transforms)))
+        longer, strings, lengths = np.empty((3, len(symbols)), np.int32)
+        for start, end in pairwise(offsets):
+            longer[start:end][np.argsort(symbols[start:end], kind="stable")] = np.arange(start, end)
+
+        words, rows = np.empty(len(symbols), np.uint64), longer[symbols == 0].astype(np.int64)
+        walking, word, length = np.arange(len(rows), dtype=np.int32), np.uint64(0), 0
+        while len(rows):
+            strings[rows], lengths[rows], words[rows] = walking, length, word
+            before = symbols.take(rows)
+            word, goes_on = before.astype(np.uint64) << 56 | word >> 8, np.flatnonzero(before)
+            rows = longer.take(rows.take(goes_on)).astype(np.int64)
+            walking, word, length = walking.take(goes_on), word.take(goes_on), length + 1
+        for _ in range(_STRIDE.bit_length() - 1):
+            longer = longer.take(longer)
+        return cls(strings, lengths, words, longer)
 
     def merge(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in merged order, and each one's common prefix with the row before it.
 
-        The shards start out one after the other. Each pass reads their symbols in the order of the
-        interleave and deals the rows by symbol, which orders them by one more symbol without
-        comparing any suffixes (Holt and McMillan, 2014). The pass that first parts two neighbours
-        gives their common prefix, and a row that is parted from both is not dealt again (Egidi and
-        Manzini, 2017). Suffixes that agree on ``depth`` symbols stay in the order of the shards.
+        The first interleave merges the shards' runs of first words. Each further pass follows the
+        rows, in the order of the interleave, to their longer suffixes and deals those by their
+        first word. That orders them by one more word without comparing any suffixes (Holt and
+        McMillan, 2014). The pass that parts two neighbours gives their common prefix, and a row
+        that is parted from both is not dealt again (Egidi and Manzini, 2017). Common prefixes are
+        exact up to ``depth``, and the rows of a shard never change their order.
         """
-        size = len(self.symbols)
-        interleave, common = np.empty(size, np.int64), np.full(size, depth, np.int32)
-        is_open = np.ones(size, bool)
-        rows = slots = np.arange(size)
-        blocks, known = np.zeros(size, np.int32), np.zeros(size, bool)
-        for length in range(depth):
-            longer = self.longer.take(rows).astype(np.int64)
-            moving = np.flatnonzero(is_open.take(longer))
-            symbols = self.symbols.take(rows.take(moving))
-            by_symbol = np.argsort(symbols, kind="stable")
-            dealt, symbols = moving.take(by_symbol), symbols.take(by_symbol)
-            rows = longer.take(dealt)
-            starts_block = starts_run(symbols, blocks.take(dealt)) | (symbols == 0)
-            common[slots.take(np.flatnonzero(starts_block & ~known))] = length
-
-            tied = ~_alone(starts_block) & (length + 1 < depth)
-            settled = np.flatnonzero(~tied)
-            interleave[slots.take(settled)] = settled_rows = rows.take(settled)
-            is_open[settled_rows] = False
+        rows = np.argsort(self.words, kind="stable")
+        last_words = self.words.take(rows)
+        starts_block = starts_run(last_words) | (last_words & 0xFF == 0)
+        # The pile that a row is dealt to, or 0 once it has its place.
+        piles = np.empty(len(rows), np.int32)
+        piles[rows] = np.cumsum(starts_block)
+        interleave, common = rows.copy(), np.full(len(rows), depth, np.int32)
+        slots, known = np.arange(len(rows)), np.zeros(len(rows), bool)
+        for agreed in range(0, depth, _STRIDE):
+            parted = np.flatnonzero(starts_block & ~known)
+            difference = last_words.take(parted) ^ last_words.take(parted - 1)
+            shared = agreed + _STRIDE - _BYTE_VALUES.searchsorted(difference, "right")
+            common[slots.take(parted)] = np.minimum(shared, self.lengths.take(rows.take(parted)))
+
+            tied = ~_alone(starts_block) & (agreed + _STRIDE < depth)
+            placed = np.flatnonzero(~tied)
+            interleave[slots.take(placed)] = placed_rows = rows.take(placed)
+            piles[placed_rows] = 0
             slots, known = slots.compress(tied), starts_block.compress(tied)
             if not len(slots):
                 break
-            blocks = np.cumsum(starts_block, dtype=np.int32)
-        return interleave, common
-
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each row, the number of its string and the length of its suffix."""
-        strings, lengths = np.empty((2, len(self.symbols)), np.int32)
-        rows = self.longer[self.symbols == 0].astype(np.int64)
-        walking, length = np.arange(len(rows)), 0
-        while len(rows):
-            strings[rows], lengths[rows] = walking, length
-            goes_on = self.symbols.take(rows) != 0
-            rows, walking = self.longer.take(rows[goes_on]).astype(np.int64), walking[goes_on]
-            length += 1
-        return strings, lengths
+
+            longer = self.longer.take(rows).astype(np.int64)
+            wanted = piles.take(longer)
+            moving = np.flatnonzero(wanted != 0)
+            dealt = np.sort(wanted.take(moving).astype(np.int64) << 32 | moving) & 0xFFFFFFFF
+            rows, last_words = longer.take(dealt), last_words.take(dealt)
+            starts_block = known | starts_run(np.cumsum(starts_block, dtype=np.int32).take(dealt))
+        return interleave, np.minimum(common, depth)
 
     def repeats(self, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The string and length of each suffix whose first ``length`` symbols occur again.
@@ -118,10 +134,9 @@ class Shards(NamedTuple):
         repeated if its rows add up to two occurrences, where string ``i`` counts ``copies[i]``.
         """
         interleave, common = self.merge(length)
-        strings, lengths = self.locate()
-        slots = np.flatnonzero(lengths.take(interleave) >= length)
+        slots = np.flatnonzero(self.lengths.take(interleave) >= length)
         rows = interleave[slots]
         intervals = run_offsets(np.cumsum(common[slots] < length))
-        occurrences = np.add.reduceat(copies[strings[rows]], intervals[:-1])
+        occurrences = np.add.reduceat(copies[self.strings[rows]], intervals[:-1])
         repeated = rows[np.repeat(occurrences > 1, np.diff(intervals))]
-        return strings[repeated], lengths[repeated]
+        return self.strings[repeated], self.lengths[repeated]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from voxmood.llm import maxent, vocabulary
 from voxmood.llm.arrays import KeySet
 from voxmood.llm.maxent import MaxEnt
-from voxmood.llm.shuffles import releasing_shuffles, store
+from voxmood.llm.shuffles import lean_shuffles, store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
 from voxmood.llm.texts import Texts
 
@@ -131,7 +131,7 @@ def _count_events(batch: DataFrame, tasks: int, model: MaxEnt) -> np.ndarray:
         parts = map_batches(by_group(parts.withColumn("part", parent), "part"), _add_parts, _PARTS)
         tasks = math.ceil(tasks / _FAN_IN)
     try:
-        with releasing_shuffles(spark):
+        with lean_shuffles(spark):
             blocks = parts.toArrow().sort_by("part")["counts"].combine_chunks()
     finally:
         shared.destroy()

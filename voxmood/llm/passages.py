@@ -34,28 +34,33 @@ def occurrences() -> Column:
 def shared_passages(docs: DataFrame, window: int, anchor_passages: int) -> DataFrame:
     """Every passage whose anchor occurs twice. No window outside of these can be repeated.
 
-    A row holds the ``bytes`` at ``start`` of ``doc_id``, the hash of their ``anchor`` and the
-    ``lead`` before it. Where the text is periodic, the passage repeats for ``echo`` more bytes.
-    No anchor has more than ``anchor_passages`` different passages.
+    A row holds the ``bytes`` at ``start`` of ``doc_id``, their ``size`` and ``digest``, the hash of
+    their ``anchor`` and the ``lead`` before it. Where the text is periodic, the passage repeats for
+    ``echo`` more bytes. No anchor has more than ``anchor_passages`` different passages.
     """
     placed = map_batches(docs, partial(_place_passages, window=window), f"{_PLACE}, size int")
     shared = _with_shared_anchor(store(placed))
     wanted = F.collect_list(F.struct(*shared.drop("doc_id").columns)).alias("passages")
-    with_texts = shared.groupBy("doc_id").agg(wanted).join(docs, "doc_id")
-    passages = store(map_batches(with_texts, _cut_passages, f"{_PLACE}, bytes binary"))
+    with_texts = shared.repartition("doc_id").groupBy("doc_id").agg(wanted).join(docs, "doc_id")
+    passages = _stored(map_batches(with_texts, _cut_passages, f"{_PLACE}, bytes binary"))
 
     settled = []
     for windows in (size for size in _PIECE_WINDOWS if size < window):
-        kinds = passages.groupBy("anchor").agg(F.count_distinct(F.xxhash64("bytes")).alias("kinds"))
+        kinds = passages.groupBy("anchor").agg(F.count_distinct("digest").alias("kinds"))
         crowded = store(kinds.where(F.col("kinds") > anchor_passages).select("anchor"))
         if crowded.isEmpty():
             break
         settled.append(passages.join(crowded, "anchor", "left_anti"))
         pieces = _pieces(passages.join(crowded, "anchor", "left_semi"), window, windows)
-        passages = store(_with_shared_anchor(pieces))
+        passages = _stored(_with_shared_anchor(pieces))
     return reduce(DataFrame.unionByName, settled, passages)
 
 
+def _stored(passages: DataFrame) -> DataFrame:
+    digest = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))
+    return store(passages.withColumns({"size": F.length("bytes"), "digest": digest}))
+
+
 def _with_shared_anchor(passages: DataFrame) -> DataFrame:
     counts = passages.groupBy("anchor").agg(occurrences().alias("occurrences"))
     shared = counts.where("occurrences > 1").select("anchor")

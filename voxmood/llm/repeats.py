@@ -28,8 +28,8 @@ from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_
 from voxmood.llm.texts import Texts
 
 REPEAT_BYTES = 200
-BUCKET_BYTES = 1 << 19
-_SHARDS_PER_BUCKET = 8
+BUCKET_BYTES = 1 << 18
+_SHARDS_PER_BUCKET = 4
 _LONGEST_REPEAT = bwt.SHARD_SYMBOLS // 2
 _RESULTS = (
     "n_bytes bigint, spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string"
@@ -64,14 +64,13 @@ def remove_repeats(
 
 def _covered_ranges(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of ranges that may overlap and cover all the repeats."""
-    passages = shared_passages(docs, length, anchor_passages=max(1, bucket_bytes // (2 * length)))
-    total_bytes = passages.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    digest = F.unhex(F.substring(F.sha2("bytes", 256), 1, 32)).alias("digest")
+    passages = shared_passages(docs, length, anchor_passages=max(1, bucket_bytes // length))
+    total_bytes = passages.agg(F.sum("size")).first()[0] or 0
     bucket = F.pmod("anchor", F.lit(total_bytes // bucket_bytes + 1))
-    shard = bucket * _SHARDS_PER_BUCKET + F.pmod(F.xxhash64("bytes"), F.lit(_SHARDS_PER_BUCKET))
-    distinct = passages.groupBy("anchor", "bytes").agg(occurrences().alias("copies"))
+    shard = bucket * _SHARDS_PER_BUCKET + F.pmod(F.xxhash64("digest"), F.lit(_SHARDS_PER_BUCKET))
+    distinct = passages.groupBy(shard.alias("shard"), "digest", "bytes")
     transforms = map_batches(
-        by_group(distinct.select(shard.alias("shard"), digest, "copies", "bytes"), "shard"),
+        by_group(distinct.agg(occurrences().alias("copies")), "shard"),
         _transform_shards,
         "bucket bigint, symbols binary, digests array<binary>, copies array<bigint>",
     )
@@ -80,8 +79,8 @@ def _covered_ranges(docs: DataFrame, length: int, bucket_bytes: int) -> DataFram
         partial(_merge_buckets, length=length),
         "digest binary, longest int, shortest int",
     )
-    passage_end = F.col("start") + F.length("bytes")
-    copies = passages.select("doc_id", digest, passage_end.alias("passage_end"), "echo")
+    passage_end = F.col("start") + F.col("size")
+    copies = passages.select("doc_id", "digest", passage_end.alias("passage_end"), "echo")
     return copies.join(store(repeated), "digest").select(
         "doc_id",
         (F.col("passage_end") - F.col("longest")).alias("start"),

@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 
 from voxmood.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Free an action's shuffle files as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hash a join's side instead of sorting both, once all its partitions are seen to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Collect the lists of this many documents in a task before resorting to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Run actions with settings that spare disk and sorting, unless the session has its own."""
+    unset = [key for key in _LEAN_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _LEAN_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into shared storage, which cuts their lineage and frees its shuffles."""
-    with releasing_shuffles(rows.sparkSession):
+    with lean_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

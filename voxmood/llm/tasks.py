@@ -18,6 +18,9 @@ from voxmood.session import ship_package
 
 CHUNK_BYTES = 1 << 19
 
+# Results go back in batches of this size, because every batch has a fixed cost in the JVM.
+_RESULT_BYTES = 1 << 21
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -56,8 +59,14 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        pending, size = [], 0
         for columns in task(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+            pending.append(pa.record_batch(list(columns), schema=arrow_schema))
+            if (size := size + pending[-1].nbytes) >= _RESULT_BYTES:
+                yield pa.concat_batches(pending)
+                pending, size = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
 
     return rows.mapInArrow(run, schema)
 
