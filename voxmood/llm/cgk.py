@@ -75,7 +75,8 @@ class Walk:
 
     def __init__(self, random: np.random.Generator, items: Texts, starts: np.ndarray):
         steps = random.integers(_STRATA[:-1], _STRATA[1:])
-        self._coins = np.split(random.integers(2, size=(steps[-1], 256), dtype=np.uint8), steps[:-1])
+        moves = random.integers(2, size=(steps[-1], 256), dtype=np.uint8)
+        self._coins = np.split(moves, steps[:-1])
         ends = items.offsets[items.owners(starts) + 1]
         keys, pointers, beginnings = np.zeros(len(starts), np.uint64), starts.copy(), []
         samples = np.zeros(len(starts), int)
@@ -140,20 +141,22 @@ class ItemIndex:
         starts = starts[left >= np.minimum(self._sizes[owners] / 2, _LONG_WINDOW)]
         self._owners = texts.owners(starts)
         self._skipped = starts - texts.offsets[self._owners]
+        self._walks: list[Walk] = []
+        self.recall = self._add_walks(texts, starts, tolerance) if len(starts) else 1.0
 
+    def _add_walks(self, texts: Texts, starts: np.ndarray, tolerance: Tolerance) -> float:
+        """Add walks until they find enough of the edited copies, and return the share found."""
         random = np.random.default_rng(tolerance.seed)
-        self._walks: list[Walk] = []
-        self.recall = float(not len(starts))
-        tried = np.resize(random.permutation(np.flatnonzero(self._sizes)), _TRIALS * bool(len(starts)))
+        tried = np.resize(random.permutation(np.flatnonzero(self._sizes)), _TRIALS)
         copies = normalized(pa.array([self._edited(item, random) for item in tried], pa.string()))
         found = np.zeros(len(tried), bool)
-        while self.recall < tolerance.recall and len(self._walks) < _MAX_WALKS:
+        while found.mean() < tolerance.recall and len(self._walks) < _MAX_WALKS:
             self._walks.append(Walk(random, texts, starts))
             trials, items, _ = self._candidates(copies, self._walks[-1:])
             found[trials[tried[trials] == items]] = True
-            self.recall = found.mean()
-        if self.recall < tolerance.recall:
-            warnings.warn(f"{_MAX_WALKS} walks reach a recall of only {self.recall:.2f}")
+        if found.mean() < tolerance.recall:
+            warnings.warn(f"{_MAX_WALKS} walks reach a recall of only {found.mean():.2f}")
+        return found.mean()
 
     def _edited(self, item: int, random: np.random.Generator) -> str:
         characters = list(self._items[item])

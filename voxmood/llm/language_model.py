@@ -62,7 +62,7 @@ class LanguageModel:
             return np.diff(tokens.offsets), np.concatenate(shares), *frequent.split(tokens)
 
         columns = f"n_tokens bigint, shares double, {vocabulary.SPLIT_COLUMNS}"
-        split = map_texts(documents(docs), measure, columns, chunk_bytes=vocabulary.TERM_CHUNK_BYTES)
+        split = map_texts(documents(docs), measure, columns, chunk_bytes=vocabulary.CHUNK_BYTES)
         summed = vocabulary.with_rare_terms(store(split), self.counts.select("term", value))
         unigram_shares = -math.log10(self.tokens + self.terms + 1) * F.col("n_tokens")
         return summed.select(
@@ -114,7 +114,7 @@ def _unigram(counts: DataFrame, weight_rows: int) -> MaxEnt:
 
 
 def _count_events(batch: DataFrame, tasks: int, model: MaxEnt) -> np.ndarray:
-    """The observed and the expected counts of the batch, summed over its at most ``tasks`` tasks."""
+    """The observed and the expected counts of a batch of at most ``tasks`` partitions."""
     spark, shape = batch.sparkSession, (2, *model.weights.shape)
     shared = spark.sparkContext.broadcast(model)
 

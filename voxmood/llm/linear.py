@@ -23,6 +23,11 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where each row's entries start, if they are in the order of the rows."""
+        return np.searchsorted(self.rows, np.arange(self.shape[0] + 1))
+
     def where(self, kept: np.ndarray) -> "SparseRows":
         """The matrix with only the entries marked ``kept``."""
         return SparseRows(self.shape, self.rows[kept], self.columns[kept], self.values[kept])

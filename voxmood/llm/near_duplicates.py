@@ -48,11 +48,11 @@ def near_duplicate_groups(
     suspects = sketches.drop("digest").join(members, "doc_id", "left_semi").join(docs, "doc_id")
     components = _link(members, store(suspects), minhash, block_documents)
 
-    placed = sketches.join(firsts, "digest", "left")
-    placed = placed.withColumn("node", F.coalesce("node", "doc_id")).join(components, "node", "left")
-    component = F.coalesce("component", "node")
-    kept = component == F.col("doc_id")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    node = F.coalesce("node", "doc_id")
+    placed = sketches.join(firsts, "digest", "left").withColumn("node", node)
+    component = F.coalesce("component", "node").alias("component_id")
+    grouped = placed.join(components, "node", "left").select("doc_id", "n_shingles", component)
+    return grouped.withColumn("kept", F.col("component_id") == F.col("doc_id"))
 
 
 def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -112,7 +112,7 @@ def _with_pivots(members: DataFrame) -> DataFrame:
     outside = members.where(~F.col("in_largest"))
     chosen = outside.groupBy("doc_id").agg(F.mode("pivot", deterministic=True).alias("meeting"))
     pivots = chosen.select(F.col("meeting").alias("doc_id"), "meeting").distinct()
-    both = chosen.withColumn("answers", F.lit(True)).union(pivots.withColumn("answers", F.lit(False)))
+    both = chosen.selectExpr("*", "true AS answers").union(pivots.selectExpr("*", "false"))
     return both.withColumns({"rank": F.col("answers").cast("bigint"), "band": F.lit(0)})
 
 

@@ -34,10 +34,16 @@ _QUERIES_AT_ONCE = 1024
 _MERGE_LANES = 64
 _FOUND = "query_id bigint, found array<struct<cost: double, vec_id: bigint>>"
 
+Rows = pa.RecordBatch | pa.Table
+
 
 @dataclass(frozen=True)
 class Search:
-    """``count`` neighbours from ``tables`` tables, with ``recall`` on ``sample_queries`` queries."""
+    """How many neighbours are wanted, from how many tables.
+
+    Probes are added until ``recall`` is reached on ``sample_queries`` queries. A task holds about
+    ``tile_rows`` vectors and as many queries.
+    """
 
     count: int = 20
     tables: int = 4
@@ -50,7 +56,7 @@ class Search:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's nearest vectors found.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the nearest vectors found.
 
     Both inputs have an integer ``vec_id`` and an ``embedding``; other columns are not read. The
     score is the inner product in double precision, ties go to the smaller id, and a query is not
@@ -90,7 +96,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.withColumn("vec_id", F.col("vec_id").cast("bigint"))
 
 
-def _matrix(rows: pa.RecordBatch | pa.Table, dimensions: int) -> np.ndarray:
+def _matrix(rows: Rows, dimensions: int) -> np.ndarray:
     lists = pa.chunked_array([rows["embedding"]]).combine_chunks()
     matrix = np.zeros((len(lists), dimensions))
     matrix[np.arange(dimensions) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
@@ -200,7 +206,7 @@ class _Block:
         self._longest = np.linalg.norm(self._vectors, axis=1).max(initial=0)
         self._count = count
 
-    def best(self, asking: pa.RecordBatch | pa.Table, askers: np.ndarray, keys: np.ndarray) -> tuple:
+    def best(self, asking: Rows, askers: np.ndarray, keys: np.ndarray) -> tuple:
         """The columns of ``_FOUND``, if query ``askers[i]`` probes the bucket ``keys[i]``."""
         ids, queries = asking["vec_id"].to_numpy(), _matrix(asking, self._vectors.shape[1])
         askers, rows = self._contenders(ids, queries, askers, keys)

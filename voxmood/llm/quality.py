@@ -52,7 +52,7 @@ class QualityClassifier:
     scorer: LinearModel
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """Per document, the columns ``keep``, the ``weak_label`` and the scorer's ``quality_score``.
+        """Per document, the columns ``keep``, the ``weak_label`` and the ``quality_score``.
 
         Both are probabilities of prose, and 0 for a null or blank text. Rows without an id,
         repeated ids and other columns are treated as ``voxmood.llm`` describes.
@@ -81,9 +81,8 @@ def fit_quality(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Qu
     def describe(texts: pa.Array) -> tuple:
         profile = Profile(texts)
         matrix = _features(profile)
-        offsets = np.searchsorted(matrix.rows, np.arange(len(texts) + 1))
-        entries = (arrays.as_lists(each, offsets) for each in (matrix.columns, matrix.values))
-        return labels.posterior(profile.votes()), *entries
+        lists = (arrays.as_lists(each, matrix.offsets) for each in (matrix.columns, matrix.values))
+        return labels.posterior(profile.votes()), *lists
 
     sample = bounded_sample(docs, "doc_id", sample_documents)
     columns = "target double, columns array<smallint>, values array<float>"

@@ -91,7 +91,8 @@ def _covered_ranges(docs: DataFrame, length: int, bucket_bytes: int) -> DataFram
 def _transform_shards(batches: Batches) -> Iterator[list]:
     for group in groups(batches, "shard"):
         bucket = group["shard"][0].as_py() // _SHARDS_PER_BUCKET
-        for rows in arrays.slices(pc.binary_length(group["bytes"]).to_numpy() + 1, bwt.SHARD_SYMBOLS):
+        sizes = pc.binary_length(group["bytes"]).to_numpy() + 1
+        for rows in arrays.slices(sizes, bwt.SHARD_SYMBOLS):
             symbols, order = bwt.transform(Texts.of(group["bytes"][rows]))
             listed = (
                 arrays.as_lists(group[name][rows].take(order), np.array([0, len(order)]))

@@ -54,7 +54,7 @@ def count_tokens(
         return pc.binary_length(texts).fill_null(0), *frequent.value.split(pretokens(texts))
 
     columns = f"n_bytes bigint, {vocabulary.SPLIT_COLUMNS}"
-    split = store(map_texts(docs, split_terms, columns, chunk_bytes=vocabulary.TERM_CHUNK_BYTES))
+    split = store(map_texts(docs, split_terms, columns, chunk_bytes=vocabulary.CHUNK_BYTES))
     rare = store(with_pieces(vocabulary.rare_terms(split).select("term").distinct()))
     counted = vocabulary.with_rare_terms(split, rare)
     return counted.select("doc_id", "n_bytes", F.col("total").cast("bigint").alias("n_tokens"))

@@ -161,7 +161,8 @@ def _screen_features(examples: DataFrame, fits: Sequence[_Fit]) -> dict[_Fit, np
 
     def best(number: int, totals: Sequence[int]) -> DataFrame:
         negative, positive = (F.col(f"fit{number}")[label] for label in (0, 1))
-        share, usual = F.try_divide(positive, positive + negative), (totals[1] + 1) / (sum(totals) + 2)
+        share = F.try_divide(positive, positive + negative)
+        usual = (totals[1] + 1) / (sum(totals) + 2)
         gain = positive * F.log(share / usual) + F.zeroifnull(
             negative * F.log((1 - share) / (1 - usual))
         )
@@ -181,7 +182,7 @@ def _collect(
 
     def present(texts: pa.Array) -> list[pa.Array]:
         matrix = _presence(features, texts)
-        return [arrays.as_lists(matrix.columns, np.searchsorted(matrix.rows, range(len(texts) + 1)))]
+        return [arrays.as_lists(matrix.columns, matrix.offsets)]
 
     rows = map_texts(examples, present, "columns array<int>", ["doc_id", "labels", "fold"])
     table = rows.toArrow().sort_by("doc_id")

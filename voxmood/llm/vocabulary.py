@@ -21,7 +21,7 @@ from voxmood.llm.texts import Tokens
 
 FREQUENT_TERMS = 1 << 18
 # Terms are counted and looked up once per chunk, so these chunks are larger than usual.
-TERM_CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 22
 SPLIT_COLUMNS = "total double, matched bigint, rare array<struct<term: binary, n: int>>"
 
 _LONGEST_FREQUENT_TERM = 64
@@ -31,7 +31,7 @@ def count_terms(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens]) -> Data
     """Each distinct ``term`` of the texts, as bytes, with its number ``n`` of occurrences."""
 
     def count(batches: Batches) -> Iterator[list]:
-        for chunk in chunks(batches, TERM_CHUNK_BYTES):
+        for chunk in chunks(batches, CHUNK_BYTES):
             yield pc.value_counts(tokenize(chunk["text"]).strings()).flatten()
 
     counts = map_batches(docs.select("text"), count, "term binary, n bigint")
@@ -63,7 +63,7 @@ class FrequentTerms:
         return cls(table["term"].combine_chunks(), table["value"].to_numpy().astype(float))
 
     def split(self, tokens: Tokens) -> tuple:
-        """``SPLIT_COLUMNS``: the sum and count of each text's frequent terms, and its other terms."""
+        """``SPLIT_COLUMNS``: the sum and count of each text's frequent terms, and the others."""
         encoded = tokens.strings().dictionary_encode()
         pairs = np.sort(tokens.owners << 32 | encoded.indices.to_numpy())
         runs = arrays.run_offsets(pairs)

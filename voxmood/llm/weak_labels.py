@@ -91,7 +91,7 @@ class Profile:
         words, word_counts = self.words, np.diff(self.words.offsets)
 
         def of_bytes(kinds: int) -> np.ndarray:
-            found = np.searchsorted(np.flatnonzero(self.byte_kinds & kinds != 0), self.texts.offsets)
+            found = np.flatnonzero(self.byte_kinds & kinds != 0).searchsorted(self.texts.offsets)
             return np.diff(found) / np.maximum(np.diff(self.texts.offsets), 6 * _FEW_WORDS)
 
         def of_words(marked: np.ndarray) -> np.ndarray:
@@ -104,7 +104,9 @@ class Profile:
 
         marks = STOP | COMMA | SYMBOL
         second_last = self.byte_kinds.take(words.ends - 2, mode="clip") * (words.lengths > 1)
-        sentences = arrays.run_offsets(words.owners, np.cumsum(self.previous(self.last_kinds == STOP)))
+        ends_in_marks = (self.last_kinds & marks != 0) & (second_last & marks != 0)
+        stops_before = np.cumsum(self.previous(self.last_kinds == STOP))
+        sentences = arrays.run_offsets(words.owners, stops_before)
         longest_sentence = highest(words.owners[sentences[:-1]], np.diff(sentences))
         commonest = highest(words.owners, self.earlier_uses)
         return {
@@ -112,7 +114,7 @@ class Profile:
             "punctuation_bytes": of_bytes(marks),
             "capital_bytes": of_bytes(CAPITAL),
             "letterless_words": of_words(self.word_kinds & (LETTER | CAPITAL) == 0),
-            "decorated_words": of_words((self.last_kinds & marks != 0) & (second_last & marks != 0)),
+            "decorated_words": of_words(ends_in_marks),
             "commonest_word": commonest / np.maximum(word_counts, 2 * _FEW_WORDS),
             "stuttered_words": of_words(self.stutters),
             "repeated_trigrams": of_words(self.ends_repeated_trigram),
@@ -148,9 +150,8 @@ class LabelModel(NamedTuple):
         model = cls(0.5, np.full((2, votes.shape[1]), _PRIOR_RIGHT / _PRIOR_VOTES))
         for _ in range(_EM_STEPS):
             prose = counts * model.posterior(votes)
-            accuracies = [
-                (texts @ (votes == truth) + _PRIOR_RIGHT) / (texts @ (votes != ABSTAIN) + _PRIOR_VOTES)
-                for truth, texts in ((JUNK, counts - prose), (PROSE, prose))
-            ]
-            model = cls((prose.sum() + 1) / (counts.sum() + 2), np.array(accuracies))
+            texts = np.array([counts - prose, prose])
+            right = np.array([texts[truth] @ (votes == truth) for truth in (JUNK, PROSE)])
+            accuracies = (right + _PRIOR_RIGHT) / (texts @ (votes != ABSTAIN) + _PRIOR_VOTES)
+            model = cls((prose.sum() + 1) / (counts.sum() + 2), accuracies)
         return model
