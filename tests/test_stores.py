@@ -5,13 +5,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, tuples
+from tests.support import assert_same_rows, day, frame, plan_of, tuples
 from voxmood.functions.times import ALL_TIME, TimeWindow
 from voxmood.sources import files, scratch
 from voxmood.sources.snapshots import ConcurrentWrite, SnapshotTable
 from voxmood.sources.tables import read_table, write_table
 from voxmood.stores.catalog import Entry, UnknownAsset, VersionExists
 from voxmood.stores.offline_store import OfflineStore
+from voxmood.streaming.features import online_store
 
 
 def failing(rows):
@@ -41,6 +42,13 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         scratch.scratch_folder(spark, "x")
 
 
+def test_a_local_session_gets_a_folder_without_its_settings_being_changed(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert scratch.materialize(spark.range(3)).count() == 3
+
+
 def test_an_existing_table_is_not_overwritten(spark, tmp_path):
     stored = write_table(spark.range(2), str(tmp_path / "table"))
     with pytest.raises(Exception, match="already exists"):
@@ -52,7 +60,7 @@ def test_a_large_keyed_table_keeps_few_segments_and_merges_on_reading(spark, tmp
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = SnapshotTable(spark, str(tmp_path), merge=add_up, small_segment_bytes=0)
+    table = SnapshotTable(spark, str(tmp_path), merge=add_up, merge_after=2)
     totals, segment_counts = Counter(), []
     for batch in range(9):
         ids = range(500 * batch, 500 * batch + 1000)
@@ -70,6 +78,29 @@ def test_a_large_keyed_table_keeps_few_segments_and_merges_on_reading(spark, tmp
     assert len(table.snapshot().segments) == 1 and tuples(table.read()) == sorted(totals.items())
 
 
+def test_lookups_open_only_their_buckets_and_small_upserts_stay_small(spark, tmp_path):
+    def clips(count, at):
+        columns = "string(id) AS filename", f"{at} AS feature_ts", "sha2(string(id), 512) AS value"
+        return spark.range(count).selectExpr(*columns)
+
+    store = online_store(spark, str(tmp_path), buckets=16)
+    store.write(clips(50_000, 0))
+    size = files.size_in_bytes(spark, str(tmp_path))
+    for number in range(1, 11):
+        store.write(clips(1, number))
+    store.write(clips(0, 11))
+    assert files.size_in_bytes(spark, str(tmp_path)) - size < size / 100
+    assert len(store.snapshot().segments) < 8
+
+    keys = clips(2, 0).select("filename")
+    own = {f"bucket={n}" for (n,) in tuples(keys.selectExpr("pmod(hash(filename), 16)"))}
+    for path in tmp_path.rglob("*.parquet"):
+        if path.parent.name not in own:
+            path.write_bytes(b"deliberately corrupted, so that opening it fails")
+    found = online_store(spark, str(tmp_path)).read(keys=keys)
+    assert tuples(found, "filename", "feature_ts") == [("0", 10), ("1", 0)]
+
+
 def test_failed_and_outrun_writes_leave_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     stale = table.snapshot()
@@ -168,6 +199,17 @@ def test_loading_runs_again_writes_nothing(spark, workspace, odd_dir):
     assert kept == metrics.distinct().count()
 
 
+def test_loading_a_few_runs_scans_only_their_history(spark, workspace, odd_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    tracking = workspace.tracking
+    runs, metrics = (read_table(spark, odd_dir, name) for name in ("tracked_runs", "run_metrics"))
+    tracking.load(runs, metrics.where("step < 3"))
+    late = metrics.where("run_id = 2")
+    assert "EqualTo(run_id,2)" in plan_of(tracking.metrics.of_owners(late))
+    tracking.load(runs.limit(0), late)
+    assert tracking.metrics.read().where("run_id = 2").count() == late.distinct().count()
+
+
 def test_a_run_that_is_logged_again_takes_its_new_values(workspace):
     tracking = workspace.tracking
     for value in (1, 2, 1):
@@ -189,8 +231,13 @@ def test_a_run_replaces_its_window_and_nothing_else(spark, tmp_path, period):
     backfill = TimeWindow(day(10.5), day(40))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.replace_window(failing(rows(9, 30)), backfill)
-    for _ in range(2):
-        store.replace_window(rows(2, 0, 10.5, 40), backfill)
+    assert tuples(store.runs()) == [(1, None, None, "FINISHED"), (2, day(10.5), day(40), "FAILED")]
+    store.replace_window(rows(2, 0, 10.5, 40), backfill)
+    once = tuples(store.read()), tuples(store.runs())
+    store.replace_window(rows(2, 0, 10.5, 40), backfill)
+    assert (tuples(store.read()), tuples(store.runs())) == once
+    assert store.read().where("written_by != run").isEmpty()
+    assert plan_of(store.read(TimeWindow(day(11), day(12)))).count("FileScan") == 1
     expected = [(day(0), 1), (day(10.25), 1), (day(10.5), 2), (day(40), 1)]
     assert tuples(store.read(), "feature_ts", "run") == expected
     assert tuples(store.read(TimeWindow(day(1), day(40))), "feature_ts", "run") == expected[1:3]

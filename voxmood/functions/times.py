@@ -43,6 +43,9 @@ class TimeWindow:
     def reaching_back(self, lookback: timedelta) -> "TimeWindow":
         return TimeWindow(self.start and self.start - lookback, self.end)
 
+    def overlaps(self, other: "TimeWindow") -> bool:
+        return self.without(other) != [self]
+
     def without(self, other: "TimeWindow") -> list["TimeWindow"]:
         """What is left of this window before and after ``other``."""
         start, end = self.start or datetime.min, self.end or datetime.max

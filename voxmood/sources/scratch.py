@@ -3,8 +3,9 @@
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,21 +13,22 @@ from voxmood.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_choosing_root = threading.Lock()
+
+@cache
+def _own_root() -> str:
+    """A folder for a local session that names none. It is removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="voxmood-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    with _choosing_root:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if configured:
-            return configured.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        own_folder = tempfile.mkdtemp(prefix="voxmood-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-        return context.getCheckpointDir()
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _own_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

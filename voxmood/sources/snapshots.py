@@ -10,16 +10,18 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voxmood.sources import files
 from voxmood.sources.tables import save_table, small_frame
 
-# Segments up to these sizes are rewritten by the next write. That is worth more to a keyed table,
-# whose readers would otherwise have to merge.
-_SMALL_KEYED_BYTES, _SMALL_PLAIN_BYTES = 32 << 20, 1 << 20
+BUCKETS = 8
+
+_MERGE_AFTER = 8
 _ATTEMPTS = 8
 
 
@@ -36,14 +38,16 @@ class Snapshot:
     segments: list[dict] = field(default_factory=list)
     stream: str | None = None
     batch: int = -1
+    buckets: int = BUCKETS
 
 
 class SnapshotTable:
     """A table under ``root``. ``schema`` lets it be read before anything has been written.
 
     ``merge`` makes it a keyed table. It reduces any rows to one per key, such as the newest or a
-    sum, and must accept its own output. A small table is merged anew by every write. In a large
-    one a write only adds its own rows, and ``read`` finishes the merge.
+    sum, and must accept its own output. A write only adds its own rows, and ``read`` finishes the
+    merge. With ``bucket_by``, rows lie in folders by a hash of that column and sorted by it, so a
+    lookup opens only the folders of its keys. The first write fixes the number of ``buckets``.
     """
 
     def __init__(
@@ -52,20 +56,29 @@ class SnapshotTable:
         root: str,
         schema: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        small_segment_bytes: int | None = None,
+        bucket_by: str | None = None,
+        buckets: int = BUCKETS,
+        merge_after: int = _MERGE_AFTER,
     ):
-        if small_segment_bytes is None:
-            small_segment_bytes = _SMALL_KEYED_BYTES if merge else _SMALL_PLAIN_BYTES
         self.spark, self.root = spark, root
-        self._schema, self._merge, self._small = schema, merge, small_segment_bytes
+        self._schema, self._merge, self._merge_after = schema, merge, merge_after
+        self._bucket_by, self._unwritten = bucket_by, Snapshot(buckets=buckets)
         self._snapshots = files.FileSequence(spark, f"{root}/_snapshots", "json")
 
     def snapshot(self) -> Snapshot:
         number = self._snapshots.last_number()
-        return Snapshot(**json.loads(self._snapshots.read(number))) if number else Snapshot()
+        return Snapshot(**json.loads(self._snapshots.read(number))) if number else self._unwritten
+
+    def _bucket(self, snapshot: Snapshot) -> Column:
+        return F.pmod(F.hash(self._bucket_by), F.lit(snapshot.buckets))
 
-    def scan(self, snapshot: Snapshot, segments: Sequence[dict] | None = None) -> DataFrame:
-        """The rows stored in some or all of a snapshot's segments, before any merge."""
+    def scan(
+        self,
+        snapshot: Snapshot,
+        segments: Sequence[dict] | None = None,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The rows in some or all of a snapshot's segments and buckets, before any merge."""
         schema = StructType.fromJson(snapshot.schema) if snapshot.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
@@ -73,12 +86,18 @@ class SnapshotTable:
         if not segments:
             return small_frame(self.spark, [], schema)
         paths = (f"{self.root}/{segment['folder']}" for segment in segments)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not self._bucket_by:
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = reduce(DataFrame.union, map(self.spark.read.schema(schema).parquet, paths))
+        return (rows if buckets is None else rows.where(rows.bucket.isin(buckets))).drop("bucket")
 
     def read(self, snapshot: Snapshot | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table, or only its rows with the given ``keys``, which are picked before merging."""
         snapshot = snapshot or self.snapshot()
-        rows = self.scan(snapshot)
+        buckets = None
+        if keys is not None and self._bucket_by:
+            buckets = [row[0] for row in keys.select(self._bucket(snapshot)).distinct().collect()]
+        rows = self.scan(snapshot, buckets=buckets)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._merge(rows) if self._merge and len(snapshot.segments) > 1 else rows
@@ -86,19 +105,29 @@ class SnapshotTable:
     def write(self, rows: DataFrame, snapshot: Snapshot | None = None) -> None:
         """Append or merge ``rows``. Pass the ``snapshot`` from which they were derived, if any.
 
-        Trailing segments are rewritten along with the rows while they are small or outweighed by
-        those after them, which keeps the number of segments logarithmic in the table's size.
+        Segments that are outweighed by those after them are rewritten along with the rows, but only
+        once several have built up. So small writes leave a large segment alone, and the number of
+        segments stays logarithmic in the table's size.
         """
         snapshot = snapshot or self.snapshot()
-        sizes = [segment["bytes"] for segment in snapshot.segments]
-        kept = 0
-        while kept < len(sizes) and sizes[kept] > max(self._small, sum(sizes[kept + 1 :])):
-            kept += 1
-        if kept < len(sizes):
-            rows = self.scan(snapshot, snapshot.segments[kept:]).unionByName(rows)
+        kept, sizes = snapshot.segments, [segment["bytes"] for segment in snapshot.segments]
+        outweighed = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+        if outweighed and len(sizes) - outweighed[0] >= self._merge_after:
+            rows = self.scan(snapshot, kept[outweighed[0] :]).unionByName(rows)
+            kept = kept[: outweighed[0]]
         if self._merge:
             rows = self._merge(rows)
-        self.commit(snapshot, rows.schema, [*snapshot.segments[:kept], self.write_segment(rows)])
+        self.commit(snapshot, rows.schema, [*kept, *self._new_segments(rows, snapshot)])
+
+    def _new_segments(self, rows: DataFrame, snapshot: Snapshot) -> list[dict]:
+        """The segment with ``rows``. A table with buckets needs none for no rows."""
+        if not self._bucket_by:
+            return [self.write_segment(rows)]
+        placed = rows.withColumn("bucket", self._bucket(snapshot)).hint("rebalance", "bucket")
+        in_order = placed.sortWithinPartitions("bucket", self._bucket_by)
+        segment = self.write_segment(in_order, partition_by=["bucket"])
+        names = files.names_in(self.spark, f"{self.root}/{segment['folder']}")
+        return [segment] if any(name.startswith("bucket=") for name in names) else []
 
     def update(self, changes_to: Callable[[Snapshot], DataFrame | None]) -> None:
         """Write the rows, if any, that follow from the table's state; start over when outrun."""
@@ -124,7 +153,8 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, snapshot: Snapshot | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(snapshot or self.snapshot(), rows.schema, [self.write_segment(rows)])
+        snapshot = snapshot or self.snapshot()
+        self.commit(snapshot, rows.schema, self._new_segments(rows, snapshot))
 
     def compact(self) -> None:
         """Rewrite the table as one merged segment, so that reading it needs no shuffle."""

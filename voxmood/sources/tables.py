@@ -51,6 +51,14 @@ SCHEMAS = {
         "request_id bigint, endpoint string, deployment string, caller_id bigint, "
         "requested_at timestamp_ntz, body string"
     ),
+    "clip_prosody": (
+        "filename string, pitch_hz float, pitch_spread float, loudness_db double, "
+        "syllable_rate float, pause_count int, microphone string, measured_at timestamp_ntz"
+    ),
+    "request_labels": (
+        "request_id bigint, position int, served_by string, emotion string, "
+        "labelled_at timestamp_ntz"
+    ),
 }
 
 # With less stored data per core than this, a scan has too few splits to occupy the cluster.

@@ -1,5 +1,8 @@
 """The offline store: a feature set's history, materialised window by window."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 from typing import Literal
@@ -8,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmood.functions.times import ALL_TIME, TimeWindow, instant
+from voxmood.sources.files import FileSequence
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import small_frame
 
@@ -17,7 +21,8 @@ class OfflineStore:
 
     A run takes its window over from the earlier runs in one step, and leaves all other times
     alone. Repeating a run, finished or stopped, therefore gives the same store, and a backfill
-    also withdraws the rows that its source no longer has.
+    also withdraws the rows that its source no longer has. Runs are numbered from 1, and a run over
+    the very window of an earlier one is a repeat of it and keeps its number.
     """
 
     def __init__(
@@ -28,7 +33,47 @@ class OfflineStore:
         period: Literal["day", "month", "year"] = "day",
     ):
         self._table = SnapshotTable(spark, root)
+        self._log = FileSequence(spark, f"{root}/_runs", "json")
         self._time, self._period = F.col(timestamp_column), period
+        self._timestamp_column = timestamp_column
+
+    @property
+    def quarantine(self) -> "OfflineStore":
+        """The source rows that gave no features, kept by the same windows."""
+        root = f"{self._table.root}/quarantine"
+        return OfflineStore(self._table.spark, root, self._timestamp_column, "year")
+
+    def _statuses(self) -> dict[str, str]:
+        """The status of each window's run, in the order of their numbers."""
+        last = self._log.last_number()
+        return json.loads(self._log.read(last)) if last else {}
+
+    def _record(self, window: TimeWindow, status: str) -> int:
+        """Note the status of the window's run, and return its number."""
+        entry = self._log.last_number() + 1
+        statuses = self._statuses() | {window.to_text(): status}
+        self._log.create(entry, json.dumps(statuses).encode())
+        return list(statuses).index(window.to_text()) + 1
+
+    @contextmanager
+    def running(self, window: TimeWindow) -> Iterator[int]:
+        """Record a run over ``window`` from its start to its end, and give its number."""
+        number = self._record(window, "RUNNING")
+        try:
+            yield number
+        except Exception:
+            self._record(window, "FAILED")
+            raise
+        self._record(window, "FINISHED")
+
+    def runs(self) -> DataFrame:
+        """Each run's number, window and status. One that was killed stays ``RUNNING``."""
+        runs = (
+            vars(TimeWindow.from_text(text)) | {"run": number, "status": status}
+            for number, (text, status) in enumerate(self._statuses().items(), 1)
+        )
+        schema = "run int, start timestamp_ntz, end timestamp_ntz, status string"
+        return small_frame(self._table.spark, runs, schema)
 
     def _date_of(self, time: Column) -> Column:
         return F.to_date(time) if self._period == "day" else F.trunc(F.to_date(time), self._period)
@@ -44,6 +89,11 @@ class OfflineStore:
 
     def replace_window(self, rows: DataFrame, window: TimeWindow) -> None:
         """Make the rows that lie in ``window`` all that the store holds for it."""
+        with self.running(window) as number:
+            self.write_run(rows, window, number)
+
+    def write_run(self, rows: DataFrame, window: TimeWindow, number: int) -> None:
+        """``replace_window`` for a caller that is already ``running``."""
         inside = rows.where(self._time.isNotNull() & window.holds(self._time))
         dated = inside.withColumn("feature_date", self._date_of(self._time))
         # Rebalancing gathers each date in few files, and splits a date that is too large for one.
@@ -56,7 +106,7 @@ class OfflineStore:
             held = map(TimeWindow.from_text, segment["windows"])
             if rest := [part.to_text() for own in held for part in own.without(window)]:
                 segments.append(segment | {"windows": rest})
-        run = {"windows": [window.to_text()], "written_by": snapshot.number + 1}
+        run = {"windows": [window.to_text()], "written_by": number}
         self._table.commit(snapshot, dated.schema, [*segments, written | run])
 
     def read(self, window: TimeWindow = ALL_TIME) -> DataFrame:
@@ -64,11 +114,12 @@ class OfflineStore:
         snapshot = self._table.snapshot()
         if not snapshot.segments:
             raise FileNotFoundError(f"nothing has been materialised in {self._table.root}")
-        parts = []
+        parts = [self._table.scan(snapshot, []).withColumn("written_by", F.lit(0))]
         for segment in snapshot.segments:
-            held = (self._within(TimeWindow.from_text(text)) for text in segment["windows"])
-            rows = self._table.scan(snapshot, [segment]).where(reduce(or_, held))
-            parts.append(rows.withColumn("written_by", F.lit(segment["written_by"])))
+            held = filter(window.overlaps, map(TimeWindow.from_text, segment["windows"]))
+            if conditions := list(map(self._within, held)):
+                rows = self._table.scan(snapshot, [segment]).where(reduce(or_, conditions))
+                parts.append(rows.withColumn("written_by", F.lit(segment["written_by"])))
         return reduce(DataFrame.unionByName, parts).where(self._within(window))
 
     def coverage(self) -> DataFrame:

@@ -18,6 +18,7 @@ from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import Snapshot, SnapshotTable
 from voxmood.sources.tables import SCHEMAS, small_frame
 
+_FEW_OWNERS = 256
 _TAG = "struct<name: string, value: string>"
 _RUNS = (
     "run_id bigint, experiment string, sweep_id bigint, sweep_kind string, status string, "
@@ -26,23 +27,33 @@ _RUNS = (
 
 
 class History:
-    """A table that takes only rows it does not hold yet. With ``keys``, the later row counts."""
+    """A table that takes only rows it does not hold yet. With ``keys``, the later row counts.
+
+    The first of ``columns`` names whom a row belongs to, such as its run.
+    """
 
     def __init__(self, spark: SparkSession, root: str, columns: str, keys: Sequence[str] = ()):
         merge = partial(newest_per_key, keys=keys, order=["revision"]) if keys else None
         self._table = SnapshotTable(spark, root, f"{columns}, revision bigint", merge)
+        self._owner = columns.split()[0]
 
     def read(self) -> DataFrame:
         return self._table.read().drop("revision")
 
-    def add(self, rows: DataFrame, run_id: int | None = None) -> None:
-        """Add the new rows. If all are of one ``run_id``, only its history is compared."""
+    def of_owners(self, rows: DataFrame, snapshot: Snapshot | None = None) -> DataFrame:
+        """The history of those whom ``rows`` belong to. A few are picked out by the scan itself."""
+        owners, held = rows.select(self._owner).distinct(), self._table.read(snapshot)
+        if len(few := owners.take(_FEW_OWNERS + 1)) <= _FEW_OWNERS:
+            return held.where(held[self._owner].isin([row[0] for row in few])).drop("revision")
+        return held.join(materialize(owners), self._owner, "left_semi").drop("revision")
+
+    def add(self, rows: DataFrame) -> None:
+        """Add the new rows. They are compared once, and only with their own owners' history."""
 
         def new_rows(snapshot: Snapshot) -> DataFrame | None:
-            held = self._table.read(snapshot).drop("revision")
-            new = rows.select(*held.columns).distinct()
+            new = rows.select(*self._table.scan(snapshot, []).drop("revision").columns).distinct()
             if snapshot.number:
-                new = new.subtract(held if run_id is None else held.where(held.run_id == run_id))
+                new = materialize(new.subtract(self.of_owners(rows, snapshot)))
                 if new.isEmpty():
                     return None
             return new.withColumn("revision", F.lit(snapshot.number + 1).cast("bigint"))
@@ -75,9 +86,9 @@ class TrackingStore:
         its new status and params. Metrics of runs that are neither given nor stored go to
         ``quarantine``.
         """
-        known = runs.select("run_id").union(self.runs.read().select("run_id"))
-        unknown = metrics.select("run_id").distinct().exceptAll(known)
-        unknown = broadcast_if_small(materialize(unknown))
+        unknown = materialize(metrics.select("run_id").subtract(runs.select("run_id")))
+        unknown = materialize(unknown.join(self.runs.of_owners(unknown), "run_id", "left_anti"))
+        unknown = broadcast_if_small(unknown)
         concurrently(
             self._spark,
             lambda: self._add(runs, metrics.join(unknown, "run_id", "left_anti"), experiment_tags),
@@ -85,11 +96,7 @@ class TrackingStore:
         )
 
     def _add(
-        self,
-        runs: DataFrame,
-        metrics: DataFrame,
-        experiment_tags: Mapping[str, Any] | None,
-        run_id: int | None = None,
+        self, runs: DataFrame, metrics: DataFrame, experiment_tags: Mapping[str, Any] | None
     ) -> None:
         named = runs.select("experiment").distinct()
         missing = named.join(self.experiments.read(), "experiment", "left_anti")
@@ -97,9 +104,9 @@ class TrackingStore:
         concurrently(
             self._spark,
             lambda: self.experiments.add(missing.withColumn("tags", tags)),
-            lambda: self.runs.add(runs, run_id),
-            lambda: self.params.add(run_params(runs), run_id),
-            lambda: self.metrics.add(metrics, run_id),
+            lambda: self.runs.add(runs),
+            lambda: self.params.add(run_params(runs)),
+            lambda: self.metrics.add(metrics),
         )
 
     def log_run(
@@ -129,7 +136,6 @@ class TrackingStore:
             small_frame(self._spark, [run], SCHEMAS["tracked_runs"]),
             small_frame(self._spark, values, SCHEMAS["run_metrics"]),
             experiment_tags,
-            run_id,
         )
 
     def artifact(self, run_id: int, name: str) -> SnapshotTable:

@@ -9,7 +9,7 @@ from voxmood.operators.features import widen_features
 from voxmood.operators.keyed import first_arrivals, newest_per_key
 from voxmood.operators.temporal import recent_activity
 from voxmood.sources.quarantine import AREA, with_area
-from voxmood.sources.snapshots import SnapshotTable
+from voxmood.sources.snapshots import BUCKETS, SnapshotTable
 from voxmood.streaming.sinks import RunningJob, append_stream, merge_stream, stream_output
 
 
@@ -28,16 +28,20 @@ def _freshest(feature_rows: DataFrame) -> DataFrame:
     return newest_per_key(feature_rows, ["filename"], ["feature_ts"])
 
 
-def online_store(spark: SparkSession, folder: str) -> SnapshotTable:
-    """The table with each filename's freshest feature row that ``materialize_online`` keeps."""
-    return stream_output(spark, folder, _freshest)
+def online_store(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> SnapshotTable:
+    """The table with each filename's freshest feature row that ``materialize_online`` keeps.
+
+    A lookup reads only the ``buckets`` of its filenames, so give a new store one per 100 MB or so.
+    """
+    return stream_output(spark, folder, _freshest, bucket_by="filename", buckets=buckets)
 
 
 def materialize_online(
-    feature_rows: DataFrame, folder: str, every: str | None = None
+    feature_rows: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
 ) -> RunningJob:
     """Upsert arriving feature rows by filename. A late, older row never replaces a newer one."""
-    return merge_stream(feature_rows, folder, merge=_freshest, every=every)
+    layout = {"bucket_by": "filename", "buckets": buckets}
+    return merge_stream(feature_rows, folder, merge=_freshest, every=every, **layout)
 
 
 def track_recent_activity(requests: DataFrame, folder: str, every: str | None = None) -> RunningJob:

@@ -70,10 +70,22 @@ def append_stream(
 
 
 def stream_output(
-    spark: SparkSession, folder: str, merge: Transform | None = None
+    spark: SparkSession, folder: str, merge: Transform | None = None, **layout
 ) -> SnapshotTable:
     """The table that ``merge_stream`` keeps in ``folder``."""
-    return SnapshotTable(spark, f"{folder}/table", merge=merge)
+    return SnapshotTable(spark, f"{folder}/table", merge=merge, **layout)
+
+
+def for_each_batch(
+    rows: DataFrame, folder: str, take: Callable[[DataFrame, str, int], None], every: str | None
+) -> StreamingQuery:
+    """Hand each micro-batch to ``take``, with the stream's id and the batch's number."""
+
+    def take_batch(batch: DataFrame, number: int) -> None:
+        metadata = files.read_file(rows.sparkSession, f"{folder}/checkpoint/metadata")
+        take(batch, json.loads(metadata)["id"], number)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(take_batch), folder, every)
 
 
 def merge_stream(
@@ -83,17 +95,18 @@ def merge_stream(
     merge: Transform | None = None,
     every: str | None = None,
     reads_batch_twice: bool = False,
+    **layout,
 ) -> RunningJob:
     """Turn each micro-batch into changes with ``prepare``, and ``merge`` them into a stored table.
 
     The table is the only state that the merge needs, so no key has to be evicted and no row is too
     late. The table also records the batches it has taken, and ignores one that is replayed.
+    ``layout`` goes to its ``SnapshotTable``.
     """
     spark = rows.sparkSession
 
-    def take_batch(batch: DataFrame, number: int) -> None:
-        stream = json.loads(files.read_file(spark, f"{folder}/checkpoint/metadata"))["id"]
-        table = stream_output(batch.sparkSession, folder, merge)
+    def take_batch(batch: DataFrame, stream: str, number: int) -> None:
+        table = stream_output(batch.sparkSession, folder, merge, **layout)
         if reads_batch_twice:
             batch.persist().count()
         try:
@@ -104,10 +117,10 @@ def merge_stream(
             batch.unpersist()
 
     def read() -> DataFrame:
-        table = stream_output(spark, folder, merge)
+        table = stream_output(spark, folder, merge, **layout)
         if table.snapshot().number:
             return table.read()
         nothing = prepare(small_frame(spark, [], rows.schema))
         return merge(nothing) if merge else nothing
 
-    return RunningJob(_start(spark, rows.writeStream.foreachBatch(take_batch), folder, every), read)
+    return RunningJob(for_each_batch(rows, folder, take_batch, every), read)
