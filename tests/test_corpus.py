@@ -5,6 +5,7 @@ from tests.support import assert_same_rows, day, frame, plan_of, stored_rows, tu
 from voxmood.operators import corpus
 from voxmood.queries import corpus as queries
 from voxmood.queries.inputs import code_tables
+from voxmood.sources import audio_folder
 from voxmood.sources.audio_folder import list_audio, scan_audio, write_audio_folder
 from voxmood.sources.tables import read_table
 
@@ -62,6 +63,30 @@ def test_a_folder_gives_back_every_file_even_hidden_and_empty_ones(spark, odd_di
     ]
 
 
+def test_a_manifest_replaces_the_listing(spark, odd_dir, tmp_path, monkeypatch):
+    recordings, folder = read_table(spark, odd_dir, "audio_files"), str(tmp_path / "audio")
+    write_audio_folder(recordings, folder)
+    monkeypatch.setattr(audio_folder, "_list_mounted", pytest.fail)
+    wanted = recordings.where("filepath < '08' OR filepath = 'x'")
+    assert tuples(scan_audio(spark, folder, wanted.union(wanted))) == tuples(wanted)
+    with pytest.raises(Exception, match="gone.wav"):
+        list_audio(spark, folder, frame(spark, "filepath string", ("gone.wav",))).collect()
+
+
+def test_a_folder_that_is_not_mounted_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    sizes = {"a.wav": 3, ".hidden": 2, "_also": 1, "empty": 0, "ü 1.wav": 5}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "nested").mkdir()
+    # A view file system stands in for a remote one: only Hadoop can resolve it.
+    link = "fs.viewfs.mounttable.remote.link./corpus"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    monkeypatch.setattr(audio_folder, "_FILES_PER_PAGE", 2)
+    listing = list_audio(spark, "viewfs://remote/corpus").dropna()
+    assert dict(tuples(listing, "filepath", "size_bytes")) == sizes
+    assert list_audio(spark, "viewfs://remote/corpus/nested").isEmpty()
+
+
 def test_an_empty_folder_gives_zeros_and_a_missing_one_fails(spark, tmp_path):
     assert tuples(corpus.corpus_summary(list_audio(spark, str(tmp_path)))) == [(0, 0, 0, None)]
     with pytest.raises(FileNotFoundError):

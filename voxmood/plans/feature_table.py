@@ -80,10 +80,11 @@ def audio_to_feature_table(
     speakers: DataFrame,
     sentences: DataFrame,
     job_id: str | None = None,
+    manifest: DataFrame | None = None,
 ) -> Entry:
     """``publish_feature_table`` for a folder of WAV files and the catalog in ``output_folder``."""
     spark = speakers.sparkSession
-    files, catalog = scan_audio(spark, audio_folder), Catalog(spark, output_folder)
+    files, catalog = scan_audio(spark, audio_folder, manifest), Catalog(spark, output_folder)
     return publish_feature_table(files, speakers, sentences, catalog, asset_name, job_id)
 
 

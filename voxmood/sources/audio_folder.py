@@ -2,18 +2,21 @@
 
 Spark's ``binaryFile`` source passes over empty files and names that start with a dot or an
 underscore, and those are the files that a corpus check has to report. It also keeps the whole
-listing in the memory of the application. Here one task streams the names into a shuffle, and
-all tasks share the opening and reading.
+listing in the memory of the application. Here no process holds the listing: a mounted folder is
+streamed by several tasks that each keep a share of it, and any other is fetched page by page. A
+file system still gives out a flat folder's names one after the other, so for a very large corpus
+pass a *manifest*, a table of ``filepath`` such as a bucket's inventory, and nothing is listed.
 
 A folder is a URI that Arrow can open, or a path that is mounted on every executor. For many
 small files, register the corpus once and let later jobs read the Parquet version.
 """
 
 import os
+import zlib
 from collections.abc import Iterator
 from datetime import UTC
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,10 +25,12 @@ from pyspark.sql import functions as F
 
 from voxmood.session import ship_package
 from voxmood.sources import files
-from voxmood.sources.scratch import materialize
-from voxmood.sources.tables import SCHEMAS
+from voxmood.sources.scratch import materialize, scratch_folder
+from voxmood.sources.tables import SCHEMAS, save_table, small_frame
 
 _FILES_PER_TASK = 10_000
+_FILES_PER_PAGE = 100_000
+_LISTING_TASKS = 8
 _BYTES_PER_BATCH = 32 << 20
 _LISTING = "filepath string, size_bytes bigint, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.schema(
@@ -34,33 +39,49 @@ _ARROW_LISTING = pa.schema(
 
 
 def _details(entry: fs.FileInfo) -> dict:
+    if not entry.is_file:
+        raise FileNotFoundError(entry.path)
     modified_at = entry.mtime_ns // 1000
     return {"filepath": entry.base_name, "size_bytes": entry.size, "modified_at": modified_at}
 
 
-def _entries(uri: str) -> Iterator[dict]:
-    """The files directly in a folder, with their details where the listing brings them along."""
-    system, root = fs.FileSystem.from_uri(uri)
-    if isinstance(system, fs.LocalFileSystem):
+def _list_mounted(spark: SparkSession, root: str) -> DataFrame:
+    def share_of(name: str) -> int:
+        return zlib.crc32(os.fsencode(name)) % _LISTING_TASKS
+
+    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
         with os.scandir(root) as entries:
-            yield from ({"filepath": entry.name} for entry in entries if entry.is_file())
-    else:
-        listed = system.get_file_info(fs.FileSelector(root))
-        yield from (_details(entry) for entry in listed if entry.is_file)
+            own = (entry for entry in entries if share_of(entry.name) in shares and entry.is_file())
+            for names in batched(({"filepath": entry.name} for entry in own), _FILES_PER_TASK):
+                yield pa.RecordBatch.from_pylist(list(names), _ARROW_LISTING)
 
+    tasks = spark.range(_LISTING_TASKS, numPartitions=_LISTING_TASKS)
+    return materialize(tasks.mapInArrow(list_shares, _LISTING))
 
-def _list_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing, written down so that a retried task works on the same files."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    uri = files.as_uri(spark, folder)
 
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in batched(_entries(uri), _FILES_PER_TASK):
-            yield pa.RecordBatch.from_pylist(list(entries), _ARROW_LISTING)
+def _list_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    pages = batched(files.files_in(spark, folder), _FILES_PER_PAGE)
+    stored = scratch_folder(spark, "listing")
+    # An empty first page makes even an empty folder's listing a table.
+    for number, page in enumerate(chain([()], pages)):
+        rows = [dict(zip(_ARROW_LISTING.names, entry)) for entry in page]
+        save_table(small_frame(spark, rows, _LISTING).coalesce(1), f"{stored}/{number}")
+    return spark.read.schema(_LISTING).parquet(f"{stored}/*")
 
+
+def _listing(spark: SparkSession, folder: str, manifest: DataFrame | None) -> DataFrame:
+    """The names, with details where they come free; written down so that retries see the same."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
     ship_package(spark)
-    return materialize(spark.range(1, numPartitions=1).mapInArrow(list_names, _LISTING))
+    if manifest is not None:
+        names = manifest.select("filepath").dropna().distinct()
+        blank = small_frame(spark, [], _LISTING)
+        return materialize(blank.unionByName(names, allowMissingColumns=True))
+    if (uri := files.as_uri(spark, folder)).startswith("file:"):
+        return _list_mounted(spark, fs.FileSystem.from_uri(uri)[1])
+    return _list_by_page(spark, folder)
 
 
 def _deal(listing: DataFrame) -> DataFrame:
@@ -70,23 +91,23 @@ def _deal(listing: DataFrame) -> DataFrame:
 
 
 def _with_details(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         if batch["size_bytes"].null_count:
+            system, root = fs.FileSystem.from_uri(uri)
             found = system.get_file_info([f"{root}/{name}" for name in batch["filepath"]])
             batch = pa.RecordBatch.from_pylist(list(map(_details, found)), _ARROW_LISTING)
         yield batch
 
 
-def list_audio(spark: SparkSession, folder: str) -> DataFrame:
+def list_audio(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """``filepath``, ``size_bytes`` and ``modified_at`` (UTC) of every file directly in a folder."""
-    names = _deal(_list_names(spark, folder))
+    names = _deal(_listing(spark, folder, manifest))
     return names.mapInArrow(partial(_with_details, files.as_uri(spark, folder)), _LISTING)
 
 
-def scan_audio(spark: SparkSession, folder: str) -> DataFrame:
+def scan_audio(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """``filepath``, ``modified_at`` and ``content`` of every file directly in a folder."""
-    return read_listed(_list_names(spark, folder), folder)
+    return read_listed(_listing(spark, folder, manifest), folder)
 
 
 def read_listed(listing: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Each file's name, size and microsecond of change, as the file system pages through them."""
+    system, target = _locate(spark, folder)
+    statuses = system.listStatusIterator(target)
+    while statuses.hasNext():
+        if (status := statuses.next()).isFile():
+            yield status.getPath().getName(), status.getLen(), 1000 * status.getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, target = _locate(spark, path)
