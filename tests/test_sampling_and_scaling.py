@@ -125,7 +125,9 @@ def test_quantiles_stay_close_through_many_merges(spark, partitions):
         F.lit("wut").alias("emotion"),
         F.array(rising, scattered).cast("array<float>").alias("features"),
     )
-    for row in feature_quantiles(examples).collect():
+    quantiles = feature_quantiles(examples, width=2)
+    assert "Arrow" not in plan_of(quantiles) and "Python" not in plan_of(quantiles)
+    for row in quantiles.collect():
         assert (row.example_count, row.min_value, row.max_value) == (count, 0, count - 1)
         shares = [quantile / count for quantile in (row.p01, row.p50, row.p99)]
         assert shares == pytest.approx([0.01, 0.5, 0.99], abs=0.0025)

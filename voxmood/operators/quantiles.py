@@ -1,84 +1,40 @@
-"""Approximate quantiles of every feature per emotion, from mergeable summaries.
+"""Approximate quantiles of every feature, from Spark's mergeable KLL sketches."""
 
-``percentile_approx`` would need one sketch per emotion and feature. That many make Spark sort all
-the single values, which takes many times longer than summarising whole vectors.
+from collections.abc import Sequence
 
-A summary is a few thousand rows of evenly spaced order statistics. Its row holds, for every
-feature, the value at one rank, and has as ``weight`` the number of ranks since the row before. An
-example is a summary of weight 1, so one function both builds and merges them. Each merge moves a
-rank by at most one part in ``SUMMARY_ROWS``; counts and extremes stay exact.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmood.functions.arrow import to_matrix
-from voxmood.session import ship_package
-
-SUMMARY_ROWS = 2048
-
-_FAN_IN = 16
-_BRANCHES = 256
-_SUMMARY = "emotion string, rank bigint, weight bigint, features array<float>"
-
-Part = tuple[np.ndarray, np.ndarray]
+from voxmood.functions.vectors import FEATURE_COUNT
 
+# The size of a sketch (Karnin et al., 2016). It keeps ranks within about one part in a thousand.
+SKETCH_SIZE = 3000
 
-def _merge(parts: Sequence[Part]) -> Part:
-    """One summary of several, each given as weights and a matrix of features by rows."""
-    weights, values = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-    ranks = np.unique(np.linspace(1, weights.sum(), SUMMARY_ROWS).round().astype(np.int64))
-    picked = np.empty((len(values), len(ranks)), np.float32)
-    for index, feature in enumerate(np.ascontiguousarray(values)):
-        order = feature.argsort()
-        picked[index] = feature[order[np.searchsorted(weights[order].cumsum(), ranks)]]
-    return np.diff(ranks, prepend=0), picked
 
+def sketched_quantiles(
+    examples: DataFrame, by: Sequence[str], shares: Sequence[float], width: int = FEATURE_COUNT
+) -> DataFrame:
+    """Per group and ``feature_index``: the ``example_count`` and the ``quantiles`` at ``shares``.
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One summary per emotion of a partition. Full levels merge upwards, which bounds memory."""
-    levels_of = defaultdict(lambda: defaultdict(list))
-    for batch in batches:
-        for emotion in batch["emotion"].unique():
-            rows, levels = batch.filter(pc.equal(batch["emotion"], emotion)), levels_of[emotion]
-            vectors = to_matrix(rows["features"], len(rows["features"][0]))
-            levels[level := 0].append((rows["weight"].to_numpy(), vectors.T))
-            while sum(len(weights) for weights, _ in levels[level]) >= _FAN_IN * SUMMARY_ROWS:
-                levels[level + 1].append(_merge(levels.pop(level)))
-                level += 1
-    for emotion, levels in levels_of.items():
-        weights, values = _merge([part for parts in levels.values() for part in parts])
-        vectors = list(values.T.copy())
-        columns = [pa.repeat(emotion, len(weights)), weights.cumsum(), weights, vectors]
-        yield pa.record_batch(columns, names=["emotion", "rank", "weight", "features"])
+    Each is one of the values, and those at 0 and 1 are exact. The features are aggregated side by
+    side, because Spark would sort all the single values to keep that many groups of sketches.
+    """
+    sketches = (f"kll_sketch_agg_float(features[{n}], {SKETCH_SIZE})" for n in range(width))
+    listed = F.expr(f"array({', '.join(sketches)})").alias("sketches")
+    groups = examples.groupBy(*by).agg(F.count("*").alias("example_count"), listed)
+    features = groups.where("example_count > 0").select(
+        *by, F.posexplode("sketches").alias("feature_index", "sketch"), "example_count"
+    )
+    ranks = ", ".join(f"{float(share)!r}D" for share in shares)
+    quantiles = F.expr(f"kll_sketch_get_quantile_float(sketch, array({ranks}))")
+    return features.withColumn("quantiles", quantiles).drop("sketch")
 
 
-def feature_quantiles(examples: DataFrame, percents: Sequence[int] = (1, 50, 99)) -> DataFrame:
+def feature_quantiles(
+    examples: DataFrame, percents: Sequence[int] = (1, 50, 99), width: int = FEATURE_COUNT
+) -> DataFrame:
     """Per emotion and ``feature_index``: the count, the extremes, and a ``pNN`` per percent."""
-    ship_package(examples.sparkSession)
-    summaries = examples.select("emotion", F.lit(1).cast("bigint").alias("weight"), "features")
-    for merged_by in (["emotion", "branch"], ["emotion"]):
-        summaries = summaries.mapInArrow(_summarise, _SUMMARY)
-        summaries = summaries.withColumn("branch", F.spark_partition_id() % _BRANCHES)
-        summaries = summaries.repartition(*merged_by)
-    count = F.max("rank").over(Window.partitionBy("emotion"))
-    summary = summaries.mapInArrow(_summarise, _SUMMARY).withColumn("example_count", count)
-
-    named = {"min_value": 0, **{f"p{p:02d}": p for p in percents}, "max_value": 100}
-    reached = {
-        name: F.when(100 * F.col("rank") >= percent * F.col("example_count"), F.col("rank"))
-        for name, percent in named.items()
-    }
-    vectors = summary.groupBy("emotion", "example_count").agg(
-        *(F.min_by("features", rank).alias(name) for name, rank in reached.items())
-    )
-    per_feature = F.posexplode(F.arrays_zip(*named)).alias("feature_index", "values")
-    return vectors.select("emotion", "example_count", per_feature).select(
-        "emotion", "feature_index", "example_count", "values.*"
-    )
+    named = {"min_value": 0, **{f"p{p:02d}": p / 100 for p in percents}, "max_value": 1}
+    found = sketched_quantiles(examples, ["emotion"], list(named.values()), width)
+    columns = {name: F.col("quantiles")[place] for place, name in enumerate(named)}
+    return found.withColumns(columns).drop("quantiles")
