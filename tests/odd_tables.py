@@ -215,6 +215,22 @@ def scoring_requests() -> list[tuple]:
     return rows + rows[:5]
 
 
+def clip_prosody() -> list[tuple]:
+    taken = [("probe_Na", 0, 100.0), ("probe_Na", 90.005, nan), ("x", 100, 90.0), (" x", 1, None)]
+    rows = [(name, pitch, 1.0, -20.0, 4.0, 2, "", day(number)) for name, number, pitch in taken]
+    return rows + rows[:1]
+
+
+def request_labels() -> list[tuple]:
+    sides = "blue", "green", "idle", "Blue", None
+    heard = [(0, position, side, "wut", 1) for position, side in enumerate(sides)]
+    heard += [(0, 0, "green", "angst", 2), (0, 2, "idle", None, 3), (0, 1, "blue", "ekel", 0)]
+    heard += [(0, -1, "blue", "wut", 1), (0, 5, "blue", "wut", 1), (1, 0, "blue", "Wut", 1)]
+    heard += [(request, 0, "blue", "wut", 1) for request in (2, 3, 27, 29, 99)]
+    rows = [(*label, day(number)) for *label, number in heard]
+    return rows + rows[:3]
+
+
 def write_odd_tables(folder: Path) -> None:
     tables = {
         "speakers": [("03", 0, 31), ("08", None, None), ("10", 1, 40)],
@@ -236,6 +252,8 @@ def write_odd_tables(folder: Path) -> None:
         run_predictions,
         stored_models,
         scoring_requests,
+        clip_prosody,
+        request_labels,
     )
     for name, rows in (tables | {build.__name__: build() for build in builders}).items():
         write_rows(folder / f"{name}.parquet", name, rows)

@@ -3,6 +3,7 @@ import pytest
 from tests import by_hand
 from tests.support import tuples
 from voxmood import cli
+from voxmood.functions.network import NetworkSettings
 from voxmood.sources.audio_folder import write_audio_folder
 from voxmood.sources.tables import read_table
 
@@ -31,6 +32,17 @@ def test_the_commands_lead_from_a_folder_to_served_requests(
     assert "blue is emotion-classifier 1" in run("deploy", "--endpoint=kiosk")
     assert "green is version 2" in run("stage", "--endpoint=voice-app", "--green-percent=25")
     assert tuples(workspace.deployments.read(), "traffic_percent") == [(25,), (75,), (100,)]
+    assert run("advance") == "1 endpoints changed\n"
+    assert run("discover", "--terms", "FEATURE17", "--output", tmp_path / "found").startswith("1 ")
+    assert "acoustics v1.0.0" in run("register-audio-features", "--feature-set=acoustics")
+    observations = f"--observations={tiny_dir}/observations.parquet"
+    assert "answers" in run("score-observations", observations, "--output", tmp_path / "heard")
+    assert "drifted" in run("report-drift", requests, "--output", tmp_path / "drift")
+    labels = f"--labels={tiny_dir}/request_labels.parquet"
+    assert "weekly" in run("watch-accuracy", requests, labels, "--output", tmp_path / "weeks")
+    monkeypatch.setattr(cli, "FINAL_NETWORK", NetworkSettings(max_epochs=2))
+    state = f"--state={tmp_path / 'state'}"
+    assert run("record-loss", state, "--output", tmp_path / "loss").startswith("2 epochs")
     assert run("classify", "--output", tmp_path / "labels").startswith(f"{count} recordings")
 
     run("score", requests, "--output", tmp_path / "scored")

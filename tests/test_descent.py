@@ -1,9 +1,10 @@
 from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pytest
 
-from voxmood.functions.descent import Layout, Objective, TrainingState, Update, run_epoch
+from voxmood.functions.descent import Descent, Layout, Objective, TrainingState, Update
 from voxmood.functions.network import ACTIVATIONS, NetworkSettings
 from voxmood.functions.surrogate import most_promising
 
@@ -34,9 +35,10 @@ def test_steps_match_the_textbook_formulas(solver):
     state, expected = TrainingState(), LAYOUT.initial_vectors(settings)[0].astype(float)
     objective, first, second = Objective(expected, LAYOUT, settings), 0, 0
     for step in range(1, 8):
-        update = run_epoch(state, settings, LAYOUT, INPUTS.astype(np.float32), LABELS)
-        state = state.after(update, settings)
-        assert update.loss == pytest.approx(objective.evaluate(INPUTS, TARGETS), abs=1e-5)
+        descent = Descent(state, settings, LAYOUT, epochs=1)
+        descent.learn(0, INPUTS.astype(np.float32), LABELS)
+        state = state.after(descent.update(), settings)
+        assert state.losses[-1] == pytest.approx(objective.evaluate(INPUTS, TARGETS), abs=1e-5)
         if solver == "adam":
             first = 0.9 * first + 0.1 * objective.gradient
             second = 0.999 * second + 0.001 * objective.gradient**2
@@ -48,10 +50,10 @@ def test_steps_match_the_textbook_formulas(solver):
     assert state.vectors[0] == pytest.approx(expected, abs=1e-5)
 
 
-def epochs_run(losses, settings):
+def epochs_run(losses, settings, local_epochs=1):
     state = TrainingState()
-    for loss in losses:
-        state = state.after(Update(np.zeros((3, 1)), loss, 1, 1, 0.0), settings)
+    for together in batched(losses, local_epochs):
+        state = state.after(Update(np.zeros((3, 1)), np.array(together), 1, 1, 0.0), settings)
         if state.finished:
             break
     return len(state.losses)
@@ -66,6 +68,10 @@ def test_training_ends_with_the_eleventh_stalled_epoch_in_a_row():
     assert epochs_run([1.0, np.nan, 0.5], settings) == 2
 
 
+def test_training_ends_only_when_the_shards_are_averaged():
+    assert epochs_run([1.0] * 300, NetworkSettings(), local_epochs=10) == 20
+
+
 def test_the_adaptive_schedule_slows_down_five_times_before_it_ends():
     adaptive = NetworkSettings(solver="sgd", schedule="adaptive")
     assert epochs_run([1.0] * 300, adaptive) == 1 + 6 * 11

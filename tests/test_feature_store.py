@@ -1,10 +1,14 @@
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, plan_of, tuples
+from tests import by_hand
+from tests.support import assert_same_rows, day, frame, plan_of, stored_rows, tuples
+from voxmood.functions.times import TimeWindow
+from voxmood.plans import feature_set
 from voxmood.plans.feature_set import describe_feature_table, register_feature_table
 from voxmood.queries import feature_store as queries
 from voxmood.sources.csv_source import MULTILINE_OPTIONS, read_csv, write_csv
@@ -102,3 +106,26 @@ def test_csv_columns_are_found_by_name_and_typed_as_declared(spark, tmp_path, te
             read_csv(spark, spec).collect()
     else:
         assert tuples(spec.project(read_csv(spark, spec))) == [("03", day(0), 1.5)]
+
+
+def test_materialize_audio_feature_set(spark, any_dir):
+    clips, expected = by_hand.readable_clips(any_dir), {}
+    for file in sorted(stored_rows(any_dir, "audio_files"), key=lambda file: file["filepath"]):
+        path, at = file["filepath"], file["modified_at"]
+        run = 1 if at < datetime(2025, 3, 15) else 3 if at < datetime(2025, 4, 15) else 2
+        if path in clips:
+            expected[path.split(".")[0], at] = run, *(clips[path].features[n] for n in (0, 12, 140))
+    rows = queries.materialize_audio_feature_set(spark, any_dir).collect()
+    assert_same_rows(rows, [(*key, *values) for key, values in expected.items()], 1e-5)
+
+
+def test_a_window_of_recordings_is_quarantined_and_repeatable(spark, workspace, odd_dir, tmp_path):
+    feature_set.register_audio_feature_set(workspace, f"{odd_dir}/audio_files.parquet", "audio")
+    window, folder, states = TimeWindow(day(75), day(135)), str(tmp_path / "offline"), []
+    for _ in range(2):
+        store = feature_set.materialize_feature_set(workspace, "audio", "v1.0.0", window, folder)
+        states.append((tuples(store.read()), tuples(store.quarantine.read()), tuples(store.runs())))
+    assert states[0] == states[1]
+    assert tuples(store.read(), "filename", "modified_at") == [("03a01Fa", day(130))]
+    rejected = tuples(store.quarantine.read(), "filepath")
+    assert rejected == [("03a01Wa.retake.wav",), ("99z99Xx.txt",)]

@@ -2,11 +2,12 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from tests import by_hand
 from tests.support import frame, tone, tuples, wav
-from voxmood.functions.network import FINAL_NETWORK
+from voxmood.functions.network import FINAL_NETWORK, Classifier
 from voxmood.operators.scoring import predict
 from voxmood.operators.validation import Holdout
 from voxmood.plans import end_to_end, feature_table, inference, training
@@ -18,6 +19,7 @@ from voxmood.sources.tables import read_table
 from voxmood.stores.catalog import Catalog
 
 QUICK = replace(FINAL_NETWORK, max_epochs=3)
+EXAMPLES = "filename string, emotion string, features array<float>"
 
 
 def stop(*args, **kwargs):
@@ -106,6 +108,8 @@ def test_a_restart_from_audio_to_model_skips_finished_jobs(spark, tiny_dir, work
         ("model", "emotion-classifier", "1"),
     ]
     assert workspace.tracking.runs.read().count() == 1
+    features = workspace.models.load("emotion-classifier").features
+    assert features == tuple(f"speech-emotion:v1.0.0:feature{n}" for n in range(180))
 
 
 def test_the_training_job_logs_the_scores_of_the_model_it_registers(spark, odd_dir, workspace):
@@ -120,7 +124,8 @@ def test_the_training_job_logs_the_scores_of_the_model_it_registers(spark, odd_d
     pairs = tuples(predict(Holdout.of(rows).test, model), "emotion", "prediction")
     scores = [logged[name] for name in ("accuracy", "precision", "recall", "f1")]
     assert scores == pytest.approx(by_hand.macro_scores(pairs))
-    assert len(logged) == 16 and logged["grid_search_hidden_layer_sizes"] == "360"
+    assert len(logged) == 19 and logged["grid_search_hidden_layer_sizes"] == "360"
+    assert (logged["shards"], logged["local_epochs"]) == ("4", "10")
 
     cells = len({label for pair in pairs for label in pair}) ** 2
     sizes = {
@@ -151,6 +156,44 @@ def test_green_is_staged_once_beside_an_unchanged_blue(spark, odd_dir, workspace
     assert logged == [("blue_accuracy",), ("green_accuracy",)]
 
 
+def test_staging_again_keeps_the_trusted_blue_until_green_has_won(spark, odd_dir, workspace):
+    def stage():
+        names = "study", "emotion-classifier", "app"
+        return training.retrain_and_stage(holdout, workspace, *names, settings=QUICK)
+
+    workspace.models.register_all(read_table(spark, odd_dir, "stored_models"))
+    holdout = Holdout.of(examples(spark, odd_dir))
+    stage()
+    blue, green = stage()
+    assert (blue.version, green.version) == (10, 12)
+    won = {"blue": (blue.model_id, 0), "green": (green.model_id, 100)}
+    workspace.deployments.set_traffic("app", won)
+    assert workspace.deployments.trusted_model("app") == green.model_id
+
+
+def test_a_green_that_only_memorised_its_train_rows_loses_its_traffic(spark, workspace):
+    count = 20
+    vectors = np.eye(count)
+    rows = frame(spark, EXAMPLES, *((str(n), "wut", vectors[n].tolist()) for n in range(count)))
+    is_train = np.zeros(count)
+    is_train[[int(name) for (name,) in tuples(Holdout.of(rows).train.examples, "filename")]] = 1
+
+    def right_on(known):
+        """Register a model that says wut for the known examples and angst for the others."""
+        parts = np.zeros(count), np.ones(count), known[:, None], [0.0], [[0.0, 2.0]], [1.0, 0.0]
+        model = Classifier("relu", ("angst", "wut"), *map(np.array, parts))
+        entry = workspace.models.register_model(model, "emotion-classifier")
+        return workspace.models.load(entry.name, entry.version).model_id
+
+    sound, overfitted = right_on(1 - is_train), right_on(is_train)
+    workspace.deployments.set_traffic("app", {"blue": (sound, 90), "green": (overfitted, 10)})
+    workspace.deployments.set_traffic("web", {"blue": (overfitted, 90), "green": (sound, 10)})
+    for percent in (30, 50):
+        training.advance_rollouts(rows, workspace)
+        stored = tuples(workspace.deployments.read(), "endpoint", "deployment", "traffic_percent")
+        assert [row[2] for row in stored] == [100, 0, 100 - percent, percent]
+
+
 def test_a_sweep_logs_each_trial_with_its_readings(spark, odd_dir, workspace):
     trials = frame(spark, "trial int, learning_rate double", (0, 0.01), (1, 1e-9), (2, 0.1))
     run, holdout = training.Run.start(workspace, "study"), Holdout.of(examples(spark, odd_dir))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -189,6 +190,8 @@ def test_green_gains_traffic_only_while_it_is_as_good_as_blue(spark):
 
 def test_shift_green_traffic(spark, data_dir):
     rows, labelled = queries.shift_green_traffic(spark, data_dir), by_hand.examples(data_dir)
+    by_draw = sorted(labelled, key=lambda name: md5(f"split:0:{name}".encode()).digest())
+    labelled = {name: labelled[name] for name in by_draw[: math.ceil(len(by_draw) / 5)]}
     routing.check_traffic(rows.withColumn("traffic_percent", rows.next_percent))
     for model_id, accuracy in set(tuples(rows, "model_id", "accuracy")):
         model = by_hand.models(data_dir)[model_id]

@@ -1,3 +1,5 @@
+import pickle
+from collections import Counter
 from dataclasses import replace
 from statistics import fmean
 
@@ -11,12 +13,14 @@ from voxmood.functions.network import NetworkSettings
 from voxmood.functions.shards import Fit
 from voxmood.operators import training, tuning, validation
 from voxmood.operators.scoring import predict
-from voxmood.operators.training import Trainer, TrainingRows, fit_mlp
+from voxmood.operators.training import Sharding, Trainer, TrainingRows, fit_mlp
 from voxmood.operators.validation import Holdout
 from voxmood.queries.inputs import examples
+from voxmood.sources.scratch import materialize
 from voxmood.sources.training_states import SavedStates
 
 QUICK = NetworkSettings(hidden_units=16, batch_size=16, learning_rate=0.01, max_epochs=6)
+SMALL_STEPS = Sharding(local_epochs=3, block_rows=30)
 
 
 @pytest.fixture(scope="module")
@@ -29,39 +33,48 @@ def held_out_accuracy(holdout, model):
 
 
 def test_averaged_shards_learn_about_as_well_as_one(holdout):
-    sharded = replace(holdout.train, rows_per_shard=100)
-    assert (holdout.train.shard_count(), sharded.shard_count()) == (1, 4)
-    one, several = (fit_mlp(rows, QUICK) for rows in (holdout.train, sharded))
+    unsharded = replace(holdout.train, sharding=Sharding(shards=1))
+    one, several = (fit_mlp(rows, QUICK) for rows in (unsharded, holdout.train))
     assert held_out_accuracy(holdout, several) > max(0.6, held_out_accuracy(holdout, one) - 0.05)
 
 
-def test_shards_stay_bounded_as_the_examples_grow(holdout):
-    for count in (1, 10**4, 10**6, 10**10):
-        rows = replace(holdout.train, class_counts={"wut": count})
-        for fit_count in (1, 450):
-            assert count / rows.shard_count(fit_count) <= 16 * training.ROWS_PER_SHARD
+def test_a_fit_is_the_same_alone_and_among_fifty_others(holdout):
+    rows = replace(holdout.train, sharding=SMALL_STEPS)
+    others = [Fit(replace(QUICK, seed=n, max_epochs=1 + n % 8), "minmax") for n in range(50)]
+    among = training.fit_networks(rows, [*others[:20], Fit(QUICK), *others[20:]])[20]
+    assert among.to_row() == fit_mlp(rows, QUICK).to_row()
+
+
+@pytest.mark.parametrize("sharding", [Sharding(), SMALL_STEPS])
+def test_no_task_gets_all_rows_and_blocks_stay_bounded(holdout, sharding):
+    rows, per_task = replace(holdout.train, sharding=sharding), Counter()
+    with Trainer(rows) as trainer:
+        for task, packed in trainer.blocks.select(F.spark_partition_id(), "packed").collect():
+            size = len(pickle.loads(packed).labels)
+            assert size < 2 * sharding.block_rows
+            per_task[task] += size
+    assert per_task.total() == rows.count and max(per_task.values()) < rows.count / 3
 
 
 def test_the_model_does_not_depend_on_the_layout_of_the_rows(holdout):
     shuffled = holdout.train.examples.orderBy(F.rand(1)).repartition(5)
     layouts = holdout.train.examples, shuffled
-    first, second = (fit_mlp(TrainingRows.of(rows, 100), QUICK) for rows in layouts)
+    first, second = (fit_mlp(TrainingRows.of(rows, SMALL_STEPS), QUICK) for rows in layouts)
     assert first.to_row() == second.to_row()
 
 
 def test_losing_the_cached_shards_does_not_change_the_result(holdout, spark):
-    rows, fits = replace(holdout.train, rows_per_shard=100), [Fit(QUICK)]
+    rows, fits = replace(holdout.train, sharding=SMALL_STEPS), [Fit(QUICK)]
     with Trainer(rows) as trainer:
         (unbroken,) = trainer.train(fits)
-        halfway = trainer.train(fits, epochs=3)
+        halfway = trainer.train(fits, passes=1)
         spark.catalog.clearCache()
         (rebuilt,) = trainer.train(fits, halfway)
     assert rebuilt.losses == unbroken.losses
 
 
 def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
-    rows = validation.with_folds(replace(holdout.train, rows_per_shard=1), 2, shuffle=True)
-    assert rows.shard_count() > 16
+    rows = validation.with_folds(replace(holdout.train, sharding=Sharding(18)), 2, shuffle=True)
     fits = [Fit(replace(QUICK, max_epochs=2), held_out_fold=fold) for fold in range(2)]
     with Trainer(rows, len(fits)) as trainer:
         direct = trainer.train(fits)
@@ -74,7 +87,7 @@ def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
         assert left.held_out.tolist() == right.held_out.tolist()
 
 
-def test_a_fit_never_sees_its_held_out_fold(holdout):
+def test_a_fit_does_not_learn_from_the_labels_of_its_held_out_fold(holdout):
     rows = validation.with_folds(holdout.train, 3, shuffle=True)
     relabelled = F.when(F.col("fold") == 1, "wut").otherwise(F.col("emotion"))
     tampered = replace(rows, examples=rows.examples.withColumn("emotion", relabelled))
@@ -108,12 +121,14 @@ def test_a_diverged_fit_scores_zero_and_gives_no_model(holdout):
         fit_mlp(holdout.train, wild)
 
 
-@pytest.mark.parametrize("rows_per_shard", [100, 1000])
-def test_a_stopped_loss_curve_resumes_to_the_same_rows(
-    holdout, tmp_path, monkeypatch, rows_per_shard
+def test_a_stopped_loss_curve_resumes_from_the_table_and_the_folder_alone(
+    spark, data_dir, tmp_path, monkeypatch
 ):
-    rows, save = replace(holdout.train, rows_per_shard=rows_per_shard), SavedStates.save
-    unbroken = validation.loss_curve(rows, QUICK, str(tmp_path / "unbroken"), epochs_per_save=4)
+    def rebuilt(change=lambda rows: rows):
+        return TrainingRows.of(materialize(change(examples(spark, data_dir))))
+
+    unbroken = validation.loss_curve(rebuilt(), QUICK, str(tmp_path / "unbroken"))
+    save = SavedStates.save
     saved_epochs = []
 
     def save_and_stop(self, state):
@@ -125,11 +140,16 @@ def test_a_stopped_loss_curve_resumes_to_the_same_rows(
     monkeypatch.setattr(SavedStates, "save", save_and_stop)
     folder = str(tmp_path / "stopped")
     with pytest.raises(InterruptedError):
-        validation.loss_curve(rows, QUICK, folder)
+        validation.loss_curve(rebuilt(), QUICK, folder)
+    rows = rebuilt(lambda rows: rows.repartition(3))
     assert tuples(validation.loss_curve(rows, QUICK, folder)) == tuples(unbroken)
     assert saved_epochs == [1, 2, 3, 4, 5, 6]
-    with pytest.raises(ValueError, match="other examples or settings"):
-        validation.loss_curve(rows, replace(QUICK, alpha=1.0), folder)
+
+    changed = replace(rows, examples=rows.examples.withColumn("features", F.reverse("features")))
+    resharded = replace(rows, sharding=Sharding(shards=2))
+    for other in ((rows, replace(QUICK, alpha=1.0)), (changed, QUICK), (resharded, QUICK)):
+        with pytest.raises(ValueError, match="other examples or settings"):
+            validation.loss_curve(*other, folder)
 
 
 def test_there_is_no_training_without_examples(spark):

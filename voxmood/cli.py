@@ -6,17 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from voxmood.functions.network import FINAL_NETWORK
 from voxmood.functions.times import TimeWindow
 from voxmood.operators.corpus import validate_corpus
+from voxmood.operators.drift import feature_drift
 from voxmood.operators.search_space import FULL_GRID, ROUTINE_GRID
-from voxmood.operators.validation import Holdout
-from voxmood.plans import end_to_end, feature_set, feature_table, inference, training
+from voxmood.operators.training import Sharding, TrainingRows
+from voxmood.operators.validation import Holdout, loss_curve
+from voxmood.plans import end_to_end, feature_list, feature_set, feature_table, inference, training
 from voxmood.session import build_session
+from voxmood.sources import scratch
 from voxmood.sources.audio_folder import scan_audio
 from voxmood.sources.tables import SCHEMAS, stream_parquet, write_table
 from voxmood.stores.catalog import LATEST, Entry
-from voxmood.stores.offline_store import OfflineStore
 from voxmood.stores.workspace import Names, Workspace
+from voxmood.streaming.accuracy import track_served_accuracy
 from voxmood.streaming.scoring import serve_continuously
 
 Options = argparse.Namespace
@@ -26,7 +30,8 @@ _NAMES = Names()
 
 def _recordings(workspace: Workspace, options: Options) -> DataFrame:
     if options.audio:
-        return scan_audio(workspace.spark, options.audio)
+        manifest = workspace.spark.read.parquet(options.manifest) if options.manifest else None
+        return scan_audio(workspace.spark, options.audio, manifest)
     return workspace.catalog.read_version(options.corpus)
 
 
@@ -34,6 +39,10 @@ def _codes(workspace: Workspace, options: Options) -> list[DataFrame]:
     return [workspace.spark.read.parquet(path) for path in (options.speakers, options.sentences)]
 
 
+def _examples(workspace: Workspace, options: Options) -> DataFrame:
+    return feature_set.registered_examples(workspace.features, options.feature_set, options.version)
+
+
 def _registered(entry: Entry) -> str:
     return f"{entry.kind} {entry.name} {entry.version}: {entry.path}"
 
@@ -72,34 +81,65 @@ def register_features(workspace: Workspace, options: Options) -> str:
     return "\n".join(map(_registered, entries))
 
 
+def register_audio_features(workspace: Workspace, options: Options) -> str:
+    """Register a feature set that extracts its features from a version of the corpus."""
+    corpus = workspace.catalog.resolve("data", options.corpus, options.version)
+    entries = feature_set.register_audio_feature_set(workspace, corpus.path, options.feature_set)
+    return "\n".join(map(_registered, entries))
+
+
+def discover(workspace: Workspace, options: Options) -> str:
+    """Write the feature sets whose name, description, features or tags contain a term."""
+    found = write_table(workspace.features.discover(options.terms), options.output)
+    return f"{found.count()} matches: {options.output}"
+
+
 def materialize(workspace: Workspace, options: Options) -> str:
     """Materialise a window of a feature set into an offline store."""
-    spec = workspace.features.specification(options.feature_set, options.version)
-    store = OfflineStore(workspace.spark, options.output, spec.source.timestamp_column)
-    window = TimeWindow(options.start, options.end)
-    workspace.features.materialize_offline(spec, store, window)
+    window, version = TimeWindow(options.start, options.end), (options.feature_set, options.version)
+    feature_set.materialize_feature_set(workspace, *version, window, options.output)
     return f"{window.to_text()}: {options.output}"
 
 
 def train(workspace: Workspace, options: Options) -> str:
     """Tune, fit and evaluate a classifier on a feature set, log the run and register the model."""
     entry = training.train_and_register(
-        feature_set.registered_examples(workspace.features, options.feature_set, options.version),
+        _examples(workspace, options),
         workspace,
         options.experiment,
         options.model,
         FULL_GRID if options.full_grid else ROUTINE_GRID,
         options.folds,
         options.job_id,
+        Sharding(options.shards),
+        workspace.features.feature_list(options.feature_set, options.version),
+    )
+    return _registered(entry)
+
+
+def train_listed(workspace: Workspace, options: Options) -> str:
+    """Fit a classifier on listed features of observations, and register it with the list."""
+    observations = workspace.spark.read.parquet(options.observations)
+    entry, _ = feature_list.train(
+        observations, options.features, workspace, options.model, sharding=Sharding(options.shards)
     )
     return _registered(entry)
 
 
+def record_loss(workspace: Workspace, options: Options) -> str:
+    """Write the loss of each epoch. Run it again with the same state folder to resume."""
+    examples = scratch.materialize(_examples(workspace, options))
+    rows = TrainingRows.of(examples, Sharding(options.shards))
+    curve = write_table(loss_curve(rows, FINAL_NETWORK, options.state), options.output)
+    return f"{curve.count()} epochs: {options.output}"
+
+
 def audio_to_model(workspace: Workspace, options: Options) -> str:
     """Extract, register the feature set and fit a model in one restartable run."""
     names = Names(**{name: vars(options)[name] for name in Names._fields if name in options})
     files, codes = _recordings(workspace, options), _codes(workspace, options)
-    end_to_end.audio_to_model(files, *codes, workspace, options.job_id, names)
+    sharding = Sharding(options.shards)
+    end_to_end.audio_to_model(files, *codes, workspace, options.job_id, names, sharding=sharding)
     return _registered(workspace.catalog.resolve("model", options.model))
 
 
@@ -112,19 +152,34 @@ def deploy(workspace: Workspace, options: Options) -> str:
 
 def stage(workspace: Workspace, options: Options) -> str:
     """Retrain, and give the new version a share of an endpoint's traffic as green."""
-    rows = feature_set.registered_examples(workspace.features, options.feature_set, options.version)
     blue, green = training.retrain_and_stage(
-        Holdout.of(rows),
+        Holdout.of(_examples(workspace, options), sharding=Sharding(options.shards)),
         workspace,
         options.experiment,
         options.model,
         options.endpoint,
         options.green_percent,
         job_id=options.job_id,
+        features=workspace.features.feature_list(options.feature_set, options.version),
     )
     return f"{options.endpoint}: blue is version {blue.version}, green is version {green.version}"
 
 
+def advance(workspace: Workspace, options: Options) -> str:
+    """Give each green more traffic if it matches its blue on held-out rows, and else none."""
+    shifted = training.advance_rollouts(_examples(workspace, options), workspace, options.step)
+    moved = shifted.where("next_percent != traffic_percent")
+    return f"{moved.select('endpoint').distinct().count()} endpoints changed"
+
+
+def score_observations(workspace: Workspace, options: Options) -> str:
+    """Score observations with a model, fetching the features that its stored list names."""
+    observations = workspace.spark.read.parquet(options.observations)
+    model = workspace.models.load(options.model, options.version)
+    answers = feature_list.score(observations, model, workspace.features, options.output)
+    return f"{answers.count()} answers: {options.output}"
+
+
 def score(workspace: Workspace, options: Options) -> str:
     """Answer a table of JSON requests with the newest version of a model."""
     requests, models = workspace.spark.read.parquet(options.requests), workspace.models.models()
@@ -147,11 +202,34 @@ def serve(workspace: Workspace, options: Options) -> str:
     return f"{job.result().count()} answers: {options.output}/table"
 
 
+def watch_accuracy(workspace: Workspace, options: Options) -> str:
+    """Keep each deployment's weekly accuracy current as requests and their labels arrive."""
+    requests = stream_parquet(workspace.spark, options.requests, SCHEMAS["scoring_requests"])
+    labels = stream_parquet(workspace.spark, options.labels, SCHEMAS["request_labels"])
+    deployed = workspace.deployments.read(), workspace.models.models()
+    job = track_served_accuracy(requests, labels, *deployed, options.output, options.every)
+    return f"{job.result().count()} weekly figures: {options.output}/table"
+
+
+def report_drift(workspace: Workspace, options: Options) -> str:
+    """Write how far the requests' features have drifted from those of a feature set."""
+    requests = workspace.spark.read.parquet(options.requests)
+    report = feature_drift(requests, scratch.materialize(_examples(workspace, options)))
+    drifted = write_table(report, options.output).where("drifted")
+    return f"{drifted.count()} drifted: {options.output}"
+
+
 _OPTIONS = {
     "audio": {"help": "a flat folder of WAV files; without it, the newest version of the corpus"},
+    "manifest": {"help": "a Parquet table of the filepaths in --audio, to spare listing them"},
     "speakers": {"required": True, "help": "a Parquet table with speaker_id"},
     "sentences": {"required": True, "help": "a Parquet table with sentence_id"},
     "requests": {"required": True, "help": "Parquet files of scoring requests"},
+    "labels": {"required": True, "help": "Parquet files of listeners' labels for requests"},
+    "observations": {"required": True, "help": "Parquet files of observations"},
+    "features": {"required": True, "nargs": "+", "help": "each as feature_set:version:feature"},
+    "terms": {"required": True, "nargs": "+", "help": "the texts to search for"},
+    "state": {"required": True, "help": "the folder that keeps the progress of training"},
     "output": {"required": True, "help": "the folder to write to"},
     "corpus": {"default": _NAMES.corpus, "help": "the name of the corpus"},
     "feature-table": {"default": _NAMES.feature_table, "help": "the name of the feature table"},
@@ -165,25 +243,36 @@ _OPTIONS = {
     "end": {"type": datetime.fromisoformat, "help": "the first time after the window"},
     "full-grid": {"action": "store_true", "help": "search all 216 settings"},
     "folds": {"type": int, "help": "the number of folds; without it, set by the rarest emotion"},
+    "shards": {"type": int, "default": Sharding.shards, "help": "the tasks that share each fit"},
+    "step": {"type": int, "default": 20, "help": "the points of traffic that a good green gains"},
     "green-percent": {"type": int, "default": 10, "help": "the new version's share of traffic"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 seconds'"},
 }
 
+_AUDIO = "audio manifest corpus"
 _COMMANDS = {
-    register_corpus: "audio corpus",
-    validate: "audio corpus speakers sentences output",
-    extract: "audio corpus speakers sentences feature-table job-id",
+    register_corpus: _AUDIO,
+    validate: f"{_AUDIO} speakers sentences output",
+    extract: f"{_AUDIO} speakers sentences feature-table job-id",
     register_features: "feature-table version feature-set",
+    register_audio_features: "corpus version feature-set",
+    discover: "terms output",
     materialize: "feature-set version start end output",
-    train: "feature-set version experiment model full-grid folds job-id",
+    train: "feature-set version experiment model full-grid folds shards job-id",
+    train_listed: "observations features model shards",
+    record_loss: "feature-set version shards state output",
     audio_to_model: (
-        "audio corpus speakers sentences feature-table feature-set experiment model job-id"
+        f"{_AUDIO} speakers sentences feature-table feature-set experiment model shards job-id"
     ),
     deploy: "model version endpoint",
-    stage: "feature-set version experiment model endpoint green-percent job-id",
+    stage: "feature-set version experiment model endpoint green-percent shards job-id",
+    advance: "feature-set version step",
     score: "requests model output",
-    classify: "audio corpus model output",
+    score_observations: "observations model version output",
+    classify: f"{_AUDIO} model output",
     serve: "requests output every",
+    watch_accuracy: "requests labels output every",
+    report_drift: "requests feature-set version output",
 }
 
 

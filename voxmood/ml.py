@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from voxmood.functions.network import FINAL_NETWORK, Classifier
 from voxmood.functions.vectors import all_finite
 from voxmood.operators.scoring import prediction_column
-from voxmood.operators.training import TrainingRows, fit_mlp
+from voxmood.operators.training import Sharding, TrainingRows, fit_mlp
 from voxmood.sources.scratch import materialize
 
 
@@ -60,10 +60,12 @@ class EmotionClassifier(Estimator, _Stage, HasLabelCol):
     keyCol = Param(Params._dummy(), "keyCol", "a unique column, which fixes the order of the rows")
     scaler = Param(Params._dummy(), "scaler", "standard or minmax")
     settings = Param(Params._dummy(), "settings", "changes to the final network's settings")
+    shards = Param(Params._dummy(), "shards", "the number of tasks whose networks are averaged")
 
     def __init__(self, **params):
         super().__init__()
         self._setDefault(keyCol="filename", labelCol="emotion", scaler="standard", settings={})
+        self._setDefault(shards=Sharding.shards)
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> EmotionModel:
@@ -75,7 +77,7 @@ class EmotionClassifier(Estimator, _Stage, HasLabelCol):
             features.alias("features"),
         )
         classifier = fit_mlp(
-            TrainingRows.of(materialize(examples)),
+            TrainingRows.of(materialize(examples), Sharding(self.getOrDefault(self.shards))),
             replace(FINAL_NETWORK, **self.getOrDefault(self.settings)),
             self.getOrDefault(self.scaler),
         )

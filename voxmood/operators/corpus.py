@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from voxmood.functions import clip_names
 from voxmood.functions.vectors import FAMILY_SIZES
 from voxmood.operators.audio import check_audio, extract_features, mean_spectrum, pool_frames
-from voxmood.operators.keyed import broadcast_if_small
+from voxmood.operators.features import widen_features
+from voxmood.operators.keyed import broadcast_if_small, newest_per_key
 
 OnUnknown = Literal["error", "null", "drop"]
 
@@ -165,3 +166,22 @@ def attach_labels(features: DataFrame, speakers: DataFrame) -> DataFrame:
         }
     )
     return join_speakers(labelled, speakers, on_unknown="null").drop("speaker_known")
+
+
+def acoustic_history(files: DataFrame) -> DataFrame:
+    """The 180 features per ``filename`` and ``modified_at``, as a feature set's transformation.
+
+    Of readable files that agree in both, the greatest ``filepath`` counts. Every unreadable file
+    keeps a row without features, with the cause as its ``problem``.
+    """
+    clips = extract_features(files.select("filepath", "modified_at", "content"), on_error="null")
+    named = clips.select(
+        clip_names.filename_of(F.col("filepath")).alias("filename"),
+        "modified_at",
+        "filepath",
+        F.col("features").cast("array<float>"),
+        F.col("audio_problem").alias("problem"),
+        F.when(F.col("audio_problem").isNotNull(), F.col("filepath")).alias("_unreadable"),
+    )
+    counted = newest_per_key(named, ["filename", "modified_at", "_unreadable"], ["filepath"])
+    return widen_features(counted.drop("_unreadable"))

@@ -55,8 +55,8 @@ def _classify_bodies(bodies: list[str | None], models: Sequence[Classifier]) ->
     return [None if vectors is None else [next(classes) for _ in vectors] for vectors in parsed]
 
 
-def classify_requests(requests: DataFrame, shelf: ModelShelf, *model_ids: Column) -> DataFrame:
-    """Add ``classes``: for each vector in ``body``, its class under each of the chosen models.
+def classify_requests(requests: DataFrame, shelf: ModelShelf, model_ids: Column) -> DataFrame:
+    """Add ``classes``: for each vector in ``body``, its class under each of ``model_ids``.
 
     It is null if the body is invalid or a model id is null. The ``body`` of an answered request is
     set to null, so that later shuffles move only the bodies that belong in quarantine.
@@ -85,7 +85,7 @@ def classify_requests(requests: DataFrame, shelf: ModelShelf, *model_ids: Column
             ]
             yield pa.record_batch(columns, names=schema.names)
 
-    return requests.withColumn("_models", F.array(*model_ids)).mapInArrow(classify, schema)
+    return requests.withColumn("_models", model_ids).mapInArrow(classify, schema)
 
 
 def answer_requests(requests: DataFrame, shelf: ModelShelf, model_id: Column) -> DataFrame:
@@ -95,7 +95,8 @@ def answer_requests(requests: DataFrame, shelf: ModelShelf, model_id: Column) ->
     row at position -1 that keeps its ``body``: ``unroutable`` without a model, else ``rejected``.
     The remaining retries are removed after scoring, when the rows have shrunk to a few bytes.
     """
-    classified = classify_requests(requests, shelf, model_id).dropDuplicates(["request_id"])
+    classified = classify_requests(requests, shelf, F.array(model_id))
+    classified = classified.dropDuplicates(["request_id"])
     vectors = classified.select("*", F.posexplode_outer("classes").alias("position", "_class"))
     status = F.when(model_id.isNull(), "unroutable").when(F.col("position").isNull(), "rejected")
     answers = vectors.withColumns(

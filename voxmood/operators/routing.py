@@ -59,7 +59,7 @@ def route_traffic(requests: DataFrame, deployments: DataFrame) -> DataFrame:
     return routed.withColumn("route", route).drop("_ticket")
 
 
-def _deployed_models(deployments: DataFrame, models: DataFrame) -> ModelShelf:
+def deployed_models(deployments: DataFrame, models: DataFrame) -> ModelShelf:
     return ModelShelf.from_table(models.join(deployments, "model_id", "left_semi"))
 
 
@@ -68,7 +68,7 @@ def serve_requests(requests: DataFrame, deployments: DataFrame, models: DataFram
     routed = route_traffic(requests, deployments).select(
         "request_id", "endpoint", "deployment", "model_id", "body"
     )
-    return answer_requests(routed, _deployed_models(deployments, models), F.col("model_id"))
+    return answer_requests(routed, deployed_models(deployments, models), F.col("model_id"))
 
 
 def _blue_and_green(deployments: DataFrame, column: str) -> DataFrame:
@@ -83,8 +83,8 @@ def blue_green_agreement(
     pairs = broadcast_if_small(_blue_and_green(deployments, "model_id"))
     replayed = classify_requests(
         requests.select("request_id", "endpoint", "body").join(pairs, "endpoint"),
-        _deployed_models(deployments.where(F.col("deployment").isin(_SIDES)), models),
-        *map(F.col, _SIDES),
+        deployed_models(deployments.where(F.col("deployment").isin(_SIDES)), models),
+        F.array(*_SIDES),
     )
     answers = replayed.select("request_id", "endpoint", "classes").distinct()
     vectors = answers.select("endpoint", F.explode("classes").alias("pair"))

@@ -50,8 +50,15 @@ class Evaluation:
         return self.merit(threshold) - self.merit(reading) > _MARGIN
 
 
-def trial_readings(runs: DataFrame, metrics: DataFrame, metric: str) -> DataFrame:
-    """Each trial's last logged finite value of ``metric`` per step, written down for reuse."""
+def trial_readings(
+    runs: DataFrame, metrics: DataFrame, metric: str, exclude_finished: bool = False
+) -> DataFrame:
+    """Each trial's last logged finite value of ``metric`` per step, written down for reuse.
+
+    With ``exclude_finished``, a rule neither stops finished trials nor holds others against them.
+    """
+    if exclude_finished:
+        runs = runs.where(F.col("status") != "FINISHED")
     settled = settled_metrics(metrics, metric, keys=["run_id", "step"])
     readings = settled.withColumnRenamed("metric_value", "reading")
     return materialize(readings.join(sweep_trials(runs), "run_id"))

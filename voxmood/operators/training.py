@@ -1,21 +1,23 @@
 """Data-parallel training of many networks in shared passes over the examples.
 
-Examples are hashed by filename into shards of bounded size, which are packed once and cached. In
-an epoch, every shard runs mini-batch descent from the same broadcast parameters, and the results
-are averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017). A set that fits into one
-shard has nothing to average, so its epochs run back to back as plain mini-batch training.
-
-Shards and the order within them do not depend on the cluster or on the layout of the rows, so runs
-repeat, and a shard lost with its executor is rebuilt exactly. Parameters travel by broadcast
-rather than in a DataFrame, so the lineage does not grow from epoch to epoch.
+Examples are hashed by filename into a set number of shards, and each shard into blocks of bounded
+size, which are packed once and cached. In a pass, every shard runs some epochs of mini-batch
+descent from the same broadcast parameters, reading one block at a time, and the results are
+averaged by row count (Zinkevich et al., 2010; McMahan et al., 2017).
+
+A fit depends on its rows, its settings and the ``Sharding``, and not on the cluster, the layout of
+the rows or the fits beside it. So tuning and validation judge the very procedure that makes the
+model, and a block lost with its executor is rebuilt exactly. Parameters travel by broadcast rather
+than in a DataFrame, so the lineage does not grow from pass to pass.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -26,27 +28,44 @@ from pyspark.sql import functions as F
 from voxmood.functions.descent import Layout, TrainingState, Update
 from voxmood.functions.network import Classifier, NetworkSettings
 from voxmood.functions.numbers import quotient
-from voxmood.functions.shards import Fit, Score, Shard
+from voxmood.functions.shards import Block, Fit, Score, ShardScoring, ShardTraining
 from voxmood.operators.sampling import count_classes
 from voxmood.operators.scaling import Scaler, fit_scalers
 from voxmood.session import concurrently, ship_package
 
-ROWS_PER_SHARD = 8192
-
-# Averaging costs epochs. So once fits and shards make this many tasks, shards grow in size, by up
-# to the given factor, before they grow in number.
-_ENOUGH_TASKS, _SHARD_GROWTH = 16, 16
 # The most parameter bytes that one pass broadcasts, and the most that it collects.
 _BYTES_PER_PASS = 128 << 20
 _MERGE_FAN_IN = 16
-_TASKS_PER_CORE = 4
+_TASKS_PER_CORE = 2
 _RESULT = "job bigint, part bigint, result binary"
 
 Jobs = dict[int, tuple[Fit, TrainingState]]
 
 
 class NoExamples(ValueError):
-    """No row is fit to be learned from."""
+    """No row is fit to be learned from, though some may have been ``set_aside`` for testing."""
+
+    def __init__(self, set_aside: DataFrame):
+        super().__init__("there are no examples to train on")
+        self.set_aside = set_aside
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """How every fit of a job is distributed. These settings shape the model, so runs log them.
+
+    One fit runs in ``shards`` tasks, which are averaged after every ``local_epochs`` epochs; only
+    then can training end or slow down. More shards use more of a cluster but need more epochs for
+    the same loss. A task holds about ``block_rows`` rows at a time, however large its shard is.
+    """
+
+    shards: int = 4
+    local_epochs: int = 10
+    block_rows: int = 4096
+
+    def __post_init__(self):
+        if min(vars(self).values()) < 1:
+            raise ValueError("shards, local epochs and block rows must be positive")
 
 
 @dataclass(frozen=True)
@@ -56,85 +75,82 @@ class TrainingRows:
     examples: DataFrame
     class_counts: dict[str, int]
     scalers: dict[str, Scaler]
-    rows_per_shard: int = ROWS_PER_SHARD
+    sharding: Sharding = Sharding()
 
     @classmethod
-    def of(cls, examples: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> "TrainingRows":
+    def of(cls, examples: DataFrame, sharding: Sharding = Sharding()) -> "TrainingRows":
         """Count the classes and fit the scalers. ``examples`` should be cheap to read again."""
         class_counts, scalers = concurrently(
             examples.sparkSession, lambda: count_classes(examples), lambda: fit_scalers(examples)
         )
         if not class_counts:
-            raise NoExamples("there are no examples to train on")
+            raise NoExamples(examples)
         # The last digits of a distributed sum vary between runs, and training would amplify them.
         steady = {name: scaler.in_single_precision() for name, scaler in scalers.items()}
-        return cls(examples, class_counts, steady, rows_per_shard)
+        return cls(examples, class_counts, steady, sharding)
 
     @property
     def count(self) -> int:
         return sum(self.class_counts.values())
 
-    def shard_count(self, fit_count: int = 1) -> int:
-        small_shards = math.ceil(self.count / self.rows_per_shard)
-        fewest = math.ceil(small_shards / _SHARD_GROWTH)
-        return max(fewest, min(small_shards, _ENOUGH_TASKS // fit_count))
+    def averaged_every_epoch(self) -> "TrainingRows":
+        """The same rows, for work that needs the whole network after each epoch."""
+        return replace(self, sharding=replace(self.sharding, local_epochs=1))
+
+    def fingerprint(self) -> int:
+        """A number that changes with any filename, label or feature, but not with their order."""
+        of_row = F.xxhash64("filename", "emotion", "features")
+        return self.examples.agg(F.bit_xor(of_row)).first()[0]
 
 
 class Trainer:
-    """Trains and scores fits on the cached shards of ``rows``. Use it as a context manager.
+    """Trains and scores fits on the cached blocks of ``rows``. Use it as a context manager.
 
     For fits with a held-out fold the examples need a ``fold`` column, and for fits on a subset a
     ``draw`` column. While there are too few shards to occupy the cluster, each is copied to several
-    *lanes* that share out the fits; ``fit_count`` says how many fits to expect at a time.
+    *lanes* that share out the fits. ``fit_count`` says how many fits to expect at a time, which
+    decides only where they run.
     """
 
     def __init__(self, rows: TrainingRows, fit_count: int = 1):
-        self._rows = rows
+        self._rows, shards = rows, rows.sharding.shards
         self._context = rows.examples.sparkSession.sparkContext
-        self._shard_count = shards = rows.shard_count(fit_count)
-        cores = self._context.defaultParallelism
-        self._lanes = max(1, min(fit_count, _TASKS_PER_CORE * cores // shards))
-        full_tasks = math.ceil(rows.count / (_SHARD_GROWTH * rows.rows_per_shard))
-        tasks_per_lane = min(shards, max(cores, full_tasks))
+        tasks = _TASKS_PER_CORE * self._context.defaultParallelism
+        self._lanes = max(1, min(fit_count, tasks // shards))
 
         ship_package(rows.examples.sparkSession)
         lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
-        task = F.col("lane") * tasks_per_lane + F.col("shard") % tasks_per_lane
-        copies = self._pack_shards().withColumn("lane", lane)
-        self._shards = copies.repartitionById(tasks_per_lane * self._lanes, task).persist()
+        copies = self._pack_blocks().withColumns({"shard": F.col("block") % shards, "lane": lane})
+        task = F.col("lane") * shards + F.col("shard")
+        self.blocks = copies.repartitionById(shards * self._lanes, task).persist()
 
     def __enter__(self) -> "Trainer":
         return self
 
     def __exit__(self, *_) -> None:
-        self._shards.unpersist()
+        self.blocks.unpersist()
 
     def train(
         self,
         fits: Sequence[Fit],
         states: Sequence[TrainingState] | None = None,
-        epochs: int | None = None,
+        passes: int | None = None,
     ) -> list[TrainingState]:
-        """Train the fits from ``states``, or afresh, until they finish or for ``epochs`` more."""
+        """Train the fits from ``states``, or afresh, until they finish or for ``passes`` more."""
         states = list(states or [TrainingState()] * len(fits))
-        epochs = epochs or max((fit.settings.max_epochs for fit in fits), default=0)
-
-        def unfinished() -> Jobs:
-            return {n: (fits[n], state) for n, state in enumerate(states) if not state.finished}
-
-        if self._shard_count == 1:
-            all_epochs = partial(Shard.train_alone, epochs=epochs)
-            for number, (state,) in self._on_all_shards(unfinished(), all_epochs):
-                states[number] = state
-            return states
-        for _ in range(epochs):
-            for number, updates in self._on_all_shards(unfinished(), Shard.run_epoch):
+        epochs = self._rows.sharding.local_epochs
+        work = partial(ShardTraining, epochs=epochs)
+        for _ in count() if passes is None else range(passes):
+            jobs = {n: (fits[n], state) for n, state in enumerate(states) if not state.finished}
+            if not jobs:
+                break
+            for number, updates in self._on_all_shards(jobs, work, epochs):
                 states[number] = states[number].after(Update.merge(updates), fits[number].settings)
         return states
 
     def score(self, fits: Sequence[Fit], states: Sequence[TrainingState]) -> list[Score]:
         """How the fits do on their own and their held-out rows. A diverged fit gets none right."""
-        parts = dict(self._on_all_shards(dict(enumerate(zip(fits, states))), Shard.score))
+        parts = dict(self._on_all_shards(dict(enumerate(zip(fits, states))), ShardScoring, 1))
         return [Score.merge(parts[number]) for number in range(len(fits))]
 
     def classifier(self, fit: Fit, state: TrainingState) -> Classifier:
@@ -142,8 +158,8 @@ class Trainer:
         if state.diverged:
             raise ArithmeticError(f"training diverged with {fit.settings}")
         scaler, classes = self._rows.scalers[fit.scaler], tuple(self._rows.class_counts)
-        layout = Layout(len(scaler.centre), fit.settings.hidden_units, len(classes))
-        hidden, output, hidden_bias, output_bias = layout.parts(state.vectors[0].astype(float))
+        weights = state.vectors[0].astype(float)
+        hidden, output, hidden_bias, output_bias = self._layout(fit).parts(weights)
         return Classifier(
             activation=fit.settings.activation,
             classes=classes,
@@ -155,52 +171,66 @@ class Trainer:
             output_bias=output_bias.ravel(),
         )
 
-    def _pack_shards(self) -> DataFrame:
+    def _pack_blocks(self) -> DataFrame:
+        """One row per block. Block ``n`` belongs to shard ``n`` modulo the number of shards."""
         examples, classes = self._rows.examples, list(self._rows.class_counts)
-        width = len(self._rows.scalers["standard"].centre)
+        width, sharding = len(self._rows.scalers["standard"].centre), self._rows.sharding
         optional = [name for name in ("fold", "draw") if name in examples.columns]
 
         def pack(group: pa.Table) -> pa.Table:
-            shard = Shard.from_rows(group["shard"][0].as_py(), group, classes, width)
-            return pa.table({"shard": group["shard"][:1], "packed": [pickle.dumps(shard)]})
+            block = Block.from_rows(group["block"][0].as_py(), group, classes, width)
+            return pa.table({"block": group["block"][:1], "packed": [pickle.dumps(block)]})
 
-        shard = F.pmod(F.xxhash64("filename"), F.lit(self._shard_count)).cast("int")
-        rows = examples.select(shard.alias("shard"), "filename", "emotion", "features", *optional)
-        return rows.groupBy("shard").applyInArrow(pack, "shard int, packed binary")
+        per_shard = math.ceil(self._rows.count / (sharding.shards * sharding.block_rows))
+        block = F.pmod(F.xxhash64("filename"), F.lit(sharding.shards * per_shard)).cast("int")
+        rows = examples.select(block.alias("block"), "filename", "emotion", "features", *optional)
+        return rows.groupBy("block").applyInArrow(pack, "block int, packed binary")
 
-    def _state_bytes(self, fit: Fit) -> int:
+    def _layout(self, fit: Fit) -> Layout:
         width, classes = len(self._rows.scalers[fit.scaler].centre), len(self._rows.class_counts)
-        return 3 * 4 * Layout(width, fit.settings.hidden_units, classes).size
+        return Layout(width, fit.settings.hidden_units, classes)
 
-    def _on_all_shards(self, jobs: Jobs, work: Callable) -> Iterator[tuple[int, list]]:
-        """Each job's results, in as many passes as the limit on a broadcast demands."""
+    def _on_all_shards(self, jobs: Jobs, work: Callable, epochs: int) -> Iterator[tuple[int, list]]:
+        """Each job's results, in as many cohorts as the limit on a broadcast demands."""
+        needs = {number: 3 * 4 * self._layout(fit).size for number, (fit, _) in jobs.items()}
         cohort, size = {}, 0
-        for number in sorted(jobs, key=lambda number: -self._state_bytes(jobs[number][0])):
-            needed = self._state_bytes(jobs[number][0])
-            if cohort and size + needed > _BYTES_PER_PASS:
-                yield from self._one_pass(cohort, size, work)
+        for number in sorted(jobs, key=needs.get, reverse=True):
+            if cohort and size + needs[number] > _BYTES_PER_PASS:
+                yield from self._one_pass(cohort, size, work, epochs)
                 cohort, size = {}, 0
-            cohort[number], size = jobs[number], size + needed
+            cohort[number], size = jobs[number], size + needs[number]
         if cohort:
-            yield from self._one_pass(cohort, size, work)
+            yield from self._one_pass(cohort, size, work, epochs)
 
-    def _one_pass(self, jobs: Jobs, size: int, work: Callable) -> Iterator[tuple[int, list]]:
+    def _one_pass(
+        self, jobs: Jobs, size: int, work: Callable, epochs: int
+    ) -> Iterator[tuple[int, list]]:
         """Run ``work`` for every job and shard; merge the results in a tree until few remain."""
-        shared = self._context.broadcast(list(jobs.items()))
-        lanes, scalers = self._lanes, self._rows.scalers
-
-        def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                shard, own_jobs = pickle.loads(row["packed"]), shared.value[row["lane"] :: lanes]
-                scaled = {
-                    name: shard.scaled(scalers[name].centre, scalers[name].spread)
-                    for name in {fit.scaler for _, (fit, _) in own_jobs}
-                }
-                for number, (fit, state) in own_jobs:
-                    yield _result_row(number, shard.number, work(scaled[fit.scaler], fit, state))
-
-        results, parts = self._shards.mapInArrow(run_lane, _RESULT), self._shard_count
-        while parts > 1 and parts * size > _BYTES_PER_PASS:
+        listed = [(number, fit, state, self._layout(fit)) for number, (fit, state) in jobs.items()]
+        shared = self._context.broadcast(listed)
+        lanes, scalers, shards = self._lanes, self._rows.scalers, self._rows.sharding.shards
+
+        def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+            for (lane, shard), own in groupby(rows, itemgetter("lane", "shard")):
+                own_jobs = shared.value[lane::lanes]
+                workers = [(number, job[0].scaler, work(*job)) for number, *job in own_jobs]
+                for row in own:
+                    block = pickle.loads(row["packed"])
+                    scaled = {
+                        name: block.scaled(scalers[name].centre, scalers[name].spread)
+                        for name in {name for _, name, _ in workers}
+                    }
+                    for _, name, worker in workers:
+                        worker.read(scaled[name], row["epoch"])
+                for number, _, worker in workers:
+                    yield _result_row(number, shard, worker.result())
+
+        epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
+        needed = self.blocks.where(F.col("lane") < len(jobs))
+        in_order = needed.withColumn("epoch", epoch).sortWithinPartitions("epoch", "block")
+        results, parts = in_order.mapInArrow(run_shard, _RESULT), shards
+        while parts > _MERGE_FAN_IN or (parts > 1 and parts * size > _BYTES_PER_PASS):
             parent = quotient(F.col("part"), _MERGE_FAN_IN).alias("parent")
             results = results.groupBy("job", parent).applyInArrow(_merge_results, _RESULT)
             parts = math.ceil(parts / _MERGE_FAN_IN)

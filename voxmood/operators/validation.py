@@ -1,5 +1,6 @@
 """Judging a network: on held-out rows, across folds, as its data grows and as its loss falls."""
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from voxmood.operators.metrics import accuracy, confusion_counts
 from voxmood.operators.models import ModelShelf
 from voxmood.operators.scaling import SCALER_NAMES
 from voxmood.operators.scoring import predict_with_chosen, predict_with_each
-from voxmood.operators.training import ROWS_PER_SHARD, Trainer, TrainingRows, fit_networks
+from voxmood.operators.training import NoExamples, Sharding, Trainer, TrainingRows, fit_networks
 from voxmood.sources.scratch import materialize
 from voxmood.sources.tables import small_frame
 from voxmood.sources.training_states import SavedStates
@@ -33,13 +34,14 @@ class Holdout:
     train: TrainingRows
 
     @classmethod
-    def of(
-        cls, examples: DataFrame, seed: int = 0, rows_per_shard: int = ROWS_PER_SHARD
-    ) -> "Holdout":
+    def of(cls, examples: DataFrame, seed: int = 0, sharding: Sharding = Sharding()) -> "Holdout":
         """Set a random fifth aside. Neither scalers nor classes learn anything from it."""
         split = sampling.train_test_split(materialize(examples), seed=seed)
         train = sampling.select_partition(split, "train").select("filename", "emotion", "features")
-        return cls(split, TrainingRows.of(train, rows_per_shard))
+        try:
+            return cls(split, TrainingRows.of(train, sharding))
+        except NoExamples:
+            raise NoExamples(set_aside=split) from None
 
     @property
     def test(self) -> DataFrame:
@@ -51,9 +53,14 @@ class Holdout:
 
 
 def with_folds(rows: TrainingRows, fold_count: int, shuffle: bool, seed: int = 0) -> TrainingRows:
-    """The same rows with a stratified ``fold``, written down so that it is worked out once."""
-    folded = sampling.stratified_folds(rows.examples, fold_count, shuffle, seed, rows.class_counts)
-    return replace(rows, examples=materialize(folded))
+    """The same rows with a stratified ``fold``, which is worked out once and on the keys alone.
+
+    The scalers stay those of all the rows, so every fold sees the features in the same units.
+    """
+    keys = rows.examples.select("filename", "emotion")
+    folds = sampling.stratified_folds(keys, fold_count, shuffle, seed, rows.class_counts)
+    folded = rows.examples.join(materialize(folds.drop("emotion")), "filename")
+    return replace(rows, examples=folded)
 
 
 def compare_scalers(holdout: Holdout, settings: NetworkSettings = BASELINE_NETWORK) -> DataFrame:
@@ -113,24 +120,20 @@ def learning_curve(
     return small_frame(folded.sparkSession, points, CURVE_POINT)
 
 
-def loss_curve(
-    rows: TrainingRows,
-    settings: NetworkSettings,
-    state_folder: str,
-    epochs_per_save: int = 1,
-) -> DataFrame:
+def loss_curve(rows: TrainingRows, settings: NetworkSettings, state_folder: str) -> DataFrame:
     """Train one network until its loss levels off, and return the ``loss`` of each ``epoch``.
 
-    The state is saved in ``state_folder`` as epochs finish. Called again with that folder,
-    training goes on from there and ends exactly as an unbroken run would.
+    The shards are averaged, and the state is saved in ``state_folder``, after every epoch. Called
+    again with that folder, by any process, training goes on from there and ends exactly as an
+    unbroken run would. A folder with the state of other examples or settings is refused.
     """
-    spark = rows.examples.sparkSession
-    identity = settings, rows.class_counts, rows.scalers["standard"], rows.shard_count()
-    saved = SavedStates(spark, state_folder, repr(identity))
+    spark, rows = rows.examples.sparkSession, rows.averaged_every_epoch()
+    identity = vars(settings), vars(rows.sharding), rows.class_counts, rows.fingerprint()
+    saved = SavedStates(spark, state_folder, json.dumps(identity))
     state = saved.load()
     with Trainer(rows) as trainer:
         while not state.finished:
-            (state,) = trainer.train([Fit(settings)], [state], epochs_per_save)
+            (state,) = trainer.train([Fit(settings)], [state], passes=1)
             saved.save(state)
     epochs = (
         {"epoch": epoch, "example_count": state.rows, "loss": loss}

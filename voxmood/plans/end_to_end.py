@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from voxmood.functions.network import FINAL_NETWORK, NetworkSettings
 from voxmood.operators.scoring import predict
+from voxmood.operators.training import Sharding
 from voxmood.operators.validation import Holdout
 from voxmood.plans.feature_set import register_feature_table, registered_examples
 from voxmood.plans.feature_table import publish_feature_table
@@ -19,6 +20,7 @@ def audio_to_model(
     job_id: str | None = None,
     names: Names = Names(),
     settings: NetworkSettings = FINAL_NETWORK,
+    sharding: Sharding = Sharding(),
 ) -> DataFrame:
     """Publish the features, register them as a feature set, and train on that set.
 
@@ -40,6 +42,10 @@ def audio_to_model(
             job_id=job_id,
         ).feature_set
 
-    holdout = Holdout.of(registered_examples(store, feature_set.name, feature_set.version))
-    model = fit_and_register(holdout, workspace, names.experiment, names.model, settings, job_id)
+    version = feature_set.name, feature_set.version
+    holdout = Holdout.of(registered_examples(store, *version), sharding=sharding)
+    features = store.feature_list(*version)
+    model = fit_and_register(
+        holdout, workspace, names.experiment, names.model, settings, job_id, features
+    )
     return predict(holdout.examples, workspace.models.load(model.name, model.version).classifier)

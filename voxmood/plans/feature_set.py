@@ -4,12 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxmood.functions.times import TimeWindow
+from voxmood.functions.vectors import FEATURE_NAMES
 from voxmood.operators.features import assemble_examples
 from voxmood.operators.temporal import get_offline_features
 from voxmood.sources.feature_spec import FeatureSetSpec, Source
+from voxmood.sources.scratch import materialize
 from voxmood.sources.tables import write_table
 from voxmood.stores.catalog import LATEST, Catalog, job_tags
 from voxmood.stores.feature_store import FeatureStore, Registration
+from voxmood.stores.offline_store import OfflineStore
+from voxmood.stores.workspace import ACOUSTIC_FEATURES, Workspace
 
 
 def describe_feature_table(spark: SparkSession, feature_table: str) -> FeatureSetSpec:
@@ -38,6 +43,33 @@ def register_feature_table(
     )
 
 
+def register_audio_feature_set(workspace: Workspace, recordings: str, name: str) -> Registration:
+    """Register a feature set that is extracted from a Parquet table of recordings."""
+    spec = FeatureSetSpec(
+        Source("parquet", recordings, timestamp_column="modified_at"),
+        index_columns={"filename": "string"},
+        features=dict.fromkeys(FEATURE_NAMES, "float"),
+        transformation=ACOUSTIC_FEATURES,
+    )
+    description = "Acoustic features, extracted from the recordings"
+    return workspace.features.register_feature_set(spec, name, description=description)
+
+
+def materialize_feature_set(
+    workspace: Workspace,
+    name: str,
+    version: str,
+    window: TimeWindow,
+    folder: str,
+    period: str = "day",
+) -> OfflineStore:
+    """Materialise one window of a registered feature set into the offline store in ``folder``."""
+    spec = workspace.features.specification(name, version)
+    store = OfflineStore(workspace.spark, folder, spec.source.timestamp_column, period)
+    workspace.features.materialize_offline(spec, store, window)
+    return store
+
+
 def registered_examples(store: FeatureStore, name: str, version: str = LATEST) -> DataFrame:
     """The examples of a feature set whose source also holds the label.
 
@@ -55,4 +87,5 @@ def build_training_table(
     observations: DataFrame, history: DataFrame, features: Sequence[str], path: str
 ) -> DataFrame:
     """Write each distinct observation with the named features as they were known at its time."""
-    return write_table(get_offline_features(observations.distinct(), history, features), path)
+    asked = materialize(observations.distinct())
+    return write_table(get_offline_features(asked, history, features), path)

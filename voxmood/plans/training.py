@@ -5,7 +5,7 @@ same ``job_id`` logs under the same run, and skips the work if the model is alre
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from voxmood.functions.network import FINAL_NETWORK, Classifier, NetworkSettings
 from voxmood.functions.times import instant, utc_now
 from voxmood.operators import metrics, tuning, validation
-from voxmood.operators.sampling import class_distribution
-from voxmood.operators.scoring import predict
+from voxmood.operators.sampling import class_distribution, select_partition, train_test_split
+from voxmood.operators.scoring import evaluate_stored_models, predict
 from voxmood.operators.search_space import ROUTINE_GRID, Grid, grid_size
-from voxmood.operators.training import fit_mlp
+from voxmood.operators.training import Sharding, fit_mlp
 from voxmood.operators.validation import Holdout
 from voxmood.session import concurrently
+from voxmood.sources.scratch import materialize
 from voxmood.stores.catalog import Entry, job_tags
 from voxmood.stores.model_registry import RegisteredModel, stable_id
 from voxmood.stores.workspace import Workspace
@@ -57,10 +58,10 @@ class Run:
             self.experiment, self.run_id, self.started_at, params, values, EXPERIMENT_TAGS
         )
 
-    def register(self, model: Classifier, name: str) -> Entry:
+    def register(self, model: Classifier, name: str, features: Sequence[str], **tags) -> Entry:
         """Register the next version of ``name``, tagged with the run that made it."""
-        tags = {"run_id": self.run_id, **job_tags(self.job_id)}
-        return self.workspace.models.register_model(model, name, tags=tags)
+        tags |= {"run_id": self.run_id, **job_tags(self.job_id)}
+        return self.workspace.models.register_model(model, name, tags=tags, features=features)
 
 
 def _test_cells(holdout: Holdout, model: Classifier) -> DataFrame:
@@ -112,17 +113,20 @@ def train_and_register(
     grid: Grid = ROUTINE_GRID,
     fold_count: int | None = None,
     job_id: str | None = None,
+    sharding: Sharding = Sharding(),
+    features: Sequence[str] = (),
 ) -> Entry:
     """The whole training job: compare scalers, tune, fit, evaluate, log and register.
 
     The run keeps its class distribution, scaler comparison, search results, fold accuracies,
     learning curve and confusion matrices as tables. The registered model is the fit on all train
-    rows, and the logged held-out scores are its own. Its entry has the ``run_id`` as a tag.
+    rows, and the logged held-out scores are its own. Its entry has the ``run_id`` as a tag, and
+    ``features`` is stored with it to say where the examples' features came from.
     """
     if registered := workspace.catalog.registered_by(job_id, "model", model_name):
         return registered
     run = Run.start(workspace, experiment, job_id)
-    holdout = Holdout.of(examples)
+    holdout = Holdout.of(examples, sharding=sharding)
     fold_count = fold_count or holdout.fold_count()
 
     search, *_ = concurrently(
@@ -146,8 +150,8 @@ def train_and_register(
         "num_params_tested": grid_size(grid),
         "mean_fit_time": best.mean_fit_time,
     }
-    run.log(params, search_scores | test_scores | fold_scores)
-    return run.register(model, model_name)
+    run.log(params | vars(sharding), search_scores | test_scores | fold_scores)
+    return run.register(model, model_name, features)
 
 
 def fit_and_register(
@@ -157,14 +161,15 @@ def fit_and_register(
     model_name: str,
     settings: NetworkSettings = FINAL_NETWORK,
     job_id: str | None = None,
+    features: Sequence[str] = (),
 ) -> Entry:
     """Fit known settings on the train rows, log the held-out scores and register the model."""
     if registered := workspace.catalog.registered_by(job_id, "model", model_name):
         return registered
     run = Run.start(workspace, experiment, job_id)
     model, test_scores = _fit_and_test(run, holdout, settings)
-    run.log(vars(settings), test_scores)
-    return run.register(model, model_name)
+    run.log(vars(settings) | vars(holdout.train.sharding), test_scores)
+    return run.register(model, model_name, features)
 
 
 def retrain_and_stage(
@@ -176,24 +181,32 @@ def retrain_and_stage(
     green_percent: int = 10,
     settings: NetworkSettings = FINAL_NETWORK,
     job_id: str | None = None,
+    features: Sequence[str] = (),
 ) -> tuple[RegisteredModel, RegisteredModel]:
-    """Retrain, and put the new version behind ``endpoint`` as green beside the newest as blue.
+    """Retrain, and put the new version behind ``endpoint`` as green beside the trusted one as blue.
 
+    The trusted model is the one that the endpoint already trusts, so an earlier green that has not
+    won all the traffic is replaced, not promoted. For a new endpoint it is the newest version.
     Both models' accuracy on the same test rows is logged, to inform the next shift of traffic.
     Returns blue and green as they were loaded from the registry.
     """
     entry = workspace.catalog.registered_by(job_id, "model", model_name)
     if entry:
-        blue = workspace.models.load(model_name, int(entry.version) - 1)
+        blue = workspace.models.load_by_id(int(entry.tags["blue_model_id"]))
     else:
         run = Run.start(workspace, experiment, job_id)
-        blue, model = workspace.models.load(model_name), fit_mlp(holdout.train, settings)
+        if (trusted := workspace.deployments.trusted_model(endpoint)) is None:
+            blue = workspace.models.load(model_name)
+        else:
+            blue = workspace.models.load_by_id(trusted)
+        model = fit_mlp(holdout.train, settings)
         accuracies = {
             f"{side}_accuracy": metrics.accuracy(_test_cells(holdout, classifier)).first().accuracy
             for side, classifier in {"blue": blue.classifier, "green": model}.items()
         }
-        run.log(vars(settings) | {"blue_version": blue.version}, accuracies)
-        entry = run.register(model, model_name)
+        params = vars(settings) | vars(holdout.train.sharding) | {"blue_version": blue.version}
+        run.log(params, accuracies)
+        entry = run.register(model, model_name, features, blue_model_id=blue.model_id)
     green = workspace.models.load(model_name, entry.version)
     workspace.deployments.set_traffic(
         endpoint,
@@ -202,6 +215,19 @@ def retrain_and_stage(
     return blue, green
 
 
+def advance_rollouts(examples: DataFrame, workspace: Workspace, step: int = 20) -> DataFrame:
+    """Move every green on by ``step`` points or roll it back, and store the new percentages.
+
+    Only the deployed models are scored, and only on the fifth of the examples that the training
+    jobs set aside, so a green that has merely memorised its train rows gains nothing. Returns each
+    deployment with its ``accuracy`` there and its ``next_percent``.
+    """
+    held_out = select_partition(train_test_split(materialize(examples)), "test")
+    deployed = workspace.models.models().join(workspace.deployments.read(), "model_id", "left_semi")
+    scores = materialize(evaluate_stored_models(held_out, deployed))
+    return workspace.deployments.shift(scores, step)
+
+
 def run_logged_sweep(run: Run, holdout: Holdout, trials: DataFrame, epochs: int) -> DataFrame:
     """Run a sweep with early stopping, and log each trial as a run with its readings."""
     outcomes = tuning.sweep_with_early_stopping(holdout, trials, epochs)

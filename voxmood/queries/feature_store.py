@@ -12,6 +12,8 @@ from voxmood.operators.temporal import trailing_totals
 from voxmood.plans.feature_set import (
     build_training_table,
     describe_feature_table,
+    materialize_feature_set,
+    register_audio_feature_set,
     register_feature_table,
 )
 from voxmood.queries.inputs import (
@@ -20,6 +22,7 @@ from voxmood.queries.inputs import (
     VECTOR_SQL,
     continued_workspace,
     empty_workspace,
+    register_histories,
 )
 from voxmood.sources.feature_spec import FeatureSetSpec, Source
 from voxmood.sources.scratch import scratch_folder
@@ -34,8 +37,10 @@ MATERIALIZATION_RUNS = (
     TimeWindow(start=datetime(2025, 4, 1)),
     TimeWindow(datetime(2025, 2, 1), datetime(2025, 5, 1)),
 )
+AUDIO_RUNS = *MATERIALIZATION_RUNS[:2], TimeWindow(datetime(2025, 3, 15), datetime(2025, 4, 15))
 CUSTOMER_RUNS = TimeWindow(end=datetime(1998, 1, 1)), TimeWindow(start=datetime(1998, 1, 1))
 PAST_MONTH_DAYS = 30
+SEARCH_TERMS = ("pitch", "FEATURE17", "prosody", "größen", "willow", "pii=true")
 
 
 def register_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +203,24 @@ def materialize_offline_features(spark: SparkSession, data_dir: str) -> DataFram
     return offline.read().select(*ROW_KEY, "feature_date", "written_by", *SHOWN_FEATURES)
 
 
+def materialize_audio_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the recordings' features through a feature set, in two runs and a backfill."""
+    workspace, recordings = empty_workspace(spark), table_path(data_dir, "audio_files")
+    entry = register_audio_feature_set(workspace, recordings, "speech-acoustics").feature_set
+    version, folder = (entry.name, entry.version), scratch_folder(spark, "offline-store")
+    for window in AUDIO_RUNS:
+        store = materialize_feature_set(workspace, *version, window, folder, "month")
+    feature_ts = F.col("modified_at").alias("feature_ts")
+    return store.read().select("filename", feature_ts, "written_by", *SHOWN_FEATURES)
+
+
+def discover_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register both feature histories in the catalog, and search all its feature sets."""
+    workspace = continued_workspace(spark, data_dir)
+    register_histories(workspace, data_dir)
+    return workspace.features.discover(SEARCH_TERMS)
+
+
 ONLINE_STORE_SQL = """
     SELECT filename, feature_ts, feature0, feature12, feature140 FROM clip_features
     QUALIFY row_number() OVER (PARTITION BY filename ORDER BY feature_ts DESC) = 1

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmood.functions.vectors import FEATURE_NAMES
 from voxmood.operators.features import assemble_examples
 from voxmood.operators.training import NoExamples
+from voxmood.sources.feature_spec import FeatureSetSpec, Source
 from voxmood.sources.scratch import materialize, scratch_folder
 from voxmood.sources.tables import read_table, small_frame, spread, stream_table, table_path
 from voxmood.stores.workspace import Names, Workspace
 
 Query = Callable[[SparkSession, str], DataFrame]
+Untrained = Callable[[DataFrame, str], DataFrame]
 
 NAMES = Names()
+PROSODY_SET = "speech-prosody"
 
 # The first feature of each family, which stands for the whole vector in a query's result.
 SHOWN_FEATURES = ("feature0", "feature12", "feature140")
@@ -71,10 +74,26 @@ def continued_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
-def empty_without_examples(columns: str) -> Callable[[Query], Query]:
-    """For queries that train. With nothing to learn from they warn and give no rows.
+def register_histories(workspace: Workspace, data_dir: str) -> list[str]:
+    """Register the acoustic and the prosodic history, and return each ``name:version``."""
+    sources = {
+        NAMES.feature_set: Source("parquet", table_path(data_dir, "clip_features")),
+        PROSODY_SET: Source("parquet", table_path(data_dir, "clip_prosody"), "measured_at"),
+    }
+    references = []
+    for name, source in sources.items():
+        schema = workspace.spark.read.parquet(source.path).schema
+        spec = FeatureSetSpec.describe(schema, source, infer_types=True)
+        entry = workspace.features.register_feature_set(spec, name).feature_set
+        references.append(f"{entry.name}:{entry.version}")
+    return references
 
-    The jobs behind them fail instead, so that a scheduler notices that no model was made.
+
+def without_train_rows(columns: str, instead: Untrained | None = None) -> Callable[[Query], Query]:
+    """For queries that train. With nothing to learn from they warn, and fit and store nothing.
+
+    The result is then what ``instead`` makes of the examples set aside, with nulls in the other
+    ``columns``, or else empty. The jobs fail, so that a scheduler notices that no model was made.
     """
 
     def decorate(query: Query) -> Query:
@@ -84,7 +103,9 @@ def empty_without_examples(columns: str) -> Callable[[Query], Query]:
                 return query(spark, data_dir)
             except NoExamples as problem:
                 warnings.warn(f"{query.__name__}: {problem}", stacklevel=2)
-                return small_frame(spark, [], columns)
+                nothing = small_frame(spark, [], columns)
+                rows = instead(problem.set_aside, data_dir) if instead else nothing
+                return nothing.unionByName(rows, allowMissingColumns=True).select(*nothing.columns)
 
         return guarded
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmood.operators import routing, scoring
+from voxmood.operators.drift import feature_drift
 from voxmood.operators.features import current_features
 from voxmood.operators.models import newest_model
 from voxmood.plans import inference
-from voxmood.queries.inputs import NAMES, examples, spread_stream, spread_table
+from voxmood.plans.training import advance_rollouts
+from voxmood.queries.inputs import NAMES, empty_workspace, examples, spread_stream, spread_table
 from voxmood.sources.scratch import materialize, scratch_folder
-from voxmood.sources.tables import read_table, stream_table
+from voxmood.sources.tables import read_table, stream_table, write_table
+from voxmood.streaming.accuracy import track_served_accuracy
 from voxmood.streaming.features import online_store
 from voxmood.streaming.scoring import (
     score_continuously,
@@ -136,6 +139,27 @@ def blue_green_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shift_green_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployment's next share of traffic, by how blue and green do on the current examples."""
-    scores = scoring.evaluate_stored_models(examples(spark, data_dir), _models(spark, data_dir))
-    return routing.shift_traffic(read_table(spark, data_dir, "deployments"), materialize(scores))
+    """Advance every rollout by how blue and green do on the held-out examples."""
+    workspace = empty_workspace(spark)
+    workspace.models.register_all(_models(spark, data_dir))
+    workspace.deployments.adopt(read_table(spark, data_dir, "deployments"))
+    return advance_rollouts(examples(spark, data_dir), workspace)
+
+
+def served_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployment's weekly accuracy, from the streams of requests and of their labels."""
+    job = track_served_accuracy(
+        spread_stream(spark, data_dir, "scoring_requests"),
+        stream_table(spark, data_dir, "request_labels"),
+        read_table(spark, data_dir, "deployments"),
+        _models(spark, data_dir),
+        scratch_folder(spark, "served-accuracy"),
+    )
+    return job.result()
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how far each endpoint's features of each month lie from those of the examples."""
+    requests = spread_table(spark, data_dir, "scoring_requests")
+    report = feature_drift(requests, materialize(examples(spark, data_dir)))
+    return write_table(report, scratch_folder(spark, "drift"))

@@ -7,9 +7,10 @@ from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voxmood.functions.times import ALL_TIME, TimeWindow
-from voxmood.functions.vectors import quoted
+from voxmood.functions.vectors import constant_array, quoted
 from voxmood.operators.keyed import drop_copies
 from voxmood.operators.temporal import as_of_join
 from voxmood.session import concurrently
@@ -17,11 +18,17 @@ from voxmood.sources import files
 from voxmood.sources.csv_source import read_csv
 from voxmood.sources.feature_spec import FeatureSetSpec, SpecViolation, require_columns
 from voxmood.sources.scratch import materialize
+from voxmood.sources.tables import small_frame
 from voxmood.stores.catalog import LATEST, Catalog, Entry
 from voxmood.stores.offline_store import OfflineStore
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+# A transformation may give this column, to say why a source row has no features.
+PROBLEM = "problem"
+
+_SPEC_FILE = "specification.json"
+
 
 class Registration(NamedTuple):
     """The three catalog entries that make up a version of a feature set."""
@@ -81,7 +88,7 @@ class FeatureStore:
                 else catalog.first_free_version(name)
             ),
         )
-        path = f"{catalog.new_folder('data', spec_asset)}/specification.json"
+        path = f"{catalog.new_folder('data', spec_asset)}/{_SPEC_FILE}"
         files.create_file(self._spark, path, spec.to_json().encode())
 
         shared = {"stage": "Development", "tags": {"pii": False, **(tags or {})}}
@@ -106,6 +113,51 @@ class FeatureStore:
         path = self._catalog.resolve("feature_set", name, version).path
         return FeatureSetSpec.from_document(json.loads(files.read_file(self._spark, path)))
 
+    def feature_list(self, name: str, version: str = LATEST) -> list[str]:
+        """All features of a set, in order, as ``retrieve`` takes them and with an exact version."""
+        version = self._catalog.resolve("feature_set", name, version).version
+        return [f"{name}:{version}:{each}" for each in self.specification(name, version).features]
+
+    def pinned(self, features: Sequence[str]) -> list[str]:
+        """The list with exact versions. An unknown set, version or feature is refused."""
+        wanted, known = [tuple(feature.rsplit(":", 2)) for feature in features], {}
+        for name, version in {parts[:2] for parts in wanted if len(parts) == 3}:
+            listed = self.feature_list(name, version)
+            known |= {(name, version, each.rpartition(":")[2]): each for each in listed}
+        if unknown := [":".join(parts) for parts in wanted if parts not in known]:
+            raise SpecViolation(f"there is no feature {', '.join(unknown)}")
+        return [known[parts] for parts in wanted]
+
+    def discover(self, terms: Sequence[str]) -> DataFrame:
+        """Per ``term``, feature-set version and ``field``: the texts that contain it, in any case.
+
+        The fields are the name, the description, each feature's name and each tag as name=value.
+        """
+        entries = self._catalog.entries("feature_set")
+        tags = F.transform("tags", lambda tag: F.concat(tag["name"], F.lit("="), tag["value"]))
+        fields = {"name": F.array("name"), "description": F.array("description"), "tag": tags}
+        listed = F.explode(F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values())))
+        texts = entries.select("name", "version", listed.alias("field", "texts"))
+        texts = texts.union(self._feature_names(entries)).withColumn("text", F.explode("texts"))
+        matching = F.filter(
+            constant_array(terms, "string"), lambda term: F.lower("text").contains(F.lower(term))
+        )
+        found = texts.withColumn("term", F.explode(matching))
+        matches = F.sort_array(F.collect_set("text")).alias("matches")
+        return found.groupBy("term", "name", "version", "field").agg(matches)
+
+    def _feature_names(self, entries: DataFrame) -> DataFrame:
+        """The features that this catalog's own specifications declare. Spark reads the files."""
+        own = entries.where(F.col("path").startswith(self._catalog.root))
+        if own.isEmpty():
+            columns = "name string, version string, field string, texts array<string>"
+            return small_frame(self._spark, [], columns)
+        reader = self._spark.read.schema("features array<struct<name: string>>")
+        specs = reader.json(f"{self._catalog.root}/data/*/*/{_SPEC_FILE}", multiLine=True)
+        specs = specs.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+        declared = own.withColumn("file", F.substring_index("path", "/", -2)).join(specs, "file")
+        return declared.select("name", "version", F.lit("feature"), "features.name")
+
     def read_source(self, spec: FeatureSetSpec, window: TimeWindow = ALL_TIME) -> DataFrame:
         """The source's rows in ``window``, untransformed and with all their columns."""
         source = spec.source
@@ -129,12 +181,14 @@ class FeatureStore:
         window: TimeWindow = ALL_TIME,
     ) -> DataFrame:
         """The feature rows of a specification in ``window``, computed from its source."""
+        return conform_to_spec(_sound(self._transformed(spec, window), spec), spec, features)
+
+    def _transformed(self, spec: FeatureSetSpec, window: TimeWindow) -> DataFrame:
         rows = self.read_source(spec, window.reaching_back(timedelta(spec.lookback_days)))
         if spec.transformation:
             rows = _supplied(self._transformations, spec.transformation, "transformation")(rows)
             spec.check_types(rows, f"the output of {spec.transformation}")
-        in_window = rows.where(window.holds(rows[quoted(spec.source.timestamp_column)]))
-        return conform_to_spec(in_window, spec, features)
+        return rows.where(window.holds(rows[quoted(spec.source.timestamp_column)]))
 
     def select_features(
         self,
@@ -170,8 +224,25 @@ class FeatureStore:
     def materialize_offline(
         self, spec: FeatureSetSpec, store: OfflineStore, window: TimeWindow = ALL_TIME
     ) -> None:
-        """Compute a feature set for ``window`` and make that the store's content there."""
-        store.replace_window(self.compute(spec, window=window), window)
+        """Compute a feature set for ``window`` and make that the store's content there.
+
+        Rows in which the transformation found a ``problem`` go to the store's quarantine.
+        """
+        with store.running(window) as number:
+            rows = self._transformed(spec, window)
+            if _reports_problems(rows, spec):
+                rows = materialize(rows)
+                rejected = rows.where(F.col(PROBLEM).isNotNull()).drop(*spec.features)
+                store.quarantine.write_run(rejected, window, number)
+            store.write_run(conform_to_spec(_sound(rows, spec), spec), window, number)
+
+
+def _reports_problems(rows: DataFrame, spec: FeatureSetSpec) -> bool:
+    return bool(spec.transformation) and PROBLEM in rows.columns and PROBLEM not in spec.columns
+
+
+def _sound(rows: DataFrame, spec: FeatureSetSpec) -> DataFrame:
+    return rows.where(F.col(PROBLEM).isNull()) if _reports_problems(rows, spec) else rows
 
 
 def _supplied(supplied: Mapping[str, Any], name: str, what: str) -> Any:

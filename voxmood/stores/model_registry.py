@@ -1,14 +1,16 @@
 """Classifiers as named, immutable versions, and the traffic that deployments send to them."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmood.functions.network import Classifier
-from voxmood.operators.routing import check_traffic
+from voxmood.functions.vectors import constant_array
+from voxmood.operators.routing import check_traffic, shift_traffic
+from voxmood.sources.scratch import materialize
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import SCHEMAS, save_table, small_frame, write_table
 from voxmood.stores.catalog import LATEST, Catalog, Entry
@@ -19,14 +21,17 @@ _SIGNATURE = (
     '"outputs": [{"name": "prediction", "type": "string", "shape": [-1]}]}'
 )
 _IDENTITY = ("model_id", "model_name", "model_version")
-_STORED = f"{SCHEMAS['stored_models']}, signature string"
+_STORED = f"{SCHEMAS['stored_models']}, signature string, features array<string>"
 
 
 class RegisteredModel(NamedTuple):
+    """A version. ``features`` lists its inputs as ``feature_set:version:feature``, if it knows."""
+
     model_id: int
     name: str
     version: int
     classifier: Classifier
+    features: tuple[str, ...]
 
 
 def stable_id(*parts: Any) -> int:
@@ -38,8 +43,15 @@ def _signed(models: DataFrame) -> DataFrame:
     return models.withColumn("signature", F.format_string(_SIGNATURE, F.size("centre")))
 
 
+def _first_model(models: DataFrame) -> RegisteredModel:
+    table = models.toArrow()
+    identity = (table[column][0].as_py() for column in _IDENTITY)
+    features = tuple(table["features"][0].as_py() or ())
+    return RegisteredModel(*identity, Classifier.from_table(table), features)
+
+
 class ModelRegistry:
-    """Each version is one Parquet row with scaler, classes, weights and signature."""
+    """Each version is one Parquet row with scaler, classes, weights, signature and feature list."""
 
     def __init__(self, catalog: Catalog):
         self._catalog = catalog
@@ -50,8 +62,11 @@ class ModelRegistry:
         name: str,
         version: int | None = None,
         tags: Mapping[str, Any] | None = None,
+        features: Sequence[str] = (),
     ) -> Entry:
         """Store a classifier as a version of ``name``, by default the next."""
+        if features and len(features) != classifier.input_width:
+            raise ValueError(f"the model takes {classifier.input_width} features")
         catalog = self._catalog
         text = catalog.claim_version("model", name, None if version is None else str(version))
         identity = {
@@ -61,7 +76,7 @@ class ModelRegistry:
         }
         row = small_frame(catalog.spark, [identity | classifier.to_row()], SCHEMAS["stored_models"])
         path = f"{catalog.new_folder('model', name)}/version={text}"
-        save_table(_signed(row), path)
+        save_table(_signed(row).withColumn("features", constant_array(features, "string")), path)
         entry = Entry("model", name, text, path, "model", tags=tags or {})
         catalog.register(entry)
         return entry
@@ -84,9 +99,10 @@ class ModelRegistry:
         return self._catalog.spark.read.schema(_STORED).parquet(*paths)
 
     def load(self, name: str, version: int | str = LATEST) -> RegisteredModel:
-        table = self._read(self._catalog.resolve("model", name, str(version)).path).toArrow()
-        identity = (table[column][0].as_py() for column in _IDENTITY)
-        return RegisteredModel(*identity, Classifier.from_table(table))
+        return _first_model(self._read(self._catalog.resolve("model", name, str(version)).path))
+
+    def load_by_id(self, model_id: int) -> RegisteredModel:
+        return _first_model(self.models().where(F.col("model_id") == model_id))
 
     def models(self) -> DataFrame:
         """The table of all versions stored here, leaving out those adopted by their row alone."""
@@ -103,6 +119,27 @@ class Deployments:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def trusted_model(self, endpoint: str) -> int | None:
+        """The id of the endpoint's blue model, or of a green one that has all the traffic."""
+        has_won = (F.col("deployment") == "green") & (F.col("traffic_percent") == 100)
+        own = self.read().where(F.col("endpoint") == endpoint)
+        row = own.where(has_won | (F.col("deployment") == "blue")).orderBy(~has_won).first()
+        return row and row.model_id
+
+    def shift(self, scores: DataFrame, step: int) -> DataFrame:
+        """Store the next stage of every rollout; return the table before, with ``next_percent``."""
+        snapshot = self._table.snapshot()
+        before = self._table.read(snapshot)
+        shifted = materialize(shift_traffic(before, scores, step))
+        after = shifted.withColumn("traffic_percent", F.col("next_percent"))
+        self._table.replace(after.select(*before.columns), snapshot)
+        return shifted
+
+    def adopt(self, deployments: DataFrame) -> None:
+        """Make a traffic table from elsewhere this one."""
+        check_traffic(deployments)
+        self._table.replace(deployments)
+
     def set_traffic(self, endpoint: str, shares: Mapping[str, tuple[int, int]]) -> None:
         """Replace an endpoint's deployments by ``{deployment: (model_id, percent)}`` at once."""
         rows = (

@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from voxmood.operators.corpus import acoustic_history
 from voxmood.stores.catalog import Catalog
 from voxmood.stores.feature_store import FeatureStore
 from voxmood.stores.model_registry import Deployments, ModelRegistry
 from voxmood.stores.tracking import TrackingStore
 
+# The name by which a specification asks for the transformation that every workspace knows.
+ACOUSTIC_FEATURES = "acoustic_features"
+
 
 class Names(NamedTuple):
     """The names under which the service's jobs register what they make."""
@@ -28,7 +32,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.catalog = Catalog(spark, root)
-        self.features = FeatureStore(self.catalog)
+        self.features = FeatureStore(self.catalog, {ACOUSTIC_FEATURES: acoustic_history})
         self.models = ModelRegistry(self.catalog)
         self.tracking = TrackingStore(spark, f"{root}/tracking")
         self.deployments = Deployments(spark, f"{root}/deployments")
