@@ -26,10 +26,11 @@ LABELLERS = {
     "longest_sentence": (0.4, 0.8),
 }
 # Shares of words are taken of at least this many, so that one odd word does not damn a short text.
-_FEW_WORDS = 10
+_FEW_WORDS = 30
 _LONG_SENTENCE = 100
-# Each labeller is taken to have been right so often in so many votes before any is seen.
-_PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
+# A heuristic sees only some kinds of junk but seldom condemns prose. The estimates start from these
+# accuracies on junk and on prose, which count for so many votes.
+_PRIOR_ACCURACIES, _PRIOR_VOTES = np.array([[0.4], [0.99]]), 10
 _EM_STEPS = 200
 
 _ASCII_KINDS = np.full(256, SYMBOL, np.uint8)
@@ -115,7 +116,7 @@ class Profile:
             "capital_bytes": of_bytes(CAPITAL),
             "letterless_words": of_words(self.word_kinds & (LETTER | CAPITAL) == 0),
             "decorated_words": of_words(ends_in_marks),
-            "commonest_word": commonest / np.maximum(word_counts, 2 * _FEW_WORDS),
+            "commonest_word": commonest / np.maximum(word_counts, _FEW_WORDS),
             "stuttered_words": of_words(self.stutters),
             "repeated_trigrams": of_words(self.ends_repeated_trigram),
             "longest_sentence": longest_sentence / np.maximum(word_counts, _LONG_SENTENCE),
@@ -147,11 +148,12 @@ class LabelModel(NamedTuple):
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation (Dawid and Skene, 1979) on distinct rows with their counts."""
-        model = cls(0.5, np.full((2, votes.shape[1]), _PRIOR_RIGHT / _PRIOR_VOTES))
+        model = cls(0.5, _PRIOR_ACCURACIES.repeat(votes.shape[1], axis=1))
         for _ in range(_EM_STEPS):
             prose = counts * model.posterior(votes)
             texts = np.array([counts - prose, prose])
             right = np.array([texts[truth] @ (votes == truth) for truth in (JUNK, PROSE)])
-            accuracies = (right + _PRIOR_RIGHT) / (texts @ (votes != ABSTAIN) + _PRIOR_VOTES)
+            cast = texts @ (votes != ABSTAIN)
+            accuracies = (right + _PRIOR_VOTES * _PRIOR_ACCURACIES) / (cast + _PRIOR_VOTES)
             model = cls((prose.sum() + 1) / (counts.sum() + 2), accuracies)
         return model
