@@ -55,6 +55,13 @@ def test_case_spacing_and_quotes_hide_nothing_but_heavy_edits_and_halves_do_not_
     assert index.search(pa.array(texts)) == {(0, 0): 0, (1, 1): 0}
 
 
+def test_very_long_and_stuttering_items():
+    items = [prose("long", 20_000), "ha " * 5000]
+    texts = [f"Before. {items[0]}", "ha " * 100_000, "ha " * 100]
+    found = cgk.ItemIndex(pa.array(items), cgk.Tolerance()).search(pa.array(texts))
+    assert found == {(0, 0): 0, (1, 1): 0}
+
+
 def test_the_query_flags_the_documents_that_hold_an_item(spark, data_dir):
     items = [" ".join(row["text"].lower().split()) for row in stored_rows(data_dir, "benchmark")]
     plain = {key: " ".join(text.lower().split()) for key, text in stored_texts(data_dir).items()}

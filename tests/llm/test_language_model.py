@@ -30,7 +30,7 @@ def test_the_gradient_is_the_slope_of_the_log_probability():
     model, tokens = random_model(["the", "of", ""]), maxent.tokenize(pa.array([prose(1, 30), None]))
     observed, expected = np.zeros((2, *model.weights.shape), np.float32)
     model.add_counts(tokens, observed, expected)
-    assert observed.sum() == 2 * 32 == pytest.approx(expected.sum())
+    assert observed.sum() == 2 * 32 * len(maxent.CONTEXTS) == pytest.approx(expected.sum())
     direction = np.random.default_rng(1).normal(size=observed.shape).astype(np.float32) / 100
     above, below = (
         replace(model, weights=model.weights + sign * direction).log_shares(tokens).sum()

@@ -7,8 +7,8 @@ embedding at a few sampled steps, and an item that shares the key is a candidate
 
 A window starts at every word and is as long as the item it is held against. One walk serves all
 lengths, because a longer window only extends the embedding, and it ends as soon as no item's key
-begins like its own. Items are also embedded from their later words (Zhang and Zhang, 2017), so
-that edits near the start do not hide them.
+begins like its own. Items are also embedded from their later words (Zhang and Zhang, 2017). That
+keeps edits near the start from hiding them, and covers items that outlast a walk's 500 steps.
 """
 
 import warnings
@@ -28,7 +28,8 @@ _STRATA = (0, 2, 5, 8, 12, 16, 20, 24, 29, 35, 44, 60, 100, 200, 500)
 # An item is embedded from each word that leaves half of it, or this many bytes.
 _LONG_WINDOW = 128
 _MAX_WALKS = 64
-_TRIALS = 400
+# Recall is measured on so many edited copies. A longer item only has more chances to be found.
+_TRIALS, _TRIAL_CHARACTERS = 400, 1000
 
 
 def normalized(texts: pa.Array) -> Texts:
@@ -77,7 +78,8 @@ class Walk:
         steps = random.integers(_STRATA[:-1], _STRATA[1:])
         moves = random.integers(2, size=(steps[-1], 256), dtype=np.uint8)
         self._coins = np.split(moves, steps[:-1])
-        ends = items.offsets[items.owners(starts) + 1]
+        owners = items.owners(starts)
+        ends = items.offsets[owners + 1]
         keys, pointers, beginnings = np.zeros(len(starts), np.uint64), starts.copy(), []
         samples = np.zeros(len(starts), int)
         for coins in self._coins:
@@ -86,8 +88,10 @@ class Walk:
             samples += pointers < ends
             beginnings.append(arrays.KeySet(keys[pointers < ends]))
         self._beginnings, self._key_lengths = beginnings, set(samples.tolist())
-        self._keys, self._windows = arrays.KeySet(keys), np.argsort(keys)
-        self._buckets = arrays.run_offsets(keys[self._windows])
+        order = np.lexsort((owners, keys))
+        order = order[arrays.starts_run(keys[order], owners[order])]
+        self._keys, self._items = arrays.KeySet(keys), owners[order]
+        self._buckets = arrays.run_offsets(keys[order])
 
     @staticmethod
     def _sample(data: np.ndarray, pointers: np.ndarray, keys: np.ndarray, coins) -> np.ndarray:
@@ -97,7 +101,7 @@ class Walk:
         return (keys + data.take(pointers, mode="clip") + 1) * arrays.GOLDEN
 
     def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
-        """The starts in ``data`` and the numbers of the items' windows that share a key."""
+        """The starts in ``data`` and the numbers of the items with which they share a key."""
         keys, pointers = np.zeros(len(starts), np.uint64), starts.copy()
         for samples, (coins, beginnings) in enumerate(zip(self._coins, self._beginnings), 1):
             keys = self._sample(data, pointers, keys, coins)
@@ -110,8 +114,8 @@ class Walk:
             if samples in self._key_lengths:
                 found, buckets = self._keys.find(keys)
                 sizes = self._buckets[buckets + 1] - self._buckets[buckets]
-                windows = self._windows[arrays.ranges(self._buckets[buckets], sizes)]
-                yield np.repeat(starts[found], sizes), windows
+                items = self._items[arrays.ranges(self._buckets[buckets], sizes)]
+                yield np.repeat(starts[found], sizes), items
 
 
 @dataclass(frozen=True)
@@ -139,8 +143,6 @@ class ItemIndex:
         owners = texts.owners(starts)
         left = texts.offsets[owners + 1] - starts
         starts = starts[left >= np.minimum(self._sizes[owners] / 2, _LONG_WINDOW)]
-        self._owners = texts.owners(starts)
-        self._skipped = starts - texts.offsets[self._owners]
         self._walks: list[Walk] = []
         self.recall = self._add_walks(texts, starts, tolerance) if len(starts) else 1.0
 
@@ -159,30 +161,30 @@ class ItemIndex:
         return found.mean()
 
     def _edited(self, item: int, random: np.random.Generator) -> str:
-        characters = list(self._items[item])
-        for place in random.choice(len(characters), self._max_edits[item], replace=False):
+        characters = list(self._items[item][:_TRIAL_CHARACTERS])
+        edits = self._max_edits[item] * len(characters) // len(self._items[item])
+        for place in random.choice(len(characters), edits, replace=False):
             other = self._items[item][random.integers(len(characters))]
             characters[place] = ("", other, other + characters[place])[random.integers(3)]
         return "".join(characters)
 
     def _candidates(self, texts: Texts, walks: Sequence[Walk]) -> np.ndarray:
-        """Sorted columns of a text, an item, and where in the text's bytes the item would begin."""
+        """Sorted columns of a text, an item, and the byte of the text at which they collide."""
         starts, found = _word_starts(texts), [np.empty((3, 0), np.int64)]
         for walk in walks:
-            for places, windows in walk.collisions(texts.data, starts):
+            for places, items in walk.collisions(texts.data, starts):
                 owners = texts.owners(places)
-                begins = places - texts.offsets[owners] - self._skipped[windows]
-                found.append(np.array([owners, self._owners[windows], begins]))
+                found.append(np.array([owners, items, places - texts.offsets[owners]]))
         candidates = np.concatenate(found, axis=1)
         return candidates[:, np.lexsort(candidates[::-1])]
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The edit distance for each pair of a text and an item that it is verified to hold."""
         texts = normalized(texts)
-        owners, items, begins = self._candidates(texts, self._walks)
-        # A character has up to four bytes, so an edit can move the item's ends that far.
-        slack = 4 * self._max_edits[items]
-        starts, ends = np.maximum(begins - slack, 0), begins + self._sizes[items] + slack
+        owners, items, places = self._candidates(texts, self._walks)
+        # A character has up to four bytes, so each edit can lengthen a copy by that much.
+        reach = self._sizes[items] + 4 * self._max_edits[items]
+        starts, ends = np.maximum(places - reach, 0), places + reach
         opens = arrays.starts_run(owners, items)
         opens[1:] |= starts[1:] > ends[:-1]
         distances = {}
