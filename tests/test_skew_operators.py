@@ -76,7 +76,7 @@ def test_exact_median_of_odd_and_even_groups(rows):
     squares = rows.withColumn("value", F.pow("id", 2))
     groups = squares.groupBy("g").agg(F.collect_list("value")).collect()
     assert {len(values) % 2 for _, values in groups} == {0, 1}
-    expected = [(group, statistics.median(values)) for group, values in groups]
+    expected = [(group, len(values), statistics.median(values)) for group, values in groups]
     assert_same_rows(ordered.exact_median(squares, ["g"], "value", "id").collect(), expected)
 
 

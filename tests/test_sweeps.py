@@ -130,3 +130,10 @@ def test_rules_can_minimise(spark):
 def test_an_unbounded_distribution_has_no_value_at_a_share(spark):
     with pytest.raises(TypeError, match="no bounds"):
         queries.TRIAL_SPACE["patience"].at(F.lit(0.5))
+
+
+def test_finished_trials_can_be_left_out_of_the_rules(spark):
+    runs = frame(spark, "tracked_runs", (1, "", 7, "", "FINISHED"), (2, "", 7, "", "RUNNING"))
+    metrics = frame(spark, "run_metrics", (1, "loss", 5, None, 0.1), (2, "loss", 5, None, 0.2))
+    readings = stopping.trial_readings(runs, metrics, "loss", exclude_finished=True)
+    assert tuples(readings, "run_id", "reading") == [(2, 0.2)]

@@ -57,9 +57,15 @@ def lacks_any(columns: Sequence[str]) -> Column:
     return reduce(or_, (F.col(column).isNull() for column in columns))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame | None:
-    """The hot keys with their number of ``_rows``, marked for broadcast; None without any."""
-    counts = rows.where(~lacks_any(keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int, size: str | None = None
+) -> DataFrame | None:
+    """The hot keys with their number of ``_rows``, marked for broadcast; None without any.
+
+    With ``size``, each row stands for as many as that column says.
+    """
+    count = F.sum(size) if size else F.count("*")
+    counts = rows.where(~lacks_any(keys)).groupBy(*keys).agg(count.alias("_rows"))
     hottest = counts.where(F.col("_rows") > hot_rows).orderBy(F.desc("_rows")).limit(_MAX_HOT_KEYS)
     found = hottest.toArrow()
     if not found.num_rows:
@@ -73,16 +79,18 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     hot_rows: int = HOT_KEY_ROWS,
+    size: str | None = None,
 ) -> DataFrame:
     """Give each row the columns of the ``table`` row with its keys, or nulls without one.
 
     The rows of a hot key are dealt to pieces by a hash of ``spread_by``, and the table's row is
     copied to each piece. Rows with a null key match nothing and are dealt anywhere. Copies within
-    ``table`` do not multiply rows. ``rows`` is read twice, first to count its keys.
+    ``table`` do not multiply rows. ``rows`` is read twice, first to count its keys, unless the
+    table has their counts in the column ``size``.
     """
     scatter, zero = F.xxhash64(*spread_by), F.lit(0).cast("bigint")
     piece, all_pieces = zero, zero
-    if (hot := hot_keys(rows, keys, hot_rows)) is not None:
+    if (hot := hot_keys(table if size else rows, keys, hot_rows, size)) is not None:
         rows, table = rows.join(hot, list(keys), "left"), table.join(hot, list(keys), "left")
         pieces = F.coalesce(F.ceil(F.col("_rows") / hot_rows), F.lit(1))
         piece, all_pieces = F.pmod(scatter, pieces), F.explode(F.sequence(zero, pieces - 1))

@@ -91,7 +91,8 @@ def rank_by_value(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, key: str) -> DataFrame:
-    """Each group's ``median``; of an even number of values, the mean of the middle two."""
+    """Each ``group_size`` and ``median``; of an even number of values, the middle two's mean."""
     ranked = rank_by_value(rows.select(*group, value, key), group, [F.col(value), F.col(key)])
     in_the_middle = F.abs(2 * F.col("rank") + 1 - F.col("group_size")) <= 1
-    return ranked.where(in_the_middle).groupBy(*group).agg(F.avg(value).alias("median"))
+    middle = ranked.where(in_the_middle).groupBy(*group, "group_size")
+    return middle.agg(F.avg(value).alias("median"))

@@ -112,7 +112,7 @@ def median_stops(readings: DataFrame, evaluation: Evaluation = Evaluation()) ->
     """The first step at which a reading is worse than the median of the sweep's running means."""
     medians = exact_median(_running_means(readings, evaluation), _STEP_KEY, "mean", "run_id")
     due = readings.where(evaluation.is_due(F.col("step")))
-    compared = lookup(due, medians, _STEP_KEY, spread_by=["run_id"])
+    compared = lookup(due, materialize(medians), _STEP_KEY, ["run_id"], size="group_size")
     stop = F.struct(F.col("step").alias("stop_step"), "reading", F.col("median").alias("threshold"))
     weak = compared.where(evaluation.falls_short(F.col("reading"), F.col("median")))
     return weak.groupBy("run_id").agg(F.min(stop).alias("stop")).select("run_id", "stop.*")
