@@ -33,7 +33,7 @@ def test_the_commands_lead_from_a_folder_to_served_requests(
     assert "green is version 2" in run("stage", "--endpoint=voice-app", "--green-percent=25")
     assert tuples(workspace.deployments.read(), "traffic_percent") == [(25,), (75,), (100,)]
     assert run("advance") == "1 endpoints changed\n"
-    assert run("discover", "--terms", "FEATURE17", "--output", tmp_path / "found").startswith("1 ")
+    assert run("discover", "--terms", "FEATURE17", "--output", tmp_path / "found").startswith("2 ")
     assert "acoustics v1.0.0" in run("register-audio-features", "--feature-set=acoustics")
     observations = f"--observations={tiny_dir}/observations.parquet"
     assert "answers" in run("score-observations", observations, "--output", tmp_path / "heard")

@@ -31,12 +31,11 @@ from voxmood.functions.numbers import quotient
 from voxmood.functions.shards import Block, Fit, Score, ShardScoring, ShardTraining
 from voxmood.operators.sampling import count_classes
 from voxmood.operators.scaling import Scaler, fit_scalers
-from voxmood.session import concurrently, ship_package
+from voxmood.session import RELEASE_SHUFFLES, concurrently, default_settings, ship_package
 
-# The most parameter bytes that one pass broadcasts, and the most that it collects.
+# The most parameter bytes that one pass broadcasts. It collects at most twice as many.
 _BYTES_PER_PASS = 128 << 20
 _MERGE_FAN_IN = 16
-_TASKS_PER_CORE = 2
 _RESULT = "job bigint, part bigint, result binary"
 
 Jobs = dict[int, tuple[Fit, TrainingState]]
@@ -115,8 +114,7 @@ class Trainer:
     def __init__(self, rows: TrainingRows, fit_count: int = 1):
         self._rows, shards = rows, rows.sharding.shards
         self._context = rows.examples.sparkSession.sparkContext
-        tasks = _TASKS_PER_CORE * self._context.defaultParallelism
-        self._lanes = max(1, min(fit_count, tasks // shards))
+        self._lanes = max(1, min(fit_count, math.ceil(self._context.defaultParallelism / shards)))
 
         ship_package(rows.examples.sparkSession)
         lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
@@ -230,16 +228,18 @@ class Trainer:
         needed = self.blocks.where(F.col("lane") < len(jobs))
         in_order = needed.withColumn("epoch", epoch).sortWithinPartitions("epoch", "block")
         results, parts = in_order.mapInArrow(run_shard, _RESULT), shards
-        while parts > _MERGE_FAN_IN or (parts > 1 and parts * size > _BYTES_PER_PASS):
+        while parts > _MERGE_FAN_IN or (parts > 1 and parts * size > 2 * _BYTES_PER_PASS):
             parent = quotient(F.col("part"), _MERGE_FAN_IN).alias("parent")
             results = results.groupBy("job", parent).applyInArrow(_merge_results, _RESULT)
             parts = math.ceil(parts / _MERGE_FAN_IN)
         try:
-            collected = results.toArrow().sort_by([("job", "ascending"), ("part", "ascending")])
+            with default_settings(results.sparkSession, RELEASE_SHUFFLES):
+                numbers, parts, packed = results.select("job", "part", "result").toArrow().columns
         finally:
             shared.destroy()
-        for number, rows in groupby(collected.to_pylist(), key=lambda row: row["job"]):
-            yield number, [pickle.loads(row["result"]) for row in rows]
+        numbers = numbers.to_pylist()
+        for number, rows in groupby(np.lexsort((parts, numbers)), numbers.__getitem__):
+            yield number, [pickle.loads(packed[row].as_buffer()) for row in rows]
 
 
 def _result_row(job: int, part: int, result: Any) -> pa.RecordBatch:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from voxmood.session import default_settings
 from voxmood.sources import files
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import parquet_options, small_frame
@@ -48,15 +49,8 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings as it starts, so they need not stay changed.
-    with _starting:
-        unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _starting, default_settings(spark, _STATE_STORE_DEFAULTS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def append_stream(
