@@ -19,6 +19,7 @@ from voxmood.llm.tasks import documents
 from voxmood.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+_METADATA = [name for name in COLUMNS if name != "text"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated strings of 200 bytes, and drop the documents that this leaves blank."""
-    cut, text = remove_repeats(docs, keep=set(COLUMNS) - {"text"}), F.col("kept_text")
+    cut, text = remove_repeats(docs, keep=_METADATA), F.col("kept_text")
     untouched = F.size("spans") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length(text))
     left = cut.where(untouched | text.rlike(r"\S"))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from voxmood.llm import maxent, vocabulary
 from voxmood.llm.arrays import KeySet
 from voxmood.llm.maxent import MaxEnt
-from voxmood.llm.shuffles import lean_shuffles, store
+from voxmood.llm.shuffles import store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
 from voxmood.llm.texts import Texts
+from voxmood.session import RELEASE_SHUFFLES, default_settings
 
 UPDATES = 6
 WEIGHT_ROWS = 1 << 16
@@ -131,13 +132,13 @@ def _count_events(batch: DataFrame, tasks: int, model: MaxEnt) -> np.ndarray:
         parts = map_batches(by_group(parts.withColumn("part", parent), "part"), _add_parts, _PARTS)
         tasks = math.ceil(tasks / _FAN_IN)
     try:
-        with lean_shuffles(spark):
-            blocks = parts.toArrow().sort_by("part")["counts"].combine_chunks()
+        with default_settings(spark, RELEASE_SHUFFLES):
+            blocks = parts.select("part", "counts").toArrow().sort_by("part")["counts"]
     finally:
         shared.destroy()
     if not len(blocks):
         return np.zeros(shape, np.float32)
-    return Texts.of(blocks).data.view(np.float32).reshape(shape)
+    return Texts.of(blocks.combine_chunks()).data.view(np.float32).reshape(shape)
 
 
 def _add_parts(batches: Batches) -> Iterator[tuple]:

@@ -1,16 +1,15 @@
 """Shuffles that stay even when one key holds a large share of the rows, and tidy up after."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxmood.session import RELEASE_SHUFFLES, default_settings
 from voxmood.sources.scratch import materialize
 
 _LEAN_SETTINGS = {
-    # Free an action's shuffle files as it ends, not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **RELEASE_SHUFFLES,
     # Hash a join's side instead of sorting both, once all its partitions are seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Collect the lists of this many documents in a task before resorting to a sort.
@@ -18,22 +17,9 @@ _LEAN_SETTINGS = {
 }
 
 
-@contextmanager
-def lean_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Run actions with settings that spare disk and sorting, unless the session has its own."""
-    unset = [key for key in _LEAN_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _LEAN_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into shared storage, which cuts their lineage and frees its shuffles."""
-    with lean_shuffles(rows.sparkSession):
+    with default_settings(rows.sparkSession, _LEAN_SETTINGS):
         return materialize(rows)
 
 
