@@ -78,26 +78,35 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+class Bitmap:
+    """The leading bits of well-mixed 64-bit keys. It takes at most eight bytes per key."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 5
+        occupied = np.zeros(1 << bits, bool)
+        occupied[keys >> 64 - bits] = True
+        self._shift, self._packed = 64 - bits, np.packbits(occupied, bitorder="little")
+
+    def likely(self, keys: np.ndarray) -> np.ndarray:
+        """The positions in ``keys`` of all members, and of a few other keys."""
+        places = (keys >> self._shift).view(np.int64)
+        bits = self._packed.take(places >> 3) >> (places.astype(np.uint8) & 7)
+        return np.flatnonzero((bits & 1).view(bool))
+
+
 class KeySet:
     """Well-mixed 64-bit keys, behind a bitmap that turns most other keys away in one step."""
 
     def __init__(self, keys: np.ndarray):
         self.keys = np.unique(keys)
-        bits = min(len(self.keys).bit_length() + 5, 24)
-        self._shift = 64 - bits
-        self._occupied = np.zeros(1 << bits, bool)
-        self._occupied[self.keys >> self._shift] = True
+        self._bitmap = Bitmap(self.keys)
 
     def __len__(self) -> int:
         return len(self.keys)
 
-    def likely(self, keys: np.ndarray) -> np.ndarray:
-        """The positions in ``keys`` of all members, and of a few other keys."""
-        return np.flatnonzero(self._occupied.take((keys >> self._shift).view(np.int64)))
-
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions in ``keys`` of the members, and their ranks in this set."""
-        positions = self.likely(keys)
+        positions = self._bitmap.likely(keys)
         ranks = np.searchsorted(self.keys, keys[positions])
         found = self.keys.take(ranks, mode="clip") == keys[positions]
         return positions[found], ranks[found]

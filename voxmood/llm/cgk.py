@@ -86,7 +86,7 @@ class Walk:
             longer = self._sample(items.data, pointers, keys, coins)
             keys = np.where(pointers < ends, longer, keys)
             samples += pointers < ends
-            beginnings.append(arrays.KeySet(keys[pointers < ends]))
+            beginnings.append(arrays.Bitmap(keys[pointers < ends]))
         self._beginnings, self._key_lengths = beginnings, set(samples.tolist())
         order = np.lexsort((owners, keys))
         order = order[arrays.starts_run(keys[order], owners[order])]

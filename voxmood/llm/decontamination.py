@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from voxmood.llm.cgk import ItemIndex, Tolerance
 from voxmood.llm.tasks import Batches, chunks, documents, map_batches
 
-BLOCK_BYTES = 4 << 20
+# Each walk indexes a byte of benchmark in about fifteen, and half a dozen walks are usual.
+BLOCK_BYTES = 1 << 20
 
 
 def benchmark_matches(
