@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm import by_hand
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, reworded
 from tests.support import assert_matches_sql, frame
-from voxmood.llm import queries
+from voxmood.llm import near_duplicates, queries
 from voxmood.llm.components import connected_components
 from voxmood.llm.minhash import MinHash
 from voxmood.llm.near_duplicates import near_duplicate_groups
@@ -60,6 +60,13 @@ def test_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
 
 
+def test_pivots_alone_join_a_crowd_of_close_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_across_components", pytest.fail)
+    texts = {key: reworded(prose("base", 200), key) for key in range(500)}
+    groups = by_id(near_duplicate_groups(corpus(spark, texts), block_documents=64), "component_id")
+    assert groups == dict.fromkeys(texts, 0)
+
+
 def test_a_crowd_around_the_threshold_loses_no_link_in_tiny_tiles(spark):
     texts = {key: reworded(prose("base", 150), key, 2 + key % 9) for key in range(200)}
     texts |= {300: "a b c d e f g h i j", 301: "b c d e f g h i j k", 302: "c d e f g h i j k l"}

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from voxmood.llm.shuffles import join_summary, store
 
+_EDGES_PER_FILE = 2_000_000
+
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
@@ -44,6 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = store(edges.where("node > parent").distinct())
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    files = max(cores, edges.count() // _EDGES_PER_FILE)
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)).coalesce(files))
     return edges.withColumnRenamed("parent", "component")

@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -89,46 +90,57 @@ class MinHash:
         return sizes, digests, list(map(bytes, signatures))
 
     def verify_signatures(self, batches: Batches) -> Iterator[tuple]:
-        """Compare each tile's askers with its answerers of a higher ``rank``.
+        """Compare each tile's askers with its answerers of other components, each pair once.
 
-        Yields ``tile``, ``doc_id`` and ``partners`` for the documents of plausible pairs. A pair
-        that also agrees on a band before the tile's ``band`` is left to that band's tile.
+        Yields ``tile``, ``doc_id``, ``component`` and ``partners`` for the documents of plausible
+        pairs. A pair is left to the tile whose ``bands`` hold their first shared one.
         """
         least_agreement = self.least_agreement
         for batch in whole_groups(batches, "tile"):
-            tiles, answers, ids, ranks, sizes, bands = (
+            tiles, answers, on_both_sides, ids, components, sizes, bands = (
                 batch[name].to_numpy(zero_copy_only=False)
-                for name in ("tile", "answers", "doc_id", "rank", "n_shingles", "band")
+                for name in "tile answers on_both_sides doc_id component n_shingles bands".split()
             )
             signatures = Texts.of(batch["signature"]).data.reshape(len(batch), -1)
             found = []
             for left, right in _tile_pairs(tiles, answers):
                 smaller, larger = np.sort([sizes[left], sizes[right]], axis=0)
-                possible = (ranks[left] < ranks[right]) & (100 * smaller >= self.percent * larger)
+                possible = ~on_both_sides[right] | (components[left] < components[right])
+                possible &= 100 * smaller >= self.percent * larger
                 left, right = left[possible], right[possible]
                 equal = signatures[left] == signatures[right]
                 close = np.flatnonzero(equal.sum(axis=1, dtype=np.int32) >= least_agreement)
                 shared = equal[close].reshape(-1, self.bands, self.band_rows).all(axis=2)
-                close = close[shared.argmax(axis=1) >= bands[left[close]]]
+                close = close[bands[left[close]] >> shared.argmax(axis=1) % 64 & 1 == 1]
                 found.append((left[close], right[close]))
             left, right = map(np.concatenate, zip(*found))
             involved = np.union1d(left, right)
             offsets = np.append(np.searchsorted(left, involved), len(left))
-            yield tiles[involved], ids[involved], arrays.as_lists(ids[right], offsets)
+            named = batch.select(["tile", "doc_id", "component"]).take(involved)
+            yield *named.columns, arrays.as_lists(ids[right], offsets)
 
     def confirm(self, batches: Batches) -> Iterator[tuple]:
-        """The pairs of a ``doc_id`` and one of its ``partners`` whose full sets are similar."""
+        """Pairs of components in which a document and a partner have similar full sets.
+
+        Partners are tried a few at a time, and those whose component the task has joined by then
+        are passed over. So a crowd of near copies costs about one comparison and link each.
+        """
         for batch in whole_groups(batches, "tile"):
-            sets, links = {}, []
+            sets = {}
             for chunk in chunks([batch]):
                 shingles, offsets = self.shingle_sets(chunk["text"])
                 sets.update(zip(chunk["doc_id"].to_pylist(), np.split(shingles, offsets[1:-1])))
-            for doc_id, partners in zip(batch["doc_id"].to_pylist(), batch["partners"]):
-                if partners := partners.as_py():
-                    similar = self._similar(sets[doc_id], [sets[other] for other in partners])
-                    links += [(doc_id, partners[place]) for place in np.flatnonzero(similar)]
-            if links:
-                yield tuple(zip(*links))
+            ids = batch["doc_id"].to_pylist()
+            forest = _Forest(dict(zip(ids, batch["component"].to_pylist())))
+            for doc_id, partners in zip(ids, batch["partners"]):
+                waiting, count = partners.as_py(), 2
+                while waiting := forest.apart_from(doc_id, waiting):
+                    tried, waiting, count = waiting[:count], waiting[count:], 4 * count
+                    similar = self._similar(sets[doc_id], [sets[other] for other in tried])
+                    for other in compress(tried, similar):
+                        forest.join(doc_id, other)
+            if forest.links:
+                yield tuple(zip(*forest.links))
 
     def _similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         sizes, joined = np.array(list(map(len, others))), np.concatenate(others)
@@ -137,6 +149,29 @@ class MinHash:
         return 100 * shared >= self.percent * (len(own) + sizes - shared)
 
 
+class _Forest:
+    """Documents under their components, and the ``links`` by which a task has joined those."""
+
+    def __init__(self, parents: dict[int, int]):
+        self._parents, self.links = parents, []
+
+    def _root(self, node: int) -> int:
+        parents = self._parents
+        while (parent := parents.get(node, node)) != node:
+            parents[node], node = parents.get(parent, parent), parent
+        return node
+
+    def apart_from(self, node: int, others: list[int]) -> list[int]:
+        root = self._root(node)
+        return [other for other in others if self._root(other) != root]
+
+    def join(self, one: int, other: int) -> None:
+        low, high = sorted((self._root(one), self._root(other)))
+        if low != high:
+            self._parents[high] = low
+            self.links.append((high, low))
+
+
 def _tile_pairs(tiles: np.ndarray, answers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of each tile's askers against those of its answerers, which come after them."""
     offsets = arrays.run_offsets(tiles)

@@ -13,7 +13,7 @@ Every comparison checks the signatures first and then the full sets of the pairs
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.llm.components import connected_components
@@ -24,8 +24,8 @@ from voxmood.llm.tasks import by_group, documents, map_batches, map_texts
 # One side of a tile holds about this many documents, or fewer with this many shingles.
 BLOCK_DOCUMENTS, _BLOCK_SHINGLES = 1024, 1 << 20
 # With no more open pairs per bucket member than this, another turn of pivots does not pay.
-_FEW_PAIRS = 16
-_HIGHEST_RANK = 2**63 - 1
+_FEW_PAIRS = 1024
+_MEMBER = ("bucket", "band", "doc_id", "n_shingles")
 
 
 def near_duplicate_groups(
@@ -56,11 +56,11 @@ def near_duplicate_groups(
 
 
 def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """``bucket``, ``band`` and ``doc_id``, for the buckets that hold more than one document."""
+    """A ``_MEMBER`` row for each document of each bucket that holds more than one."""
     width = minhash.band_rows
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    members = banded.select(bucket.alias("bucket"), "band", "doc_id")
+    members = banded.withColumn("bucket", bucket).select(*_MEMBER)
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     return store(join_summary(members, shared, "bucket", "left_semi"))
 
@@ -72,7 +72,7 @@ def _link(members: DataFrame, suspects: DataFrame, minhash: MinHash, block: int)
     for turn in count():
         members = store(_open_members(members, components, turn))
         rows, pairs = members.agg(
-            F.count("*"), F.sum(F.when(~F.col("in_largest"), F.col("bucket_size")))
+            F.count("*"), F.sum(F.when(_is_outside(), F.col("bucket_size")))
         ).first()
         if not rows:
             break
@@ -87,9 +87,8 @@ def _link(members: DataFrame, suspects: DataFrame, minhash: MinHash, block: int)
 
 def _open_members(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
     """The members of buckets that span several components, with a pivot from the largest."""
-    placed = members.select("bucket", "band", "doc_id").join(
-        components.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-    )
+    known = components.withColumnRenamed("node", "doc_id")
+    placed = members.select(*_MEMBER).join(known, "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), "doc_id")
     parts = placed.groupBy("bucket", "component").agg(
@@ -103,36 +102,53 @@ def _open_members(members: DataFrame, components: DataFrame, turn: int) -> DataF
         *placed.columns,
         "bucket_size",
         F.col("largest.pivot.doc_id").alias("pivot"),
-        (F.col("component") == F.col("largest.component")).alias("in_largest"),
+        F.col("largest.component").alias("largest"),
     )
 
 
+def _is_outside() -> Column:
+    """Whether a member lies outside the ``largest`` component of its bucket."""
+    return F.col("component") != F.col("largest")
+
+
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Meetings of each outside document with the pivot that it shares most buckets with."""
-    outside = members.where(~F.col("in_largest"))
-    chosen = outside.groupBy("doc_id").agg(F.mode("pivot", deterministic=True).alias("meeting"))
-    pivots = chosen.select(F.col("meeting").alias("doc_id"), "meeting").distinct()
-    both = chosen.selectExpr("*", "true AS answers").union(pivots.selectExpr("*", "false"))
-    return both.withColumns({"rank": F.col("answers").cast("bigint"), "band": F.lit(0)})
+    outside = members.where(_is_outside())
+    chosen = outside.groupBy("doc_id", "component", "n_shingles").agg(
+        F.mode(F.struct("pivot", "largest"), deterministic=True).alias("choice")
+    )
+    # A pivot is alone on its side, so its size need not count towards a block.
+    sides = F.expr("""array(
+        struct(doc_id, component, n_shingles, true AS answers),
+        struct(choice.pivot AS doc_id, choice.largest AS component, 0 n_shingles, false AS answers)
+    )""")
+    both = chosen.select(F.col("choice.pivot").alias("meeting"), F.inline(sides)).distinct()
+    return both.withColumns({"on_both_sides": F.lit(False), "bands": F.lit(-1)})
 
 
 def _across_components(members: DataFrame) -> DataFrame:
-    """Meetings of the members outside a bucket's largest component with all of its members."""
-    rank = F.when(F.col("in_largest"), _HIGHEST_RANK).otherwise(F.col("component"))
-    sides = F.when(F.col("in_largest"), F.lit([True])).otherwise(F.lit([False, True]))
-    meeting, answers = F.col("bucket").alias("meeting"), F.explode(sides).alias("answers")
-    return members.select("doc_id", meeting, answers, rank.alias("rank"), "band")
+    """Meetings of the members outside a bucket's largest component with all of its members.
+
+    A crowd fills a bucket in every band, mostly with the same pivot. Such buckets meet as one, and
+    ``bands`` has a bit for each that a document came from.
+    """
+    meeting, outside = F.col("pivot").alias("meeting"), _is_outside().alias("on_both_sides")
+    everyone = members.groupBy(meeting, "doc_id", "component", "n_shingles", outside).agg(
+        F.bit_or(F.expr("shiftleft(1L, band % 64)")).alias("bands")
+    )
+    sides = F.when(F.col("on_both_sides"), F.lit([False, True])).otherwise(F.lit([True]))
+    return everyone.withColumn("answers", F.explode(sides))
 
 
 def _confirmed_links(
     meetings: DataFrame, suspects: DataFrame, minhash: MinHash, block: int
 ) -> DataFrame:
-    """The links between the two sides of each meeting. A text travels once per tile, not pair."""
-    signed = meetings.join(suspects.select("doc_id", "n_shingles", "signature"), "doc_id")
+    """Links between the components on the two sides of each meeting. Texts travel per tile."""
     load = F.greatest(F.lit(1 / block), F.col("n_shingles") / _BLOCK_SHINGLES)
-    tiles = by_group(tiled(signed, "meeting", "answers", "doc_id", load), "tile", "answers")
-    plausible = map_batches(
-        tiles, minhash.verify_signatures, "tile bigint, doc_id bigint, partners array<bigint>"
-    )
+    seats = tiled(meetings, "meeting", "answers", "doc_id", load).drop("n_shingles")
+    signed = seats.join(suspects.select("doc_id", "n_shingles", "signature"), "doc_id")
+    tiles = by_group(signed, "tile", "answers")
+    columns = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
+    plausible = map_batches(tiles, minhash.verify_signatures, columns)
     with_texts = by_group(plausible.join(suspects.select("doc_id", "text"), "doc_id"), "tile")
-    return map_batches(with_texts, minhash.confirm, "doc_id bigint, partner bigint")
+    return map_batches(with_texts, minhash.confirm, "component bigint, other bigint")
