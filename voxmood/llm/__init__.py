@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They read ``doc_id`` and ``text`` from a DataFrame of documents, and agree on awkward input:
+They read an integer ``doc_id`` and a ``text`` from each row, and agree on awkward input:
 
 - A row without an id is left out. Rows that share an id are one document, with the greatest text.
 - A null text is an empty one. Texts are read whole, however long they are.

@@ -143,12 +143,17 @@ def _across_components(members: DataFrame) -> DataFrame:
 def _confirmed_links(
     meetings: DataFrame, suspects: DataFrame, minhash: MinHash, block: int
 ) -> DataFrame:
-    """Links between the components on the two sides of each meeting. Texts travel per tile."""
+    """Links between the components on the two sides of each meeting. Texts travel per tile.
+
+    Which links a task reports depends on the order of its rows, so they are sorted fully. A task
+    that is run again after a lost executor then fits the output that others have already read.
+    """
     load = F.greatest(F.lit(1 / block), F.col("n_shingles") / _BLOCK_SHINGLES)
     seats = tiled(meetings, "meeting", "answers", "doc_id", load).drop("n_shingles")
     signed = seats.join(suspects.select("doc_id", "n_shingles", "signature"), "doc_id")
-    tiles = by_group(signed, "tile", "answers")
+    tiles = by_group(signed, "tile", "answers", "doc_id")
     columns = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
     plausible = map_batches(tiles, minhash.verify_signatures, columns)
-    with_texts = by_group(plausible.join(suspects.select("doc_id", "text"), "doc_id"), "tile")
-    return map_batches(with_texts, minhash.confirm, "component bigint, other bigint")
+    with_texts = plausible.join(suspects.select("doc_id", "text"), "doc_id")
+    in_order = by_group(with_texts, "tile", "doc_id", "partners")
+    return map_batches(in_order, minhash.confirm, "component bigint, other bigint")
