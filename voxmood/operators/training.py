@@ -36,6 +36,7 @@ from voxmood.session import RELEASE_SHUFFLES, concurrently, default_settings, sh
 # The most parameter bytes that one pass broadcasts. It collects at most twice as many.
 _BYTES_PER_PASS = 128 << 20
 _MERGE_FAN_IN = 16
+_COPIED_ROWS_PER_CORE = 500_000
 _RESULT = "job bigint, part bigint, result binary"
 
 Jobs = dict[int, tuple[Fit, TrainingState]]
@@ -114,7 +115,9 @@ class Trainer:
     def __init__(self, rows: TrainingRows, fit_count: int = 1):
         self._rows, shards = rows, rows.sharding.shards
         self._context = rows.examples.sparkSession.sparkContext
-        self._lanes = max(1, min(fit_count, math.ceil(self._context.defaultParallelism / shards)))
+        cores = self._context.defaultParallelism
+        affordable = cores * _COPIED_ROWS_PER_CORE // rows.count
+        self._lanes = max(1, min(fit_count, math.ceil(cores / shards), affordable))
 
         ship_package(rows.examples.sparkSession)
         lane = F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1)))
@@ -211,8 +214,10 @@ class Trainer:
         def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
             for (lane, shard), own in groupby(rows, itemgetter("lane", "shard")):
-                own_jobs = shared.value[lane::lanes]
-                workers = [(number, job[0].scaler, work(*job)) for number, *job in own_jobs]
+                workers = [
+                    (number, fit.scaler, work(fit, state, layout))
+                    for number, fit, state, layout in shared.value[lane::lanes]
+                ]
                 for row in own:
                     block = pickle.loads(row["packed"])
                     scaled = {
@@ -225,8 +230,8 @@ class Trainer:
                     yield _result_row(number, shard, worker.result())
 
         epoch = F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
-        needed = self.blocks.where(F.col("lane") < len(jobs))
-        in_order = needed.withColumn("epoch", epoch).sortWithinPartitions("epoch", "block")
+        needed = self.blocks.where(F.col("lane") < len(jobs)).withColumn("epoch", epoch)
+        in_order = needed.sortWithinPartitions("lane", "shard", "epoch", "block")
         results, parts = in_order.mapInArrow(run_shard, _RESULT), shards
         while parts > _MERGE_FAN_IN or (parts > 1 and parts * size > 2 * _BYTES_PER_PASS):
             parent = quotient(F.col("part"), _MERGE_FAN_IN).alias("parent")
