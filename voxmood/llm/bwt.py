@@ -111,11 +111,11 @@ class Shards(NamedTuple):
             shared = agreed + _STRIDE - _BYTE_VALUES.searchsorted(difference, "right")
             common[slots.take(parted)] = np.minimum(shared, self.lengths.take(rows.take(parted)))
 
-            tied = ~_alone(starts_block) & (agreed + _STRIDE < depth)
-            placed = np.flatnonzero(~tied)
+            is_placed = _alone(starts_block) if agreed + _STRIDE < depth else np.ones_like(known)
+            placed, tied = np.flatnonzero(is_placed), np.flatnonzero(~is_placed)
             interleave[slots.take(placed)] = placed_rows = rows.take(placed)
             piles[placed_rows] = 0
-            slots, known = slots.compress(tied), starts_block.compress(tied)
+            slots, known = slots.take(tied), starts_block.take(tied)
             if not len(slots):
                 break
 

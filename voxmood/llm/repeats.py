@@ -131,12 +131,16 @@ def _cut_spans(batches: Batches, keep: Sequence[str]) -> Iterator[list]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
         spans = _maximal_spans(texts, chunk["spans"])
-        kept_bytes, kept_texts = [], []
-        for number, removed in enumerate(spans.to_pylist()):
+        is_cut, kept_bytes, kept_texts = chunk["spans"].is_valid(), [], []
+        for number, removed in zip(np.flatnonzero(is_cut), spans.filter(is_cut).to_pylist()):
             text = texts[number]
             cuts = [0, *(edge for span in removed for edge in span.values()), len(text)]
             pieces = [text[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
             kept_bytes.append(b"".join(pieces))
             kept_texts.append("".join(piece.decode(errors="ignore") for piece in pieces))
-        kept_texts = pc.if_else(chunk["text"].is_valid(), kept_texts, None)
-        yield [*chunk.select(keep).columns, np.diff(texts.offsets), spans, kept_bytes, kept_texts]
+        wholes = chunk["text"].cast(pa.binary()).fill_null(b""), chunk["text"]
+        kept = (
+            pc.replace_with_mask(whole, is_cut, pa.array(rests, whole.type))
+            for whole, rests in zip(wholes, (kept_bytes, kept_texts))
+        )
+        yield [*chunk.select(keep).columns, np.diff(texts.offsets), spans, *kept]

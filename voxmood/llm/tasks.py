@@ -20,6 +20,7 @@ CHUNK_BYTES = 1 << 19
 
 # Results go back in batches of this size, because every batch has a fixed cost in the JVM.
 _RESULT_BYTES = 1 << 21
+_REUSED_BYTES = 30 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,6 +60,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # Once a block this large has been freed, the C library keeps smaller ones for reuse
+        # instead of having the system clear them anew for every temporary array.
+        np.empty(_REUSED_BYTES, np.uint8)
         pending, size = [], 0
         for columns in task(batches):
             pending.append(pa.record_batch(list(columns), schema=arrow_schema))
