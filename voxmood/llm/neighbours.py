@@ -183,8 +183,11 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, dimensions: int, count:
 
 
 def _merged(found: DataFrame, count: int, *keys: str) -> DataFrame:
-    everything = F.array_distinct(F.flatten(F.collect_list("found")))
-    return found.groupBy(*keys).agg(F.slice(F.sort_array(everything), 1, count).alias("found"))
+    """The best ``count`` of each key's lists. Sorted, what several tables found lies together."""
+    entries = F.sort_array(F.flatten(F.collect_list("found")))
+    ordered = found.groupBy(*keys).agg(entries.alias("all"))
+    firsts = F.filter("all", lambda entry, place: ~entry.eqNullSafe(F.get("all", place - 1)))
+    return ordered.select(*keys, F.slice(firsts, 1, count).alias("found"))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
