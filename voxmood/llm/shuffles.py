@@ -14,6 +14,8 @@ _LEAN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Collect the lists of this many documents in a task before resorting to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Both the JVM and Python hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

@@ -1,6 +1,8 @@
 """Handing documents and groups of rows to NumPy code, in pieces that fit a processor's cache."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +22,7 @@ CHUNK_BYTES = 1 << 19
 
 # Results go back in batches of this size, because every batch has a fixed cost in the JVM.
 _RESULT_BYTES = 1 << 21
-_REUSED_BYTES = 30 << 20
+_REUSED_BYTES = 12 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -50,6 +52,20 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.join(F.broadcast(chosen), key, "left_semi")
 
 
+@contextmanager
+def _reusing_memory() -> Iterator[None]:
+    """Let a task reuse its temporary arrays, and have its long-lived worker give them back after.
+
+    Once a large block has been freed, the GNU C library keeps smaller ones instead of having the
+    system clear them anew each time. Other C libraries lack the call that returns them.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+    yield
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
@@ -60,15 +76,13 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        # Once a block this large has been freed, the C library keeps smaller ones for reuse
-        # instead of having the system clear them anew for every temporary array.
-        np.empty(_REUSED_BYTES, np.uint8)
         pending, size = [], 0
-        for columns in task(batches):
-            pending.append(pa.record_batch(list(columns), schema=arrow_schema))
-            if (size := size + pending[-1].nbytes) >= _RESULT_BYTES:
-                yield pa.concat_batches(pending)
-                pending, size = [], 0
+        with _reusing_memory():
+            for columns in task(batches):
+                pending.append(pa.record_batch(list(columns), schema=arrow_schema))
+                if (size := size + pending[-1].nbytes) >= _RESULT_BYTES:
+                    yield pa.concat_batches(pending)
+                    pending, size = [], 0
         if pending:
             yield pa.concat_batches(pending)
 
