@@ -8,17 +8,18 @@ import pytest
 from tests.llm import by_hand
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored_texts
 from voxmood.llm import language_model, maxent, queries
-from voxmood.llm.arrays import KeySet
 from voxmood.llm.language_model import fit_language_model
+from voxmood.llm.word_tree import WIDTH, WordTree
 
 BASE = "n_tokens", "n_known", "base_score"
 
 
-def random_model(words):
+def random_model(words, leaves=WIDTH * WIDTH):
     random = np.random.default_rng(0)
-    frequent = KeySet(maxent.as_tokens(pa.array(words)).hashes())
-    weights = random.normal(size=(64, maxent.WIDTH)).astype(np.float32)
-    return maxent.MaxEnt(frequent, random.uniform(1, 9, maxent.LEAVES), weights)
+    words = [*words, *(f"word{n}" for n in range(leaves - 1 - len(words)))]
+    hashes = maxent.as_tokens(pa.array(words, pa.string())).hashes()
+    weights = random.normal(size=(64, WIDTH)).astype(np.float32)
+    return maxent.MaxEnt(WordTree.of(hashes, random.integers(1, 9, len(words))), weights)
 
 
 def assert_base_scores(result, training, texts):
@@ -33,7 +34,7 @@ def test_the_gradient_is_the_slope_of_the_log_probability():
     assert observed.sum() == 2 * 32 * len(maxent.CONTEXTS) == pytest.approx(expected.sum())
     direction = np.random.default_rng(1).normal(size=observed.shape).astype(np.float32) / 100
     above, below = (
-        replace(model, weights=model.weights + sign * direction).log_shares(tokens).sum()
+        replace(model, weights=model.weights + sign * direction).log_probabilities(tokens).sum()
         for sign in (1, -1)
     )
     slope = ((observed - expected) * direction).sum()
@@ -42,8 +43,8 @@ def test_the_gradient_is_the_slope_of_the_log_probability():
 
 def test_a_text_scores_the_same_whatever_comes_before_it():
     model, texts = random_model(["the"]), [prose(1, 3000), "", "the", prose(2)]
-    alone = [model.log_shares(maxent.tokenize(pa.array([text])))[0] for text in texts]
-    assert model.log_shares(maxent.tokenize(pa.array(texts))) == pytest.approx(alone)
+    alone = [model.log_probabilities(maxent.tokenize(pa.array([text])))[0] for text in texts]
+    assert model.log_probabilities(maxent.tokenize(pa.array(texts))) == pytest.approx(alone)
 
 
 def test_the_query_has_exact_base_scores_and_beats_them_on_held_out_text(spark, data_dir):
@@ -68,6 +69,29 @@ def test_word_order_is_learned_and_probabilities_stay_below_one(spark, monkeypat
     assert seen > max(others) + 0.5 and 0.1 < sum(10**score for score in (seen, *others)) < 1
 
 
+@pytest.mark.parametrize("leaves", [1, 2, 33, 1025, 40_000])
+def test_the_probabilities_of_all_next_words_add_up_to_one(leaves):
+    model, words = random_model([], leaves), [f"word{n}" for n in range(leaves)]
+    logs = model.log_probabilities(maxent.as_tokens(pa.array(words)))
+    assert len(set(model.tree.leaves)) == leaves and (10**logs).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_rare_words_that_begin_alike_are_told_apart_as_contexts_and_as_outcomes(spark):
+    common = " ".join(f"word{n}" for n in range(1500))
+    seen = ["theatre thespian", "theorem thesis", "thermal of theory", "theology of theism"]
+    swapped = ["theatre thesis", "theorem thespian", "thermal of theism", "theology of theory"]
+    training = corpus(spark, dict(enumerate([common] * 50 + seen * 40)))
+    model = fit_language_model(training, updates=3)
+    scores = by_id(model.score(corpus(spark, dict(enumerate(seen + swapped)))), "score")
+    assert all(scores[key] > scores[key + len(seen)] + 0.3 for key in range(len(seen)))
+
+
+def test_the_weight_table_grows_with_the_vocabulary(spark):
+    texts = (" ".join(f"word{n}" for n in range(count)) for count in (10, 50_000))
+    small, large = (fit_language_model(corpus(spark, {0: text}), updates=1) for text in texts)
+    assert large.maxent.weights.size > small.maxent.weights.size + large.terms
+
+
 def test_odd_documents_with_few_broadcast_words(odd_docs):
     model = fit_language_model(odd_docs.where("doc_id < 10"), updates=1, weight_rows=256)
     result = model.score(odd_docs, frequent_terms=20)

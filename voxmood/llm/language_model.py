@@ -1,30 +1,31 @@
 """Training the maximum-entropy language model on a whole corpus, and scoring documents with it.
 
-Words are counted exactly into a table that stays distributed. The documents are then hashed into a
-few large batches, so that every token is learned from once. For each batch the weights are
-broadcast, tasks compute their part of the gradient, and the parts are summed in a tree.
+Words are counted exactly, and each gets a leaf in a tree of classes. The documents are then hashed
+into a few large batches, so that every token is learned from once. For each batch the weights are
+broadcast, tasks compute their part of the gradient, and the parts are summed in a tree. Every task
+holds the classes and the weights, so its memory grows with the vocabulary.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmood.llm import maxent, vocabulary
-from voxmood.llm.arrays import KeySet
 from voxmood.llm.maxent import MaxEnt
 from voxmood.llm.shuffles import store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
 from voxmood.llm.texts import Texts
+from voxmood.llm.word_tree import WIDTH, WordTree
 from voxmood.session import RELEASE_SHUFFLES, default_settings
 
 UPDATES = 6
-WEIGHT_ROWS = 1 << 16
+BASE_WEIGHT_ROWS = 1 << 18
 
 # A task's gradient is as large as the model, so a task should read at least as much text.
 _TOKENS_PER_TASK = 3_500_000
@@ -59,10 +60,10 @@ class LanguageModel:
         def measure(texts: pa.Array) -> tuple:
             (model, frequent), tokens = shared.value, maxent.tokenize(texts)
             pieces = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-            shares = [model.log_shares(maxent.tokenize(piece["text"])) for piece in pieces]
-            return np.diff(tokens.offsets), np.concatenate(shares), *frequent.split(tokens)
+            scores = [model.log_probabilities(maxent.tokenize(piece["text"])) for piece in pieces]
+            return np.diff(tokens.offsets), np.concatenate(scores), *frequent.split(tokens)
 
-        columns = f"n_tokens bigint, shares double, {vocabulary.SPLIT_COLUMNS}"
+        columns = f"n_tokens bigint, score double, {vocabulary.SPLIT_COLUMNS}"
         split = map_texts(documents(docs), measure, columns, chunk_bytes=vocabulary.CHUNK_BYTES)
         summed = vocabulary.with_rare_terms(store(split), self.counts.select("term", value))
         unigram_shares = -math.log10(self.tokens + self.terms + 1) * F.col("n_tokens")
@@ -71,14 +72,17 @@ class LanguageModel:
             "n_tokens",
             F.col("matched").alias("n_known"),
             (F.col("total") + unigram_shares).alias("base_score"),
-            (F.col("total") + F.col("shares")).alias("score"),
+            "score",
         )
 
 
 def fit_language_model(
-    docs: DataFrame, updates: int = UPDATES, weight_rows: int = WEIGHT_ROWS
+    docs: DataFrame, updates: int = UPDATES, weight_rows: int | None = None
 ) -> LanguageModel:
-    """Learn from every token of ``docs``. Without documents, all leaves are equally likely.
+    """Learn from every token of ``docs``. Without documents, every word is the unseen one.
+
+    Unless ``weight_rows`` is given, the weight table has ``BASE_WEIGHT_ROWS`` and a further row for
+    each class and feature, so it grows with the vocabulary.
 
     An update divides each weight's gradient by its curvature so far, as online Newton methods do.
     The features of a choice move together, so the batch's own curvature counts once for each.
@@ -86,45 +90,54 @@ def fit_language_model(
     docs = documents(docs)
     counts = vocabulary.count_terms(docs, maxent.tokenize)
     tokens, terms = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    model = _unigram(counts, weight_rows)
-    precision = np.full_like(model.weights, _PRIOR)
+    tree = _word_tree(counts)
+    if weight_rows is None:
+        weight_rows = BASE_WEIGHT_ROWS + len(maxent.CONTEXTS) * len(tree.parents)
+    weights = np.zeros((weight_rows, WIDTH), np.float32)
+    weight_blocks = np.array_split(weights.ravel(), _BLOCKS)
+    precisions = [np.full_like(block, _PRIOR) for block in weight_blocks]
     tasks = max(2, math.ceil(tokens / updates / _TOKENS_PER_TASK))
-    for update in range(updates):
-        batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
-        observed, expected = _count_events(batch.select("text").coalesce(tasks), tasks, model)
-        curvature = (observed + expected) / 2
-        step = (observed - expected) / (precision + len(maxent.CONTEXTS) * curvature)
-        model, precision = replace(model, weights=model.weights + step), precision + curvature / 2
-    return LanguageModel(model, counts, tokens, terms)
+    shared_tree = docs.sparkSession.sparkContext.broadcast(tree)
+    try:
+        for update in range(updates):
+            batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
+            texts = batch.select("text").coalesce(tasks)
+            for block, observed, expected in _count_events(texts, tasks, shared_tree, weights):
+                curvature = (observed + expected) / 2
+                damping = precisions[block] + len(maxent.CONTEXTS) * curvature
+                weight_blocks[block] += (observed - expected) / damping
+                precisions[block] += curvature / 2
+    finally:
+        shared_tree.destroy()
+    return LanguageModel(MaxEnt(tree, weights), counts, tokens, terms)
 
 
-def _unigram(counts: DataFrame, weight_rows: int) -> MaxEnt:
-    words = vocabulary.most_frequent(counts, maxent.OWN_LEAVES).toArrow()["term"]
-    frequent = KeySet(maxent.as_tokens(words.combine_chunks()).hashes())
+def _word_tree(counts: DataFrame) -> WordTree:
+    """The tree over all terms. Spark sorts them, and only their hashes and counts are collected."""
 
-    def weigh(batches: Batches) -> Iterator[tuple]:
+    def hashed(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            leaves = maxent.leaves_of(maxent.as_tokens(batch["term"]), frequent)
-            yield leaves, batch["n"].to_numpy() + 1
+            yield maxent.as_tokens(batch["term"]).hashes().view(np.int64), batch["n"]
 
-    weighed = map_batches(counts, weigh, "leaf int, mass bigint")
-    masses = (np.arange(maxent.LEAVES) >= len(frequent)).astype(float)
-    for leaf, mass in weighed.groupBy("leaf").sum("mass").collect():
-        masses[leaf] += mass
-    return MaxEnt(frequent, masses, np.zeros((weight_rows, maxent.WIDTH), np.float32))
+    with default_settings(counts.sparkSession, RELEASE_SHUFFLES):
+        words = map_batches(counts.orderBy("term"), hashed, "word bigint, n bigint").toArrow()
+    return WordTree.of(words["word"].to_numpy().view(np.uint64), words["n"].to_numpy())
 
 
-def _count_events(batch: DataFrame, tasks: int, model: MaxEnt) -> np.ndarray:
-    """The observed and the expected counts of a batch of at most ``tasks`` partitions."""
-    spark, shape = batch.sparkSession, (2, *model.weights.shape)
-    shared = spark.sparkContext.broadcast(model)
+def _count_events(
+    batch: DataFrame, tasks: int, tree: Broadcast, weights: np.ndarray
+) -> Iterator[tuple]:
+    """Each block's number, observed and expected counts, over at most ``tasks`` partitions."""
+    spark, shape = batch.sparkSession, (2, *weights.shape)
+    shared = spark.sparkContext.broadcast(weights)
 
     def count(batches: Batches) -> Iterator[tuple]:
-        counts = np.zeros(shape, np.float32)
+        model, counts = MaxEnt(tree.value, shared.value), np.zeros(shape, np.float32)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            shared.value.add_counts(maxent.tokenize(chunk["text"]), *counts)
-        parts = TaskContext.get().partitionId() * _BLOCKS + np.arange(_BLOCKS)
-        yield parts, [block.tobytes() for block in np.array_split(counts.ravel(), _BLOCKS)]
+            model.add_counts(maxent.tokenize(chunk["text"]), *counts)
+        blocks = np.array_split(counts.reshape(2, -1), _BLOCKS, axis=1)
+        for part, block in enumerate(blocks, TaskContext.get().partitionId() * _BLOCKS):
+            yield [part], [block.tobytes()]
 
     parts = map_batches(batch, count, _PARTS)
     while tasks > 1:
@@ -133,12 +146,11 @@ def _count_events(batch: DataFrame, tasks: int, model: MaxEnt) -> np.ndarray:
         tasks = math.ceil(tasks / _FAN_IN)
     try:
         with default_settings(spark, RELEASE_SHUFFLES):
-            blocks = parts.select("part", "counts").toArrow().sort_by("part")["counts"]
+            blocks = parts.select("part", "counts").toArrow()
     finally:
         shared.destroy()
-    if not len(blocks):
-        return np.zeros(shape, np.float32)
-    return Texts.of(blocks.combine_chunks()).data.view(np.float32).reshape(shape)
+    for part, counts in zip(blocks["part"].to_pylist(), blocks["counts"]):
+        yield part, *np.frombuffer(counts.as_buffer(), np.float32).reshape(2, -1)
 
 
 def _add_parts(batches: Batches) -> Iterator[tuple]:

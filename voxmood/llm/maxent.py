@@ -1,16 +1,15 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-    P(word | history) = P(class | history) * P(leaf | class, history) * P(word | leaf)
+    P(word | history) = P(class | history) * P(subclass | class, history) * ...
+                        * P(word | innermost class, history)
 
-The first two factors are softmaxes of 32 outcomes each (Goodman, 2001), whose weights are looked up
-by hashes of n-gram and skip contexts (Mikolov et al., 2011). Frequent words have a leaf of their
-own. The others share leaves by their first letters, in proportion to their count plus one, and each
-shared leaf keeps a count of one for a word never seen. With all weights zero this is a unigram.
+Each factor is a softmax of 32 outcomes (Goodman, 2001), whose weights are looked up by hashes of
+n-gram and skip contexts of whole words (Mikolov et al., 2011). Every training word is an outcome of
+its own, and one more stands for a word never seen. With all weights zero this is an add-one unigram.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,12 @@ import pyarrow.compute as pc
 
 from voxmood.llm import arrays
 from voxmood.llm.texts import Texts, Tokens
+from voxmood.llm.word_tree import WIDTH, WordTree
 
-WIDTH = 32
-LEAVES = WIDTH * WIDTH
-OWN_LEAVES = LEAVES // 2
 # How far back each feature's words lie: a bigram, a trigram and a skip bigram.
 CONTEXTS = ((1,), (1, 2), (2,))
 
-_SPELLING_BYTES = 3
-_TOKENS_AT_ONCE = 1024
+_CHOICES_AT_ONCE = 2048
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -43,79 +39,70 @@ def as_tokens(terms: pa.Array) -> Tokens:
     return Tokens(texts.data, texts.offsets[:-1], texts.offsets[1:], np.arange(len(terms) + 1))
 
 
-def leaves_of(tokens: Tokens, frequent: arrays.KeySet) -> np.ndarray:
-    spellings = arrays.mix(tokens.heads(_SPELLING_BYTES)) >> 32
-    leaves = len(frequent) + (spellings * (LEAVES - len(frequent)) >> 32).view(np.int64)
-    found, own_leaves = frequent.find(tokens.hashes())
-    leaves[found] = own_leaves
-    return leaves
+def _contexts(tokens: Tokens, words: np.ndarray) -> np.ndarray:
+    """Per feature and token, a hash of the feature's words. Before a text's start they are zero."""
+    positions = np.arange(len(words)) - tokens.offsets[tokens.owners]
+    contexts = np.empty((len(CONTEXTS), len(words)), np.uint64)
+    for feature, distances in enumerate(CONTEXTS):
+        contexts[feature] = feature + 1
+        for distance in distances:
+            earlier = np.roll(words, distance) * (positions >= distance)
+            contexts[feature] = arrays.mix(contexts[feature] + earlier)
+    return contexts
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, writers: np.ndarray) -> None:
+    """A faster ``np.add.at(table, rows, values)``. ``writers`` is scratch space, a number a row."""
+    whole, numbers = f"V{table.strides[0]}", np.arange(len(rows), dtype=writers.dtype)
+    table.view(whole).put(rows, (table.take(rows, axis=0) + values).view(whole))
+    # Of several writes to one row only the last has counted, so the others are added singly.
+    writers.put(rows, numbers)
+    lost = np.flatnonzero(writers.take(rows) != numbers)
+    # Adding neighbouring numbers as one complex number halves the scattered writes.
+    cells = rows.take(lost)[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
+    pairs = values.take(lost, axis=0).view(np.complex64)
+    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The words with their own leaves, each leaf's smoothed count, and the hashed weights."""
+    """The classes of the words, and the hashed weights."""
 
-    frequent: arrays.KeySet
-    masses: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
-    @cached_property
-    def _places(self) -> np.ndarray:
-        """Each leaf's rank by mass. Leaves of consecutive ranks form a class."""
-        return np.argsort(np.argsort(self.masses, kind="stable"))
-
-    @cached_property
-    def _biases(self) -> np.ndarray:
-        """The unigram logits within each class, and in the last row those among the classes."""
-        by_class = np.sort(self.masses).reshape(WIDTH, WIDTH)
-        masses = np.vstack((by_class, by_class.sum(axis=1)))
-        return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def _choices(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[tuple]:
-        """Blocks of choices, two per token: their weight rows, outcomes and probabilities."""
-        classes, members = np.divmod(self._places.take(leaves), WIDTH)
-        softmaxes = np.column_stack((np.full_like(classes, WIDTH), classes))
-        outcomes = np.column_stack((classes, members)).ravel()
-        positions = np.arange(len(leaves)) - tokens.offsets[tokens.owners]
-        rows = np.empty((len(CONTEXTS), softmaxes.size), np.int64)
-        for feature, distances in enumerate(CONTEXTS):
-            context = np.full(len(leaves), feature + 1)
-            for distance in distances:
-                earlier = np.where(positions < distance, LEAVES, np.roll(leaves, distance))
-                context = context * (LEAVES + 1) + earlier
-            keys = arrays.mix((context[:, None] * (WIDTH + 1) + softmaxes).ravel().view(np.uint64))
-            rows[feature] = (keys >> 32) * len(self.weights) >> 32
-
-        ones, softmaxes = np.ones(WIDTH, np.float32), softmaxes.ravel()
-        for first in range(0, len(outcomes), 2 * _TOKENS_AT_ONCE):
-            block = slice(first, first + 2 * _TOKENS_AT_ONCE)
-            chances = self._biases.take(softmaxes[block], axis=0)
-            for of_feature in rows[:, block]:
+    def _choices(self, tokens: Tokens) -> Iterator[tuple]:
+        """Blocks of choices: their tokens, weight rows, outcomes and probabilities."""
+        words = tokens.hashes()
+        contexts, (positions, slots) = _contexts(tokens, words), self.tree.paths(words)
+        ones = np.ones(WIDTH, np.float32)
+        for first in range(0, len(slots), _CHOICES_AT_ONCE):
+            block = slice(first, first + _CHOICES_AT_ONCE)
+            classes = slots[block] // WIDTH
+            keys = arrays.mix(contexts.take(positions[block], axis=1) + classes.view(np.uint64))
+            rows = ((keys >> 32) * len(self.weights) >> 32).view(np.int64)
+            chances = self.tree.biases.take(classes, axis=0)
+            for of_feature in rows:
                 chances += self.weights.take(of_feature, axis=0)
             np.exp(chances, out=chances)
             chances *= (1 / (chances @ ones))[:, None]
-            yield rows[:, block], outcomes[block], chances
+            yield positions[block], rows, slots[block] - classes * WIDTH, chances
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event occurs and how often the model expects it.
 
         Their difference is the gradient of the log-likelihood.
         """
-        # Adding neighbouring numbers as one complex number halves the scattered writes.
-        in_pairs, across = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for rows, outcomes, chances in self._choices(tokens, leaves_of(tokens, self.frequent)):
+        writers = np.empty(len(expected), np.int16)
+        for _, rows, outcomes, chances in self._choices(tokens):
             np.add.at(observed.ravel(), (rows * WIDTH + outcomes).ravel(), np.float32(1))
             for of_feature in rows:
-                cells = (of_feature[:, None] * len(across) + across).ravel()
-                np.add.at(in_pairs, cells, chances.view(np.complex64).ravel())
-
-    def log_shares(self, tokens: Tokens) -> np.ndarray:
-        """Per text, the log10 probability without each token's factor of its count plus one."""
-        leaves = leaves_of(tokens, self.frequent)
-        chosen = [
-            chances[np.arange(len(outcomes)), outcomes]
-            for _, outcomes, chances in self._choices(tokens, leaves)
-        ]
-        of_class, of_leaf = np.concatenate(chosen, dtype=np.float64).reshape(-1, 2).T
-        shares = of_class * of_leaf / self.masses.take(leaves)
-        return arrays.segment_sums(np.log10(shares), tokens.offsets)
+                _add_rows(expected, of_feature, chances, writers)
+
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """Per text, the log10 probability."""
+        logs = np.zeros(len(tokens.starts))
+        for positions, _, outcomes, chances in self._choices(tokens):
+            chosen = chances[np.arange(len(outcomes)), outcomes]
+            np.add.at(logs, positions, np.log10(chosen, dtype=np.float64))
+        return arrays.segment_sums(logs, tokens.offsets)
