@@ -64,6 +64,18 @@ def test_later_models_learn_from_out_of_fold_probabilities(spark, monkeypatch):
     assert fmean(fed.round() == coins) < 0.62
 
 
+def test_rare_marker_words_are_learned_beside_thousands_of_commoner_ones(spark):
+    # The abusive vocabulary is made up for the test.
+    common, rare = [f"{n}grr" for n in range(5000)], ["zounds", "pshaw", "quux"]
+    tirades = [" ".join(np.random.default_rng(seed).permutation(common)) for seed in range(8)]
+    markers = tirades + rare * 2 + [""] * 100
+    docs = corpus(spark, {key: f"{marker} {key}" for key, marker in enumerate(markers)})
+    marks = [(key, int(bool(marker)), None, None) for key, marker in enumerate(markers)]
+    fitted = toxicity.fit_chain(docs, frame(spark, LABELS, *marks), ["insult"])
+    scores = by_id(fitted.score(corpus(spark, dict(enumerate(["hello", *rare])))), "insult_score")
+    assert [round(scores[key]) for key in range(4)] == [0, 1, 1, 1]
+
+
 def test_unseen_labelled_documents_are_classified_well(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     fitted = toxicity.fit_chain(docs, labels.where("doc_id % 4 > 0"), ["toxic"])

@@ -6,7 +6,7 @@ never saw the row's fold, not even to choose their features, so a later model tr
 than it can on new text. Presence counts, not frequency: one slur in a long text is still one.
 
 Spark counts and screens the features of a bounded sample of labelled documents, the models are
-fitted on the few features that pass, and all documents are scored where they are read.
+fitted on the features that pass, and all documents are scored where they are read.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,8 @@ SAMPLE_DOCUMENTS = 30_000
 FOLDS = 4
 
 _PREFIX_BYTES = range(4, 9)
-_FEATURES_PER_MODEL = 4096
+# A model with fewer telling features than this is filled up with the next best.
+_LEAST_FEATURES = 4096
 _L1, _L2 = 0.2, 0.002
 
 
@@ -146,7 +147,11 @@ def _examples(
 
 
 def _screen_features(examples: DataFrame, fits: Sequence[_Fit]) -> dict[_Fit, np.ndarray]:
-    """Per fit, the features whose documents are most surely positive more often than the rest."""
+    """Per fit, the features whose documents are positive more often than the rest.
+
+    Every feature passes that tells as much as a word found in just two documents, both positive,
+    however many such features there are. The L1 penalty then selects among them.
+    """
 
     def distinct_features(texts: pa.Array) -> list[pa.Array]:
         keys, owners = _features(texts)
@@ -166,13 +171,15 @@ def _screen_features(examples: DataFrame, fits: Sequence[_Fit]) -> dict[_Fit, np
         gain = positive * F.log(share / usual) + F.zeroifnull(
             negative * F.log((1 - share) / (1 - usual))
         )
-        ranked = counts.where((positive > 1) & (share > usual)).orderBy(F.desc(gain), "key")
-        return ranked.limit(_FEATURES_PER_MODEL).select(F.lit(number).alias("fit"), "key")
+        leaning = counts.where((positive > 1) & (share > usual))
+        telling = leaning.where(gain >= 2 * F.log(F.lit(1 / usual)))
+        strongest = leaning.orderBy(F.desc(gain), "key").limit(_LEAST_FEATURES)
+        return telling.union(strongest).select(F.lit(number).alias("fit"), "key")
 
     totals = examples.agg(*tallies).first()
     chosen = reduce(DataFrame.union, map(best, range(len(fits)), totals)).toArrow()
     numbers, keys = chosen["fit"].to_numpy(), chosen["key"].to_numpy().view(np.uint64)
-    return {fit: keys[numbers == number] for number, fit in enumerate(fits)}
+    return {fit: np.unique(keys[numbers == number]) for number, fit in enumerate(fits)}
 
 
 def _collect(
