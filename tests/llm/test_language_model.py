@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm import by_hand
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored_texts
-from voxmood.llm import language_model, maxent, queries
+from voxmood.llm import language_model, maxent, queries, rare_words
 from voxmood.llm.language_model import fit_language_model
 from voxmood.llm.word_tree import WIDTH, WordTree
 
@@ -92,6 +93,57 @@ def test_the_weight_table_grows_with_the_vocabulary(spark):
     assert large.maxent.weights.size > small.maxent.weights.size + large.terms
 
 
+def test_the_broadcast_model_stays_bounded_however_large_the_vocabulary(spark):
+    texts = {key: " ".join(f"w{key}x{n}" for n in range(4000)) for key in range(100)}
+    model = fit_language_model(corpus(spark, texts), updates=1)
+    assert len(model.maxent.tree.words) <= 1 << 18 and len(model.maxent.weights) < 290_000
+    sizes = [len(pickle.loads(row.model).tree.words) for row in model.shards.collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 80_000
+
+
+def test_sharded_words_are_learned_as_contexts_and_as_outcomes(spark, monkeypatch):
+    monkeypatch.setattr(rare_words, "_SHARD_LOAD", 500)
+    others = [f"word{n}" for n in range(200)]
+    seen = ["theatre thespian", "theorem thesis", "thermal of theory", "theology of theism"]
+    swapped = ["theatre thesis", "theorem thespian", "thermal of theism", "theology of theory"]
+    training = [" ".join(others)] * 3 + seen * 40
+    docs = corpus(spark, dict(enumerate(training)))
+    model = fit_language_model(docs, updates=3, weight_rows=4096, broadcast_words=2)
+    texts = dict(enumerate([*seen, *swapped, None, "zzz", *["unseen " * 30] * 60]))
+    result = model.score(corpus(spark, texts))
+    scores = by_id(result, "score")
+    assert_base_scores(result, training, texts)
+    assert all(scores[key] > scores[key + len(seen)] + 0.3 for key in range(len(seen)))
+
+    shards = {row.shard: pickle.loads(row.model) for row in model.shards.collect()}
+    assert len(shards) == len(model.borders) + 1 > 3
+    router = rare_words.Router(model.maxent.tree, model.borders)
+    for key, text in texts.items():
+        ngrams, found = router.split(maxent.tokenize(pa.array([text], pa.string())))
+        expected = model.maxent.ngram_log_probabilities(ngrams).sum()
+        for shard, *words in map(dict.values, found[0].as_py()):
+            ngram = np.array(words).view(np.uint64)[:, None]
+            expected += shards[shard].ngram_log_probabilities(ngram)[0]
+        assert scores[key] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_sharded_model_starts_as_an_add_one_unigram(spark, monkeypatch):
+    monkeypatch.setattr(rare_words, "_SHARD_LOAD", 500)
+    docs = corpus(spark, {key: f"the word{key % 150}" for key in range(200)})
+    model = fit_language_model(docs, updates=1, weight_rows=256, broadcast_words=2)
+    total, top = model.tokens + model.terms + len(model.borders) + 2, model.maxent
+
+    def shares(trained, words):
+        untrained = replace(trained, weights=np.zeros_like(trained.weights))
+        return 10 ** untrained.ngram_log_probabilities(np.tile(words, (maxent.ORDER, 1)))
+
+    counts = []
+    for row in model.shards.collect():
+        shard, leaf = pickle.loads(row.model), rare_words.stand_ins(np.array([row.shard]))
+        counts.extend(total * shares(top, leaf) * shares(shard, shard.tree.words) - 1)
+    assert sorted(counts) == pytest.approx([1] * 100 + [2] * 50, rel=1e-4)
+
+
 def test_odd_documents_with_few_broadcast_words(odd_docs):
     model = fit_language_model(odd_docs.where("doc_id < 10"), updates=1, weight_rows=256)
     result = model.score(odd_docs, frequent_terms=20)

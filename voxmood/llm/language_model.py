@@ -2,8 +2,9 @@
 
 Words are counted exactly, and each gets a leaf in a tree of classes. The documents are then hashed
 into a few large batches, so that every token is learned from once. For each batch the weights are
-broadcast, tasks compute their part of the gradient, and the parts are summed in a tree. Every task
-holds the classes and the weights, so its memory grows with the vocabulary.
+broadcast, tasks compute their part of the gradient, and the parts are summed in a tree. That is done
+for a bounded number of frequent words. All others are learned in the shards of ``rare_words``, so
+neither the broadcast weights nor a gradient grows with the whole vocabulary.
 """
 
 import math
@@ -16,9 +17,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmood.llm import maxent, vocabulary
+from voxmood.llm import arrays, maxent, rare_words, vocabulary
 from voxmood.llm.maxent import MaxEnt
-from voxmood.llm.shuffles import store
+from voxmood.llm.rare_words import Router
+from voxmood.llm.shuffles import LEAN_SETTINGS, store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
 from voxmood.llm.texts import Texts
 from voxmood.llm.word_tree import WIDTH, WordTree
@@ -26,24 +28,28 @@ from voxmood.session import RELEASE_SHUFFLES, default_settings
 
 UPDATES = 6
 BASE_WEIGHT_ROWS = 1 << 18
+BROADCAST_WORDS = 1 << 18
 
-# A task's gradient is as large as the model, so a task should read at least as much text.
+# A task's gradient is as large as the weights, so a task should read at least as much text.
 _TOKENS_PER_TASK = 3_500_000
 _BLOCKS, _FAN_IN = 32, 128
-# The precision of the Gaussian prior on each weight.
-_PRIOR = 4.0
 _CHUNK_BYTES = 1 << 17
 _PARTS = "part bigint, counts binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights, the table of each ``term``'s count ``n``, and its sum and number of rows."""
+    """The weights, the table of each ``term``'s count ``n``, and its sum and number of rows.
+
+    ``maxent`` predicts the frequent words. If there are others, ``shards`` has their models.
+    """
 
     maxent: MaxEnt
     counts: DataFrame
     tokens: int
     terms: int
+    borders: np.ndarray | None = None
+    shards: DataFrame | None = None
 
     def score(self, docs: DataFrame, frequent_terms: int = vocabulary.FREQUENT_TERMS) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -55,17 +61,27 @@ class LanguageModel:
         value = F.log10(F.col("n") + 1).alias("value")
         common = vocabulary.most_frequent(self.counts, frequent_terms).select("term", value)
         context = docs.sparkSession.sparkContext
-        shared = context.broadcast((self.maxent, vocabulary.FrequentTerms.collect(common)))
+        parts = self.maxent, Router(self.maxent.tree, self.borders)
+        shared = context.broadcast((*parts, vocabulary.FrequentTerms.collect(common)))
 
         def measure(texts: pa.Array) -> tuple:
-            (model, frequent), tokens = shared.value, maxent.tokenize(texts)
-            pieces = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-            scores = [model.log_probabilities(maxent.tokenize(piece["text"])) for piece in pieces]
-            return np.diff(tokens.offsets), np.concatenate(scores), *frequent.split(tokens)
-
-        columns = f"n_tokens bigint, score double, {vocabulary.SPLIT_COLUMNS}"
+            (model, router, frequent), tokens = shared.value, maxent.tokenize(texts)
+            scores, sharded = [], []
+            for piece in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
+                ngrams, occurrences = router.split(own := maxent.tokenize(piece["text"]))
+                logs = model.ngram_log_probabilities(ngrams)
+                scores.append(arrays.segment_sums(logs, own.offsets))
+                sharded.append(occurrences)
+            modelled = np.concatenate(scores), pa.concat_arrays(sharded)
+            return np.diff(tokens.offsets), *modelled, *frequent.split(tokens)
+
+        columns = (
+            "n_tokens bigint, score double, "
+            f"sharded array<struct<{rare_words.OCCURRENCE_COLUMNS}>>, {vocabulary.SPLIT_COLUMNS}"
+        )
         split = map_texts(documents(docs), measure, columns, chunk_bytes=vocabulary.CHUNK_BYTES)
-        summed = vocabulary.with_rare_terms(store(split), self.counts.select("term", value))
+        split = self._with_sharded_words(store(split))
+        summed = vocabulary.with_rare_terms(split, self.counts.select("term", value))
         unigram_shares = -math.log10(self.tokens + self.terms + 1) * F.col("n_tokens")
         return summed.select(
             "doc_id",
@@ -75,66 +91,94 @@ class LanguageModel:
             "score",
         )
 
+    def _with_sharded_words(self, split: DataFrame) -> DataFrame:
+        """Complete ``score`` by the choice of each ``sharded`` word within its shard."""
+        if self.shards is not None:
+            occurrences = split.select("doc_id", F.inline("sharded"))
+            sums = store(rare_words.score_in_shards(occurrences, self.shards))
+            whole = F.col("score") + F.zeroifnull("rare_score")
+            split = split.join(sums, "doc_id", "left").withColumn("score", whole)
+        return split.drop("sharded", "rare_score")
+
 
 def fit_language_model(
-    docs: DataFrame, updates: int = UPDATES, weight_rows: int | None = None
+    docs: DataFrame,
+    updates: int = UPDATES,
+    weight_rows: int | None = None,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> LanguageModel:
     """Learn from every token of ``docs``. Without documents, every word is the unseen one.
 
-    Unless ``weight_rows`` is given, the weight table has ``BASE_WEIGHT_ROWS`` and a further row for
-    each class and feature, so it grows with the vocabulary.
-
-    An update divides each weight's gradient by its curvature so far, as online Newton methods do.
-    The features of a choice move together, so the batch's own curvature counts once for each.
+    The model of at most ``broadcast_words`` frequent words is broadcast, and the rest is sharded.
+    Unless ``weight_rows`` is given, the broadcast weight table has ``BASE_WEIGHT_ROWS`` and a
+    further row for each class and feature. A shard has such rows for its own classes.
     """
     docs = documents(docs)
     counts = vocabulary.count_terms(docs, maxent.tokenize)
     tokens, terms = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    tree = _word_tree(counts)
+    frequent, borders, rare, shards = counts, None, None, None
+    if terms > broadcast_words:
+        is_rare = F.col("n") <= _count_after(counts, broadcast_words)
+        frequent = counts.where(~is_rare)
+        borders, rare = rare_words.cut_into_shards(counts.where(is_rare))
+    tree = _word_tree(frequent, rare)
     if weight_rows is None:
         weight_rows = BASE_WEIGHT_ROWS + len(maxent.CONTEXTS) * len(tree.parents)
     weights = np.zeros((weight_rows, WIDTH), np.float32)
     weight_blocks = np.array_split(weights.ravel(), _BLOCKS)
-    precisions = [np.full_like(block, _PRIOR) for block in weight_blocks]
+    precisions = [np.full_like(block, maxent.PRIOR) for block in weight_blocks]
     tasks = max(2, math.ceil(tokens / updates / _TOKENS_PER_TASK))
-    shared_tree = docs.sparkSession.sparkContext.broadcast(tree)
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(updates)).alias("update"), "text")
+    router = docs.sparkSession.sparkContext.broadcast(Router(tree, borders))
     try:
         for update in range(updates):
-            batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
-            texts = batch.select("text").coalesce(tasks)
-            for block, observed, expected in _count_events(texts, tasks, shared_tree, weights):
-                curvature = (observed + expected) / 2
-                damping = precisions[block] + len(maxent.CONTEXTS) * curvature
-                weight_blocks[block] += (observed - expected) / damping
-                precisions[block] += curvature / 2
+            texts = dealt.where(F.col("update") == update).select("text").coalesce(tasks)
+            for block, *events in _count_events(texts, tasks, router, weights):
+                maxent.take_step(weight_blocks[block], precisions[block], *events)
+        if rare is not None:
+            shards = rare_words.fit_shards(dealt, rare, router)
     finally:
-        shared_tree.destroy()
-    return LanguageModel(MaxEnt(tree, weights), counts, tokens, terms)
+        router.destroy()
+    return LanguageModel(MaxEnt(tree, weights), counts, tokens, terms, borders, shards)
+
+
+def _count_after(counts: DataFrame, places: int) -> int:
+    """The count of the term that follows the ``places`` most frequent ones."""
+    for n, terms in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (places := places - terms) < 0:
+            return n
+    return 0
 
 
-def _word_tree(counts: DataFrame) -> WordTree:
-    """The tree over all terms. Spark sorts them, and only their hashes and counts are collected."""
+def _word_tree(frequent: DataFrame, rare: DataFrame | None) -> WordTree:
+    """The tree over the frequent terms, which Spark sorts, and over the shards of the rare ones."""
 
     def hashed(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
             yield maxent.as_tokens(batch["term"]).hashes().view(np.int64), batch["n"]
 
-    with default_settings(counts.sparkSession, RELEASE_SHUFFLES):
-        words = map_batches(counts.orderBy("term"), hashed, "word bigint, n bigint").toArrow()
-    return WordTree.of(words["word"].to_numpy().view(np.uint64), words["n"].to_numpy())
+    with default_settings(frequent.sparkSession, RELEASE_SHUFFLES):
+        table = map_batches(frequent.orderBy("term"), hashed, "word bigint, n bigint").toArrow()
+    words, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    if rare is not None:
+        masses = rare.groupBy("shard").agg(F.sum(F.col("n") + 1).alias("n"))
+        shards, masses = (each.to_numpy() for each in masses.toArrow().sort_by("shard").columns)
+        words, counts = np.append(words, rare_words.stand_ins(shards)), np.append(counts, masses)
+    return WordTree.of(words, counts)
 
 
 def _count_events(
-    batch: DataFrame, tasks: int, tree: Broadcast, weights: np.ndarray
+    batch: DataFrame, tasks: int, router: Broadcast, weights: np.ndarray
 ) -> Iterator[tuple]:
     """Each block's number, observed and expected counts, over at most ``tasks`` partitions."""
     spark, shape = batch.sparkSession, (2, *weights.shape)
     shared = spark.sparkContext.broadcast(weights)
 
     def count(batches: Batches) -> Iterator[tuple]:
-        model, counts = MaxEnt(tree.value, shared.value), np.zeros(shape, np.float32)
+        model, counts = MaxEnt(router.value.tree, shared.value), np.zeros(shape, np.float32)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            model.add_counts(maxent.tokenize(chunk["text"]), *counts)
+            ngrams, _ = router.value.split(maxent.tokenize(chunk["text"]))
+            model.add_ngram_counts(ngrams, *counts)
         blocks = np.array_split(counts.reshape(2, -1), _BLOCKS, axis=1)
         for part, block in enumerate(blocks, TaskContext.get().partitionId() * _BLOCKS):
             yield [part], [block.tobytes()]
@@ -145,7 +189,7 @@ def _count_events(
         parts = map_batches(by_group(parts.withColumn("part", parent), "part"), _add_parts, _PARTS)
         tasks = math.ceil(tasks / _FAN_IN)
     try:
-        with default_settings(spark, RELEASE_SHUFFLES):
+        with default_settings(spark, LEAN_SETTINGS):
             blocks = parts.select("part", "counts").toArrow()
     finally:
         shared.destroy()

@@ -21,6 +21,9 @@ from voxmood.llm.word_tree import WIDTH, WordTree
 
 # How far back each feature's words lie: a bigram, a trigram and a skip bigram.
 CONTEXTS = ((1,), (1, 2), (2,))
+ORDER = 1 + max(map(max, CONTEXTS))
+# The precision of the Gaussian prior on each weight.
+PRIOR = 4.0
 
 _CHOICES_AT_ONCE = 2048
 
@@ -39,18 +42,35 @@ def as_tokens(terms: pa.Array) -> Tokens:
     return Tokens(texts.data, texts.offsets[:-1], texts.offsets[1:], np.arange(len(terms) + 1))
 
 
-def _contexts(tokens: Tokens, words: np.ndarray) -> np.ndarray:
-    """Per feature and token, a hash of the feature's words. Before a text's start they are zero."""
+def ngrams(tokens: Tokens) -> np.ndarray:
+    """Row ``d`` has the hash of the word ``d`` before each token, or zero before a text's start."""
+    words = tokens.hashes()
     positions = np.arange(len(words)) - tokens.offsets[tokens.owners]
-    contexts = np.empty((len(CONTEXTS), len(words)), np.uint64)
+    return np.array([np.roll(words, back) * (positions >= back) for back in range(ORDER)])
+
+
+def _contexts(ngrams: np.ndarray) -> np.ndarray:
+    """Per feature and token, a hash of the feature's words."""
+    contexts = np.empty((len(CONTEXTS), ngrams.shape[1]), np.uint64)
     for feature, distances in enumerate(CONTEXTS):
         contexts[feature] = feature + 1
         for distance in distances:
-            earlier = np.roll(words, distance) * (positions >= distance)
-            contexts[feature] = arrays.mix(contexts[feature] + earlier)
+            contexts[feature] = arrays.mix(contexts[feature] + ngrams[distance])
     return contexts
 
 
+def take_step(
+    weights: np.ndarray, precisions: np.ndarray, observed: np.ndarray, expected: np.ndarray
+) -> None:
+    """Divide each weight's gradient by its curvature so far, as online Newton methods do.
+
+    The features of a choice move together, so the batch's own curvature counts once for each.
+    """
+    curvature = (observed + expected) / 2
+    weights += (observed - expected) / (precisions + len(CONTEXTS) * curvature)
+    precisions += curvature / 2
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, writers: np.ndarray) -> None:
     """A faster ``np.add.at(table, rows, values)``. ``writers`` is scratch space, a number a row."""
     whole, numbers = f"V{table.strides[0]}", np.arange(len(rows), dtype=writers.dtype)
@@ -71,10 +91,9 @@ class MaxEnt:
     tree: WordTree
     weights: np.ndarray
 
-    def _choices(self, tokens: Tokens) -> Iterator[tuple]:
+    def _choices(self, ngrams: np.ndarray) -> Iterator[tuple]:
         """Blocks of choices: their tokens, weight rows, outcomes and probabilities."""
-        words = tokens.hashes()
-        contexts, (positions, slots) = _contexts(tokens, words), self.tree.paths(words)
+        contexts, (positions, slots) = _contexts(ngrams), self.tree.paths(ngrams[0])
         ones = np.ones(WIDTH, np.float32)
         for first in range(0, len(slots), _CHOICES_AT_ONCE):
             block = slice(first, first + _CHOICES_AT_ONCE)
@@ -93,16 +112,24 @@ class MaxEnt:
 
         Their difference is the gradient of the log-likelihood.
         """
+        self.add_ngram_counts(ngrams(tokens), observed, expected)
+
+    def add_ngram_counts(
+        self, ngrams: np.ndarray, observed: np.ndarray, expected: np.ndarray
+    ) -> None:
         writers = np.empty(len(expected), np.int16)
-        for _, rows, outcomes, chances in self._choices(tokens):
+        for _, rows, outcomes, chances in self._choices(ngrams):
             np.add.at(observed.ravel(), (rows * WIDTH + outcomes).ravel(), np.float32(1))
             for of_feature in rows:
                 _add_rows(expected, of_feature, chances, writers)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """Per text, the log10 probability."""
-        logs = np.zeros(len(tokens.starts))
-        for positions, _, outcomes, chances in self._choices(tokens):
+        return arrays.segment_sums(self.ngram_log_probabilities(ngrams(tokens)), tokens.offsets)
+
+    def ngram_log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+        logs = np.zeros(ngrams.shape[1])
+        for positions, _, outcomes, chances in self._choices(ngrams):
             chosen = chances[np.arange(len(outcomes)), outcomes]
             np.add.at(logs, positions, np.log10(chosen, dtype=np.float64))
-        return arrays.segment_sums(logs, tokens.offsets)
+        return logs

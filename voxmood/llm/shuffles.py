@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voxmood.session import RELEASE_SHUFFLES, default_settings
 from voxmood.sources.scratch import materialize
 
-_LEAN_SETTINGS = {
+LEAN_SETTINGS = {
     **RELEASE_SHUFFLES,
     # Hash a join's side instead of sorting both, once all its partitions are seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -21,7 +21,7 @@ _LEAN_SETTINGS = {
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into shared storage, which cuts their lineage and frees its shuffles."""
-    with default_settings(rows.sparkSession, _LEAN_SETTINGS):
+    with default_settings(rows.sparkSession, LEAN_SETTINGS):
         return materialize(rows)
 
 
