@@ -50,6 +50,21 @@ def test_steps_match_the_textbook_formulas(solver):
     assert state.vectors[0] == pytest.approx(expected, abs=1e-5)
 
 
+def subnormal(values):
+    return (values != 0) & (np.abs(values) < np.finfo(np.float32).tiny)
+
+
+def test_weights_that_only_decay_end_at_zero_and_not_as_slow_subnormal_numbers():
+    inputs = np.tile(INPUTS * [1, 1, 0, 0], (500, 1)).astype(np.float32)
+    settings = NetworkSettings(hidden_units=5, alpha=0.1, learning_rate=0.01, batch_size=1)
+    descent = Descent(TrainingState(), settings, LAYOUT, epochs=1)
+    descent.learn(0, inputs, np.tile(LABELS, 500))
+    vectors = descent.update().vectors
+    hidden_weights = LAYOUT.parts(vectors[0])[0]
+    assert not subnormal(vectors).any()
+    assert hidden_weights[:, :2].any() and not hidden_weights[:, 2:].any()
+
+
 def epochs_run(losses, settings, local_epochs=1):
     state = TrainingState()
     for together in batched(losses, local_epochs):
