@@ -65,6 +65,15 @@ def test_weights_that_only_decay_end_at_zero_and_not_as_slow_subnormal_numbers()
     assert hidden_weights[:, :2].any() and not hidden_weights[:, 2:].any()
 
 
+def test_a_class_that_is_all_but_ruled_out_leaves_no_subnormal_gradient():
+    settings = NetworkSettings(hidden_units=5, alpha=0.0)
+    parameters = LAYOUT.initial_vectors(settings)[0]
+    LAYOUT.parts(parameters)[3][2] = -92
+    objective = Objective(parameters, LAYOUT, settings)
+    objective.evaluate(INPUTS.astype(np.float32), np.eye(3, dtype=np.float32)[:, LABELS % 2])
+    assert objective.gradient.any() and not subnormal(objective.gradient).any()
+
+
 def epochs_run(losses, settings, local_epochs=1):
     state = TrainingState()
     for together in batched(losses, local_epochs):
