@@ -73,6 +73,22 @@ def test_losing_the_cached_shards_does_not_change_the_result(holdout, spark):
     assert rebuilt.losses == unbroken.losses
 
 
+def test_a_pass_of_several_epochs_hands_each_block_to_its_task_once(holdout, monkeypatch):
+    rows, handed = replace(holdout.train, sharding=SMALL_STEPS), []
+    with Trainer(rows) as trainer:
+        map_in_arrow = type(trainer.blocks).mapInArrow
+
+        def counting(blocks, *arguments):
+            handed.append(blocks.count())
+            return map_in_arrow(blocks, *arguments)
+
+        monkeypatch.setattr(type(trainer.blocks), "mapInArrow", counting)
+        (state,) = trainer.train([Fit(QUICK)], passes=1)
+        assert handed == [trainer.blocks.count()]
+    assert (len(state.losses), state.rows) == (SMALL_STEPS.local_epochs, rows.count)
+    assert 0 < state.losses[-1] < state.losses[0]
+
+
 def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
     rows = validation.with_folds(replace(holdout.train, sharding=Sharding(18)), 2, shuffle=True)
     fits = [Fit(replace(QUICK, max_epochs=2), held_out_fold=fold) for fold in range(2)]
