@@ -5,6 +5,7 @@ from datetime import datetime
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from voxmood.functions.spectra import Spectrogram
 from voxmood.functions.wav import UnreadableAudio, read_pcm
 from voxmood.operators import audio
 from voxmood.queries import audio as queries
+from voxmood.sources.tables import write_table
 
 FILES = "filepath string, content binary"
 
@@ -203,3 +205,14 @@ def test_refresh_feature_table(spark, any_dir):
         values = shown(by_hand.clips(any_dir)[path])
         expected.append((filename, path, by_hand.emotion_of(path), outcome, *values))
     assert_same_rows(queries.refresh_feature_table(spark, any_dir).collect(), expected, 1e-6)
+
+
+def test_recordings_reach_python_in_small_batches_while_a_table_is_written(spark, tmp_path):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"files": [len(batch)], "size": [batch.nbytes]})
+
+    files = spark.range(400, numPartitions=1).selectExpr("binary(rpad(id, 100000)) AS content")
+    batches = write_table(files.mapInArrow(sizes, "files long, size long"), str(tmp_path / "sizes"))
+    count, largest = batches.selectExpr("sum(files)", "max(size)").first()
+    assert count == 400 and largest < 10 << 20

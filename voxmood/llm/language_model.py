@@ -24,7 +24,8 @@ from voxmood.llm.shuffles import LEAN_SETTINGS, store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
 from voxmood.llm.texts import Texts
 from voxmood.llm.word_tree import WIDTH, WordTree
-from voxmood.session import RELEASE_SHUFFLES, default_settings
+from voxmood.session import RELEASE_SHUFFLES
+from voxmood.settings import default_settings
 
 UPDATES = 6
 BASE_WEIGHT_ROWS = 1 << 18

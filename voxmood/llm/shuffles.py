@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxmood.session import RELEASE_SHUFFLES, default_settings
+from voxmood.session import RELEASE_SHUFFLES
+from voxmood.settings import SMALL_BATCHES, default_settings
 from voxmood.sources.scratch import materialize
 
 LEAN_SETTINGS = {
     **RELEASE_SHUFFLES,
+    **SMALL_BATCHES,
     # Hash a join's side instead of sorting both, once all its partitions are seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Collect the lists of this many documents in a task before resorting to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
-    # Both the JVM and Python hold several copies of a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 

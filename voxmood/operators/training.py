@@ -31,7 +31,8 @@ from voxmood.functions.numbers import quotient
 from voxmood.functions.shards import Block, Fit, Score, ShardScoring, ShardTraining, each_epoch
 from voxmood.operators.sampling import count_classes
 from voxmood.operators.scaling import Scaler, fit_scalers
-from voxmood.session import RELEASE_SHUFFLES, concurrently, default_settings, ship_package
+from voxmood.session import RELEASE_SHUFFLES, concurrently, ship_package
+from voxmood.settings import default_settings
 
 # The most parameter bytes that one pass broadcasts. It collects at most twice as many.
 _BYTES_PER_PASS = 128 << 20

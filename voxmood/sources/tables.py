@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructType
 
 from voxmood.functions.vectors import FEATURE_NAMES
+from voxmood.settings import SMALL_BATCHES, default_settings
 from voxmood.sources import files
 
 _FEATURES = ", ".join(f"{name} float" for name in FEATURE_NAMES)
@@ -118,7 +119,8 @@ def parquet_options(schema: StructType) -> dict[str, str]:
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new Parquet table. An existing path is refused."""
     writer = rows.write.mode("errorifexists").options(**parquet_options(rows.schema))
-    writer.partitionBy(*partition_by).parquet(path)
+    with default_settings(rows.sparkSession, SMALL_BATCHES):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

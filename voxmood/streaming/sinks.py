@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voxmood.session import default_settings
+from voxmood.settings import default_settings
 from voxmood.sources import files
 from voxmood.sources.snapshots import SnapshotTable
 from voxmood.sources.tables import parquet_options, small_frame
