@@ -3,14 +3,16 @@ from collections import Counter
 from hashlib import md5
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, frame, stored_rows, tuples
 from voxmood.functions.network import Classifier
 from voxmood.operators import routing, scoring
 from voxmood.operators.models import ModelShelf, newest_model
-from voxmood.operators.requests import parse_request
+from voxmood.operators.requests import classify_requests, parse_request
 from voxmood.queries import serving as queries
 from voxmood.queries.inputs import examples
 from voxmood.sources.tables import read_table
@@ -28,6 +30,19 @@ def test_ties_go_to_the_first_class_and_unusable_vectors_to_none(spark):
     assert tuples(scoring.predict(rows, identity_model())) == expected
 
 
+def test_a_large_batch_of_requests_is_parsed_piece_by_piece(spark, monkeypatch):
+    requests = frame(spark, "request_id bigint, body string")
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda rows, task, schema: task)
+    classify = classify_requests(requests, {0: identity_model()}, F.array(F.lit(0)))
+    bodies = ['{"data": [[0, 1]]}'.ljust(10_000), None, "{"] * 500
+    batch = pa.record_batch({"request_id": range(1500), "body": bodies, "_models": [[0]] * 1500})
+    pieces = list(classify(iter([batch])))
+    answers = pa.concat_batches(pieces).to_pydict()
+    assert max(map(len, pieces)) < 300 and answers["request_id"] == list(range(1500))
+    assert answers["classes"] == [[["second"]], None, None] * 500
+    assert answers["body"] == [None, None, "{"] * 500
+
+
 def test_a_vector_of_the_wrong_width_fails_the_job(spark):
     rows = frame(spark, "id int, features array<double>", (1, [1, 2, 3]))
     with pytest.raises(Exception, match="must hold 2 numbers"):

@@ -26,3 +26,13 @@ def without_repeats(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.
     for batch in batches:
         _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
         yield batch.take(firsts)
+
+
+def in_pieces(
+    batches: Iterator[pa.RecordBatch], column: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, whole and in order, with about ``size`` bytes of ``column`` at a time."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
+        _, firsts, counts = np.unique(ends // size, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, counts)

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxmood.functions.arrow import without_repeats
+from voxmood.functions.arrow import in_pieces, without_repeats
 from voxmood.functions.network import Classifier
 from voxmood.operators.models import ModelShelf
 
+# Bodies take several times their size once they are text, numbers and a matrix.
+_BODY_BYTES_AT_ONCE = 1 << 19
+
 
 def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
@@ -67,7 +70,7 @@ def classify_requests(requests: DataFrame, shelf: ModelShelf, model_ids: Column)
     schema = StructType(carried.fields + added.fields)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in without_repeats(batches, "request_id"):
+        for batch in in_pieces(without_repeats(batches, "request_id"), "body", _BODY_BYTES_AT_ONCE):
             bodies, classes, routed = batch["body"].to_pylist(), [None] * len(batch), {}
             for position, keys in enumerate(batch["_models"].to_pylist()):
                 if None not in keys:
