@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import by_hand
-from tests.support import assert_same_rows, chunk, frame, plan_of, tone, tuples, wav
+from tests.support import assert_same_rows, chunk, frame, plan_of, tone, tuples, wav, write_rows
 from voxmood.functions.spectra import Spectrogram
 from voxmood.functions.wav import UnreadableAudio, read_pcm
 from voxmood.operators import audio
 from voxmood.queries import audio as queries
+from voxmood.sources.files import size_in_bytes
 from voxmood.sources.tables import write_table
 
 FILES = "filepath string, content binary"
@@ -216,3 +217,14 @@ def test_recordings_reach_python_in_small_batches_while_a_table_is_written(spark
     batches = write_table(files.mapInArrow(sizes, "files long, size long"), str(tmp_path / "sizes"))
     count, largest = batches.selectExpr("sum(files)", "max(size)").first()
     assert count == 400 and largest < 10 << 20
+
+
+def test_stored_spectrograms_are_exact_and_smaller_than_their_plain_numbers(spark, tmp_path):
+    noise = np.random.default_rng(0).uniform(-0.5, 0.5, 200_000)
+    recording = "noise.wav", datetime(2025, 1, 1), wav(noise)
+    write_rows(tmp_path / "audio_files.parquet", "audio_files", [recording])
+    files = queries.stft_frames(spark, str(tmp_path)).inputFiles()
+    stored = [row.magnitudes for row in spark.read.parquet(*files).orderBy("frame").collect()]
+    expected = np.concatenate(list(spectrogram(noise).blocks())).astype(np.float32)
+    assert np.array_equal(stored, expected)
+    assert sum(size_in_bytes(spark, file) for file in files) < 0.95 * expected.nbytes

@@ -116,16 +116,20 @@ def parquet_options(schema: StructType) -> dict[str, str]:
     return {"parquet.enable.dictionary": "false", **options}
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def save_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> None:
     """Write a new Parquet table. An existing path is refused."""
     writer = rows.write.mode("errorifexists").options(**parquet_options(rows.schema))
     with default_settings(rows.sparkSession, SMALL_BATCHES):
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by).parquet(path, compression=compression)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """``save_table``, returning the table as stored."""
-    save_table(rows, path, partition_by)
+    save_table(rows, path, partition_by, compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
