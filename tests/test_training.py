@@ -89,6 +89,20 @@ def test_a_pass_of_several_epochs_hands_each_block_to_its_task_once(holdout, mon
     assert 0 < state.losses[-1] < state.losses[0]
 
 
+def test_many_fits_leave_no_core_idle_in_the_last_wave_of_tasks(holdout, spark, monkeypatch):
+    for cores in (6, 10, 12):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with Trainer(holdout.train, 50) as trainer:
+            assert trainer.blocks.select("lane", "shard").distinct().count() % cores == 0
+
+
+def test_fits_of_unlike_sizes_are_dealt_evenly():
+    costs = [size for size in (40, 31, 22, 13, 4) for _ in range(10)]
+    lanes = training._deal(costs, 3)
+    assert sorted(place for lane in lanes for place in lane) == list(range(50))
+    assert max(sum(costs[place] for place in lane) for lane in lanes) < 1.01 * sum(costs) / 3
+
+
 def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
     rows = validation.with_folds(replace(holdout.train, sharding=Sharding(18)), 2, shuffle=True)
     fits = [Fit(replace(QUICK, max_epochs=2), held_out_fold=fold) for fold in range(2)]
