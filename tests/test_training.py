@@ -4,6 +4,7 @@ from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,28 @@ def test_fits_of_unlike_sizes_are_dealt_evenly():
     assert max(sum(costs[place] for place in lane) for lane in lanes) < 1.01 * sum(costs) / 3
 
 
+def test_a_task_need_not_wait_for_its_whole_shard(spark, monkeypatch):
+    features = "transform(sequence(1, 2000), n -> float(n * id % 7)) AS features"
+    wide = spark.range(3000).selectExpr("string(id) filename", "string(id % 2) emotion", features)
+    rows, sizes = TrainingRows.of(wide, Sharding(1, local_epochs=1, block_rows=100)), []
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    with Trainer(rows) as trainer:
+        to_arrow = type(trainer.blocks).toArrow
+
+        def measuring(results):
+            batches = trainer.blocks.mapInArrow(measure, "size long")
+            sizes.extend(row.size for row in batches.collect())
+            return to_arrow(results)
+
+        monkeypatch.setattr(type(trainer.blocks), "toArrow", measuring)
+        trainer.train([Fit(QUICK)], passes=1)
+    assert sum(sizes) > 20 << 20 and max(sizes) < 10 << 20
+
+
 def test_small_passes_and_a_merge_tree_give_the_same_fits(holdout, monkeypatch):
     rows = validation.with_folds(replace(holdout.train, sharding=Sharding(18)), 2, shuffle=True)
     fits = [Fit(replace(QUICK, max_epochs=2), held_out_fold=fold) for fold in range(2)]

@@ -32,7 +32,7 @@ from voxmood.functions.shards import Block, Fit, Score, ShardScoring, ShardTrain
 from voxmood.operators.sampling import count_classes
 from voxmood.operators.scaling import Scaler, fit_scalers
 from voxmood.session import RELEASE_SHUFFLES, concurrently, ship_package
-from voxmood.settings import default_settings
+from voxmood.settings import SMALL_BATCHES, default_settings
 
 # The most parameter bytes that one pass broadcasts. It collects at most twice as many.
 _BYTES_PER_PASS = 128 << 20
@@ -239,7 +239,8 @@ class Trainer:
             results = results.groupBy("job", parent).applyInArrow(_merge_results, _RESULT)
             parts = math.ceil(parts / _MERGE_FAN_IN)
         try:
-            with default_settings(results.sparkSession, RELEASE_SHUFFLES):
+            # In small batches, a task learns from its first blocks while the next are on their way.
+            with default_settings(results.sparkSession, RELEASE_SHUFFLES | SMALL_BATCHES):
                 numbers, parts, packed = results.select("job", "part", "result").toArrow().columns
         finally:
             shared.destroy()
