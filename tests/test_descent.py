@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from itertools import batched
 
@@ -50,6 +51,23 @@ def test_steps_match_the_textbook_formulas(solver):
     assert state.vectors[0] == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_a_step_reuses_its_arrays_and_is_right_after_a_batch_of_another_size(activation):
+    settings, layout = NetworkSettings(360, activation, batch_size=32), Layout(180, 360, 3)
+    inputs = np.random.default_rng(0).normal(size=(32, 180)).astype(np.float32)
+    targets = np.eye(3, dtype=np.float32)[:, np.arange(32) % 3]
+    objective = Objective(layout.initial_vectors(settings)[0], layout, replace(settings, alpha=0))
+    for rows in (32, 5, 32):
+        odds = np.exp(objective.forward(inputs[:rows])[1])
+        loss = -np.log((odds * targets[:, :rows]).sum(axis=0) / odds.sum(axis=0)).mean()
+        assert objective.evaluate(inputs[:rows], targets[:, :rows]) == pytest.approx(loss, rel=1e-5)
+    tracemalloc.start()
+    objective.evaluate(inputs, targets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < layout.hidden * len(inputs) * inputs.itemsize
+
+
 def subnormal(values):
     return (values != 0) & (np.abs(values) < np.finfo(np.float32).tiny)
 
