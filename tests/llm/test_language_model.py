@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 import zlib
 from dataclasses import replace
 
@@ -8,7 +9,8 @@ import pytest
 
 from tests.llm import by_hand
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored_texts
-from voxmood.llm import language_model, maxent, queries, rare_words
+from voxmood.functions.buffers import ALIGNMENT, AlignedOnArrival
+from voxmood.llm import arrays, language_model, maxent, queries, rare_words, vocabulary
 from voxmood.llm.language_model import fit_language_model
 from voxmood.llm.word_tree import WIDTH, WordTree
 
@@ -144,6 +146,70 @@ def test_a_sharded_model_starts_as_an_add_one_unigram(spark, monkeypatch):
     assert sorted(counts) == pytest.approx([1] * 100 + [2] * 50, rel=1e-4)
 
 
+def test_a_gradient_is_exact_and_never_held_whole_where_the_job_is_submitted(spark):
+    texts = {key: "the of " * 200 + prose(key, 200) for key in range(8)}
+    model = replace(random_model(["the", "of"]), weights=np.zeros((1 << 16, WIDTH), np.float32))
+    counts = np.zeros((2, *model.weights.shape), np.float32)
+    model.add_counts(maxent.tokenize(pa.array(texts.values())), *counts)
+    blocks = np.array_split(counts.reshape(2, -1), language_model._BLOCKS, axis=1)
+    router = spark.sparkContext.broadcast(rare_words.Router(model.tree, None))
+    batch = corpus(spark, texts).select("text").repartition(3)
+
+    held, numbers, before = [], [], pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for number, *events in language_model._count_events(batch, 3, router, model.weights):
+            held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before)
+            numbers.append(number)
+            assert np.array_equal(events[0], blocks[number][0])
+            assert np.allclose(events[1], blocks[number][1], rtol=1e-3)
+    finally:
+        tracemalloc.stop()
+    assert sorted(numbers) == list(range(len(blocks))) and counts[0].max() > 1000
+    assert max(held) < counts.nbytes / 2
+
+
+def test_broadcast_weights_arrive_on_a_cache_line():
+    weights = random_model([]).weights
+    arrived = pickle.loads(pickle.dumps(AlignedOnArrival(weights)))
+    assert np.array_equal(arrived, weights) and arrived.ctypes.data % ALIGNMENT == 0
+
+
+@pytest.mark.parametrize("keys", [[], [0], [5, 6, 7, 9], [1, 1 << 63, (1 << 64) - 1]])
+def test_a_directory_finds_its_keys_and_no_others(keys):
+    asked = [0, 1, 5, 7, 8, 9, 10, 1 << 63, (1 << 64) - 1]
+    ranks = arrays.Directory(np.array(keys, np.uint64)).ranks(np.array(asked, np.uint64))
+    assert ranks.tolist() == [keys.index(key) if key in keys else len(keys) for key in asked]
+
+
+def test_a_word_that_only_shares_the_hash_of_a_frequent_one_stays_rare():
+    frequent = vocabulary.FrequentTerms(pa.array([b"the"]), np.array([2.0]))
+    tokens = maxent.tokenize(pa.array(["the cat the cat", None]))
+    hashed = vocabulary.HashedTerms(frequent, np.zeros(1, np.uint64))
+    totals, matched, rare = hashed.split(tokens, np.zeros(6, np.uint64))
+    assert (totals.tolist(), matched.tolist()) == ([4, 0], [2, 0])
+    end = {"term": b"", "n": 1}
+    assert rare.to_pylist() == [[{"term": b"cat", "n": 2}, end], [end]]
+
+
+def test_rare_occurrences_travel_in_one_row_per_shard():
+    router = rare_words.Router(random_model(["the", ""]).tree, np.array([ord("m") << 56], "u8"))
+    _, found = router.split(maxent.tokenize(pa.array(["ant the zebra bee", None, "cat " * 50])))
+    bundles = rare_words.bundles(found, pa.array(["a", "b", "c"])).to_pylist()
+    assert [row["keys"] for row in bundles] == [["a"] * 2 + ["c"] * 50, ["a"]]
+    zebra = maxent.as_tokens(pa.array(["zebra", "the", "ant"])).hashes()
+    assert bundles[1] == {"shard": 1, "keys": ["a"], "ngrams": zebra.tobytes()}
+
+
+def test_a_sharded_model_scores_texts_with_string_ids_and_without_rare_words(spark):
+    docs = corpus(spark, {key: f"the word{key % 5}" for key in range(20)})
+    model = fit_language_model(docs, updates=1, weight_rows=256, broadcast_words=2)
+    asked = corpus(spark, {0: "the", 1: "the word3"}).repartitionByRange(2, "doc_id")
+    named = model.score(asked.selectExpr("string(doc_id) AS doc_id", "text"))
+    scores = by_id(named, "score")
+    assert scores.keys() == {"0", "1"} and all(-np.inf < score < 0 for score in scores.values())
+
+
 def test_odd_documents_with_few_broadcast_words(odd_docs):
     model = fit_language_model(odd_docs.where("doc_id < 10"), updates=1, weight_rows=256)
     result = model.score(odd_docs, frequent_terms=20)

@@ -78,6 +78,27 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+class Directory:
+    """Finds well-mixed 64-bit keys among sorted ones, starting from their leading bits."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 1
+        sizes = np.bincount((keys >> 64 - bits).view(np.int64), minlength=1 << bits)
+        self._shift, self._firsts = 64 - bits, (np.cumsum(sizes) - sizes).astype(np.int32)
+        # The greatest possible key ends every search.
+        self._keys = np.append(keys, ~np.uint64(0))
+
+    def ranks(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place among the sorted keys, or their number if it is not among them."""
+        ranks = self._firsts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        (behind,) = (self._keys.take(ranks) < keys).nonzero()
+        while len(behind):
+            ranks[behind] = further = ranks.take(behind) + 1
+            behind = behind.compress(self._keys.take(further) < keys.take(behind))
+        ranks[np.flatnonzero(self._keys.take(ranks) != keys)] = len(self._keys) - 1
+        return ranks
+
+
 class Bitmap:
     """The leading bits of well-mixed 64-bit keys. It takes at most eight bytes per key."""
 

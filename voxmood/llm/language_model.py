@@ -10,22 +10,25 @@ neither the broadcast weights nor a gradient grows with the whole vocabulary.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from voxmood.functions.buffers import AlignedOnArrival, aligned_zeros
 from voxmood.llm import arrays, maxent, rare_words, vocabulary
 from voxmood.llm.maxent import MaxEnt
 from voxmood.llm.rare_words import Router
-from voxmood.llm.shuffles import LEAN_SETTINGS, store
-from voxmood.llm.tasks import Batches, by_group, chunks, documents, groups, map_batches, map_texts
-from voxmood.llm.texts import Texts
+from voxmood.llm.shuffles import store
+from voxmood.llm.tasks import Batches, by_group, chunks, documents, map_batches
 from voxmood.llm.word_tree import WIDTH, WordTree
 from voxmood.session import RELEASE_SHUFFLES
-from voxmood.settings import default_settings
+from voxmood.settings import SMALL_BATCHES, default_settings
 
 UPDATES = 6
 BASE_WEIGHT_ROWS = 1 << 18
@@ -35,7 +38,11 @@ BROADCAST_WORDS = 1 << 18
 _TOKENS_PER_TASK = 3_500_000
 _BLOCKS, _FAN_IN = 32, 128
 _CHUNK_BYTES = 1 << 17
-_PARTS = "part bigint, counts binary"
+# The summed gradient is fetched in this many portions, so that it is never held whole.
+_PORTIONS = 8
+# Nearly all observed counts fit a byte. The others fill theirs, and are listed in ``large``.
+_FULL_BYTE = 255
+_PARTS = "part bigint, small binary, large binary, expected binary"
 
 
 @dataclass(frozen=True)
@@ -61,30 +68,35 @@ class LanguageModel:
         """
         value = F.log10(F.col("n") + 1).alias("value")
         common = vocabulary.most_frequent(self.counts, frequent_terms).select("term", value)
-        context = docs.sparkSession.sparkContext
-        parts = self.maxent, Router(self.maxent.tree, self.borders)
-        shared = context.broadcast((*parts, vocabulary.FrequentTerms.collect(common)))
-
-        def measure(texts: pa.Array) -> tuple:
-            (model, router, frequent), tokens = shared.value, maxent.tokenize(texts)
-            scores, sharded = [], []
-            for piece in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
-                ngrams, occurrences = router.split(own := maxent.tokenize(piece["text"]))
-                logs = model.ngram_log_probabilities(ngrams)
-                scores.append(arrays.segment_sums(logs, own.offsets))
-                sharded.append(occurrences)
-            modelled = np.concatenate(scores), pa.concat_arrays(sharded)
-            return np.diff(tokens.offsets), *modelled, *frequent.split(tokens)
-
-        columns = (
+        frequent = vocabulary.FrequentTerms.collect(common)
+        hashed = vocabulary.HashedTerms(frequent, maxent.as_tokens(frequent.terms).hashes())
+        parts = AlignedOnArrival(self.maxent.weights), Router(self.maxent.tree, self.borders)
+        shared = docs.sparkSession.sparkContext.broadcast((*parts, hashed))
+
+        def measure(batches: Batches) -> Iterator[tuple]:
+            weights, router, terms = shared.value
+            model = MaxEnt(router.tree, weights)
+            for chunk in chunks(batches):
+                ids, tokens = chunk["doc_id"], maxent.tokenize(chunk["text"])
+                words, lengths = tokens.hashes(), np.diff(tokens.offsets)
+                ngrams, found = router.split(tokens, words)
+                scores = arrays.segment_sums(model.ngram_log_probabilities(ngrams), tokens.offsets)
+                # The first document carries the bundles of its whole chunk.
+                bundles = rare_words.bundles(found, ids)
+                sharded = arrays.as_lists(bundles, np.append(0, np.full(len(ids), len(bundles))))
+                yield ids, lengths, scores, sharded, *terms.split(tokens, words)
+
+        docs = documents(docs)
+        bundle = rare_words.bundle_columns(docs.schema["doc_id"].dataType.simpleString())
+        added = StructType.fromDDL(
             "n_tokens bigint, score double, "
-            f"sharded array<struct<{rare_words.OCCURRENCE_COLUMNS}>>, {vocabulary.SPLIT_COLUMNS}"
+            f"sharded array<struct<{bundle}>>, {vocabulary.SPLIT_COLUMNS}"
         )
-        split = map_texts(documents(docs), measure, columns, chunk_bytes=vocabulary.CHUNK_BYTES)
-        split = self._with_sharded_words(store(split))
-        summed = vocabulary.with_rare_terms(split, self.counts.select("term", value))
+        split = store(map_batches(docs, measure, StructType([docs.schema["doc_id"], *added])))
+        values = self.counts.select("term", value)
+        summed = store(vocabulary.with_rare_terms(split.drop("sharded"), values))
         unigram_shares = -math.log10(self.tokens + self.terms + 1) * F.col("n_tokens")
-        return summed.select(
+        return self._with_sharded_words(summed, split.select(F.inline("sharded"))).select(
             "doc_id",
             "n_tokens",
             F.col("matched").alias("n_known"),
@@ -92,14 +104,13 @@ class LanguageModel:
             "score",
         )
 
-    def _with_sharded_words(self, split: DataFrame) -> DataFrame:
-        """Complete ``score`` by the choice of each ``sharded`` word within its shard."""
-        if self.shards is not None:
-            occurrences = split.select("doc_id", F.inline("sharded"))
-            sums = store(rare_words.score_in_shards(occurrences, self.shards))
-            whole = F.col("score") + F.zeroifnull("rare_score")
-            split = split.join(sums, "doc_id", "left").withColumn("score", whole)
-        return split.drop("sharded", "rare_score")
+    def _with_sharded_words(self, scored: DataFrame, bundles: DataFrame) -> DataFrame:
+        """Complete ``score`` by the choice of each bundled word within its shard."""
+        if self.shards is None:
+            return scored
+        sums = store(rare_words.score_in_shards(bundles, self.shards))
+        whole = F.col("score") + F.zeroifnull("rare_score")
+        return scored.join(sums, "doc_id", "left").withColumn("score", whole)
 
 
 def fit_language_model(
@@ -173,32 +184,52 @@ def _count_events(
 ) -> Iterator[tuple]:
     """Each block's number, observed and expected counts, over at most ``tasks`` partitions."""
     spark, shape = batch.sparkSession, (2, *weights.shape)
-    shared = spark.sparkContext.broadcast(weights)
+    shared = spark.sparkContext.broadcast(AlignedOnArrival(weights))
 
-    def count(batches: Batches) -> Iterator[tuple]:
-        model, counts = MaxEnt(router.value.tree, shared.value), np.zeros(shape, np.float32)
+    def count(batches: Batches) -> Iterator[list]:
+        model, counts = MaxEnt(router.value.tree, shared.value), aligned_zeros(shape)
         for chunk in chunks(batches, _CHUNK_BYTES):
             ngrams, _ = router.value.split(maxent.tokenize(chunk["text"]))
             model.add_ngram_counts(ngrams, *counts)
         blocks = np.array_split(counts.reshape(2, -1), _BLOCKS, axis=1)
         for part, block in enumerate(blocks, TaskContext.get().partitionId() * _BLOCKS):
-            yield [part], [block.tobytes()]
+            yield _packed(part, *block)
 
     parts = map_batches(batch, count, _PARTS)
     while tasks > 1:
         parent = F.floor(F.col("part") / (_BLOCKS * _FAN_IN)) * _BLOCKS + F.col("part") % _BLOCKS
         parts = map_batches(by_group(parts.withColumn("part", parent), "part"), _add_parts, _PARTS)
         tasks = math.ceil(tasks / _FAN_IN)
+    # A shuffle of their own lets the sums be made side by side, though they are fetched in turn.
+    portions = parts.repartitionById(_PORTIONS, (F.col("part") % _PORTIONS).cast("int"))
     try:
-        with default_settings(spark, LEAN_SETTINGS):
-            blocks = parts.select("part", "counts").toArrow()
+        with default_settings(spark, SMALL_BATCHES):
+            rows = portions.toLocalIterator()
+        for row in rows:
+            yield _unpacked(*row)
+        portions.rdd.cleanShuffleDependencies(blocking=True)
     finally:
         shared.destroy()
-    for part, counts in zip(blocks["part"].to_pylist(), blocks["counts"]):
-        yield part, *np.frombuffer(counts.as_buffer(), np.float32).reshape(2, -1)
 
 
-def _add_parts(batches: Batches) -> Iterator[tuple]:
-    for group in groups(batches, "part"):
-        counts = Texts.of(group["counts"]).data.view(np.float32).reshape(len(group), -1)
-        yield group["part"][:1], [counts.sum(axis=0, dtype=float).astype(np.float32).tobytes()]
+def _packed(part: int, observed: np.ndarray, expected: np.ndarray) -> list[list]:
+    """One row of ``_PARTS``."""
+    small = np.minimum(observed, _FULL_BYTE).astype(np.uint8)
+    floats = (np.asarray(each, np.float32) for each in (observed[small == _FULL_BYTE], expected))
+    return [[part], *([each.tobytes()] for each in (small, *floats))]
+
+
+def _unpacked(part: int, small: bytes, large: bytes, expected: bytes) -> tuple:
+    observed = np.frombuffer(small, np.uint8).astype(np.float32)
+    observed[observed == _FULL_BYTE] = np.frombuffer(large, np.float32)
+    return part, observed, np.frombuffer(expected, np.float32)
+
+
+def _add_parts(batches: Batches) -> Iterator[list]:
+    rows = (_unpacked(**row) for batch in batches for row in batch.to_pylist())
+    for part, group in groupby(rows, itemgetter(0)):
+        sums = np.array(next(group)[1:], float)
+        for _, observed, expected in group:
+            sums[0] += observed
+            sums[1] += expected
+        yield _packed(part, *sums)

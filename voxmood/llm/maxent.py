@@ -10,11 +10,13 @@ its own, and one more stands for a word never seen. With all weights zero this i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from voxmood.functions.buffers import aligned_zeros
 from voxmood.llm import arrays
 from voxmood.llm.texts import Texts, Tokens
 from voxmood.llm.word_tree import WIDTH, WordTree
@@ -25,7 +27,7 @@ ORDER = 1 + max(map(max, CONTEXTS))
 # The precision of the Gaussian prior on each weight.
 PRIOR = 4.0
 
-_CHOICES_AT_ONCE = 2048
+_TOKENS_AT_ONCE, _CHOICES_AT_ONCE = 1 << 14, 2048
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -42,11 +44,18 @@ def as_tokens(terms: pa.Array) -> Tokens:
     return Tokens(texts.data, texts.offsets[:-1], texts.offsets[1:], np.arange(len(terms) + 1))
 
 
-def ngrams(tokens: Tokens) -> np.ndarray:
-    """Row ``d`` has the hash of the word ``d`` before each token, or zero before a text's start."""
-    words = tokens.hashes()
-    positions = np.arange(len(words)) - tokens.offsets[tokens.owners]
-    return np.array([np.roll(words, back) * (positions >= back) for back in range(ORDER)])
+def ngrams(tokens: Tokens, words: np.ndarray | None = None) -> np.ndarray:
+    """Row ``d`` has the hash of the word ``d`` before each token, or zero before a text's start.
+
+    ``words`` are the tokens' hashes, if the caller has them already.
+    """
+    rows = np.empty((ORDER, len(tokens.starts)), np.uint64)
+    rows[0] = tokens.hashes() if words is None else words
+    firsts = tokens.offsets[tokens.offsets < rows.shape[1]]
+    for back in range(1, ORDER):
+        rows[back, 1:] = rows[back - 1, :-1]
+        rows[back, firsts] = 0
+    return rows
 
 
 def _contexts(ngrams: np.ndarray) -> np.ndarray:
@@ -71,17 +80,35 @@ def take_step(
     precisions += curvature / 2
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, writers: np.ndarray) -> None:
-    """A faster ``np.add.at(table, rows, values)``. ``writers`` is scratch space, a number a row."""
-    whole, numbers = f"V{table.strides[0]}", np.arange(len(rows), dtype=writers.dtype)
-    table.view(whole).put(rows, (table.take(rows, axis=0) + values).view(whole))
-    # Of several writes to one row only the last has counted, so the others are added singly.
-    writers.put(rows, numbers)
-    lost = np.flatnonzero(writers.take(rows) != numbers)
-    # Adding neighbouring numbers as one complex number halves the scattered writes.
-    cells = rows.take(lost)[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
-    pairs = values.take(lost, axis=0).view(np.complex64)
-    np.add.at(table.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
+class _RowSums:
+    """A faster ``np.add.at(table, rows, values)`` for blocks of choices."""
+
+    def __init__(self, table: np.ndarray):
+        self._table, self._rows = table, table.view(f"V{table.strides[0]}").ravel()
+        self._sums = aligned_zeros((_CHOICES_AT_ONCE, WIDTH))
+        self._whole_sums = self._sums.view(self._rows.dtype).ravel()
+        self._numbers = np.arange(_CHOICES_AT_ONCE, dtype=np.int16)
+        self._writers = np.empty(len(table), np.int16)
+        # Adding neighbouring numbers as one complex number halves the scattered writes.
+        self._pairs = table.view(np.complex64).ravel()
+        self._columns = np.tile(np.arange(WIDTH // 2), _CHOICES_AT_ONCE)
+
+    def add(self, rows: np.ndarray, values: np.ndarray) -> None:
+        sums, numbers = self._sums[: len(rows)], self._numbers[: len(rows)]
+        np.add(_take_rows(self._table, rows, sums), values, out=sums)
+        self._rows.put(rows, self._whole_sums[: len(rows)], "clip")
+        # Of several writes to one row only the last has counted, so the others are added singly.
+        self._writers[rows] = numbers
+        (lost,) = (self._writers.take(rows) != numbers).nonzero()
+        cells = (rows.take(lost) * (WIDTH // 2)).repeat(WIDTH // 2)
+        cells += self._columns[: len(cells)]
+        pairs = _take_rows(values, lost, sums[: len(lost)]).view(np.complex64)
+        np.add.at(self._pairs, cells, pairs.ravel())
+
+
+def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """The rows must exist: a ``take`` that checks them goes through a buffer of its own."""
+    return table.take(rows, axis=0, out=out, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -91,21 +118,39 @@ class MaxEnt:
     tree: WordTree
     weights: np.ndarray
 
-    def _choices(self, ngrams: np.ndarray) -> Iterator[tuple]:
-        """Blocks of choices: their tokens, weight rows, outcomes and probabilities."""
-        contexts, (positions, slots) = _contexts(ngrams), self.tree.paths(ngrams[0])
+    @cached_property
+    def _is_trained(self) -> bool:
+        return any(piece.any() for piece in np.array_split(self.weights, WIDTH))
+
+    def _choices(self, ngrams: np.ndarray) -> tuple:
+        """Each choice's token, its weight row for every feature, its class and its outcome."""
+        positions, slots = self.tree.paths(ngrams[0])
+        classes, rows = slots // WIDTH, []
+        for context in _contexts(ngrams):
+            keys = context.take(positions)
+            keys += classes.view(np.uint64)
+            keys = arrays.mix(keys)
+            keys >>= 32
+            keys *= len(self.weights)
+            keys >>= 32
+            rows.append(keys.view(np.int64))
+        return positions, rows, classes, slots - classes * WIDTH
+
+    def _odds(self, rows: list[np.ndarray], classes: np.ndarray) -> Iterator[tuple]:
+        """Blocks of choices, their outcomes' odds, and the factors that make those add up to one.
+
+        Each block overwrites the odds of the one before, so that they stay in the cache.
+        """
+        space = aligned_zeros((2, min(len(classes), _CHOICES_AT_ONCE), WIDTH))
         ones = np.ones(WIDTH, np.float32)
-        for first in range(0, len(slots), _CHOICES_AT_ONCE):
-            block = slice(first, first + _CHOICES_AT_ONCE)
-            classes = slots[block] // WIDTH
-            keys = arrays.mix(contexts.take(positions[block], axis=1) + classes.view(np.uint64))
-            rows = ((keys >> 32) * len(self.weights) >> 32).view(np.int64)
-            chances = self.tree.biases.take(classes, axis=0)
-            for of_feature in rows:
-                chances += self.weights.take(of_feature, axis=0)
-            np.exp(chances, out=chances)
-            chances *= (1 / (chances @ ones))[:, None]
-            yield positions[block], rows, slots[block] - classes * WIDTH, chances
+        for first in range(0, len(classes), _CHOICES_AT_ONCE):
+            block = slice(first, min(first + _CHOICES_AT_ONCE, len(classes)))
+            odds, taken = space[0, : block.stop - first], space[1, : block.stop - first]
+            _take_rows(self.tree.biases, classes[block], odds)
+            for of_feature in rows if self._is_trained else ():
+                odds += _take_rows(self.weights, of_feature[block], taken)
+            np.exp(odds, out=odds)
+            yield block, odds, 1 / (odds @ ones)
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event occurs and how often the model expects it.
@@ -117,11 +162,13 @@ class MaxEnt:
     def add_ngram_counts(
         self, ngrams: np.ndarray, observed: np.ndarray, expected: np.ndarray
     ) -> None:
-        writers = np.empty(len(expected), np.int16)
-        for _, rows, outcomes, chances in self._choices(ngrams):
-            np.add.at(observed.ravel(), (rows * WIDTH + outcomes).ravel(), np.float32(1))
+        sums, (_, rows, classes, outcomes) = _RowSums(expected), self._choices(ngrams)
+        for of_feature in rows:
+            np.add.at(observed.ravel(), of_feature * WIDTH + outcomes, np.float32(1))
+        for block, chances, factors in self._odds(rows, classes):
+            chances *= factors[:, None]
             for of_feature in rows:
-                _add_rows(expected, of_feature, chances, writers)
+                sums.add(of_feature[block], chances)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """Per text, the log10 probability."""
@@ -129,7 +176,12 @@ class MaxEnt:
 
     def ngram_log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         logs = np.zeros(ngrams.shape[1])
-        for positions, _, outcomes, chances in self._choices(ngrams):
-            chosen = chances[np.arange(len(outcomes)), outcomes]
-            np.add.at(logs, positions, np.log10(chosen, dtype=np.float64))
+        for first in range(0, len(logs), _TOKENS_AT_ONCE):
+            run = slice(first, first + _TOKENS_AT_ONCE)
+            positions, rows, classes, outcomes = self._choices(ngrams[:, run])
+            chosen = np.empty(len(outcomes), np.float32)
+            for block, odds, factors in self._odds(rows, classes):
+                cells = np.arange(0, odds.size, WIDTH) + outcomes[block]
+                np.multiply(odds.take(cells), factors, out=chosen[block])
+            logs[run] = np.bincount(positions, np.log10(chosen, dtype=np.float64))
         return logs

@@ -6,15 +6,17 @@ shard, and the shard's own model predicts the word, from the same contexts of wh
     P(word | history) = P(shard | history) * P(word | shard, history)
 
 The factors share no weights, so a shard is trained and applied by itself. The occurrences of its
-words are shuffled to it, and its gradient never leaves the task.
+words are shuffled to it in bundles, and its gradient never leaves the task.
 """
 
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +36,6 @@ _SPELLING_BYTES = 6
 _NGRAM = [f"back{distance}" for distance in range(maxent.ORDER)]
 _OCCURRENCE = ["shard", *_NGRAM]
 
-OCCURRENCE_COLUMNS = ", ".join(f"{name} bigint" for name in _OCCURRENCE)
-
 
 def _places(tokens: Tokens, words: np.ndarray) -> np.ndarray:
     """Numbers in the order of the first letters. The hash spreads words that begin alike."""
@@ -54,9 +54,11 @@ class Router:
     tree: WordTree
     borders: np.ndarray | None
 
-    def split(self, tokens: Tokens) -> tuple[np.ndarray, pa.ListArray]:
+    def split(
+        self, tokens: Tokens, words: np.ndarray | None = None
+    ) -> tuple[np.ndarray, pa.ListArray]:
         """The n-grams with shards as the rare outcomes, and each text's rare occurrences."""
-        ngrams = maxent.ngrams(tokens)
+        ngrams = maxent.ngrams(tokens, words)
         rare = shards = np.empty(0, np.int64)
         if self.borders is not None:
             rare = np.flatnonzero(self.tree.ranks(ngrams[0]) == len(self.tree.words))
@@ -94,8 +96,28 @@ def cut_into_shards(counts: DataFrame) -> tuple[np.ndarray, DataFrame]:
     return borders, map_batches(counts.select("term", "n"), place, columns)
 
 
-def _ngrams_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.array([rows[name].to_numpy() for name in _NGRAM]).view(np.uint64)
+def bundle_columns(key_type: str) -> str:
+    return f"shard bigint, keys array<{key_type}>, ngrams binary"
+
+
+def bundles(found: pa.ListArray, keys: pa.Array) -> pa.StructArray:
+    """Some texts' rare occurrences as one row per shard, which shuffles faster than one row each.
+
+    ``keys`` has a value per text, which a bundle repeats for each of that text's occurrences.
+    """
+    shards, *words = (column.to_numpy() for column in found.values.flatten())
+    order = np.argsort(shards, kind="stable")
+    offsets, ngrams = arrays.run_offsets(shards[order]), np.column_stack(words).take(order, axis=0)
+    owners = keys.take(found.value_parent_indices().take(order))
+    packed = pa.array([ngrams[start:end].tobytes() for start, end in pairwise(offsets)], "binary")
+    columns = shards[order[offsets[:-1]]], arrays.as_lists(owners, offsets), packed
+    return pa.StructArray.from_arrays(columns, ["shard", "keys", "ngrams"])
+
+
+def _unbundled(rows: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The key and the n-gram of every occurrence in these bundles."""
+    words = np.frombuffer(b"".join(rows["ngrams"].to_pylist()), np.uint64)
+    return pc.list_flatten(rows["keys"]), words.reshape(-1, maxent.ORDER).T.copy()
 
 
 def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFrame:
@@ -104,7 +126,7 @@ def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFra
     def find(batches: Batches) -> Iterator[list]:
         for chunk in chunks(batches):
             _, found = router.value.split(maxent.tokenize(chunk["text"]))
-            yield [chunk["update"].take(found.value_parent_indices()), *found.values.flatten()]
+            yield bundles(found, chunk["update"]).flatten()
 
     def fit(terms: pa.Table, occurrences: pa.Table) -> pa.Table:
         terms = terms.sort_by("term")
@@ -113,7 +135,8 @@ def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFra
         shape = _BASE_WEIGHT_ROWS + len(maxent.CONTEXTS) * len(tree.parents), WIDTH
         model = MaxEnt(tree, np.zeros(shape, np.float32))
         precisions = np.full(shape, maxent.PRIOR, np.float32)
-        ngrams, updates = _ngrams_of(occurrences), occurrences["update"].to_numpy()
+        keys, ngrams = _unbundled(occurrences)
+        updates = keys.to_numpy()
         for update in np.unique(updates):
             batch, counts = ngrams[:, updates == update], np.zeros((2, *shape), np.float32)
             # Sorted, so that the sums are rounded alike in whatever order the rows arrive.
@@ -121,7 +144,7 @@ def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFra
             maxent.take_step(model.weights, precisions, *counts)
         return pa.table({"shard": terms["shard"][:1], "model": [pickle.dumps(model)]})
 
-    occurrences = map_batches(texts, find, f"update bigint, {OCCURRENCE_COLUMNS}")
+    occurrences = map_batches(texts, find, bundle_columns("bigint"))
     both = words.groupBy("shard").cogroup(occurrences.groupBy("shard"))
     return store(both.applyInArrow(fit, "shard bigint, model binary"))
 
@@ -129,21 +152,22 @@ def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFra
 def score_in_shards(occurrences: DataFrame, shards: DataFrame) -> DataFrame:
     """Per ``doc_id``, ``rare_score``: the log10 probability of its rare words in their shards.
 
-    A shard with many occurrences is copied to several tiles, so that no group outgrows a task.
+    ``occurrences`` has ``bundles`` keyed by ``doc_id``. A shard with many of them is copied to
+    several tiles, so that no group outgrows a task.
     """
 
     def score(batches: Batches) -> Iterator[tuple]:
         for tile in groups(batches, "tile"):
-            model, rows = pickle.loads(tile["model"][0].as_buffer()), tile[1:]
-            ids, logs = rows["doc_id"], model.ngram_log_probabilities(_ngrams_of(rows))
+            model, (ids, ngrams) = pickle.loads(tile["model"][0].as_buffer()), _unbundled(tile[1:])
+            logs = model.ngram_log_probabilities(ngrams)
             offsets = arrays.run_offsets(ids.to_numpy(zero_copy_only=False))
             yield ids.take(offsets[:-1]), arrays.segment_sums(logs, offsets)
 
     rows = occurrences.withColumn("asks", F.lit(True)).unionByName(
         shards.withColumn("asks", F.lit(False)), allowMissingColumns=True
     )
-    load = F.when(F.col("asks"), 1 / _SHARD_LOAD).otherwise(1)
-    tiles = by_group(tiled(rows, "shard", "asks", "doc_id", load), "tile", "asks", "doc_id")
-    columns = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, part double"
+    load = F.when(F.col("asks"), F.size("keys") / _SHARD_LOAD).otherwise(1)
+    tiles = by_group(tiled(rows, "shard", "asks", "keys", load), "tile", "asks", "keys")
+    columns = f"doc_id {rows.schema['keys'].dataType.elementType.simpleString()}, part double"
     parts = map_batches(tiles, score, columns)
     return parts.groupBy("doc_id").agg(F.sum("part").alias("rare_score"))

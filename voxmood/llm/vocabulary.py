@@ -64,25 +64,59 @@ class FrequentTerms:
 
     def split(self, tokens: Tokens) -> tuple:
         """``SPLIT_COLUMNS``: the sum and count of each text's frequent terms, and the others."""
-        encoded = tokens.strings().dictionary_encode()
-        pairs = np.sort(tokens.owners << 32 | encoded.indices.to_numpy())
-        runs = arrays.run_offsets(pairs)
-        terms, counts = pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
-        offsets = np.searchsorted(runs, tokens.offsets)
-
-        places = pc.index_in(encoded.dictionary, self.terms).fill_null(-1).to_numpy()
+        distinct, terms, counts, offsets = _term_counts(tokens.strings(), tokens.offsets)
+        places = pc.index_in(distinct, self.terms).fill_null(-1).to_numpy()
         values, is_frequent = np.append(self.values, 0)[places][terms], (places >= 0)[terms]
         rare = np.flatnonzero(~is_frequent)
-        listed = [encoded.dictionary.take(terms[rare]), counts[rare].astype(np.int32)]
         return (
             arrays.segment_sums(counts * values, offsets),
             arrays.segment_sums(counts * is_frequent, offsets, np.int64),
-            arrays.as_lists(
-                pa.StructArray.from_arrays(listed, ["term", "n"]), np.searchsorted(rare, offsets)
-            ),
+            _listed(distinct.take(terms[rare]), counts[rare], np.searchsorted(rare, offsets)),
         )
 
 
+class HashedTerms:
+    """``FrequentTerms`` for tokens whose hashes are at hand, which spares a table per chunk.
+
+    The bytes confirm each match. Any other token counts as rare, so no sum depends on the hashes.
+    """
+
+    def __init__(self, frequent: FrequentTerms, hashes: np.ndarray):
+        order = np.argsort(hashes)
+        terms = frequent.terms.take(order)
+        self._directory = arrays.Directory(hashes[order])
+        self._terms = pa.concat_arrays([terms, pa.array([b""], terms.type)])
+        self._values = np.append(frequent.values[order], 0)
+
+    def split(self, tokens: Tokens, hashes: np.ndarray) -> tuple:
+        """``SPLIT_COLUMNS``: the sum and count of each text's frequent terms, and the others."""
+        strings, places = tokens.strings(), self._directory.ranks(hashes)
+        agree = pc.equal(self._terms.take(places), strings).to_numpy(zero_copy_only=False)
+        rare = np.flatnonzero(~agree | (places == len(self._values) - 1))
+        values, rare_offsets = self._values.take(places), np.searchsorted(rare, tokens.offsets)
+        values[rare] = 0
+        distinct, terms, counts, offsets = _term_counts(strings.take(rare), rare_offsets)
+        return (
+            arrays.segment_sums(values, tokens.offsets),
+            np.diff(tokens.offsets - rare_offsets),
+            _listed(distinct.take(terms), counts, offsets),
+        )
+
+
+def _term_counts(strings: pa.Array, offsets: np.ndarray) -> tuple:
+    """The distinct strings; each text's places among them, with their counts; and their offsets."""
+    encoded = strings.dictionary_encode()
+    pairs = np.sort(arrays.owners_of(offsets) << 32 | encoded.indices.to_numpy())
+    runs = arrays.run_offsets(pairs)
+    terms = pairs[runs[:-1]] & 0xFFFFFFFF
+    return encoded.dictionary, terms, np.diff(runs), np.searchsorted(runs, offsets)
+
+
+def _listed(terms: pa.Array, counts: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    counted = pa.StructArray.from_arrays([terms, counts.astype(np.int32)], ["term", "n"])
+    return arrays.as_lists(counted, offsets)
+
+
 def rare_terms(split: DataFrame) -> DataFrame:
     """``doc_id``, ``term`` and ``n`` for the terms that the broadcast did not cover."""
     return split.select("doc_id", F.inline("rare"))

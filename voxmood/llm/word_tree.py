@@ -11,6 +11,8 @@ from functools import cached_property
 
 import numpy as np
 
+from voxmood.llm.arrays import Directory
+
 WIDTH = 32
 
 
@@ -56,22 +58,12 @@ class WordTree:
         return cls(words[order], by_hash, slots[leaves:].copy(), np.concatenate(biases))
 
     @cached_property
-    def _directory(self) -> tuple[int, np.ndarray]:
-        """A shift that leaves a hash's leading bits, and the first rank for each value of them."""
-        bits = len(self.words).bit_length() + 2
-        sizes = np.bincount((self.words >> 64 - bits).view(np.int64), minlength=1 << bits)
-        return 64 - bits, (np.cumsum(sizes) - sizes).astype(np.int32)
+    def _directory(self) -> Directory:
+        return Directory(self.words)
 
     def ranks(self, words: np.ndarray) -> np.ndarray:
         """Each word's place in ``self.words``, or their number if it is not among them."""
-        shift, firsts = self._directory
-        ranks = firsts.take((words >> shift).view(np.int64))
-        if len(self.words):
-            missed = np.flatnonzero(self.words.take(ranks, mode="clip") != words)
-            places = np.searchsorted(self.words, words[missed])
-            found = self.words.take(places, mode="clip") == words[missed]
-            ranks[missed] = np.where(found, places, len(self.words))
-        return ranks
+        return self._directory.ranks(words)
 
     def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each step between a word's leaf and the root: the word's position, and the slot."""
