@@ -113,7 +113,7 @@ def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarr
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The classes of the words, and the hashed weights."""
+    """The classes of the words, and the hashed weights. Make a new one when the weights change."""
 
     tree: WordTree
     weights: np.ndarray

@@ -140,7 +140,8 @@ def fit_shards(texts: DataFrame, words: DataFrame, router: Broadcast) -> DataFra
         for update in np.unique(updates):
             batch, counts = ngrams[:, updates == update], np.zeros((2, *shape), np.float32)
             # Sorted, so that the sums are rounded alike in whatever order the rows arrive.
-            model.add_ngram_counts(batch.take(np.lexsort(batch), axis=1), *counts)
+            batch = batch.take(np.lexsort(batch), axis=1)
+            MaxEnt(tree, model.weights).add_ngram_counts(batch, *counts)
             maxent.take_step(model.weights, precisions, *counts)
         return pa.table({"shard": terms["shard"][:1], "model": [pickle.dumps(model)]})
 
