@@ -44,6 +44,43 @@ def test_the_gradient_is_the_slope_of_the_log_probability():
     assert (above - below) / 2 * np.log(10) == pytest.approx(slope, rel=0.01)
 
 
+@pytest.mark.parametrize("leaves", [2, 5, 13, 150, 1024, 40_000])
+def test_counts_and_scores_are_those_of_a_plain_softmax_at_every_step(leaves):
+    model = random_model([""], leaves)
+    drawn = np.random.default_rng(2).zipf(1.2, 1500) % leaves
+    tokens = maxent.tokenize(pa.array([" ".join(f"word{n}" for n in drawn)]))
+    tree, ngrams = model.tree, maxent.ngrams(tokens)
+    plain, logs = np.zeros((2, *model.weights.shape)), np.zeros(ngrams.shape[1])
+    for token, contexts in enumerate(maxent._contexts(ngrams).T):
+        (slot,) = tree.leaves[tree.ranks(ngrams[:1, token])]
+        while slot >= 0:
+            group, outcome = divmod(int(slot), WIDTH)
+            rows = (arrays.mix(contexts + group) >> 32) * len(model.weights) >> 32
+            odds = np.exp(tree.biases[group] + model.weights[rows].sum(axis=0, dtype=float))
+            logs[token] += np.log10(odds[outcome] / odds.sum())
+            np.add.at(plain[0], (rows, outcome), 1)
+            np.add.at(plain[1], rows, odds / odds.sum())
+            slot = tree.parents[group]
+    counts = np.zeros(plain.shape, np.float32)
+    model.add_counts(tokens, *counts)
+    assert np.array_equal(counts[0], plain[0]) and np.allclose(counts[1], plain[1], rtol=1e-4)
+    assert model.ngram_log_probabilities(ngrams) == pytest.approx(logs, abs=1e-5)
+
+
+def test_exponentials_are_taken_per_weight_and_not_per_token(monkeypatch):
+    model, tokens = random_model(["the", ""]), maxent.tokenize(pa.array([prose(1, 3000)]))
+    exp, taken = np.exp, []
+
+    def counted(values, **options):
+        taken.append(values.size)
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", counted)
+    model.add_counts(tokens, *np.zeros((2, *model.weights.shape), np.float32))
+    model.log_probabilities(tokens)
+    assert sum(taken) <= model.weights.size + 2 * model.tree.biases.size
+
+
 def test_a_text_scores_the_same_whatever_comes_before_it():
     model, texts = random_model(["the"]), [prose(1, 3000), "", "the", prose(2)]
     alone = [model.log_probabilities(maxent.tokenize(pa.array([text])))[0] for text in texts]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from voxmood.functions.buffers import AlignedOnArrival, aligned_zeros
 from voxmood.llm import arrays, maxent, rare_words, vocabulary
-from voxmood.llm.maxent import MaxEnt
+from voxmood.llm.maxent import MaxEnt, Predictor
 from voxmood.llm.rare_words import Router
 from voxmood.llm.shuffles import store
 from voxmood.llm.tasks import Batches, by_group, chunks, documents, map_batches
@@ -37,7 +37,7 @@ BROADCAST_WORDS = 1 << 18
 # A task's gradient is as large as the weights, so a task should read at least as much text.
 _TOKENS_PER_TASK = 3_500_000
 _BLOCKS, _FAN_IN = 32, 128
-_CHUNK_BYTES = 1 << 17
+_CHUNK_BYTES = 1 << 18
 # The summed gradient is fetched in this many portions, so that it is never held whole.
 _PORTIONS = 8
 # Nearly all observed counts fit a byte. The others fill theirs, and are listed in ``large``.
@@ -70,17 +70,19 @@ class LanguageModel:
         common = vocabulary.most_frequent(self.counts, frequent_terms).select("term", value)
         frequent = vocabulary.FrequentTerms.collect(common)
         hashed = vocabulary.HashedTerms(frequent, maxent.as_tokens(frequent.terms).hashes())
-        parts = AlignedOnArrival(self.maxent.weights), Router(self.maxent.tree, self.borders)
+        tree, weights = self.maxent.tree, self.maxent.weights
+        parts = AlignedOnArrival(np.exp(weights)), Router(tree, self.borders)
         shared = docs.sparkSession.sparkContext.broadcast((*parts, hashed))
 
         def measure(batches: Batches) -> Iterator[tuple]:
-            weights, router, terms = shared.value
-            model = MaxEnt(router.tree, weights)
+            factors, router, terms = shared.value
+            model = Predictor(router.tree, factors)
             for chunk in chunks(batches):
                 ids, tokens = chunk["doc_id"], maxent.tokenize(chunk["text"])
                 words, lengths = tokens.hashes(), np.diff(tokens.offsets)
-                ngrams, found = router.split(tokens, words)
-                scores = arrays.segment_sums(model.ngram_log_probabilities(ngrams), tokens.offsets)
+                ngrams, ranks, found = router.ranked_split(tokens, words)
+                logs = model.log_probabilities(ngrams, ranks)
+                scores = arrays.segment_sums(logs, tokens.offsets)
                 # The first document carries the bundles of its whole chunk.
                 bundles = rare_words.bundles(found, ids)
                 sharded = arrays.as_lists(bundles, np.append(0, np.full(len(ids), len(bundles))))
@@ -184,13 +186,13 @@ def _count_events(
 ) -> Iterator[tuple]:
     """Each block's number, observed and expected counts, over at most ``tasks`` partitions."""
     spark, shape = batch.sparkSession, (2, *weights.shape)
-    shared = spark.sparkContext.broadcast(AlignedOnArrival(weights))
+    shared = spark.sparkContext.broadcast(AlignedOnArrival(np.exp(weights)))
 
     def count(batches: Batches) -> Iterator[list]:
-        model, counts = MaxEnt(router.value.tree, shared.value), aligned_zeros(shape)
+        model, counts = Predictor(router.value.tree, shared.value), aligned_zeros(shape)
         for chunk in chunks(batches, _CHUNK_BYTES):
-            ngrams, _ = router.value.split(maxent.tokenize(chunk["text"]))
-            model.add_ngram_counts(ngrams, *counts)
+            ngrams, ranks, _ = router.value.ranked_split(maxent.tokenize(chunk["text"]))
+            model.add_counts(ngrams, ranks, *counts)
         blocks = np.array_split(counts.reshape(2, -1), _BLOCKS, axis=1)
         for part, block in enumerate(blocks, TaskContext.get().partitionId() * _BLOCKS):
             yield _packed(part, *block)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from voxmood.functions.buffers import aligned_zeros
+from voxmood.functions.buffers import aligned, aligned_zeros
 from voxmood.llm import arrays
 from voxmood.llm.texts import Texts, Tokens
 from voxmood.llm.word_tree import WIDTH, WordTree
@@ -27,7 +27,9 @@ ORDER = 1 + max(map(max, CONTEXTS))
 # The precision of the Gaussian prior on each weight.
 PRIOR = 4.0
 
-_TOKENS_AT_ONCE, _CHOICES_AT_ONCE = 1 << 14, 2048
+_TOKENS_AT_ONCE, _CHOICES_AT_ONCE = 1 << 15, 1024
+# Rows of up to this many numbers are not worth adding as a whole.
+_ADDED_SINGLY = 8
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -80,77 +82,138 @@ def take_step(
     precisions += curvature / 2
 
 
-class _RowSums:
-    """A faster ``np.add.at(table, rows, values)`` for blocks of choices."""
+class _Rows:
+    """The first ``width`` numbers in each row of a table, for blocks of choices."""
 
-    def __init__(self, table: np.ndarray):
-        self._table, self._rows = table, table.view(f"V{table.strides[0]}").ravel()
-        self._sums = aligned_zeros((_CHOICES_AT_ONCE, WIDTH))
-        self._whole_sums = self._sums.view(self._rows.dtype).ravel()
+    def __init__(self, table: np.ndarray, width: int):
+        self._width, self._step = width, WIDTH // width
+        self._pieces = table.reshape(-1, width)
+        self._middles = table.ravel()[WIDTH // 2 - 2 : -2].reshape(-1, 4)
+
+    def take(self, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """The rows must exist: a ``take`` that checks them goes through a buffer of its own."""
+        if self._width == WIDTH:
+            # A short read across a row's two cache lines loads both. Many such reads wait for
+            # memory side by side, whereas copies of whole rows would wait in turn.
+            self._middles.take(rows * (WIDTH // 4), axis=0, mode="clip")
+        else:
+            rows = rows * self._step
+        return self._pieces.take(rows, axis=0, out=out, mode="clip")
+
+
+class _RowSums(_Rows):
+    """A faster ``np.add.at(table[:, :width], rows, values)``."""
+
+    def __init__(self, table: np.ndarray, width: int):
+        super().__init__(table, width)
+        self._sums = aligned_zeros((_CHOICES_AT_ONCE, width))
+        self._whole, self._whole_sums = (
+            each.view(f"V{each.strides[0]}").ravel() for each in (self._pieces, self._sums)
+        )
         self._numbers = np.arange(_CHOICES_AT_ONCE, dtype=np.int16)
         self._writers = np.empty(len(table), np.int16)
         # Adding neighbouring numbers as one complex number halves the scattered writes.
         self._pairs = table.view(np.complex64).ravel()
-        self._columns = np.tile(np.arange(WIDTH // 2), _CHOICES_AT_ONCE)
+        self._columns = np.tile(np.arange(width // 2), _CHOICES_AT_ONCE)
 
     def add(self, rows: np.ndarray, values: np.ndarray) -> None:
-        sums, numbers = self._sums[: len(rows)], self._numbers[: len(rows)]
-        np.add(_take_rows(self._table, rows, sums), values, out=sums)
-        self._rows.put(rows, self._whole_sums[: len(rows)], "clip")
-        # Of several writes to one row only the last has counted, so the others are added singly.
-        self._writers[rows] = numbers
-        (lost,) = (self._writers.take(rows) != numbers).nonzero()
-        cells = (rows.take(lost) * (WIDTH // 2)).repeat(WIDTH // 2)
+        # Short rows are taken too, because that is the fastest way to get them into the cache.
+        sums, numbers = self.take(rows, self._sums[: len(rows)]), self._numbers[: len(rows)]
+        if self._width > _ADDED_SINGLY:
+            sums += values
+            self._whole.put(rows * self._step, self._whole_sums[: len(rows)], "clip")
+            # Of several writes to one row only the last has counted, so the others remain to add.
+            self._writers[rows] = numbers
+            (lost,) = (self._writers.take(rows, mode="clip") != numbers).nonzero()
+            rows, values = rows.take(lost), values.take(lost, axis=0)
+        cells = (rows * (WIDTH // 2)).repeat(self._width // 2)
         cells += self._columns[: len(cells)]
-        pairs = _take_rows(values, lost, sums[: len(lost)]).view(np.complex64)
-        np.add.at(self._pairs, cells, pairs.ravel())
+        np.add.at(self._pairs, cells, values.view(np.complex64).ravel())
 
 
-def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """The rows must exist: a ``take`` that checks them goes through a buffer of its own."""
-    return table.take(rows, axis=0, out=out, mode="clip")
+class Predictor:
+    """A ``MaxEnt`` as tasks apply it. ``factors`` are the exponentials of its weights.
 
+    With those, an outcome's odds are a product, and no choice needs an exponential of its own.
+    """
 
-@dataclass(frozen=True)
-class MaxEnt:
-    """The classes of the words, and the hashed weights. Make a new one when the weights change."""
+    def __init__(self, tree: WordTree, factors: np.ndarray):
+        self._tree, self._row_count, widths = tree, len(factors), {WIDTH, tree.root_width}
+        self._is_trained = any((piece != 1).any() for piece in np.array_split(factors, WIDTH))
+        self._factors = {width: _Rows(factors, width) for width in widths}
+        self._shares = {width: aligned(np.exp(tree.biases[:, :width])) for width in widths}
+        self._space = {width: aligned_zeros((2, _CHOICES_AT_ONCE, width)) for width in widths}
 
-    tree: WordTree
-    weights: np.ndarray
+    def _steps(self, ngrams: np.ndarray, paths: list[np.ndarray]) -> Iterator[tuple]:
+        """Per step of the paths: its width, and each choice's weight rows, class and outcome.
 
-    @cached_property
-    def _is_trained(self) -> bool:
-        return any(piece.any() for piece in np.array_split(self.weights, WIDTH))
-
-    def _choices(self, ngrams: np.ndarray) -> tuple:
-        """Each choice's token, its weight row for every feature, its class and its outcome."""
-        positions, slots = self.tree.paths(ngrams[0])
-        classes, rows = slots // WIDTH, []
-        for context in _contexts(ngrams):
-            keys = context.take(positions)
-            keys += classes.view(np.uint64)
-            keys = arrays.mix(keys)
-            keys >>= 32
-            keys *= len(self.weights)
-            keys >>= 32
-            rows.append(keys.view(np.int64))
-        return positions, rows, classes, slots - classes * WIDTH
-
-    def _odds(self, rows: list[np.ndarray], classes: np.ndarray) -> Iterator[tuple]:
-        """Blocks of choices, their outcomes' odds, and the factors that make those add up to one.
+        Every token passes the root, which is seldom full, so its empty columns are left out.
+        """
+        contexts = _contexts(ngrams)
+        for slots in paths:
+            classes, rows = slots // WIDTH, []
+            for context in contexts:
+                keys = arrays.mix(context[: len(slots)] + classes.view(np.uint64))
+                keys >>= 32
+                keys *= self._row_count
+                keys >>= 32
+                rows.append(keys.view(np.int64))
+            width = self._tree.root_width if slots is paths[-1] else WIDTH
+            yield width, rows, classes, slots & WIDTH - 1
+
+    def _odds(self, width: int, rows: list[np.ndarray], classes: np.ndarray) -> Iterator[tuple]:
+        """Blocks of choices, their outcomes' odds, and each choice's sum of those.
 
         Each block overwrites the odds of the one before, so that they stay in the cache.
         """
-        space = aligned_zeros((2, min(len(classes), _CHOICES_AT_ONCE), WIDTH))
-        ones = np.ones(WIDTH, np.float32)
+        ones = np.ones(width, np.float32)
         for first in range(0, len(classes), _CHOICES_AT_ONCE):
             block = slice(first, min(first + _CHOICES_AT_ONCE, len(classes)))
-            odds, taken = space[0, : block.stop - first], space[1, : block.stop - first]
-            _take_rows(self.tree.biases, classes[block], odds)
+            odds, taken = self._space[width][:, : block.stop - first]
+            self._shares[width].take(classes[block], axis=0, out=odds, mode="clip")
             for of_feature in rows if self._is_trained else ():
-                odds += _take_rows(self.weights, of_feature[block], taken)
-            np.exp(odds, out=odds)
-            yield block, odds, 1 / (odds @ ones)
+                odds *= self._factors[width].take(of_feature[block], taken)
+            yield block, odds, odds @ ones
+
+    def add_counts(
+        self, ngrams: np.ndarray, ranks: np.ndarray, observed: np.ndarray, expected: np.ndarray
+    ) -> None:
+        """``MaxEnt.add_counts`` for n-grams whose last words have these ``ranks`` in the tree."""
+        order, paths = self._tree.paths(ranks)
+        sums = {width: _RowSums(expected, width) for width in self._factors}
+        for width, rows, classes, outcomes in self._steps(ngrams.take(order, axis=1), paths):
+            for of_feature in rows:
+                np.add.at(observed.ravel(), of_feature * WIDTH + outcomes, np.float32(1))
+            for block, chances, totals in self._odds(width, rows, classes):
+                chances *= (1 / totals).repeat(width).reshape(-1, width)
+                for of_feature in rows:
+                    sums[width].add(of_feature[block], chances)
+
+    def log_probabilities(self, ngrams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Per n-gram, the log10 probability of its last word."""
+        logs = np.empty(ngrams.shape[1])
+        for first in range(0, len(logs), _TOKENS_AT_ONCE):
+            order, paths = self._tree.paths(ranks[first : first + _TOKENS_AT_ONCE])
+            order += first
+            chances = np.ones(len(order))
+            for width, rows, classes, outcomes in self._steps(ngrams.take(order, axis=1), paths):
+                for block, odds, totals in self._odds(width, rows, classes):
+                    cells = np.arange(0, odds.size, width) + outcomes[block]
+                    chances[block] *= odds.take(cells, mode="clip") / totals
+            logs[order] = np.log10(chances)
+        return logs
+
+
+@dataclass(frozen=True)
+class MaxEnt:
+    """The classes of the words, and the hashed weights. Make a new one when the weights change."""
+
+    tree: WordTree
+    weights: np.ndarray
+
+    @cached_property
+    def _predictor(self) -> Predictor:
+        return Predictor(self.tree, aligned(np.exp(self.weights)))
 
     def add_counts(self, tokens: Tokens, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event occurs and how often the model expects it.
@@ -162,26 +225,11 @@ class MaxEnt:
     def add_ngram_counts(
         self, ngrams: np.ndarray, observed: np.ndarray, expected: np.ndarray
     ) -> None:
-        sums, (_, rows, classes, outcomes) = _RowSums(expected), self._choices(ngrams)
-        for of_feature in rows:
-            np.add.at(observed.ravel(), of_feature * WIDTH + outcomes, np.float32(1))
-        for block, chances, factors in self._odds(rows, classes):
-            chances *= factors[:, None]
-            for of_feature in rows:
-                sums.add(of_feature[block], chances)
+        self._predictor.add_counts(ngrams, self.tree.ranks(ngrams[0]), observed, expected)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """Per text, the log10 probability."""
         return arrays.segment_sums(self.ngram_log_probabilities(ngrams(tokens)), tokens.offsets)
 
     def ngram_log_probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        logs = np.zeros(ngrams.shape[1])
-        for first in range(0, len(logs), _TOKENS_AT_ONCE):
-            run = slice(first, first + _TOKENS_AT_ONCE)
-            positions, rows, classes, outcomes = self._choices(ngrams[:, run])
-            chosen = np.empty(len(outcomes), np.float32)
-            for block, odds, factors in self._odds(rows, classes):
-                cells = np.arange(0, odds.size, WIDTH) + outcomes[block]
-                np.multiply(odds.take(cells), factors, out=chosen[block])
-            logs[run] = np.bincount(positions, np.log10(chosen, dtype=np.float64))
-        return logs
+        return self._predictor.log_probabilities(ngrams, self.tree.ranks(ngrams[0]))

@@ -54,20 +54,27 @@ class Router:
     tree: WordTree
     borders: np.ndarray | None
 
-    def split(
-        self, tokens: Tokens, words: np.ndarray | None = None
-    ) -> tuple[np.ndarray, pa.ListArray]:
+    def split(self, tokens: Tokens) -> tuple[np.ndarray, pa.ListArray]:
         """The n-grams with shards as the rare outcomes, and each text's rare occurrences."""
+        ngrams, _, found = self.ranked_split(tokens)
+        return ngrams, found
+
+    def ranked_split(
+        self, tokens: Tokens, words: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """``split``, with the outcomes' ranks in the tree between its two results."""
         ngrams = maxent.ngrams(tokens, words)
+        ranks = self.tree.ranks(ngrams[0])
         rare = shards = np.empty(0, np.int64)
         if self.borders is not None:
-            rare = np.flatnonzero(self.tree.ranks(ngrams[0]) == len(self.tree.words))
+            rare = np.flatnonzero(ranks == len(self.tree.words))
             own = Tokens(tokens.data, tokens.starts[rare], tokens.ends[rare], np.r_[0, len(rare)])
             shards = np.searchsorted(self.borders, _places(own, ngrams[0, rare]))
         columns = [shards, *ngrams.take(rare, axis=1).view(np.int64)]
         ngrams[0, rare] = stand_ins(shards)
+        ranks[rare] = self.tree.ranks(ngrams[0, rare])
         occurrences = pa.StructArray.from_arrays(columns, _OCCURRENCE)
-        return ngrams, arrays.as_lists(occurrences, np.searchsorted(rare, tokens.offsets))
+        return ngrams, ranks, arrays.as_lists(occurrences, np.searchsorted(rare, tokens.offsets))
 
 
 def cut_into_shards(counts: DataFrame) -> tuple[np.ndarray, DataFrame]:

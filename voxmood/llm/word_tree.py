@@ -65,15 +65,33 @@ class WordTree:
         """Each word's place in ``self.words``, or their number if it is not among them."""
         return self._directory.ranks(words)
 
-    def paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each step between a word's leaf and the root: the word's position, and the slot."""
-        positions, slots = [np.arange(len(words))], [self.leaves.take(self.ranks(words))]
-        while len(slots[-1]):
-            above = self.parents.take(slots[-1] // WIDTH)
-            inner = np.flatnonzero(above >= 0)
-            positions.append(positions[-1].take(inner))
-            slots.append(above.take(inner))
-        return np.concatenate(positions), np.concatenate(slots, dtype=np.int64)
+    @cached_property
+    def _depths(self) -> np.ndarray:
+        """How many steps each class lies below the root."""
+        depths, above = np.zeros(len(self.parents), np.uint8), self.parents
+        while (inner := above >= 0).any():
+            depths += inner
+            above = np.where(inner, self.parents.take(above // WIDTH), -1)
+        return depths
+
+    @cached_property
+    def root_width(self) -> int:
+        """The least power of two, from two on, that holds the members of the root."""
+        return max(2, 1 << int(np.isfinite(self.biases[-1]).sum() - 1).bit_length())
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Some words' positions, longest path first, and their slots at each step up from a leaf.
+
+        A step concerns as many of the first words as it has slots. The last has all, in the root.
+        """
+        slots = self.leaves.take(ranks).astype(np.int64)
+        depths = self._depths.take(slots // WIDTH)
+        order = np.argsort(~depths, kind="stable")
+        slots, steps = slots.take(order), []
+        for taken in range(depths.max(initial=0)):
+            steps.append(slots[: np.count_nonzero(depths > taken)].copy())
+            slots[: len(steps[-1])] = self.parents.take(steps[-1] // WIDTH)
+        return order, [*steps, slots]
 
 
 def _lightest(masses: np.ndarray, classes: int) -> np.ndarray:
