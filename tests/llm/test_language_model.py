@@ -12,6 +12,7 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored_texts
 from voxmood.functions.buffers import ALIGNMENT, AlignedOnArrival
 from voxmood.llm import arrays, language_model, maxent, queries, rare_words, vocabulary
 from voxmood.llm.language_model import fit_language_model
+from voxmood.llm.texts import Tokens
 from voxmood.llm.word_tree import WIDTH, WordTree
 
 BASE = "n_tokens", "n_known", "base_score"
@@ -229,6 +230,33 @@ def test_a_word_that_only_shares_the_hash_of_a_frequent_one_stays_rare():
     assert rare.to_pylist() == [[{"term": b"cat", "n": 2}, end], [end]]
 
 
+@pytest.mark.parametrize("length", [1, 6, 7, 8, 9, 255, 300])
+def test_words_with_one_hash_are_told_apart_by_their_last_byte_or_their_length(length):
+    word = "a" * length
+    others = [word[:-1] + "b", word + "\0", word + "a" * 256]
+    frequent = vocabulary.FrequentTerms(pa.array([word.encode()]), np.array([2.0]))
+    tokens = maxent.as_tokens(pa.array([word, *others]))
+    hashed = vocabulary.HashedTerms(frequent, np.zeros(1, np.uint64))
+    totals, matched, rare = hashed.split(tokens, np.zeros(4, np.uint64))
+    assert (totals.tolist(), matched.tolist()) == ([2, 0, 0, 0], [1, 0, 0, 0])
+    assert rare.to_pylist() == [[], *([{"term": other.encode(), "n": 1}] for other in others)]
+
+
+def test_short_frequent_words_are_confirmed_without_being_copied(monkeypatch):
+    frequent = vocabulary.FrequentTerms(pa.array([b"", b"the", b"thespian"]), np.ones(3))
+    hashed = vocabulary.HashedTerms(frequent, maxent.as_tokens(frequent.terms).hashes())
+    tokens = maxent.tokenize(pa.array(["the " * 100 + "thespian cat"]))
+    strings, copied = Tokens.strings, []
+
+    def recorded(some):
+        copied.extend(strings(some).to_pylist())
+        return strings(some)
+
+    monkeypatch.setattr(Tokens, "strings", recorded)
+    _, matched, _ = hashed.split(tokens, tokens.hashes())
+    assert matched.tolist() == [102] and copied == [b"thespian", b"cat"]
+
+
 def test_rare_occurrences_travel_in_one_row_per_shard():
     router = rare_words.Router(random_model(["the", ""]).tree, np.array([ord("m") << 56], "u8"))
     _, found = router.split(maxent.tokenize(pa.array(["ant the zebra bee", None, "cat " * 50])))

@@ -42,8 +42,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 def as_tokens(terms: pa.Array) -> Tokens:
     """Each term as the only token of a text."""
-    texts = Texts.of(terms)
-    return Tokens(texts.data, texts.offsets[:-1], texts.offsets[1:], np.arange(len(terms) + 1))
+    return Texts.of(terms).whole()
 
 
 def ngrams(tokens: Tokens, words: np.ndarray | None = None) -> np.ndarray:
@@ -86,9 +85,10 @@ class _Rows:
     """The first ``width`` numbers in each row of a table, for blocks of choices."""
 
     def __init__(self, table: np.ndarray, width: int):
-        self._width, self._step = width, WIDTH // width
+        self._width, self._step = width, table.shape[1] // width
         self._pieces = table.reshape(-1, width)
-        self._middles = table.ravel()[WIDTH // 2 - 2 : -2].reshape(-1, 4)
+        if width == WIDTH:
+            self._middles = table.ravel()[WIDTH // 2 - 2 : -2].reshape(-1, 4)
 
     def take(self, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
         """The rows must exist: a ``take`` that checks them goes through a buffer of its own."""
@@ -96,7 +96,7 @@ class _Rows:
             # A short read across a row's two cache lines loads both. Many such reads wait for
             # memory side by side, whereas copies of whole rows would wait in turn.
             self._middles.take(rows * (WIDTH // 4), axis=0, mode="clip")
-        else:
+        elif self._step > 1:
             rows = rows * self._step
         return self._pieces.take(rows, axis=0, out=out, mode="clip")
 
@@ -121,7 +121,7 @@ class _RowSums(_Rows):
         sums, numbers = self.take(rows, self._sums[: len(rows)]), self._numbers[: len(rows)]
         if self._width > _ADDED_SINGLY:
             sums += values
-            self._whole.put(rows * self._step, self._whole_sums[: len(rows)], "clip")
+            self._whole[rows * self._step] = self._whole_sums[: len(rows)]
             # Of several writes to one row only the last has counted, so the others remain to add.
             self._writers[rows] = numbers
             (lost,) = (self._writers.take(rows, mode="clip") != numbers).nonzero()
@@ -140,7 +140,9 @@ class Predictor:
     def __init__(self, tree: WordTree, factors: np.ndarray):
         self._tree, self._row_count, widths = tree, len(factors), {WIDTH, tree.root_width}
         self._is_trained = any((piece != 1).any() for piece in np.array_split(factors, WIDTH))
-        self._factors = {width: _Rows(factors, width) for width in widths}
+        # Side by side, the root's short rows take a fraction of the cache and of the memory pages.
+        tables = {width: aligned(factors[:, :width]) for width in widths - {WIDTH}}
+        self._factors = {width: _Rows(tables.get(width, factors), width) for width in widths}
         self._shares = {width: aligned(np.exp(tree.biases[:, :width])) for width in widths}
         self._space = {width: aligned_zeros((2, _CHOICES_AT_ONCE, width)) for width in widths}
 
@@ -181,13 +183,15 @@ class Predictor:
         """``MaxEnt.add_counts`` for n-grams whose last words have these ``ranks`` in the tree."""
         order, paths = self._tree.paths(ranks)
         sums = {width: _RowSums(expected, width) for width in self._factors}
+        events, kind = [], np.min_scalar_type(observed.size)
         for width, rows, classes, outcomes in self._steps(ngrams.take(order, axis=1), paths):
-            for of_feature in rows:
-                np.add.at(observed.ravel(), of_feature * WIDTH + outcomes, np.float32(1))
+            events += [(of_feature * WIDTH + outcomes).astype(kind) for of_feature in rows]
             for block, chances, totals in self._odds(width, rows, classes):
                 chances *= (1 / totals).repeat(width).reshape(-1, width)
                 for of_feature in rows:
                     sums[width].add(of_feature[block], chances)
+        # In order, the counts are reached in one sweep instead of a cache miss each.
+        np.add.at(observed.ravel(), np.sort(np.concatenate(events)), np.float32(1))
 
     def log_probabilities(self, ngrams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """Per n-gram, the log10 probability of its last word."""

@@ -8,6 +8,8 @@ import pyarrow as pa
 
 from voxmood.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges
 
+SPELLED_BYTES = 7
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -59,6 +61,16 @@ class Tokens:
         """Each token's first ``count`` bytes, at most eight, as a number."""
         return self._eights[self.starts] & _FIRST_BYTES.take(np.minimum(self.lengths, count))
 
+    def spellings(self) -> np.ndarray:
+        """Numbers that tell each token of up to ``SPELLED_BYTES`` bytes from all other tokens."""
+        lengths = np.minimum(self.lengths, 255).view(np.uint64)
+        return self.heads(SPELLED_BYTES) | lengths << 8 * SPELLED_BYTES
+
+    def take(self, places: np.ndarray) -> "Tokens":
+        """The tokens at these ascending places."""
+        edges = self.starts.take(places), self.ends.take(places)
+        return Tokens(self.data, *edges, np.searchsorted(places, self.offsets))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each token."""
         hashes = mix(self.heads(8)) + self.lengths.view(np.uint64) + GOLDEN
@@ -104,6 +116,10 @@ class Texts:
         """The text that holds the byte at each position."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def whole(self) -> Tokens:
+        """Each text as one token."""
+        return Tokens(self.data, self.offsets[:-1], self.offsets[1:], np.arange(len(self) + 1))
+
     def runs(self, inside: np.ndarray) -> Tokens:
         """The longest runs of bytes marked ``inside`` that stay within one text."""
         before, after = np.insert(inside, 0, False), np.append(inside, False)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from voxmood.llm import arrays
 from voxmood.llm.shuffles import store
 from voxmood.llm.tasks import Batches, chunks, map_batches
-from voxmood.llm.texts import Tokens
+from voxmood.llm.texts import SPELLED_BYTES, Texts, Tokens
 
 FREQUENT_TERMS = 1 << 18
 # Terms are counted and looked up once per chunk, so these chunks are larger than usual.
@@ -87,15 +87,19 @@ class HashedTerms:
         self._directory = arrays.Directory(hashes[order])
         self._terms = pa.concat_arrays([terms, pa.array([b""], terms.type)])
         self._values = np.append(frequent.values[order], 0)
+        self._spellings = Texts.of(self._terms).whole().spellings()
 
     def split(self, tokens: Tokens, hashes: np.ndarray) -> tuple:
         """``SPLIT_COLUMNS``: the sum and count of each text's frequent terms, and the others."""
-        strings, places = tokens.strings(), self._directory.ranks(hashes)
-        agree = pc.equal(self._terms.take(places), strings).to_numpy(zero_copy_only=False)
+        places = self._directory.ranks(hashes)
+        agree = self._spellings.take(places) == tokens.spellings()
+        long = np.flatnonzero(agree & (tokens.lengths > SPELLED_BYTES))
+        equal = pc.equal(self._terms.take(places.take(long)), tokens.take(long).strings())
+        agree[long] = equal.to_numpy(zero_copy_only=False)
         rare = np.flatnonzero(~agree | (places == len(self._values) - 1))
         values, rare_offsets = self._values.take(places), np.searchsorted(rare, tokens.offsets)
         values[rare] = 0
-        distinct, terms, counts, offsets = _term_counts(strings.take(rare), rare_offsets)
+        distinct, terms, counts, offsets = _term_counts(tokens.take(rare).strings(), rare_offsets)
         return (
             arrays.segment_sums(values, tokens.offsets),
             np.diff(tokens.offsets - rare_offsets),
