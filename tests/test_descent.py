@@ -68,6 +68,31 @@ def test_a_step_reuses_its_arrays_and_is_right_after_a_batch_of_another_size(act
     assert peak < layout.hidden * len(inputs) * inputs.itemsize
 
 
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_a_short_last_batch_does_not_make_the_next_epoch_build_its_arrays_anew(activation):
+    settings, layout = NetworkSettings(360, activation, batch_size=32), Layout(42, 360, 3)
+    inputs = np.random.default_rng(0).normal(size=(69, 42)).astype(np.float32)
+    descent, labels = Descent(TrainingState(), settings, layout, epochs=2), np.arange(69) % 3
+    descent.learn(0, inputs, labels)
+    tracemalloc.start()
+    descent.learn(1, inputs, labels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < layout.hidden * settings.batch_size * inputs.itemsize
+
+
+@pytest.mark.parametrize("solver", ["adam", "sgd"])
+def test_a_block_gives_exactly_the_steps_and_the_loss_of_its_batches_one_by_one(solver):
+    settings = NetworkSettings(hidden_units=5, solver=solver, batch_size=4)
+    inputs, labels = np.tile(INPUTS, (31, 1)).astype(np.float32), np.tile(LABELS, 31)
+    whole, stepwise = (Descent(TrainingState(), settings, LAYOUT, epochs=1) for _ in range(2))
+    whole.learn(0, inputs, labels)
+    for first in range(0, len(inputs), 4):
+        stepwise.learn(0, inputs[first : first + 4], labels[first : first + 4])
+    assert all(map(np.array_equal, whole.update()[:4], stepwise.update()[:4]))
+    assert (whole.update().steps, whole.update().rows) == (70, 279)
+
+
 def subnormal(values):
     return (values != 0) & (np.abs(values) < np.finfo(np.float32).tiny)
 
