@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests import by_hand
 from tests.support import assert_same_rows, chunk, frame, plan_of, tone, tuples, wav, write_rows
+from voxmood.functions.packed_floats import join_bytes, split_bytes
 from voxmood.functions.spectra import Spectrogram
 from voxmood.functions.wav import UnreadableAudio, read_pcm
 from voxmood.operators import audio
@@ -228,3 +229,29 @@ def test_stored_spectrograms_are_exact_and_smaller_than_their_plain_numbers(spar
     expected = np.concatenate(list(spectrogram(noise).blocks())).astype(np.float32)
     assert np.array_equal(stored, expected)
     assert sum(size_in_bytes(spark, file) for file in files) < 0.95 * expected.nbytes
+
+
+def test_stored_spectrograms_take_little_more_than_their_random_bits(spark, tmp_path):
+    noise = np.random.default_rng(0).uniform(-0.5, 0.5, 400_000)
+    recording = "noise.wav", datetime(2025, 1, 1), wav(noise)
+    write_rows(tmp_path / "audio_files.parquet", "audio_files", [recording])
+    files = queries.stft_frames(spark, str(tmp_path)).inputFiles()
+    expected = np.concatenate(list(spectrogram(noise).blocks())).astype(np.float32)
+    assert sum(size_in_bytes(spark, file) for file in files) < 0.83 * expected.nbytes
+    pooled = audio.pool_frames(spark.read.parquet(*files)).first()
+    assert pooled.mean == pytest.approx(expected.mean(axis=0, dtype=float), rel=1e-12)
+
+
+def test_packed_frames_unpack_to_the_plain_ones(spark, tmp_path):
+    clips = [("tone", wav(tone(440, 3000))), ("silence", wav([0] * 600)), ("empty", b"")]
+    files = spark.createDataFrame(clips, FILES)
+    stored = write_table(audio.stft_frames(files, "null", packed=True), str(tmp_path / "frames"))
+    plain, unpacked = audio.stft_frames(files, "null"), audio.unpack_frames(stored)
+    assert unpacked.dtypes == plain.dtypes
+    assert sorted(stored.collect()) == sorted(unpacked.collect()) == sorted(plain.collect())
+
+
+@given(st.lists(st.integers(0, 2**32 - 1)))
+def test_packing_keeps_every_bit_of_any_float(bits):
+    values = np.array(bits, np.uint32).view(np.float32)
+    assert join_bytes(*split_bytes(values)).view(np.uint32).tolist() == bits

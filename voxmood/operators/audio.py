@@ -20,8 +20,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, FloatType, StringType, StructType
 
+from voxmood.functions.packed_floats import PackedFloats, join_bytes, split_bytes
 from voxmood.functions.spectra import BIN_COUNT, MEL_BANDS, Spectrogram
 from voxmood.functions.vectors import FAMILY_SIZES
 from voxmood.functions.wav import Pcm, UnreadableAudio, read_pcm
@@ -35,7 +36,7 @@ _ROWS_PER_BATCH = 1024
 def _measure_clips(
     files: DataFrame,
     measure: Callable[[Pcm], Iterable[tuple]],
-    columns: str,
+    columns: str | StructType,
     on_error: OnError = "drop",
     mix_down: bool = False,
     only: Column | None = None,
@@ -44,7 +45,9 @@ def _measure_clips(
     if on_error not in ("drop", "error", "null"):
         raise ValueError(f"on_error must be drop, error or null, not {on_error!r}")
     carried = files.drop("content").schema
-    measured = StructType.fromDDL(f"{columns}, audio_problem string")
+    if isinstance(columns, str):
+        columns = StructType.fromDDL(columns)
+    measured = StructType(list(columns)).add("audio_problem", StringType())
     schema = StructType(carried.fields + measured.fields)
     types = to_arrow_schema(measured).types
     blank = (None,) * (len(types) - 1)
@@ -103,23 +106,42 @@ def decode_audio(files: DataFrame, on_error: OnError = "drop", mix_down: bool =
     return _measure_clips(files, measure, columns, on_error, mix_down)
 
 
-def stft_frames(files: DataFrame, on_error: OnError = "drop", mix_down: bool = False) -> DataFrame:
-    """One row per frame: its 1,025 ``magnitudes``, their sum, maximum and sum weighted by bin."""
+def stft_frames(
+    files: DataFrame, on_error: OnError = "drop", mix_down: bool = False, packed: bool = False
+) -> DataFrame:
+    """One row per frame: its 1,025 ``magnitudes``, their sum, maximum and sum weighted by bin.
+
+    With ``packed``, the same magnitudes come as ``PackedFloats``, which make a smaller table.
+    """
 
     def measure(pcm: Pcm):
         first = 0
         for block in Spectrogram(pcm).blocks():
             summaries = block.sum(axis=1), block.max(axis=1), block @ np.arange(float(BIN_COUNT))
-            yield from zip(range(first, first + len(block)), *summaries, block.astype(np.float32))
+            magnitudes = map(split_bytes, block) if packed else block.astype(np.float32)
+            yield from zip(range(first, first + len(block)), *summaries, magnitudes)
             first += len(block)
 
-    columns = (
-        "frame int, magnitude_sum double, magnitude_max double, weighted_sum double, "
-        "magnitudes array<float>"
-    )
+    columns = StructType.fromDDL(
+        "frame int, magnitude_sum double, magnitude_max double, weighted_sum double"
+    ).add("magnitudes", PackedFloats() if packed else ArrayType(FloatType()))
     return _measure_clips(files, measure, columns, on_error, mix_down)
 
 
+def unpack_frames(frames: DataFrame, vector: str = "magnitudes") -> DataFrame:
+    """The frames with ``vector`` as a plain array, for SQL or for readers without this library."""
+    if not isinstance(frames.select(vector).schema[0].dataType, PackedFloats):
+        return frames
+
+    @F.arrow_udf("array<float>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        joined = [parts and join_bytes(**parts) for parts in vectors.to_pylist()]
+        return pa.array(joined, pa.list_(pa.float32()))
+
+    ship_package(frames.sparkSession)
+    return frames.withColumn(vector, unpack(F.unwrap_udt(vector)))
+
+
 def mean_spectrum(
     files: DataFrame, on_error: OnError = "drop", mix_down: bool = False
 ) -> DataFrame:
@@ -144,7 +166,7 @@ def pool_frames(
 
     Every task pools its own frames first, so one vector per clip and task is shuffled.
     """
-    mean = Summarizer.mean(array_to_vector(F.col(vector)))
+    frames, mean = unpack_frames(frames, vector), Summarizer.mean(array_to_vector(F.col(vector)))
     pooled = frames.groupBy(*by).agg(F.count("*").alias("frame_count"), mean.alias("mean"))
     return pooled.withColumn("mean", vector_to_array(F.col("mean")))
 

@@ -34,7 +34,7 @@ def decode_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stft_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every clip's spectrogram, and summarise each frame's magnitudes."""
-    frames = audio.stft_frames(_recordings(spark, data_dir))
+    frames = audio.stft_frames(_recordings(spark, data_dir), packed=True)
     # Magnitudes hardly repeat, so only a codec with an entropy stage makes them smaller.
     stored = write_table(frames, scratch_folder(spark, "frames"), compression="zstd")
     return stored.drop("magnitudes")
