@@ -11,6 +11,7 @@ from voxmood.operators.keyed import lookup
 from voxmood.operators.sampling import train_test_split
 from voxmood.operators.scoring import predict
 from voxmood.operators.training import NoExamples, Sharding, TrainingRows, fit_mlp
+from voxmood.settings import WIDE_ROWS, default_settings
 from voxmood.sources.scratch import materialize
 from voxmood.sources.tables import write_table
 from voxmood.stores.catalog import Entry
@@ -46,10 +47,13 @@ def train(
     features = workspace.features.pinned(features)
     rows = _with_features(observations, features, workspace.features)
     is_complete = all_finite(F.col("features"))
-    sides = train_test_split(materialize(rows.where(is_complete).select("filename").distinct()))
-    placed = lookup(rows, sides, ["filename"], spread_by=["observation_id"])
-    split = F.when(is_complete, F.col("split")).otherwise("incomplete")
-    table = materialize(placed.withColumn("split", split))
+    with default_settings(workspace.spark, WIDE_ROWS):
+        # A filter on the rows would be pushed below the packing, and build every vector twice.
+        clips = rows.groupBy("filename").agg(F.bool_or(is_complete).alias("is_complete"))
+        sides = train_test_split(materialize(clips.where("is_complete").select("filename")))
+        placed = lookup(rows, sides, ["filename"], spread_by=["observation_id"])
+        split = F.when(is_complete, F.col("split")).otherwise("incomplete")
+        table = materialize(placed.withColumn("split", split))
 
     # The id stands in for the filename, which spreads a much-observed clip over all shards.
     key = F.col("observation_id").cast("string").alias("filename")
@@ -69,4 +73,5 @@ def score(
         raise ValueError(f"{model.name} {model.version} was registered without a feature list")
     rows = _with_features(observations.drop("emotion"), model.features, store)
     answers = predict(rows.select("observation_id", "features"), model.classifier)
-    return write_table(answers, output_folder)
+    with default_settings(observations.sparkSession, WIDE_ROWS):
+        return write_table(answers, output_folder)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Both the JVM and Python hold several copies of a batch, and Python workers keep what they took.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
+# Dozens of columns fuse into methods above 8,000 bytes, which the JVM only ever interprets.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

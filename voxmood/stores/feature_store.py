@@ -14,6 +14,7 @@ from voxmood.functions.vectors import constant_array, quoted
 from voxmood.operators.keyed import drop_copies
 from voxmood.operators.temporal import as_of_join
 from voxmood.session import concurrently
+from voxmood.settings import WIDE_ROWS, default_settings
 from voxmood.sources import files
 from voxmood.sources.csv_source import read_csv
 from voxmood.sources.feature_spec import FeatureSetSpec, SpecViolation, require_columns
@@ -212,13 +213,21 @@ class FeatureStore:
         columns = [*observations.columns, *(feature for *_, feature in wanted)]
         if len(set(columns)) < len(columns):
             raise SpecViolation("the features and the observations' columns need distinct names")
+        sets = [
+            (self.specification(name, version), [feature for *_, feature in group])
+            for (name, version), group in groupby(sorted(wanted), key=lambda parts: parts[:2])
+        ]
+        if all(key in observations.columns for spec, _ in sets for key in spec.index_columns):
+            # What one join adds is shuffled again by every later one, so the widest set goes last.
+            sets.sort(key=lambda listed: len(listed[1]))
         rows = observations
-        for (name, version), group in groupby(sorted(wanted), key=lambda parts: parts[:2]):
-            spec = self.specification(name, version)
-            history = self.compute(spec, [feature for *_, feature in group])
+        for spec, names in sets:
+            # The join matches one row whatever copies it has, so they need no shuffle to drop them.
+            history = spec.project(_sound(self._transformed(spec, ALL_TIME), spec), names)
             history = history.withColumnRenamed(spec.source.timestamp_column, "_known_at")
             joined = as_of_join(rows, history, list(spec.index_columns), observed_at, "_known_at")
-            rows = materialize(joined.drop("_known_at"))
+            with default_settings(self._spark, WIDE_ROWS):
+                rows = materialize(joined.drop("_known_at"))
         return rows.selectExpr(*map(quoted, columns))
 
     def materialize_offline(
